@@ -28,7 +28,7 @@ Dimensions = Mapping[str, Mapping[str, Attribute]]
 
 def codes(domain: Domain | str, *fixed: str) -> Attribute:
     """An attribute that ranges over the standard codes of a domain, in all its uses."""
-    return Attribute((domain if isinstance(domain, str) else domain.name).upper(), fixed)
+    return Attribute(domain.upper() if isinstance(domain, str) else domain.name, fixed)
 
 
 FLAG = Attribute(None, ("Yes", "No"))

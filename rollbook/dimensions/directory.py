@@ -75,7 +75,7 @@ def with_addresses(rows: DataFrame, codes: Crosswalk, qualifies: str = "true") -
     }
     parts = {f"{kind}_{part}": f"{kind}.{part}" for kind in best for part in _ADDRESS_PARTS}
     chosen = derive(codes.translate_list(rows, "_types", types), **best)
-    return derive(chosen, **parts).drop("addresses", "_types", *best)
+    return derive(chosen, **parts, without=["addresses", "_types", *best])
 
 
 def out_of_state(*address_types: str) -> str:

@@ -51,7 +51,7 @@ def languages(codes: Crosswalk) -> DataFrame:
     """One row per language in either of the two code lists, with its spelling in each."""
 
     def spellings(domain: Domain, column: str) -> DataFrame:
-        options = codes.option_sets().where(f"domain = '{domain.name.upper()}' AND option <> ''")
+        options = codes.option_sets().where(f"domain = '{domain.name}' AND option <> ''")
         return project(options, "option AS language", f"code AS {column}")
 
     part_two = spellings(domains.LANGUAGE, "code_639_2")

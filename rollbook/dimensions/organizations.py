@@ -16,20 +16,18 @@ from rollbook.dimensions.directory import (
     directory_rows,
     organization_job,
     out_of_state,
-    store_versions,
     stored_versions,
     with_addresses,
 )
-from rollbook.dimensions.people import store_officers
+from rollbook.dimensions.people import OFFICERS
 from rollbook.functions.dates import overlaps
 from rollbook.functions.text import clean_code, clean_id, decode, is_one_of
 from rollbook.functions.unknowns import UNKNOWN_KEY, as_word, or_missing
 from rollbook.operators.crosswalk import Code
 from rollbook.operators.frames import derive, last_per_key, project, summarize
 from rollbook.operators.joins import lookup
-from rollbook.plans.jobs import Job, Stage
+from rollbook.plans.jobs import run_jobs
 from rollbook.plans.run import Run
-from rollbook.session import concurrently
 
 # The numbers under which federal reports list district statuses and school types.
 DISTRICT_STATUS_NUMBERS = {
@@ -172,16 +170,7 @@ def college_versions(run: Run, rows: DataFrame) -> DataFrame:
     return last_per_key(candidates, VERSION, "source_id")
 
 
-def _load_agency_and_officers(run: Run) -> int:
-    rows = run.in_collection(directory_rows(run.staging, "sea"))
-    loads = [
-        lambda: store_versions(run, "sea", agency_versions(run, rows)),
-        lambda: store_officers(run, delivered_versions(rows, "officer_id", "officer_name")),
-    ]
-    return concurrently(run.spark, loads)[0]
-
-
-AGENCIES = Job("load_dim_seas", Stage.DIMENSIONS, _load_agency_and_officers)
+AGENCIES = organization_job("load_dim_seas", "sea", agency_versions)
 REGIONAL_UNITS = organization_job("load_dim_ieus", "ieu", regional_unit_versions)
 DISTRICTS = organization_job("load_dim_leas", "lea", district_versions)
 SCHOOLS = organization_job("load_dim_schools", "school", school_versions)
@@ -197,7 +186,7 @@ COLLEGES = organization_job("load_dim_ps_institutions", "ps_institution", colleg
 
 def load_dim_seas(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """Load the history of the state agency, and add its chief officers to the people dimension."""
-    run = AGENCIES.run(spark, staging_dir, **options)
+    run = run_jobs(Run.start(spark, staging_dir, **options), [AGENCIES, OFFICERS])
     officer = ("officer_id", "officer_name")
     return _history(run, "sea", "state_code", "state_name", *officer, *_CITIES, "phone")
 

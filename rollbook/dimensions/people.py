@@ -6,6 +6,7 @@ apart, and a change of surname starts a new person. Each role is a slice of one
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.dimensions.directory import delivered_versions, directory_rows
 from rollbook.functions.dates import NO_DATE
 from rollbook.functions.text import match_key
 from rollbook.operators.frames import derive, first_per_key, project, stack
@@ -93,10 +94,11 @@ def store_staff(run: Run, assignments: DataFrame) -> int:
     return _add_first_rows(run, "staff", rows)
 
 
-def store_officers(run: Run, agency_versions: DataFrame) -> int:
+def store_officers(run: Run) -> int:
     """Add the chief officer of each state agency version; the last word is the surname."""
+    agencies = run.in_collection(directory_rows(run.staging, "sea"))
     named = derive(
-        agency_versions,
+        delivered_versions(agencies, "officer_id", "officer_name"),
         first_name="nullif(regexp_extract(trim(officer_name), '(.*[^ ]) '), '')",
         middle_name="string(NULL)",
         birthdate="date(NULL)",
@@ -107,7 +109,7 @@ def store_officers(run: Run, agency_versions: DataFrame) -> int:
 
 
 def _add_first_rows(run: Run, role: str, rows: DataFrame) -> int:
-    versions = first_per_key(rows, PERSON_VERSION, "source_id")
+    versions = first_per_key(rows, ["person_id", *PERSON_VERSION], "source_id")
     return store_people(run, role, with_new_versions(run, role, versions))
 
 
@@ -121,6 +123,7 @@ STAFF = Job(
     Stage.DIMENSIONS,
     lambda run: store_staff(run, run.staging.table("staff_assignment")),
 )
+OFFICERS = Job("load_state_officers", Stage.DIMENSIONS, store_officers)
 
 
 def load_dim_students(spark: SparkSession, staging_dir: str, **options) -> DataFrame:

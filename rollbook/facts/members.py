@@ -14,7 +14,7 @@ from rollbook.dimensions.people import STUDENTS, stored_people
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_unknown
 from rollbook.operators.frames import derive, project, summarize
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import Keys, lookup
 from rollbook.operators.timelines import Track, as_of, flatten, periods, timeline
 from rollbook.plans.run import Run
 
@@ -82,8 +82,8 @@ def with_student_of_spell(enrollments: DataFrame, run: Run) -> DataFrame:
 
 def or_earliest_student(rows: DataFrame, run: Run) -> DataFrame:
     """Where no student version was found, fall back to the person's first."""
-    versions = project(stored_people(run, "student"), "start_date", whose="person", key="person_key")
-    return _or_earliest(rows, versions, "student", "person")
+    versions = stored_people(run, "student")
+    return _or_earliest(rows, "student", versions, "person_key", {"person": "person"})
 
 
 def with_organization(
@@ -112,24 +112,23 @@ def with_organization(
         _version=f"struct(org_key, start_date{values})",
     )
     key = {"org_id": org_id or f"{kind}_id"}
-    found = as_of(rows, segments, key, day)
+    found, version = as_of(rows, segments, key, day), "_version"
     if else_on:
         found = as_of(found.withColumnRenamed("_version", "_first_choice"), segments, key, else_on)
-        found = derive(found, _version="coalesce(_first_choice, _version)")
+        version = "coalesce(_first_choice, _version)"
     columns = {
-        f"{role}_key": or_unknown("_version.org_key"),
-        f"{role}_version": "_version.start_date",
-        **{name: f"_version.{name}" for name in details},
+        f"{role}_key": or_unknown(f"{version}.org_key"),
+        f"{role}_version": f"{version}.start_date",
+        **{name: f"{version}.{name}" for name in details},
     }
-    return derive(found, **columns).drop("_version", "_first_choice")
+    return derive(found, **columns, without=["_version", "_first_choice"])
 
 
 def or_earliest_organization(
     rows: DataFrame, run: Run, kind: str, role: str, org_id: str
 ) -> DataFrame:
     """Where no version was found for ``role``, fall back to the organization's first."""
-    versions = project(stored_versions(run, kind), "start_date", whose="org_id", key="org_key")
-    return _or_earliest(rows, versions, role, org_id)
+    return _or_earliest(rows, role, stored_versions(run, kind), "org_key", {"org_id": org_id})
 
 
 def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
@@ -137,10 +136,10 @@ def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
     return with_organization(with_organization(rows, run, "lea", day), run, "school", day)
 
 
-def _or_earliest(rows: DataFrame, versions: DataFrame, role: str, whose: str) -> DataFrame:
-    earliest = summarize(versions, ["whose"], _key="min_by(key, start_date)", _start="min(start_date)")
+def _or_earliest(rows: DataFrame, role: str, versions: DataFrame, key: str, on: Keys) -> DataFrame:
+    first = summarize(versions, on, _key=f"min_by({key}, start_date)", _start="min(start_date)")
     columns = {
         f"{role}_key": or_unknown(f"IF({role}_version IS NULL, _key, {role}_key)"),
         f"{role}_version": f"coalesce({role}_version, _start)",
     }
-    return derive(lookup(rows, earliest, {"whose": whose}), **columns).drop("_key", "_start")
+    return derive(lookup(rows, first, on), **columns, without=["_key", "_start"])

@@ -37,7 +37,8 @@ def enrollments(run: Run) -> DataFrame:
         grade_level=or_missing("_grade"),
         sex_unmapped="sex IS NOT NULL AND _sex IS NULL",
         sex=or_missing("_sex"),
-    ).drop("_grade", "_sex")
+        without=["_grade", "_sex"],
+    )
 
 
 def countable_enrollments(run: Run) -> DataFrame:

@@ -32,8 +32,8 @@ def with_race(rows: DataFrame, run: Run) -> DataFrame:
     # Stated as a range, the year stays out of the join key. The join then shares its partitioning
     # with the status lookups, which saves a shuffle of the facts.
     same_year = "_race_year <= school_year AND school_year <= _race_year"
-    found = lookup(rows, groups, ENROLLMENT_KEY, where=same_year)
-    return derive(found, race=_reporting_race("race")).drop("_race_year")
+    found = lookup(rows, groups, ENROLLMENT_KEY, where=same_year, without=["_race_year"])
+    return derive(found, race=_reporting_race("race"))
 
 
 def with_nearest_race(rows: DataFrame, run: Run) -> DataFrame:
@@ -44,7 +44,7 @@ def with_nearest_race(rows: DataFrame, run: Run) -> DataFrame:
         keys = ("student_id", "school_year", *shared)
         filed = groups.where(" AND ".join(f"{column} IS NOT NULL" for column in shared))
         rows = lookup(rows, summarize(filed, keys, **{tier: "min_by(race, first_row_id)"}), keys)
-    return derive(rows, race=_reporting_race(f"coalesce({', '.join(tiers)})")).drop(*tiers)
+    return derive(rows, race=_reporting_race(f"coalesce({', '.join(tiers)})"), without=tiers)
 
 
 def _reporting_race(race: str) -> str:

@@ -25,13 +25,9 @@ def collection_slice(name: str = "collection_name") -> str:
     return f"xxhash64({name})"
 
 
-def store_facts(run: Run, table: Table, facts: DataFrame, **labels: str) -> int:
-    """Replace the slices of ``table`` that the run covers, even where it has no rows for them.
-
-    ``labels`` are further slice columns, whose value is the same for all of ``facts``.
-    """
-    only = {column: [label] for column, label in labels.items()}
-    facts = derive(facts, **{column: literal(label) for column, label in labels.items()})
+def store_facts(run: Run, table: Table, facts: DataFrame, fact_type: str | None = None) -> int:
+    """Replace the slices of ``table`` that the run covers, even where it has no rows for them."""
+    only = {"fact_type": [fact_type]} if fact_type else {}
     if "school_year" in table.slice_by and run.settings.school_year is not None:
         only["school_year"] = [run.settings.school_year]
     if "collection_slice" in table.slice_by:

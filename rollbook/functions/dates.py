@@ -89,7 +89,7 @@ def age_on(day: str, birthdate: str = "birthdate") -> str:
 
     Someone born on 29 February turns a year older on 1 March in common years.
     """
-    years = f"int(({_digits(day)} - {_digits(birthdate)}) div 10000)"
+    years = f"int(timestampdiff(YEAR, {_midnight(birthdate)}, {_midnight(day)}))"
     return f"coalesce(nullif(greatest({years}, 0), 0), {UNKNOWN_KEY})"
 
 
@@ -100,8 +100,8 @@ def month_start(text: str) -> str:
 
 
 def date_key(day: str) -> str:
-    """The key of ``day`` in the date dimension: its digits, as in 20231001."""
-    return f"IF({in_calendar(day)}, {_digits(day)}, {UNKNOWN_KEY})"
+    """The key of ``day`` in the date dimension, which numbers its days from 1."""
+    return f"IF({in_calendar(day)}, datediff({day}, {FIRST_DATE} - 1), {UNKNOWN_KEY})"
 
 
 def school_year_key(year: str = "school_year") -> str:
@@ -114,5 +114,5 @@ def age_key(age: str = "age") -> str:
     return f"IF({age} BETWEEN 1 AND {MAX_AGE}, {age}, {UNKNOWN_KEY})"
 
 
-def _digits(day: str) -> str:
-    return f"(year({day}) * 10000L + month({day}) * 100 + day({day}))"
+def _midnight(day: str) -> str:
+    return f"CAST({day} AS timestamp_ntz)"

@@ -1,8 +1,8 @@
 """The CSV extracts of an older warehouse: their layouts, and which of their lines can be trusted.
 
 A line is *sound* if it has its layout's fields, properly quoted, and whole numbers where the layout
-demands them. Of the sound lines with one id, the last to arrive is *current*. Soundness is decided by
-pattern, because a CSV parser would quietly repair broken quoting.
+demands them. Of the sound lines with one id, the last to arrive is *current*. Lines are taken apart by
+pattern, because Spark's CSV parser quietly repairs broken quoting and drops some characters.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,13 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rollbook.functions import conversions as convert
+from rollbook.functions.literals import literal
 from rollbook.functions.text import fully_matches
 from rollbook.operators.frames import derive, project, summarize
 from rollbook.operators.joins import lookup
 
+_QUOTE = literal('"')
 _ANY_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def _unquoted(field: str) -> str:
+    inner = f"replace(substr({field}, 2, length({field}) - 2), {_QUOTE} || {_QUOTE}, {_QUOTE})"
+    return f"IF(startswith({field}, {_QUOTE}), {inner}, {field})"
+
+
 def _field(value: str) -> str:
     return f'(?:{value}|"(?:{value})")'
 
@@ -56,7 +63,7 @@ class Extract:
     def current_lines(self, lines: DataFrame) -> DataFrame:
         """Each id with its current ``raw_line``, and the number of its ``sound_lines``."""
         sound = self._data_lines(lines).where(self._is_sound())
-        number = convert.to_whole_number("""btrim(substring_index(raw_line, ',', 1), '"')""")
+        number = convert.to_whole_number(f"btrim(substring_index(raw_line, ',', 1), {_QUOTE})")
         return summarize(
             derive(sound, **{self.key: number}),
             [self.key],
@@ -66,9 +73,11 @@ class Extract:
 
     def parse(self, sound: DataFrame) -> DataFrame:
         """Sound lines as typed rows. A value that does not convert is null; its row stays."""
-        schema = ", ".join(f"{name} string" for name in self.fields)
-        split = project(sound, values=f"""from_csv(raw_line, '{schema}', map('escape', '"'))""")
-        return project(split, **{name: to(f"values.{name}") for name, to in self.fields.items()})
+        one_by_one = f"regexp_extract_all(raw_line || ',', {literal(f'({_ANY_FIELD}),')})"
+        fields = f"IF(contains(raw_line, {_QUOTE}), {one_by_one}, split(raw_line, ','))"
+        texts = {name: _unquoted(f"fields[{place}]") for place, name in enumerate(self.fields)}
+        values = {name: to(name) for name, to in self.fields.items()}
+        return project(project(project(sound, fields=fields), **texts), **values)
 
     def rows(self, lines: DataFrame) -> DataFrame:
         """The current lines as typed rows."""

@@ -3,6 +3,7 @@
 import json
 import threading
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,12 +18,20 @@ from rollbook.operators.joins import lookup
 INLINE_ROW_LIMIT = 10_000
 
 
-class Domain(NamedTuple):
-    """A list of codes in the crosswalk; ``use`` picks one of several uses of the list."""
+@dataclass(frozen=True)
+class Domain:
+    """A list of codes in the crosswalk; ``use`` picks one of several uses of the list.
+
+    Both are held in upper case, the form in which they are compared.
+    """
 
     name: str
     use: str | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name.upper())
+        object.__setattr__(self, "use", self.use and self.use.upper())
+
 
 class Code(NamedTuple):
     """A source code to translate: its expression, its domain and the school year it is read in."""
@@ -67,10 +76,10 @@ class Crosswalk:
         """Add the standard codes; null where the source code is null or unmapped."""
         if self._is_small():
             return derive(rows, **{name: self._inline(code) for name, code in codes.items()})
+        joined = {name: f"_joined_{name}" for name in codes}
         for name, code in codes.items():
-            rows = self._join(rows, f"_standard_{name}", code)
-        rows = derive(rows, **{name: f"_standard_{name}" for name in codes})
-        return rows.drop(*(f"_standard_{name}" for name in codes))
+            rows = self._join(rows, joined[name], code)
+        return derive(rows, **joined, without=joined.values())
 
     def translate_list(self, rows: DataFrame, name: str, codes: Code) -> DataFrame:
         """Like ``translate``, for a list of source codes. Entries keep their places."""
@@ -104,11 +113,11 @@ class Crosswalk:
         values = {name: or_missing(column) for name, column in found.items()}
         values.update({name: as_word(flag) for name, flag in (flags or {}).items()})
         member = {name: f"IF({unmapped}, '{MISSING}', {value})" for name, value in values.items()}
-        return derive(rows, **member).drop(*found.values())
+        return derive(rows, **member, without=found.values())
 
     def entries_of(self, domain: Domain) -> DataFrame:
         """The entries of one domain."""
-        entries = self.entries.where(f"domain = {literal(domain.name.upper())}")
+        entries = self.entries.where(f"domain = {literal(domain.name)}")
         return entries.where(f"use = {literal(domain.use)}") if domain.use else entries
 
     def meanings(self, domain: Domain) -> DataFrame:
@@ -143,7 +152,7 @@ class Crosswalk:
     def _inline(self, code: Code) -> str:
         by_year: dict[int, dict[str, str]] = {}
         for entry in self._first_entries:
-            if entry.domain == code.domain.name.upper() and code.domain.use in (None, entry.use):
+            if entry.domain == code.domain.name and code.domain.use in (None, entry.use):
                 by_year.setdefault(entry.school_year, {}).setdefault(entry.code, entry.output_code)
         years = "".join(
             f"WHEN {year} THEN from_json({literal(json.dumps(meanings))}, 'map<string, string>') "

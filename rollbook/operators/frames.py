@@ -1,6 +1,6 @@
 """Applying SQL expressions to DataFrames, and choosing rows within groups."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.literals import Value, literal, literals
 
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns. Every expression sees the columns as they were before the call."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+def derive(rows: DataFrame, /, *, without: Collection[str] = (), **columns: str) -> DataFrame:
+    """Add or replace ``columns``, at the end, and drop those in ``without``, all in one step.
+
+    Every expression sees the columns as they were before the call.
+    """
+    gone = [name for name in rows.columns if name in columns or name in without]
+    return project(rows, f"* EXCEPT ({', '.join(gone)})" if gone else "*", **columns)
 
 
 def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:

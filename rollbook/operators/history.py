@@ -32,8 +32,8 @@ def upsert(
         return incoming
     untouched = missing_from(incoming, stored, grain)
     if key:
-        incoming = lookup(incoming, project(stored, *grain, _stored_key=key), grain)
-        incoming = derive(incoming, **{key: f"coalesce(_stored_key, {key})"}).drop("_stored_key")
+        incoming = lookup(incoming, project(stored, *grain, _kept=key), grain)
+        incoming = derive(incoming, **{key: f"coalesce(_kept, {key})"}, without=["_kept"])
     return stack([untouched, incoming])
 
 
@@ -51,7 +51,7 @@ def close_open_versions(versions: DataFrame, entity: str) -> DataFrame:
     starts = project(versions, entity, "start_date").distinct()
     ends = derive(starts, _next_end=day_before_next(entity))
     closed = lookup(versions, ends, [entity, "start_date"])
-    return derive(closed, end_date="coalesce(end_date, _next_end)").drop("_next_end")
+    return derive(closed, end_date="coalesce(end_date, _next_end)", without=["_next_end"])
 
 
 def highest_key(stored: DataFrame | None, key: str) -> int:
@@ -76,7 +76,7 @@ def with_new_keys(members: DataFrame, grain: Sequence[str], key: str, after: int
     columns = ", ".join(grain)
     laned = derive(members, _lane=f"pmod(xxhash64({columns}), {_KEY_LANES})")
     place = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns})"
-    return derive(laned, **{key: f"{after}L + {place} * {_KEY_LANES}L - _lane"}).drop("_lane")
+    return derive(laned, **{key: f"{after}L + {place} * {_KEY_LANES}L - _lane"}, without=["_lane"])
 
 
 def with_unknown_member(members: DataFrame, key: str, **labels: str) -> DataFrame:

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 Keys = Sequence[str] | Mapping[str, str]
 
+# Whatever is keyed by one of these grows with the number of pupils.
+_PERSONAL_KEYS = ("student_id", "person", "person_id", "address")
+
 
 def lookup(
-    rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left", where: str | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Keys,
+    how: str = "left",
+    where: str | None = None,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """Add the other columns of the rows of ``other`` that have the same keys.
 
@@ -17,20 +25,28 @@ def lookup(
     only narrow that down, and among them null equals null: a pupil enrolled without a school
     matches that pupil's status without a school.
 
-    Null-safe keys also make Spark shuffle ``other`` afresh even if it was just grouped by them.
-    Adaptive execution can split a hot key of ``rows`` over many tasks only in that shape of plan.
+    Data about people is always shuffled; Spark would judge it by its compressed size and broadcast
+    far too much. Anything else is broadcast only if it passes Spark's size check.
+
+    Null-safe keys make Spark shuffle ``other`` afresh even if it was just grouped by them. Adaptive
+    execution can split a hot key of ``rows`` over many tasks only in that shape of plan.
 
     Args:
         rows: The rows to extend.
         other: The rows to look in. Apart from the keys, its column names must be new to ``rows``.
-        keys: Columns of both sides, or a mapping from columns of ``other`` to expressions of ``rows``.
+        keys: Columns of both sides, or for each key column of ``other`` an expression of ``rows``.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further condition on the columns of both sides.
+        without: Columns that only ``where`` needs, and that the result leaves out.
     """
     probes = keys if isinstance(keys, Mapping) else {key: key for key in keys}
+    subject = next(iter(probes))
     aliases = {key: f"_other_{key}" for key in probes}
-    candidates = other.where(f"{next(iter(probes))} IS NOT NULL").withColumnsRenamed(aliases)
+    candidates = other.where(f"{subject} IS NOT NULL").withColumnsRenamed(aliases)
+    if subject in _PERSONAL_KEYS:
+        candidates = candidates.hint("merge")
     conditions = [f"{probe} <=> {aliases[key]}" for key, probe in probes.items()]
     if where:
         conditions.append(f"({where})")
-    return rows.join(candidates, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
+    joined = rows.join(candidates, F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values(), *without)

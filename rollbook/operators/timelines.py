@@ -116,7 +116,7 @@ def as_of(
     rows: DataFrame, segments: DataFrame, keys: Keys, day: str, how: str = "left"
 ) -> DataFrame:
     """Add the values of the segment of each row's key that holds ``day``."""
-    return lookup(rows, segments, keys, how, holds(*_DAYS, day)).drop(*_DAYS)
+    return lookup(rows, segments, keys, how, where=holds(*_DAYS, day), without=_DAYS)
 
 
 def track_names(spans: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.dimensions.catalog import CODED_DIMENSIONS, MAPPED_DIMENSIONS
 from rollbook.dimensions.coded import CODED_MEMBERS, coded_dimension
-from rollbook.dimensions.generated import GENERATED_DIMENSIONS
 from rollbook.dimensions.mapping_views import MAPPINGS, mapping_view
+from rollbook.dimensions.organizations import AGENCIES
+from rollbook.dimensions.people import OFFICERS
 from rollbook.functions.literals import literal, literals
 from rollbook.operators.frames import summarize
 from rollbook.plans.catalog import JOBS_BY_NAME
@@ -45,7 +46,8 @@ def build(
     """
     asked = jobs_named(list(jobs))
     run = Run.start(spark, staging_dir, warehouse_dir, **options)
-    run_jobs(run, [GENERATED_DIMENSIONS, *asked, KEY_CHECK], stop_after)
+    officers = [OFFICERS] if AGENCIES in asked else []
+    run_jobs(run, [*asked, *officers, KEY_CHECK], stop_after)
     outcomes = run.log.entries().where(
         f"run_id = {literal(run.log.run_id)} AND status IN ('{SUCCESS}', '{ERROR}') "
         f"AND job IN ({literals(job.name for job in asked)})"

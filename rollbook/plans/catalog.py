@@ -1,6 +1,6 @@
-"""Every job that a warehouse build can run."""
+"""Everything that can be run by name: the jobs of a build, queries and streams."""
 
-from rollbook.analytics import estimates
+from rollbook.analytics import dropout_risk, estimates, identities, lineage
 from rollbook.bridges import courses as course_bridges
 from rollbook.bridges import enrollments as enrollment_bridges
 from rollbook.bridges import grades
@@ -13,14 +13,18 @@ from rollbook.counts import (
     subgroups,
 )
 from rollbook.dimensions import generated, linked_people, mapping_views, organizations, people
+from rollbook.dimensions.code_ids import resolve_reference_ids
 from rollbook.dimensions.rollover import ROLLOVER
-from rollbook.facts import colleges, courses, discipline, enrollments, programs, staff
+from rollbook.facts import colleges, courses, discipline, enrollments, programs, races, staff
 from rollbook.facts.organizations import ORGANIZATION_COUNTS
-from rollbook.migration import loads
+from rollbook.migration import exports, loads
+from rollbook.quality import overlaps, profiles, staging_checks
 from rollbook.quality.validation import VALIDATION
-from rollbook.reports.demographics import SUMMARIZE_DEMOGRAPHICS
-from rollbook.reports.membership import REPORT_MEMBERSHIP
-from rollbook.reports.migrated import SUMMARIZE_ENROLLMENTS
+from rollbook.reports import demographics, migrated, outcomes, schools
+from rollbook.reports.membership import REPORT_MEMBERSHIP, district_membership
+from rollbook.streaming.courses import stream_course_totals
+from rollbook.streaming.discipline import stream_discipline_weekly
+from rollbook.streaming.enrollments import stream_enrollment_upserts
 
 STUDENT_COUNTS = (
     membership.MEMBERSHIP,
@@ -65,6 +69,7 @@ NIGHTLY_JOBS = (
     organizations.COLLEGES,
     people.STUDENTS,
     people.STAFF,
+    people.OFFICERS,
     linked_people.LINKED_PEOPLE,
     enrollments.ENROLLMENTS,
     courses.COURSE_SECTIONS,
@@ -84,7 +89,7 @@ NIGHTLY_JOBS = (
     course_bridges.COURSE_RACE_BRIDGE,
     grades.GRADE_BRIDGES,
     REPORT_MEMBERSHIP,
-    SUMMARIZE_DEMOGRAPHICS,
+    demographics.SUMMARIZE_DEMOGRAPHICS,
     estimates.SKETCH_COURSE_TAKERS,
     VALIDATION,
 )
@@ -95,7 +100,7 @@ OCCASIONAL_JOBS = (
     loads.MIGRATE_SCHOOLS,
     loads.MIGRATE_STUDENTS,
     loads.MIGRATE_ENROLLMENTS,
-    SUMMARIZE_ENROLLMENTS,
+    migrated.SUMMARIZE_ENROLLMENTS,
 )
 
 JOBS_BY_NAME = {
@@ -103,3 +108,39 @@ JOBS_BY_NAME = {
     "nightly": NIGHTLY_JOBS,
     **{job.name: (job,) for job in (*NIGHTLY_JOBS, *OCCASIONAL_JOBS)},
 }
+
+_QUERIES = (
+    staging_checks.check_required_values,
+    staging_checks.check_duplicate_keys,
+    staging_checks.check_orphans,
+    staging_checks.check_value_rules,
+    staging_checks.audit_unmapped_codes,
+    membership.audit_uncounted_enrollments,
+    overlaps.audit_overlapping_enrollments,
+    profiles.profile_tables,
+    profiles.data_dictionary,
+    mapping_views.economic_status_mapping_view,
+    resolve_reference_ids,
+    races.unduplicate_races,
+    loads.quarantine_extract_lines,
+    loads.reconcile_migration,
+    exports.export_enrollments_delimited,
+    district_membership,
+    demographics.race_ethnicity_rollup,
+    demographics.enrollment_age_bands,
+    migrated.state_year_enrollment_totals,
+    migrated.school_year_totals,
+    schools.rank_schools_by_enrollment,
+    schools.student_staff_ratios,
+    outcomes.cohort_graduation_rates,
+    outcomes.ps_attainment_report,
+    lineage.school_lineage,
+    identities.person_identity_clusters,
+    estimates.approx_distinct_students,
+    estimates.approx_absence_quantiles,
+    dropout_risk.predict_dropout_risk,
+)
+_STREAMS = (stream_enrollment_upserts, stream_discipline_weekly, stream_course_totals)
+
+QUERIES_BY_NAME = {query.__name__: query for query in _QUERIES}
+STREAMS_BY_NAME = {stream.__name__: stream for stream in _STREAMS}

@@ -18,7 +18,7 @@ from rollbook.sources.run_log import RunLog
 from rollbook.sources.staging import Staging
 from rollbook.sources.warehouse import Table, Warehouse
 
-EXTENDED_CROSSWALK = Table("code_crosswalk")
+EXTENDED_CROSSWALK = Table("extended_crosswalk")
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,10 @@ class Run:
         staging = Staging(spark, staging_dir)
         root = Folder(spark, warehouse_dir) if warehouse_dir else scratch_folder(spark)
         warehouse = Warehouse(root)
-        log = RunLog(root, run_id or uuid.uuid4().hex)
+        chosen = Settings(**settings)
+        log = RunLog(root, run_id or uuid.uuid4().hex, repr(chosen))
         codes = Crosswalk(partial(current_crosswalk, staging, warehouse))
-        return cls(spark, staging, warehouse, log, Settings(**settings), codes)
+        return cls(spark, staging, warehouse, log, chosen, codes)
 
     def with_current_codes(self) -> "Run":
         """This run, after the stored crosswalk has changed."""

@@ -149,7 +149,7 @@ def audit_unmapped_codes(spark: SparkSession, staging_dir: str, **options) -> Da
     coded_in = constant_rows(
         spark,
         [
-            (name, column, domain.name.upper(), domain.use)
+            (name, column, domain.name, domain.use)
             for name, columns in CODED_COLUMNS.items()
             for column, domain in columns.items()
         ],

@@ -6,7 +6,8 @@ WITH ordered AS (
         ) AS cohort_year,
         row_number() OVER (PARTITION BY student_id ORDER BY entry_date DESC, enrollment_id DESC) = 1 AS is_last
     FROM stay_outcomes
-    WHERE entry_date IS NOT NULL AND regexp_full_match(cohort_graduation_year, '[0-9]{4}')
+    WHERE student_id IS NOT NULL AND entry_date IS NOT NULL
+        AND regexp_full_match(cohort_graduation_year, '[0-9]{4}')
 ), pupils AS (
     SELECT
         *,

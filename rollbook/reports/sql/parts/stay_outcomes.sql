@@ -1,4 +1,4 @@
--- Enrollments of known students, with their diploma and exit in standard codes where mapped.
+-- Enrollments with their diploma and exit in standard codes where mapped.
 SELECT e.*, d.standard AS diploma, x.standard AS outcome
 FROM stays e
 LEFT JOIN codes d
@@ -7,4 +7,3 @@ LEFT JOIN codes d
 LEFT JOIN codes x
     ON x.domain = 'REFEXITORWITHDRAWALTYPE' AND x.school_year = e.school_year
     AND x.code = upper(rtrim(exit_type))
-WHERE student_id IS NOT NULL

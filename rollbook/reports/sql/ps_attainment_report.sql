@@ -1,6 +1,6 @@
 WITH graduated AS (
     FROM stay_outcomes
-    WHERE diploma IS NOT NULL AND exit_date IS NOT NULL
+    WHERE student_id IS NOT NULL AND diploma IS NOT NULL AND exit_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY exit_date, enrollment_id) = 1
 ), results AS (
     FROM college_records

@@ -20,12 +20,18 @@ _RUNTIME_DEFAULTS = {
     # Fact loads chain joins on one key. Spark splits a hot key in such a chain only if it may add
     # a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With few shuffle partitions, a key with a third of all rows stays below Spark's factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A load has a handful of slices. Writing them side by side spares a sort of all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, but Spark keeps only 100 compiled classes by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -1,7 +1,7 @@
 """What a run loads, and the reporting choices that differ from state to state."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 
 from rollbook.functions.dates import MonthDay
@@ -53,20 +53,21 @@ class Settings:
     count_adult_education: bool = False
     populations: Mapping[str, str] = field(default_factory=dict)
 
-    def with_toggles(self, responses: Mapping[str, str]) -> "Settings":
-        """These settings, overridden by a state's responses, which are keyed by question code."""
-        answers = {question.upper(): text.strip().lower() for question, text in responses.items()}
-        day_questions = dict(_DAY_QUESTIONS)
-        if answers.get(_USUAL_EXIT_PERIOD_QUESTION) == "false":
-            day_questions.update(_EXIT_PERIOD_QUESTIONS)
-        days = {
-            setting: MonthDay.parse(answers[question])
-            for question, setting in day_questions.items()
-            if answers.get(question)
-        }
-        switches = {
-            setting: answers[question] == "true"
-            for question, setting in _SWITCH_QUESTIONS.items()
-            if question in answers
-        }
-        return replace(self, **days, **switches)
+
+def toggled_settings(responses: Mapping[str, str]) -> dict[str, MonthDay | bool]:
+    """The settings that a state's questionnaire responses, keyed by question code, stand for."""
+    answers = {question.upper(): text.strip().lower() for question, text in responses.items()}
+    day_questions = dict(_DAY_QUESTIONS)
+    if answers.get(_USUAL_EXIT_PERIOD_QUESTION) == "false":
+        day_questions.update(_EXIT_PERIOD_QUESTIONS)
+    days = {
+        setting: MonthDay.parse(answers[question])
+        for question, setting in day_questions.items()
+        if answers.get(question)
+    }
+    switches = {
+        setting: answers[question] == "true"
+        for question, setting in _SWITCH_QUESTIONS.items()
+        if question in answers
+    }
+    return {**days, **switches}

@@ -13,15 +13,16 @@ SUCCESS, ERROR, WARNING, INFO = "SUCCESS", "ERROR", "WARNING", "INFO"
 
 _SCHEMA = (
     "run_id string, job string, status string, row_count bigint, message string, "
-    "seconds double, logged_at timestamp"
+    "seconds double, logged_at timestamp, settings string"
 )
 
 
 class RunLog:
     """One small JSON file per entry, so logging needs no Spark job and works when one has failed."""
 
-    def __init__(self, warehouse_root: Folder, run_id: str) -> None:
+    def __init__(self, warehouse_root: Folder, run_id: str, settings: str) -> None:
         self.run_id = run_id
+        self._settings = settings
         self._all_runs = warehouse_root / "run_log"
         self._this_run = self._all_runs / f"run-{run_id}"
 
@@ -43,13 +44,17 @@ class RunLog:
             "message": message,
             "seconds": seconds,
             "logged_at": now.isoformat(),
+            "settings": self._settings,
         }
         name = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
         self._this_run.publish_text(name, json.dumps(entry))
 
     def finished_jobs(self) -> set[str]:
         """The jobs that have succeeded in this run, in this application or before a stop."""
-        entries = (json.loads(self._this_run.read_text(name)) for name in self._this_run.names())
+        entries = [json.loads(self._this_run.read_text(name)) for name in self._this_run.names()]
+        for entry in entries:
+            if entry["settings"] != self._settings:
+                raise ValueError(f"Run {self.run_id} began with other settings: {entry['settings']}")
         return {entry["job"] for entry in entries if entry["status"] == SUCCESS}
 
     def entries(self) -> DataFrame:

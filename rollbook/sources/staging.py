@@ -25,8 +25,8 @@ class Staging:
         tune(spark)
         self.spark = spark
         self._root = Folder(spark, path)
-        self._checked: set[str] = set()
-        self._checking = {name: threading.Lock() for name in STAGING_TABLES}
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: threading.Lock() for name in STAGING_TABLES}
 
     def location(self, name: str) -> Folder:
         """Where the table lies."""
@@ -37,9 +37,18 @@ class Staging:
         return self.spark.read.parquet(self.location(name).path)
 
     def raw(self, name: str) -> DataFrame:
-        """The table under its declared schema, with values as stored."""
-        self._check_columns(name)
-        return self.spark.read.schema(ddl(name)).parquet(self.location(name).path)
+        """The table under its declared schema, with values as stored.
+
+        Its files are listed once, so all jobs of a run see the same rows even if more arrive.
+        """
+        with self._opening[name]:
+            if name not in self._opened:
+                missing = missing_columns(self.as_delivered(name), name)
+                if missing:
+                    raise MissingColumnsError(f"Staging table {name} lacks {', '.join(missing)}.")
+                reader = self.spark.read.schema(ddl(name))
+                self._opened[name] = reader.parquet(self.location(name).path)
+            return self._opened[name]
 
     def table(self, name: str) -> DataFrame:
         """The table ready for joining; see ``comparable``."""
@@ -50,14 +59,6 @@ class Staging:
         opened = concurrently(self.spark, [partial(self.table, name) for name in names])
         return dict(zip(names, opened))
 
-    def _check_columns(self, name: str) -> None:
-        with self._checking[name]:
-            if name not in self._checked:
-                missing = missing_columns(self.as_delivered(name), name)
-                if missing:
-                    raise MissingColumnsError(f"Staging table {name} lacks {', '.join(missing)}.")
-                self._checked.add(name)
-
 
 def missing_columns(rows: DataFrame, name: str) -> list[str]:
     """The declared columns of table ``name`` that ``rows`` lacks."""

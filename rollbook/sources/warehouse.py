@@ -12,8 +12,9 @@ table that it is replacing, and nothing is ever deleted::
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from rollbook.sources.folders import Folder
 
 Slices = Mapping[str, Collection[int | str | None]]
 
+_NO_SLICES: Slices = {"load": ()}
 _MANIFESTS = "_manifests"
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,12 +51,19 @@ class Manifest:
     file_format: str = "parquet"
 
 
+class _Load(NamedTuple):
+    row_count: int
+    columns: dict[str, str]
+    folders: list[str]
+
+
 class Warehouse:
     """The tables below one folder. Any number of applications may read; one writes at a time."""
 
     def __init__(self, root: Folder) -> None:
         self.root = root
         self._publishing = threading.Lock()
+        self._opened: dict[Table, tuple[int, DataFrame]] = {}
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
@@ -78,15 +87,11 @@ class Warehouse:
     def find(self, table: Table) -> DataFrame | None:
         """The rows of ``table`` as of now, or None if it was never written."""
         manifest = self.manifest(table)
-        if not manifest.number:
-            return None
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in manifest.columns.items())
-        if not manifest.folders:
-            return constant_rows(self.root.spark, [], schema)
-        home = self.root / table.name
-        reader = self.root.spark.read.schema(f"{schema}, load string").option("basePath", home.path)
-        rows = reader.load([(home / folder).path for folder in manifest.folders], table.file_format)
-        return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
+        number, rows = self._opened.get(table, (0, None))
+        if number != manifest.number:
+            rows = self._open(table, manifest)
+            self._opened[table] = (manifest.number, rows)
+        return rows
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` as of now. Later loads do not change the returned frame."""
@@ -100,20 +105,23 @@ class Warehouse:
     ) -> int:
         """Put ``rows`` in place of the table, or of the slices that ``only`` lists by column.
 
-        A listed slice for which there are no rows is emptied. Returns the number of rows written.
+        A listed slice for which there are no rows is emptied. If ``only`` lists one word for the
+        first slice column, ``rows`` may leave that column out, which spares Spark sorting by it.
+        Returns the number of rows written.
         """
-        count, written = self._write(table, rows)
-        strays = [folder for folder in written if not _is_listed(folder, only)]
+        implied = {name: min(only[name]) for name in table.slice_by[:1] if name not in rows.columns}
+        load = self._write(table, rows, implied)
+        strays = [folder for folder in load.folders if not _is_listed(folder, only)]
         if strays:
             raise ValueError(f"Rows for {table.name} lie outside the slices to replace: {strays}")
-        self._publish(table, rows, written, lambda folder: not _is_listed(folder, only), batch)
-        return count
+        self._publish(table, load, only, batch)
+        return load.row_count
 
     def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> int:
         """Add ``rows`` to the table and return their number."""
-        count, written = self._write(table, rows)
-        self._publish(table, rows, written, lambda folder: True, batch)
-        return count
+        load = self._write(table, rows, {})
+        self._publish(table, load, _NO_SLICES, batch)
+        return load.row_count
 
     def insert_missing(self, table: Table, rows: DataFrame, grain: Sequence[str]) -> int:
         """Add those of ``rows`` whose ``grain`` the table lacks and return their number."""
@@ -129,32 +137,41 @@ class Warehouse:
         in_use = {folder.split("/")[0] for folder in self.manifest(table).folders}
         return [(home / name).path for name in home.names() if name not in in_use]
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[int, list[str]]:
+    def _open(self, table: Table, manifest: Manifest) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in manifest.columns.items())
+        if not manifest.folders:
+            return constant_rows(self.root.spark, [], schema)
+        home = self.root / table.name
+        reader = self.root.spark.read.schema(f"{schema}, load string").option("basePath", home.path)
+        rows = reader.load([(home / folder).path for folder in manifest.folders], table.file_format)
+        return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
+
+    def _write(self, table: Table, rows: DataFrame, implied: dict[str, str]) -> _Load:
         home = self.root / table.name
-        load = f"load={uuid.uuid4().hex}"
+        top = "/".join(f"{name}={word}" for name, word in {"load": uuid.uuid4().hex, **implied}.items())
+        slice_by = table.slice_by[len(implied) :]
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.partitionBy(*table.slice_by).save((home / load).path, table.file_format)
-        count = written.get["rows"]
-        folders = [load] if count else []
-        for _ in table.slice_by:
+        counted.write.partitionBy(*slice_by).save((home / top).path, table.file_format)
+        row_count = written.get["rows"]
+        folders = [top] if row_count else []
+        for _ in slice_by:
             folders = [f"{folder}/{name}" for folder in folders for name in (home / folder).names()]
-        return count, folders
+        return _Load(row_count, {**dict(rows.dtypes), **dict.fromkeys(implied, "string")}, folders)
 
     def _publish(
-        self,
-        table: Table,
-        rows: DataFrame,
-        written: list[str],
-        keep: Callable[[str], bool],
-        batch: int | None,
+        self, table: Table, load: _Load, replaced: Slices | None, batch: int | None
     ) -> None:
         with self._publishing:
             old = self.manifest(table)
-            kept = [folder for folder in old.folders if keep(folder)]
-            columns = _merged_columns(table, old.columns if kept else {}, dict(rows.dtypes))
+            kept = [folder for folder in old.folders if not _is_listed(folder, replaced)]
             new = Manifest(
-                old.number + 1, columns, kept + written, batch, table.slice_by, table.file_format
+                number=old.number + 1,
+                columns=_merged_columns(table, old.columns if replaced else {}, load.columns),
+                folders=kept + load.folders,
+                batch=batch,
+                slice_by=table.slice_by,
+                file_format=table.file_format,
             )
             manifests = self.root / table.name / _MANIFESTS
             manifests.publish_text(f"{new.number:08d}.json", json.dumps(asdict(new), indent=1))
