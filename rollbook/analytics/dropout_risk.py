@@ -81,11 +81,12 @@ def _with_earlier_actions(rows: DataFrame, run: Run) -> DataFrame:
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
-    return derive(rows, label="double(dropped_out)").withColumn("features", array_to_vector("inputs"))
+    labelled = derive(rows, label="double(dropped_out)")
+    return labelled.withColumn("features", array_to_vector("inputs"))
 
 
 def _score(run: Run, earlier: DataFrame, current: DataFrame) -> DataFrame:
-    """Learn from ``earlier``, store the model, and add the stored model's ``risk`` to ``current``."""
+    """Learn from ``earlier``, store the model, and score ``current`` with the stored model."""
     share = summarize(earlier, [], share="coalesce(avg(double(dropped_out)), 0)").first().share
     if share in (0, 1):
         run.log.add(_JOB, WARNING, message="Earlier years lack an outcome; no model was learned.")

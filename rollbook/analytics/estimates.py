@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.frames import project, summarize
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
-from rollbook.reports.membership import at_each_level
+from rollbook.reports.levels import REPORTING_UNIT, at_each_level
 from rollbook.sources.warehouse import Table
 
 COURSE_TAKER_SKETCHES = Table("sketch_course_takers")
@@ -35,7 +35,7 @@ def approx_distinct_students(spark: SparkSession, staging_dir: str, **options) -
     run = SKETCH_COURSE_TAKERS.run(spark, staging_dir, **options)
     return summarize(
         at_each_level(run.warehouse.read(COURSE_TAKER_SKETCHES)),
-        ["school_year", "report_level", "org_id"],
+        REPORTING_UNIT,
         seats="sum(seats)",
         students="hll_sketch_estimate(hll_union_agg(students))",
     )
@@ -49,8 +49,9 @@ def approx_absence_quantiles(spark: SparkSession, staging_dir: str, **options) -
     stays = Run.start(spark, staging_dir, **options).staging.table("k12_enrollment")
     school = ["school_year", "school_id"]
     rate = "double(days_absent) / double(school_days)"
+    usable = "school_days > 0 AND days_absent BETWEEN 0 AND school_days"
     schools = summarize(
-        stays.dropna(subset=school).where("school_days > 0 AND days_absent BETWEEN 0 AND school_days"),
+        stays.dropna(subset=school).where(usable),
         school,
         enrollments="count(*)",
         chronic="count_if(days_absent * 10 >= school_days)",

@@ -24,9 +24,9 @@ def identity_clusters(people: DataFrame) -> DataFrame:
     signature = f"IF({telling}, {match_key('first_name', 'last_name', 'string(birthdate)')}, NULL)"
     signed = materialize(project(people, "student_id", signature=signature).distinct())
 
-    shared = summarize(signed, ["signature"], lowest="min(student_id)", ids="count(*)").where("ids > 1")
-    edges = project(lookup(signed, shared, ["signature"], "inner"), left="student_id", right="lowest")
-    members = connected_components(edges)
+    groups = summarize(signed, ["signature"], lowest="min(student_id)", ids="count(*)")
+    linked = lookup(signed, groups.where("ids > 1"), ["signature"], "inner")
+    members = connected_components(project(linked, left="student_id", right="lowest"))
 
     clustered = project(
         lookup(project(signed, "student_id").distinct(), members, {"node": "student_id"}),

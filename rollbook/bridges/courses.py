@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.bridges.races import listed_race_links, with_race_list
 from rollbook.dimensions.organizations import AGENCIES
 from rollbook.facts.courses import SEAT_KEY, seat_holders, seats
-from rollbook.facts.storage import BY_YEAR, store_facts
+from rollbook.facts.storage import BY_YEAR, store_facts, stored_facts
 from rollbook.operators.frames import project
 from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
@@ -21,7 +21,8 @@ def _load(run: Run) -> int:
     """Races are gathered per enrollment and unrolled only after the one join with the seats."""
     holders = project(with_race_list(seat_holders(run), run), *SEAT_KEY, "enrollment_id", "races")
     facts = lookup(seats(run), holders, SEAT_KEY, "inner")
-    return store_facts(run, COURSE_RACE_LINKS, listed_race_links(facts, run, [*_FACT, "school_year"]))
+    links = listed_race_links(facts, run, [*_FACT, "school_year"])
+    return store_facts(run, COURSE_RACE_LINKS, links)
 
 
 COURSE_RACE_BRIDGE = Job("load_bridge_course_races", Stage.BRIDGES, _load, (AGENCIES,))
@@ -30,4 +31,4 @@ COURSE_RACE_BRIDGE = Job("load_bridge_course_races", Stage.BRIDGES, _load, (AGEN
 def load_bridge_course_races(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """Link each course section fact to all its races, with Hispanic ethnicity beside them."""
     run = COURSE_RACE_BRIDGE.run(spark, staging_dir, **options)
-    return project(run.in_year(run.warehouse.read(COURSE_RACE_LINKS)), *_FACT, "race")
+    return project(stored_facts(run, COURSE_RACE_LINKS), *_FACT, "race")

@@ -35,11 +35,13 @@ def october_learners(run: Run) -> DataFrame:
     learner = statuses.status_track(
         run, "english_learner", "english_learner", _since_long_ago, language="native_language"
     )
+    served = statuses.program_track(run, "special_ed", "idea_indicator")
+    of_school_age = rows.where(is_one_of("grade_level", *OCTOBER_GRADES))
     rows = statuses.with_statuses_on(
-        with_agency(rows.where(is_one_of("grade_level", *OCTOBER_GRADES)), run, "count_date", "inner"),
+        with_agency(of_school_age, run, "count_date", "inner"),
         "count_date",
         statuses.status_periods(run, english_learner=learner),
-        statuses.program_periods(run, idea=statuses.program_track(run, "special_ed", "idea_indicator")),
+        statuses.program_periods(run, idea=served),
     )
     return derive(_learners(rows, run), idea="IF(idea IS NULL, 'No', 'Yes')")
 
@@ -48,7 +50,8 @@ def year_learners(run: Run) -> DataFrame:
     """Pupils who were enrolled and had an English learner period, of any flag, in the window."""
     first_day, last_day = _window("school_year")
     rows = derive(countable_enrollments(run), window_start=first_day)
-    rows = rows.where(dates.overlaps("entry_date", run.closed("exit_date"), "window_start", last_day))
+    stay = ("entry_date", run.closed("exit_date"))
+    rows = rows.where(dates.overlaps(*stay, "window_start", last_day))
     learner = statuses.status_track(
         run, "english_learner", reach=_windows_overlapped, language="native_language"
     )
@@ -117,7 +120,7 @@ def load_english_learner_october_counts(
     """Load the English learners enrolled on 1 October, with language and disability flag."""
     return project(
         OCTOBER_COUNT.load(spark, staging_dir, **options),
-        *("enrollment_id", "school_year", "grade_level", "sex", "native_language", "idea"),
+        "enrollment_id", "school_year", "grade_level", "sex", "native_language", "idea",
     )
 
 
@@ -125,6 +128,6 @@ def load_english_learner_year_counts(spark: SparkSession, staging_dir: str, **op
     """Load the school year's English learners, with language, program and proficiency."""
     return project(
         YEAR_COUNT.load(spark, staging_dir, **options),
-        *("enrollment_id", "school_year", "english_learner", "native_language"),
-        *("title_iii_program_type AS program_type", "proficiency"),
+        "enrollment_id", "school_year", "english_learner", "native_language",
+        "title_iii_program_type AS program_type", "proficiency",
     )

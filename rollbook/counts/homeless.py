@@ -57,7 +57,7 @@ def load_homeless_counts(spark: SparkSession, staging_dir: str, **options) -> Da
     """Load the pupils who became homeless while enrolled, with their other statuses on that day."""
     return project(
         HOMELESS.load(spark, staging_dir, **options),
-        *("enrollment_id", "school_year", "count_date AS homeless_start", "age"),
+        "enrollment_id", "school_year", "count_date AS homeless_start", "age",
         *_HOMELESSNESS,
         *_OTHER_STATUSES,
     )

@@ -39,7 +39,7 @@ def children_served(run: Run) -> DataFrame:
         known_on_count_date(enrolled, run),
         *YEARLY_KEY,
         *PUPIL_DETAILS,
-        *("entry_date", "count_date", "age", "sea_key", "student_key", "student_version"),
+        "entry_date", "count_date", "age", "sea_key", "student_key", "student_version",
     )
     best = first_per_key(candidates, YEARLY_KEY, latest("entry_date", "enrollment_id"))
 
@@ -79,9 +79,10 @@ def leavers(run: Run) -> DataFrame:
         age=age_on(f"IF(end_date < {this_count}, {last_count}, {this_count})"),
         disability=primary_disability("disabilities", "end_date", run.today),
     )
+    reason = "IF(disability IS NULL, NULL, exit_reason)"
     return run.codes.standardize_together(
         _with_race_and_language_status(known_on_count_date(left, run), run),
-        exit_reason=Code("IF(disability IS NULL, NULL, exit_reason)", domains.SPECIAL_ED_EXIT_REASON),
+        exit_reason=Code(reason, domains.SPECIAL_ED_EXIT_REASON),
         disability_type=Code("disability.disability_type", domains.DISABILITY_TYPE),
     )
 
@@ -109,9 +110,9 @@ def load_child_counts(spark: SparkSession, staging_dir: str, **options) -> DataF
     """Load the pupils who received special education on ``child_count_day``."""
     return project(
         CHILD_COUNT.load(spark, staging_dir, **options),
-        *("participation_id", "school_year", "enrollment_id"),
+        "participation_id", "school_year", "enrollment_id",
         *_PUPIL,
-        *("disability_type", "environment", "english_learner"),
+        "disability_type", "environment", "english_learner",
     )
 
 
@@ -119,6 +120,6 @@ def load_special_ed_exit_counts(spark: SparkSession, staging_dir: str, **options
     """Load the pupils who left special education between ``exit_period_start`` and its end."""
     return project(
         EXITS.load(spark, staging_dir, **options),
-        *("participation_id", "school_year", "count_date AS end_date", "enrollment_id"),
-        *("age", "sex", "exit_reason", "disability_type", "english_learner"),
+        "participation_id", "school_year", "count_date AS end_date", "enrollment_id",
+        "age", "sex", "exit_reason", "disability_type", "english_learner",
     )

@@ -99,7 +99,7 @@ _NEGLECTED_FLAGS = ("english_learner", "idea")
 TITLE_I = _entry_count(
     "load_title_i_counts",
     "titleI",
-    *("title_i_program_type", *_PUPIL, "race", *_TITLE_I_FLAGS),
+    "title_i_program_type", *_PUPIL, "race", *_TITLE_I_FLAGS,
     refine=_in_title_i,
 )
 CHRONIC_ABSENCE = _entry_count(
@@ -112,14 +112,18 @@ GRADUATION_COHORT = _entry_count(
     "load_graduation_cohort_counts", "gradrate", *_PUPIL, "race", *_COHORT_FLAGS
 )
 COLLEGE_GOING = _entry_count(
-    "load_college_going_counts", "hsgradenroll", *_COLLEGE_COLUMNS, "race", refine=_with_college_flag
+    "load_college_going_counts",
+    "hsgradenroll",
+    *_COLLEGE_COLUMNS,
+    "race",
+    refine=_with_college_flag,
 )
 IMMIGRANT = _entry_count("load_immigrant_counts", "immigrant", *_PUPIL, "race", *_IMMIGRANT_FLAGS)
 MIGRANT = _entry_count("load_migrant_counts", "mep", *_MIGRANT_COLUMNS)
 NEGLECTED = _entry_count(
     "load_neglected_delinquent_counts",
     "nord",
-    *("neglected_program_type", *_PUPIL, "race", *_NEGLECTED_FLAGS),
+    "neglected_program_type", *_PUPIL, "race", *_NEGLECTED_FLAGS,
 )
 
 

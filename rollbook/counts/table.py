@@ -14,7 +14,7 @@ from rollbook.facts.members import (
     with_district_and_school,
     with_student,
 )
-from rollbook.facts.storage import BY_YEAR, date_keys, store_facts
+from rollbook.facts.storage import BY_YEAR, date_keys, store_facts, stored_facts
 from rollbook.functions.dates import age_key, school_year_key
 from rollbook.operators.frames import project
 from rollbook.plans.jobs import Job, Stage
@@ -94,12 +94,11 @@ class StudentCount:
 
     def stored(self, run: Run) -> DataFrame:
         """This population's stored rows for the run's school years."""
-        counts = run.warehouse.read(STUDENT_COUNTS)
-        return run.in_year(counts.where(f"fact_type = '{self.fact_type}'"))
+        return stored_facts(run, STUDENT_COUNTS, self.fact_type)
 
     def load(self, spark: SparkSession, staging_dir: str, **options) -> DataFrame:
         """Run the job and return what it stored."""
         return self.stored(self.job.run(spark, staging_dir, **options))
 
     def _store(self, run: Run) -> int:
-        return store_facts(run, STUDENT_COUNTS, self.facts(run), fact_type=self.fact_type)
+        return store_facts(run, STUDENT_COUNTS, self.facts(run), self.fact_type)

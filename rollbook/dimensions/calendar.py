@@ -75,18 +75,17 @@ def age_dimension(spark: SparkSession) -> DataFrame:
 def store_calendar(warehouse: Warehouse) -> int:
     """Insert what the three stored dimensions lack, and return the number of new rows."""
     spark = warehouse.root.spark
-    loads = [
-        partial(warehouse.insert_missing, DATES, date_dimension(spark), ["date_key"]),
-        partial(warehouse.insert_missing, AGES, age_dimension(spark), ["age_key"]),
-        partial(
-            warehouse.insert_missing, SCHOOL_YEARS, school_year_dimension(spark), ["school_year_key"]
-        ),
-    ]
+    dimensions = {
+        DATES: (date_dimension(spark), ["date_key"]),
+        SCHOOL_YEARS: (school_year_dimension(spark), ["school_year_key"]),
+        AGES: (age_dimension(spark), ["age_key"]),
+    }
+    loads = [partial(warehouse.insert_missing, table, *new) for table, new in dimensions.items()]
     return sum(concurrently(spark, loads))
 
 
 def populate_calendar_dimensions(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Store the calendar dimensions, and count the enrollments whose entry resolves to each date."""
+    """Store the calendar dimensions, and count the enrollments that entered on each date."""
     run = Run.start(spark, staging_dir, **options)
     store_calendar(run.warehouse)
     entry_dates = project(run.staging.raw("k12_enrollment"), date_key=dates.date_key("entry_date"))

@@ -28,7 +28,9 @@ def code_ids(codes: Crosswalk, lists: Mapping[str, Domain]) -> DataFrame:
     )
 
 
-def with_code_id(rows: DataFrame, ids: DataFrame, name: str, code: str, code_list: str) -> DataFrame:
+def with_code_id(
+    rows: DataFrame, ids: DataFrame, name: str, code: str, code_list: str
+) -> DataFrame:
     """Add the id of ``code``. As ``code_list`` is an expression, it may depend on a parent type."""
     keys = {"code": clean_code(code), "code_list": code_list, "school_year": "school_year"}
     return lookup(rows, ids, keys).withColumnRenamed("code_id", name)

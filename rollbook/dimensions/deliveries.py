@@ -26,7 +26,7 @@ def split_deliveries(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFram
 def merge_school_batches(
     spark: SparkSession, staging_dir: str, cutoff: date = date(2022, 7, 1), **options
 ) -> DataFrame:
-    """Show which school versions the later delivery keeps, updates or inserts, and how ends move."""
+    """Show the school versions that the later delivery keeps, updates, inserts or closes."""
     run = Run.start(spark, staging_dir, **options)
     earlier, later = split_deliveries(directory_rows(run.staging, "school"), cutoff)
     store_versions(run, "school", school_versions(run, earlier))

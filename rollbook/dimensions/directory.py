@@ -80,9 +80,8 @@ def with_addresses(rows: DataFrame, codes: Crosswalk, qualifies: str = "true") -
 
 def out_of_state(*address_types: str) -> str:
     """Whether any of these addresses is known to lie outside the organization's state."""
-    differs = " OR ".join(
-        f"{clean_code(f'{kind}_state_code')} <> {clean_code('state_code')}" for kind in address_types
-    )
+    own = clean_code("state_code")
+    differs = " OR ".join(f"{clean_code(f'{kind}_state_code')} <> {own}" for kind in address_types)
     return f"coalesce({differs}, false)"
 
 

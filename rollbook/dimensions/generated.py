@@ -71,7 +71,7 @@ GENERATED_DIMENSIONS = Job("populate_all_dimensions", Stage.DIMENSIONS, _load)
 
 
 def populate_all_dimensions(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Fill every generated dimension, adding only what is missing, and count what each now holds."""
+    """Add what is missing to every generated dimension, and count what each now holds."""
     run = GENERATED_DIMENSIONS.run(spark, staging_dir, **options)
     return summarize(
         generated_keys(run.warehouse),

@@ -57,11 +57,10 @@ _CITIES = ("mailing_city", "physical_city")
 
 
 def agency_versions(run: Run, rows: DataFrame) -> DataFrame:
-    """State agency versions. A state's name does not change, so any year's crosswalk may give it."""
+    """State agency versions. States keep their names, so any year's crosswalk may give one."""
     versions = delivered_versions(rows, *_BASICS, "officer_id", "officer_name", _PRIMARY_PHONE)
-    states = summarize(
-        run.codes.entries_of(domains.STATE), ["code"], state_name="min_by(output_code, crosswalk_id)"
-    )
+    entries = run.codes.entries_of(domains.STATE)
+    states = summarize(entries, ["code"], state_name="min_by(output_code, crosswalk_id)")
     return lookup(with_addresses(versions, run.codes), states, {"code": clean_code("state_code")})
 
 

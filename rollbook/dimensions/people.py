@@ -54,7 +54,7 @@ def person_rows(
 
 def stored_people(run: Run, role: str) -> DataFrame:
     """The stored versions of one role."""
-    return run.warehouse.read(PEOPLE).where(f"role = '{role}'")
+    return run.warehouse.read(PEOPLE, {"role": [role]})
 
 
 def with_new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:

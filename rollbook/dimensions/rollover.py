@@ -11,7 +11,7 @@ from rollbook.sources.run_log import ERROR, INFO
 
 
 def _copies(crosswalk: DataFrame, from_year: int, to_years: list[int]) -> DataFrame:
-    """Copies of one year with new ids. These keep their order, since the lowest id wins conflicts."""
+    """Copies of one year. Their new ids keep the old order, since the lowest wins conflicts."""
     id_range = summarize(crosswalk, [], ids="max(crosswalk_id) - min(crosswalk_id) + 1").first().ids
     years = f"posexplode(CAST(array({literals(to_years)}) AS array<smallint>)) AS (place, to_year)"
     copies = derive(

@@ -4,10 +4,7 @@ SELECT
     e.word AS economic, e.number AS economic_map,
     d.word AS direct_certification, d.number AS direct_certification_map,
     food.code AS food_eligibility, c.input_code AS food_eligibility_map
-FROM flag e
-CROSS JOIN flag d
-CROSS JOIN (SELECT DISTINCT school_year FROM code_crosswalk) y
-CROSS JOIN (
+FROM flag e, flag d, (SELECT DISTINCT school_year FROM code_crosswalk) y, (
     SELECT code FROM option_sets WHERE domain = 'REFFOODSERVICEELIGIBILITY' UNION SELECT 'MISSING'
 ) food
 LEFT JOIN code_crosswalk c

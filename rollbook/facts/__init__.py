@@ -1,5 +1,5 @@
 """Fact loads, and the lookups that they share.
 
-A stored fact has a surrogate key for each dimension, -1 where no member was found. It also keeps the
-ids and standard codes behind those keys: they cost little in Parquet and spare most reports a join.
+A stored fact has a surrogate key for each dimension, -1 where no member was found. It also keeps
+the ids and standard codes behind those keys, which cost little in Parquet and spare reports joins.
 """

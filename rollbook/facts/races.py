@@ -13,38 +13,45 @@ from rollbook.sources.staging import ENROLLMENT_KEY
 
 
 def race_groups(run: Run) -> DataFrame:
-    """One race per enrollment key and year. Several rows count as several races, even equal ones."""
-    rows = run.codes.translate(
-        run.staging.table("k12_person_race"), race=Code("race_type", domains.RACE)
-    )
+    """One race per enrollment key and year. Several rows, even equal ones, mean several races."""
+    rows = run.staging.table("k12_person_race")
+    if run.settings.school_year is not None:
+        rows = run.in_year(rows)
+    rows = run.codes.translate(rows, race=Code("race_type", domains.RACE))
+    first_row = "min(struct(race_row_id, race))"
     return summarize(
         rows.where("student_id IS NOT NULL AND race IS NOT NULL"),
         YEARLY_KEY,
-        first_row_id="min(race_row_id)",
+        first_row_id=f"{first_row}.race_row_id",
         race_rows="count(*)",
-        race=f"IF(count(*) > 1, '{domains.SEVERAL_RACES}', max(race))",
+        race=f"IF(count(*) > 1, '{domains.SEVERAL_RACES}', {first_row}.race)",
     )
 
 
 def with_race(rows: DataFrame, run: Run) -> DataFrame:
     """Add ``race``: Hispanic if the pupil is, else that of the same enrollment key and year."""
-    groups = project(race_groups(run), *ENROLLMENT_KEY, "race", _race_year="school_year")
-    # Stated as a range, the year stays out of the join key. The join then shares its partitioning
-    # with the status lookups, which saves a shuffle of the facts.
-    same_year = "_race_year <= school_year AND school_year <= _race_year"
-    found = lookup(rows, groups, ENROLLMENT_KEY, where=same_year, without=["_race_year"])
-    return derive(found, race=_reporting_race("race"))
+    return derive(_with_own_group(rows, race_groups(run)), race=_reporting_race("race"))
 
 
 def with_nearest_race(rows: DataFrame, run: Run) -> DataFrame:
-    """Like ``with_race``, but a race filed under only the same school, or else district, counts."""
+    """Like ``with_race``, but a group that shares only the school, or else the district, counts."""
     groups = race_groups(run)
-    tiers = {"_by_both": ("lea_id", "school_id"), "_by_school": ("school_id",), "_by_lea": ("lea_id",)}
-    for tier, shared in tiers.items():
-        keys = ("student_id", "school_year", *shared)
-        filed = groups.where(" AND ".join(f"{column} IS NOT NULL" for column in shared))
-        rows = lookup(rows, summarize(filed, keys, **{tier: "min_by(race, first_row_id)"}), keys)
-    return derive(rows, race=_reporting_race(f"coalesce({', '.join(tiers)})"), without=tiers)
+    rows = _with_own_group(rows, groups)
+    for shared in ("school_id", "lea_id"):
+        keys = ("student_id", shared, "school_year")
+        first = f"IF({shared} IS NULL, NULL, min_by(race, first_row_id))"
+        rows = lookup(rows, summarize(groups, keys, **{f"_by_{shared}": first}), keys)
+    shares_both = "IF(lea_id IS NULL OR school_id IS NULL, NULL, race)"
+    nearest = f"coalesce({shares_both}, _by_school_id, _by_lea_id)"
+    return derive(rows, race=_reporting_race(nearest), without=["_by_school_id", "_by_lea_id"])
+
+
+def _with_own_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    races = project(groups, *ENROLLMENT_KEY, "race", _year="school_year")
+    # Stated as a range, the year stays out of the join key. The join then shares its partitioning
+    # with the status lookups, which saves a shuffle of the facts.
+    same_year = "_year <= school_year AND school_year <= _year"
+    return lookup(rows, races, ENROLLMENT_KEY, where=same_year, without=["_year"])
 
 
 def _reporting_race(race: str) -> str:

@@ -16,7 +16,9 @@ from rollbook.sources.warehouse import Table, Warehouse
 ENROLLMENT_REGISTER = Table("enrollment_register", (*BY_YEAR, *BY_COLLECTION))
 
 
-def reload_years(warehouse: Warehouse, table: Table, rows: DataFrame, years: Collection[int]) -> int:
+def reload_years(
+    warehouse: Warehouse, table: Table, rows: DataFrame, years: Collection[int]
+) -> int:
     """Replace every slice of the given school years by its part of ``rows``."""
     wanted = rows.where(rows["school_year"].isin(*years))
     return warehouse.replace(table, wanted, {"school_year": years})
@@ -42,12 +44,12 @@ def reload_fact_slices(
     """Keep a register of enrollments by year and delivery, and sum up each of its slices.
 
     The register starts with what was sent before ``first_load_before``. Then ``years`` are reloaded
-    with their late rows, and the ``withdrawn`` deliveries are taken out. Other slices stay untouched.
+    with their late rows, and the ``withdrawn`` deliveries are taken out. No other slice changes.
     """
     run = Run.start(spark, staging_dir, **options)
     rows = project(
         run.staging.table("k12_enrollment"),
-        *("enrollment_id", *ENROLLMENT_KEY, "school_year", "collection_name", "run_datetime"),
+        "enrollment_id", *ENROLLMENT_KEY, "school_year", "collection_name", "run_datetime",
         collection_slice=collection_slice(),
     )
     first_load, _ = split_deliveries(rows, first_load_before)

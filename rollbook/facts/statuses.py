@@ -1,7 +1,7 @@
 """A pupil's statuses and programs on a day, or as they began during an enrollment.
 
-A lookup adds one struct per track, null if nothing qualifies. Each has the chosen row's ``start`` and
-``flag``, and whatever else the track was asked to carry.
+A lookup adds one struct per track, null if nothing qualifies. Each has the chosen row's ``start``
+and ``flag``, and whatever else the track was asked to carry.
 """
 
 from pyspark.sql import DataFrame
@@ -83,7 +83,8 @@ def flags_as_words(rows: DataFrame, *tracks: str) -> DataFrame:
 def with_statuses_sent_along(enrollments: DataFrame, run: Run, *columns: str) -> DataFrame:
     """Add columns of the first status row that came in the enrollment's own record."""
     keys = (*DELIVERY_KEY, "record_start")
-    statuses = project(run.staging.table("person_status"), *keys, "status_id", *columns)
+    sent = run.in_collection(run.staging.table("person_status"))
+    statuses = project(sent, *keys, "status_id", *columns)
     return lookup(enrollments, first_per_key(statuses, keys, "status_id").drop("status_id"), keys)
 
 

@@ -11,7 +11,7 @@ from rollbook.functions.text import clean_id
 from rollbook.operators.frames import derive
 from rollbook.plans.run import Run
 from rollbook.session import concurrently
-from rollbook.sources.warehouse import Table
+from rollbook.sources.warehouse import Slices, Table
 
 BY_YEAR = ("school_year",)
 BY_COLLECTION = ("collection_slice",)
@@ -25,25 +25,39 @@ def collection_slice(name: str = "collection_name") -> str:
     return f"xxhash64({name})"
 
 
-def store_facts(run: Run, table: Table, facts: DataFrame, fact_type: str | None = None) -> int:
-    """Replace the slices of ``table`` that the run covers, even where it has no rows for them."""
+def covered_slices(run: Run, table: Table, fact_type: str | None = None) -> Slices:
+    """The slices of ``table`` that belong to the run's school year or collection."""
     only = {"fact_type": [fact_type]} if fact_type else {}
     if "school_year" in table.slice_by and run.settings.school_year is not None:
         only["school_year"] = [run.settings.school_year]
+    if "collection_slice" in table.slice_by and run.settings.collection is not None:
+        number = collection_slice(clean_id(literal(run.settings.collection)))
+        only["collection_slice"] = list(run.spark.sql(f"SELECT {number}").first())
+    return only
+
+
+def store_facts(run: Run, table: Table, facts: DataFrame, fact_type: str | None = None) -> int:
+    """Replace the slices of ``table`` that the run covers, even where it has no rows for them."""
     if "collection_slice" in table.slice_by:
         facts = derive(facts, collection_slice=collection_slice())
-        if run.settings.collection is not None:
-            number = collection_slice(clean_id(literal(run.settings.collection)))
-            only["collection_slice"] = list(run.spark.sql(f"SELECT {number}").first())
-    return run.warehouse.replace(table, facts, only)
+    return run.warehouse.replace(table, facts, covered_slices(run, table, fact_type))
+
+
+def stored_facts(run: Run, table: Table, fact_type: str | None = None) -> DataFrame:
+    """The stored rows of the slices that the run covers. No other slice is even listed."""
+    return run.warehouse.read(table, covered_slices(run, table, fact_type))
 
 
 def store_with_bridges(
-    run: Run, table: Table, facts: DataFrame, fact_key: Sequence[str], bridges: Mapping[Table, Links]
+    run: Run,
+    table: Table,
+    facts: DataFrame,
+    fact_key: Sequence[str],
+    bridges: Mapping[Table, Links],
 ) -> int:
     """Store facts by delivery, then build their bridges from the stored rows, not from scratch."""
     count = store_facts(run, table, facts)
-    stored = run.in_collection(run.warehouse.read(table))
+    stored = stored_facts(run, table)
     loads = [
         partial(store_facts, run, bridge, links(stored, run, [*fact_key, "collection_name"]))
         for bridge, links in bridges.items()

@@ -28,7 +28,7 @@ def to_year(text: str) -> str:
 
 def to_bit(text: str) -> str:
     """A boolean from exactly ``1``, ``True``, ``0`` or ``False``."""
-    return f"CASE WHEN {text} IN ('1', 'True') THEN true WHEN {text} IN ('0', 'False') THEN false END"
+    return f"IF({text} IN ('1', 'True', '0', 'False'), {text} IN ('1', 'True'), NULL)"
 
 
 def to_decimal(text: str, precision: int, scale: int) -> str:

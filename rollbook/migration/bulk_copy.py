@@ -58,12 +58,10 @@ def _copy(run: Run, name: str, rows: DataFrame) -> Outcome:
         for column, kind in columns.items()
         if kind == "string"
     }
+    spelled_nulls = " + ".join(f"count_if({test})" for test in spelled.values()) or "0L"
+    real_nulls = " + ".join(f"count_if({column} IS NULL)" for column in columns)
     seen = Observation()
-    counted = rows.observe(
-        seen,
-        F.expr(" + ".join(["0L", *(f"count_if({test})" for test in spelled.values())]) + " AS spelled"),
-        F.expr(" + ".join(f"count_if({column} IS NULL)" for column in columns) + " AS absent"),
-    )
+    counted = rows.observe(seen, F.expr(f"{spelled_nulls} spelled"), F.expr(f"{real_nulls} absent"))
     cleaned = counted.selectExpr(
         *(f"IF({spelled[c]}, NULL, {c}) AS {c}" if c in spelled else c for c in columns)
     )

@@ -30,5 +30,5 @@ def export_enrollments_delimited(
     name = "k12_enrollment"
     return project(
         export_delimited(run.warehouse, name, run.staging.raw(name), separator),
-        *("enrollment_id", "student_id", *NAMES, "birthdate", "hispanic", "fte", "record_start"),
+        "enrollment_id", "student_id", *NAMES, "birthdate", "hispanic", "fte", "record_start",
     )

@@ -1,8 +1,8 @@
 """The CSV extracts of an older warehouse: their layouts, and which of their lines can be trusted.
 
 A line is *sound* if it has its layout's fields, properly quoted, and whole numbers where the layout
-demands them. Of the sound lines with one id, the last to arrive is *current*. Lines are taken apart by
-pattern, because Spark's CSV parser quietly repairs broken quoting and drops some characters.
+demands them. Of the sound lines with one id, the last to arrive is *current*. Lines are taken apart
+by pattern, because Spark's CSV parser quietly repairs broken quoting and drops some characters.
 """
 
 from collections.abc import Callable, Mapping

@@ -45,7 +45,10 @@ def _store_schools(run: Run, rows: DataFrame) -> int:
         unnamed="count_if(school_name IS NULL)",
     )
     unnamed, repeated = summarize(
-        per_id, [], unnamed="sum(unnamed)", repeated="count_if(schools > 1 AND school_id IS NOT NULL)"
+        per_id,
+        [],
+        unnamed="sum(unnamed)",
+        repeated="count_if(schools > 1 AND school_id IS NOT NULL)",
     ).first()
     for found, what in [(unnamed, "Schools without a name."), (repeated, "Repeated school ids.")]:
         run.log.add(MIGRATE_SCHOOLS.name, WARNING if found else INFO, found or 0, what)
@@ -72,7 +75,7 @@ def _migration_job(
         lines = run.staging.raw("migration_extract")
         own_slice = {"source_table": [extract.source_table]}
         current = extract.current_lines(lines)
-        tally = summarize(current, [], ids="count(*)", superseded="coalesce(sum(sound_lines - 1), 0)")
+        tally = summarize(current, [], ids="count(*)", superseded="sum(sound_lines - 1)").fillna(0)
         stored, unsound, source = concurrently(
             run.spark,
             [
@@ -139,7 +142,7 @@ def migrate_student_extract(spark: SparkSession, staging_dir: str, **options) ->
 
 
 def migrate_enrollment_extract(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Upsert its enrollment facts after schools and students; facts that lack either are set aside."""
+    """Upsert its enrollment facts after schools and students; set aside those that lack one."""
     run = MIGRATE_ENROLLMENTS.run(spark, staging_dir, **options)
     return run.warehouse.read(migrated_table(ENROLLMENT_EXTRACT))
 

@@ -15,7 +15,8 @@ def combinations(options: DataFrame, keys: Sequence[str], most_places: int) -> D
     Each key's options are gathered into one row and unrolled place by place, so any number of keys
     share one plan. The rows are spread over the cluster before they multiply much.
     """
-    per_place = summarize(options.repartition(*keys), [*keys, "place"], offer="collect_list(option)")
+    together = options.repartition(*keys)
+    per_place = summarize(together, [*keys, "place"], offer="collect_list(option)")
     rows = summarize(per_place, keys, offers="sort_array(collect_list(struct(place, offer))).offer")
     choices = [f"choice_{place}" for place in range(most_places)]
     for place, choice in enumerate(choices):

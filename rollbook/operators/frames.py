@@ -25,7 +25,8 @@ def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per key with the given aggregates; exactly one row if there are no keys."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return rows.groupBy(*keys).agg(*columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,7 +43,7 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Value]], schema:
 def unroll(
     rows: DataFrame, label: str, cases: Mapping[str, Mapping[str, str]], *kept: str
 ) -> DataFrame:
-    """One row per row and case: the ``kept`` columns, the case's name as ``label``, and its values."""
+    """One row per row and case: the ``kept`` columns, the case's name as ``label``, its values."""
     entries = []
     for name, values in cases.items():
         fields = ", ".join(f"{sql} AS {column}" for column, sql in values.items())

@@ -1,7 +1,7 @@
 """Following links to any depth in a logarithmic number of passes.
 
-Every pass is written to the shared scratch space, which keeps plans short and lets a job survive the
-loss of executors without starting over.
+Every pass is written to the shared scratch space, which keeps plans short and lets a job survive
+the loss of executors without starting over.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,10 @@ _JUMPS_PER_PASS = 3
 
 
 def follow_to_origin(links: DataFrame) -> DataFrame:
-    """For each ``node``, the ``origin`` that its chain of ``parent`` links ends in, and the ``hops``.
+    """For each ``node``, the ``origin`` that its ``parent`` links end in, and the ``hops`` to it.
 
     Both are null if the chain runs into a loop. A parent must be null or itself a node. Each node
-    jumps to where its target has already got to, so the distance covered multiplies with every pass.
+    jumps to where its target has already got to, so each pass multiplies the distance covered.
     """
     walks = materialize(
         project(
@@ -34,11 +34,12 @@ def follow_to_origin(links: DataFrame) -> DataFrame:
     while walking not in (0, walking_before):
         walks = materialize(stack([walks.where("arrived"), _jump(walks)]))
         walking, walking_before = walks.where("NOT arrived").count(), walking
-    return project(walks, "node", origin="IF(arrived, target, NULL)", hops="IF(arrived, hops, NULL)")
+    ends = {"origin": "IF(arrived, target, NULL)", "hops": "IF(arrived, hops, NULL)"}
+    return project(walks, "node", **ends)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that ``left`` and ``right`` link to a smaller one, the ``smallest`` in reach.
+    """Each ``node`` that edges (``left``, ``right``) connect to a smaller, with the ``smallest``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A neighbourhood is only ever reduced to its minimum, never listed.
@@ -77,10 +78,12 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours to its lowest neighbour."""
     moved = lookup(links, _lowest_neighbours(links), ["node"], "inner")
-    return project(moved, node="IF(smallest = lowest, node, smallest)", smallest="lowest").distinct()
+    handed = project(moved, node="IF(smallest = lowest, node, smallest)", smallest="lowest")
+    return handed.distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    ends = project(links, "inline(array((node AS end, true AS leaf), (smallest AS end, false AS leaf)))")
-    return summarize(ends, ["end"], unsettled="any(leaf) AND count(*) > 1").where("unsettled").isEmpty()
+    ends = project(links, "stack(2, node, true, smallest, false) AS (vertex, larger)")
+    vertices = summarize(ends, ["vertex"], unsettled="any(larger) AND count(*) > 1")
+    return vertices.where("unsettled").isEmpty()

@@ -136,10 +136,9 @@ def _halves(spans: DataFrame) -> DataFrame:
     """
     first, last = "unix_date(first_day)", "unix_date(last_day)"
     digit = f"int(log2(({first} ^ {last}) & {2**32 - 1}))"
-    cut = f"coalesce(date_from_unix_date(shiftleft(shiftright({last}, {digit}), {digit})), first_day)"
-    halves = (
-        "array(struct(first_day, _cut - 1 AS last_day), struct(_cut AS first_day, last_day))"
-    )
+    number = f"shiftleft(shiftright({last}, {digit}), {digit})"
+    cut = f"coalesce(date_from_unix_date({number}), first_day)"
+    halves = "array(struct(first_day, _cut - 1 AS last_day), struct(_cut AS first_day, last_day))"
     split = derive(spans.where(_HOLDS_A_DAY), _cut=cut).selectExpr(
         "* EXCEPT (first_day, last_day, _cut)", f"inline({halves})"
     )

@@ -40,9 +40,9 @@ def build(
 ) -> DataFrame:
     """Run jobs in the order dimensions, facts, bridges, reports, and return how each ended.
 
-    A build also fills the generated dimensions, and finally checks that no stored fact has a null or
-    orphan key. To resume one that failed or was stopped, call again with the same ``run_id``. See
-    ``Run.start`` for that and the other options, such as ``school_year`` and ``collection``.
+    A build also fills the generated dimensions, and finally checks that no stored fact has a null
+    or orphan key. To resume one that failed or was stopped, call again with the same ``run_id``.
+    See ``Run.start`` for that and the other options, such as ``school_year`` and ``collection``.
     """
     asked = jobs_named(list(jobs))
     run = Run.start(spark, staging_dir, warehouse_dir, **options)
@@ -73,7 +73,7 @@ def build_warehouse(spark: SparkSession, staging_dir: str, **options) -> DataFra
 
 
 def register_views(spark: SparkSession, warehouse_dir: str) -> list[str]:
-    """Make every stored table, coded dimension and mapping view a temporary view; list their names."""
+    """Make each stored table, coded dimension and mapping view a view, and return their names."""
     warehouse = Warehouse(Folder(spark, warehouse_dir))
     views = {table.name: warehouse.read(table) for table in warehouse.tables()}
     if warehouse.has(CODED_MEMBERS):

@@ -20,7 +20,7 @@ from rollbook.facts.organizations import ORGANIZATION_COUNTS
 from rollbook.migration import exports, loads
 from rollbook.quality import overlaps, profiles, staging_checks
 from rollbook.quality.validation import VALIDATION
-from rollbook.reports import demographics, migrated, outcomes, schools
+from rollbook.reports import demographics, federal, migrated, outcomes, schools
 from rollbook.reports.membership import REPORT_MEMBERSHIP, district_membership
 from rollbook.streaming.courses import stream_course_totals
 from rollbook.streaming.discipline import stream_discipline_weekly
@@ -89,6 +89,9 @@ NIGHTLY_JOBS = (
     course_bridges.COURSE_RACE_BRIDGE,
     grades.GRADE_BRIDGES,
     REPORT_MEMBERSHIP,
+    federal.REPORT_CHILD_COUNT,
+    federal.REPORT_REMOVALS,
+    federal.REPORT_STAFF,
     demographics.SUMMARIZE_DEMOGRAPHICS,
     estimates.SKETCH_COURSE_TAKERS,
     VALIDATION,
@@ -129,6 +132,7 @@ _QUERIES = (
     demographics.race_ethnicity_rollup,
     demographics.enrollment_age_bands,
     migrated.state_year_enrollment_totals,
+    migrated.state_enrollment_totals,
     migrated.school_year_totals,
     schools.rank_schools_by_enrollment,
     schools.student_staff_ratios,

@@ -56,7 +56,7 @@ def run_jobs(run: Run, jobs: Iterable[Job], last_stage: Stage = Stage.CHECKS) ->
     pending = [job for job in _with_needs(asked) if job.name not in finished]
     for stage in sorted({job.stage for job in pending if job.stage <= last_stage}):
         steps = [
-            partial(_run_logged, job, run if job in asked else run.over_all_collections())
+            partial(_run_logged, job, run if job in asked else run.with_settings(collection=None))
             for job in pending
             if job.stage == stage
         ]

@@ -64,9 +64,9 @@ class Run:
         codes = Crosswalk(partial(current_crosswalk, self.staging, self.warehouse))
         return replace(self, codes=codes)
 
-    def over_all_collections(self) -> "Run":
-        """This run, without its restriction to one delivery."""
-        return replace(self, settings=replace(self.settings, collection=None))
+    def with_settings(self, **changes) -> "Run":
+        """This run, with some settings changed."""
+        return replace(self, settings=replace(self.settings, **changes))
 
     @property
     def today(self) -> str:
@@ -86,7 +86,9 @@ class Run:
     def in_collection(self, rows: DataFrame) -> DataFrame:
         """The rows of the run's delivery, or all rows."""
         name = self.settings.collection
-        return rows if name is None else rows.where(f"collection_name <=> {clean_id(literal(name))}")
+        if name is None:
+            return rows
+        return rows.where(f"collection_name <=> {clean_id(literal(name))}")
 
 
 def current_crosswalk(staging: Staging, warehouse: Warehouse) -> DataFrame:

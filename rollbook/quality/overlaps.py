@@ -13,9 +13,9 @@ _PUPIL_YEAR = ("student_id", "born", "school_year")
 def overlapping_stays(stays: DataFrame) -> DataFrame:
     """Each pair of a pupil's stays at different schools that share a day, found once.
 
-    Two stays overlap exactly if one holds the other's first day. So stays are compared only with the
-    distinct days on which a stay begins elsewhere, and other stays are fetched only for the days that
-    hit. Repeats at one school, however many, are never compared with each other.
+    Two stays overlap exactly if one holds the other's first day. So stays are compared only with
+    the distinct days on which a stay begins elsewhere, and other stays are fetched only for the
+    days that hit. Repeats at one school, however many, are never compared with each other.
     """
     later = project(
         stays,
@@ -35,11 +35,11 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
 
 
 def audit_overlapping_enrollments(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """List overlapping enrollments with the shared days, and whether the count date is one of them."""
+    """List overlapping enrollments with their shared days, and whether one is the count date."""
     run = Run.start(spark, staging_dir, **options)
     stays = project(
         run.in_year(run.staging.table("k12_enrollment")),
-        *("enrollment_id", "student_id", "school_id", "school_year", "entry_date"),
+        "enrollment_id", "student_id", "school_id", "school_year", "entry_date",
         exit_date=run.closed("exit_date"),
         born=f"coalesce(birthdate, {NO_DATE})",
     ).where("student_id IS NOT NULL AND school_id IS NOT NULL AND entry_date <= exit_date")

@@ -54,7 +54,8 @@ def profile_tables(
 def data_dictionary(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """List every delivered staging column with its position, type and declared meaning."""
     staging = Run.start(spark, staging_dir, **options).staging
-    delivered = concurrently(spark, [partial(staging.as_delivered, name) for name in STAGING_TABLES])
+    opening = [partial(staging.as_delivered, name) for name in STAGING_TABLES]
+    delivered = concurrently(spark, opening)
     entries = [
         (
             name,

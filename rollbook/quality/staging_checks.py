@@ -1,4 +1,4 @@
-"""The routine checks on a delivery: required values, natural keys, parents, value rules and codes."""
+"""The routine checks on a delivery: required values, keys, parents, value rules and codes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ _COLUMN = ("table_name", "column_name")
 
 
 def check_required_values(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Count null, empty and MISSING values in required columns, and list the first offending rows."""
+    """Count null, empty and MISSING values in required columns, and list the first such rows."""
     tables = Run.start(spark, staging_dir, **options).staging.tables(REQUIRED_COLUMNS)
     totals, offences = [], []
     for name, rows in tables.items():
@@ -96,7 +96,7 @@ def check_orphans(spark: SparkSession, staging_dir: str, **options) -> DataFrame
         unroll(
             tables[name],
             "column_name",
-            {column: {"parent": f"'{parent}'", "value": column} for column, parent in named.items()},
+            {key: {"parent": f"'{parent}'", "value": key} for key, parent in named.items()},
             f"'{name}' AS table_name",
         )
         for name, named in PARENTS.items()
@@ -145,7 +145,7 @@ def audit_unmapped_codes(spark: SparkSession, staging_dir: str, **options) -> Da
         for name, rows in run.staging.tables(CODED_COLUMNS).items()
     )
     code = ("code", "school_year", *_COLUMN)
-    used = summarize(sent.where("code IS NOT NULL"), code, first_id="min(row_id)", row_count="count(*)")
+    used = summarize(sent.dropna(subset="code"), code, first_id="min(row_id)", row_count="count(*)")
     coded_in = constant_rows(
         spark,
         [
@@ -155,7 +155,8 @@ def audit_unmapped_codes(spark: SparkSession, staging_dir: str, **options) -> Da
         ],
         "table_name string, column_name string, domain string, only_use string",
     )
-    known = lookup(run.codes.entries, coded_in, ["domain"], "inner", "only_use IS NULL OR only_use = use")
+    in_use = "only_use IS NULL OR only_use = use"
+    known = lookup(run.codes.entries, coded_in, ["domain"], "inner", in_use)
     unmapped = lookup(used, project(known, *code), code, "left_anti")
     return project(unmapped, *_COLUMN, "first_id", "school_year", "code", "row_count")
 

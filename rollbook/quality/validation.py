@@ -45,7 +45,7 @@ def run_tests(run: Run) -> DataFrame:
     rows = stack(
         project(
             tables[name],
-            *("student_id", "school_id", "school_year", "collection_name"),
+            "student_id", "school_id", "school_year", "collection_name",
             table_name=f"'{name}'",
             row_id=row_id(name),
         )
@@ -93,8 +93,9 @@ def grade(results: DataFrame) -> DataFrame:
         **{name: f"count_if(status = '{status}')" for name, status in _STATUS_COUNTS.items()},
     )
     verdict = (
-        f"CASE WHEN failed = 0 THEN 'PASS' WHEN failed <= passed div {PASSES_PER_TOLERATED_FAILURE} "
-        "THEN 'PASS_WITH_MINOR_ISSUES' ELSE 'FAIL' END"
+        "CASE WHEN failed = 0 THEN 'PASS' "
+        f"WHEN failed <= passed div {PASSES_PER_TOLERATED_FAILURE} THEN 'PASS_WITH_MINOR_ISSUES' "
+        "ELSE 'FAIL' END"
     )
     return derive(counts, verdict=verdict)
 

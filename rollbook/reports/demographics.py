@@ -8,7 +8,7 @@ from rollbook.facts.enrollments import LAST_DAY_ENROLLED
 from rollbook.facts.members import with_organization
 from rollbook.facts.pupils import enrollments
 from rollbook.facts.races import with_race
-from rollbook.functions.dates import age_on, is_school_year, school_year_of
+from rollbook.functions.dates import age_on, school_year_of
 from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.functions.unknowns import MISSING, as_word
@@ -21,8 +21,9 @@ DEMOGRAPHICS_SUMMARY = Table("summary_demographics")
 
 
 def _refresh_summary(run: Run) -> int:
+    run = run.with_settings(school_year=None)
     rows = with_organization(
-        enrollments(run).where(is_school_year()),
+        run.in_year(enrollments(run)),
         run,
         "school",
         "record_start",
@@ -43,7 +44,7 @@ SUMMARIZE_DEMOGRAPHICS = Job("demographics_summary", Stage.REPORTS, _refresh_sum
 
 
 def demographics_summary(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Refresh the stored summary by year, state, race, ethnicity and sex; no enrollment counts twice."""
+    """Refresh the stored summary of enrollments by year, state, race, ethnicity and sex."""
     run = SUMMARIZE_DEMOGRAPHICS.run(spark, staging_dir, **options)
     return run.warehouse.read(DEMOGRAPHICS_SUMMARY)
 
@@ -51,7 +52,7 @@ def demographics_summary(spark: SparkSession, staging_dir: str, **options) -> Da
 def race_ethnicity_rollup(
     spark: SparkSession, staging_dir: str, school_year: int = 2023, state: str = "ZZ", **options
 ) -> DataFrame:
-    """Total one state's year by race and ethnicity from the stored summary, building it if needed."""
+    """Total a state's year by race and ethnicity from the stored summary, built first if absent."""
     run = Run.start(spark, staging_dir, **options)
     if not run.warehouse.has(DEMOGRAPHICS_SUMMARY):
         run_jobs(run, [SUMMARIZE_DEMOGRAPHICS])
@@ -62,7 +63,7 @@ def race_ethnicity_rollup(
 
 
 def enrollment_age_bands(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Count entries by the school year they fall in, grade, and the age band on the day of entry."""
+    """Count entries by the school year they fall in, grade, and age band on the day of entry."""
     entries = derive(
         enrollments(Run.start(spark, staging_dir, **options)).where("entry_date IS NOT NULL"),
         entry_year=school_year_of("entry_date"),

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.counts.membership import MEMBERSHIP
 from rollbook.dimensions.directory import stored_versions
-from rollbook.facts.storage import BY_YEAR, store_facts
-from rollbook.operators.frames import derive, project, summarize, unroll
+from rollbook.facts.storage import BY_YEAR, store_facts, stored_facts
+from rollbook.operators.frames import project, summarize
 from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
+from rollbook.plans.run import Run
+from rollbook.reports.levels import category_set_counts
 from rollbook.sources.warehouse import Table
 
 MEMBERSHIP_REPORT = Table("report_membership", BY_YEAR)
 
-ALL = "'ALL'"
-REPORT_LEVELS = {"sea": ALL, "lea": "lea_id", "school": "school_id"}
-CATEGORIES = ("grade_level", "race", "sex")
 CATEGORY_SETS = {
-    "grade_race_sex": CATEGORIES,
+    "grade_race_sex": ("grade_level", "race", "sex"),
     "grade_race": ("grade_level", "race"),
     "grade_sex": ("grade_level", "sex"),
     "race_sex": ("race", "sex"),
@@ -25,53 +24,22 @@ CATEGORY_SETS = {
 }
 
 
-def at_each_level(rows: DataFrame) -> DataFrame:
-    """Each row under its state, district and school, as ``report_level`` and ``org_id``."""
-    levels = {level: {"org_id": org_id} for level, org_id in REPORT_LEVELS.items()}
-    return unroll(rows, "report_level", levels, "*").where("org_id IS NOT NULL")
+def _report(run: Run) -> int:
+    counts = category_set_counts(MEMBERSHIP.stored(run), CATEGORY_SETS)
+    return store_facts(run, MEMBERSHIP_REPORT, counts)
 
 
-def category_set_counts(facts: DataFrame) -> DataFrame:
-    """Distinct students and enrollments for every level and category set.
-
-    Counting distinct ids in 18 groupings would shuffle every fact 18 times. But most pupils have one
-    fact in a year and can simply be added up, so only the others carry their id into the groupings.
-    """
-    pupil = ["student_id", "school_year"]
-    repeated = summarize(facts, pupil, facts="count(*)").where("facts > 1")
-    marked = derive(lookup(facts, repeated, pupil), repeated_id="IF(facts > 1, student_id, NULL)")
-    cells = summarize(
-        marked, ["school_year", "lea_id", "school_id", *CATEGORIES, "repeated_id"], rows="count(*)"
-    )
-    sets = {
-        name: {category: category if category in grouped else ALL for category in CATEGORIES}
-        for name, grouped in CATEGORY_SETS.items()
-    }
-    place = ("school_year", "report_level", "org_id")
-    return summarize(
-        unroll(at_each_level(cells), "category_set", sets, *place, "repeated_id", "rows"),
-        [*place, "category_set", *CATEGORIES],
-        students="sum(IF(repeated_id IS NULL, rows, 0)) + count(DISTINCT repeated_id)",
-        enrollments="sum(rows)",
-    )
-
-
-REPORT_MEMBERSHIP = Job(
-    "membership_category_sets",
-    Stage.REPORTS,
-    lambda run: store_facts(run, MEMBERSHIP_REPORT, category_set_counts(MEMBERSHIP.stored(run))),
-    (MEMBERSHIP.job,),
-)
+REPORT_MEMBERSHIP = Job("membership_category_sets", Stage.REPORTS, _report, (MEMBERSHIP.job,))
 
 
 def membership_category_sets(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """Store fall membership for state, districts and schools, broken down by each category set."""
     run = REPORT_MEMBERSHIP.run(spark, staging_dir, **options)
-    return run.in_year(run.warehouse.read(MEMBERSHIP_REPORT))
+    return stored_facts(run, MEMBERSHIP_REPORT)
 
 
 def district_membership(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Load fall membership, and total it by grade and race under each district's name on that day."""
+    """Load fall membership, and total it by grade and race under each district's name that day."""
     run = MEMBERSHIP.job.run(spark, staging_dir, **options)
     totals = summarize(
         MEMBERSHIP.stored(run),
@@ -82,5 +50,5 @@ def district_membership(spark: SparkSession, staging_dir: str, **options) -> Dat
     names = project(stored_versions(run, "lea"), lea_key="org_key", lea_name="org_name")
     return project(
         lookup(totals, names, ["lea_key"]),
-        *("school_year", "lea_id", "lea_name", "grade_level", "race", "enrollments", "students"),
+        "school_year", "lea_id", "lea_name", "grade_level", "race", "enrollments", "students",
     )

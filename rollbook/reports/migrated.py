@@ -13,6 +13,11 @@ from rollbook.sources.warehouse import Table
 ENROLLMENT_SUMMARY = Table("summary_enrollments")
 
 _SCHOOL = ("state_code", "lea_name", "school_name")
+_TOTALS = {
+    "enrollments": "count(*)",
+    "unique_students": "count(DISTINCT dim_student_id)",
+    "total_count": "sum(student_count)",
+}
 
 
 def migrated_star(run: Run) -> DataFrame:
@@ -28,7 +33,8 @@ def migrated_star(run: Run) -> DataFrame:
         schools = SCHOOL_EXTRACT.rows(lines)
     else:
         schools = run.warehouse.read(migrated_table(SCHOOL_EXTRACT))
-    return lookup(facts, project(schools, SCHOOL_EXTRACT.key, *_SCHOOL), [SCHOOL_EXTRACT.key], "inner")
+    key = SCHOOL_EXTRACT.key
+    return lookup(facts, project(schools, key, *_SCHOOL), [key], "inner")
 
 
 def _refresh_summary(run: Run) -> int:
@@ -47,7 +53,8 @@ SUMMARIZE_ENROLLMENTS = Job("enrollment_summary", Stage.REPORTS, _refresh_summar
 
 def enrollment_summary(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """Refresh the stored summary of enrollments by state, district, school and year."""
-    return SUMMARIZE_ENROLLMENTS.run(spark, staging_dir, **options).warehouse.read(ENROLLMENT_SUMMARY)
+    run = SUMMARIZE_ENROLLMENTS.run(spark, staging_dir, **options)
+    return run.warehouse.read(ENROLLMENT_SUMMARY)
 
 
 def state_year_enrollment_totals(
@@ -55,13 +62,14 @@ def state_year_enrollment_totals(
 ) -> DataFrame:
     """Total the enrollments of a range of years by state and year."""
     star = migrated_star(Run.start(spark, staging_dir, **options))
-    return summarize(
-        star.where(f"school_year BETWEEN {first_year:d} AND {last_year:d}"),
-        ["state_code", "school_year"],
-        enrollments="count(*)",
-        unique_students="count(DISTINCT dim_student_id)",
-        total_count="sum(student_count)",
-    )
+    years = star.where(f"school_year BETWEEN {first_year:d} AND {last_year:d}")
+    return summarize(years, ["state_code", "school_year"], **_TOTALS)
+
+
+def state_enrollment_totals(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
+    """Total all years by state, so that a student who stayed for several counts once."""
+    star = migrated_star(Run.start(spark, staging_dir, **options))
+    return summarize(star, ["state_code"], **_TOTALS)
 
 
 def school_year_totals(

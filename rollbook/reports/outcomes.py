@@ -56,11 +56,11 @@ def cohort_graduation_rates(spark: SparkSession, staging_dir: str, **options) ->
 
 
 def ps_attainment_report(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Follow each district's graduates into college: who entered, their credits and their awards."""
+    """Follow each district's graduates into college: their entry, credits and awards."""
     run = Run.start(spark, staging_dir, **options)
     diplomas = project(
         _enrollment_outcomes(run).where("diploma_type IS NOT NULL AND exit_date IS NOT NULL"),
-        *("student_id", "enrollment_id", "school_year", "lea_id", "exit_date"),
+        "student_id", "enrollment_id", "school_year", "lea_id", "exit_date",
     )
     graduates = first_per_key(diplomas, ["student_id"], earliest("exit_date", "enrollment_id"))
 
@@ -70,15 +70,18 @@ def ps_attainment_report(spark: SparkSession, staging_dir: str, **options) -> Da
         ["student_id", "institution_id", "entry_date"],
         credits="max_by(credits, record_id)",
     )
-    events = stack(
-        [
-            project(run.staging.table("ps_enrollment"), "student_id", day="entry_date", entry="true"),
-            project(records.where("record_kind = 'award'"), "student_id", day="award_date", award="true"),
-            project(terms, "student_id", "credits", day="entry_date"),
-        ]
-    )
+    entries, awards = run.staging.table("ps_enrollment"), records.where("record_kind = 'award'")
+    events = [
+        project(entries, "student_id", day="entry_date", entry="true"),
+        project(awards, "student_id", day="award_date", award="true"),
+        project(terms, "student_id", "credits", day="entry_date"),
+    ]
     days = summarize(
-        events, ["student_id", "day"], entry="any(entry)", award="any(award)", credits="sum(credits)"
+        stack(events),
+        ["student_id", "day"],
+        entry="any(entry)",
+        award="any(award)",
+        credits="sum(credits)",
     )
     careers = summarize(
         lookup(graduates, days, ["student_id"], where="day > exit_date"),

@@ -31,7 +31,7 @@ def rank_schools_by_enrollment(
     named = lookup(sizes, schools, {"org_id": "school_id"}, "inner")
     return project(
         top_per_key(named, ["school_year"], "enrollments DESC, school_id", top),
-        *("school_year", "position", "school_id", "school_name", "enrollments", "students"),
+        "school_year", "position", "school_id", "school_name", "enrollments", "students",
     )
 
 
@@ -62,7 +62,7 @@ def student_staff_ratios(spark: SparkSession, staging_dir: str, **options) -> Da
     staff = summarize(posts, _SCHOOL_YEAR, teachers="count(DISTINCT teacher_id)", fte="sum(fte)")
     return project(
         pupils.join(staff, _SCHOOL_YEAR, "full").fillna(0),
-        *(*_SCHOOL_YEAR, "students", "teachers"),
+        *_SCHOOL_YEAR, "students", "teachers",
         teacher_fte="CAST(fte AS decimal(18, 4))",
         ratio="IF(fte > 0, students / double(fte), NULL)",
     )

@@ -22,8 +22,6 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With few shuffle partitions, a key with a third of all rows stays below Spark's factor of 5.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # A load has a handful of slices. Writing them side by side spares a sort of all its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 _STARTUP_DEFAULTS = {

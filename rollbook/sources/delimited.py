@@ -1,8 +1,8 @@
 """Delimited text files.
 
 Exports use the text format of bulk loaders such as PostgreSQL's ``COPY``: no header, ``\\N`` for
-null, and backslash escapes. Unlike quoted CSV, it keeps null, empty text and the text ``\\N`` apart,
-and a row is always one line, so large files can be read in parallel.
+null, and backslash escapes. Unlike quoted CSV, it keeps null, empty text and the text ``\\N``
+apart, and a row is always one line, so large files can be read in parallel.
 """
 
 from collections.abc import Mapping
@@ -50,7 +50,7 @@ def from_lines(lines: DataFrame, schema: StructType, separator: str = TAB) -> Da
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Well-formed CSV files with a header, in which ``NULL`` is null. A malformed line is an error."""
+    """CSV files with a header, in which ``NULL`` is null. A malformed line is an error."""
     return spark.read.csv(
         path, schema, header=True, nullValue=NULL_MARKER, escape='"', mode="FAILFAST"
     )

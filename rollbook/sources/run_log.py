@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +19,13 @@ _SCHEMA = (
 
 
 class RunLog:
-    """One small JSON file per entry, so logging needs no Spark job and works when one has failed."""
+    """One small JSON file per entry, so logging needs no Spark job and works when those fail."""
 
     def __init__(self, warehouse_root: Folder, run_id: str, settings: str) -> None:
         self.run_id = run_id
         self._settings = settings
         self._all_runs = warehouse_root / "run_log"
-        self._this_run = self._all_runs / f"run-{run_id}"
+        self._this_run = self._all_runs / f"run-{quote(run_id, safe='')}"
 
     def add(
         self,
@@ -54,7 +55,7 @@ class RunLog:
         entries = [json.loads(self._this_run.read_text(name)) for name in self._this_run.names()]
         for entry in entries:
             if entry["settings"] != self._settings:
-                raise ValueError(f"Run {self.run_id} began with other settings: {entry['settings']}")
+                raise ValueError(f"Run {self.run_id} has other settings: {entry['settings']}")
         return {entry["job"] for entry in entries if entry["status"] == SUCCESS}
 
     def entries(self) -> DataFrame:

@@ -23,6 +23,7 @@ from rollbook.operators.frames import constant_rows
 from rollbook.operators.history import missing_from
 from rollbook.sources.folders import Folder
 
+# Names slices by listing the wanted values of any of the slice columns.
 Slices = Mapping[str, Collection[int | str | None]]
 
 _NO_SLICES: Slices = {"load": ()}
@@ -63,7 +64,8 @@ class Warehouse:
     def __init__(self, root: Folder) -> None:
         self.root = root
         self._publishing = threading.Lock()
-        self._opened: dict[Table, tuple[int, DataFrame]] = {}
+        self._last_seen: dict[str, Manifest] = {}
+        self._last_read: dict[str, tuple[tuple, DataFrame]] = {}
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
@@ -77,25 +79,41 @@ class Warehouse:
     def manifest(self, table: Table) -> Manifest:
         """The current state of ``table``; its number is 0 if the table was never written."""
         folder = self.root / table.name / _MANIFESTS
-        names = folder.names()
-        return Manifest(**json.loads(folder.read_text(names[-1]))) if names else Manifest()
+        state = self._last_seen.get(table.name, Manifest())
+        if (folder / _manifest_name(state.number + 1)).exists():
+            state = Manifest(**json.loads(folder.read_text(folder.names()[-1])))
+            self._last_seen[table.name] = state
+        return state
+
+    def locations(self, table: Table, only: Slices | None = None) -> list[str]:
+        """The folders that now hold the table's files, for tools that do not read manifests."""
+        return self._paths(table, self.manifest(table), only)
+
+    def superseded_loads(self, table: Table) -> list[str]:
+        """Load folders that the table no longer uses, for a retention policy to dispose of."""
+        home = self.root / table.name
+        in_use = {folder.split("/")[0] for folder in self.manifest(table).folders}
+        return [(home / name).path for name in home.names() if name not in in_use]
 
     def has(self, table: Table, only: Slices | None = None) -> bool:
         """Whether the table has any rows, or any in the listed slices."""
-        return any(_is_listed(folder, only) for folder in self.manifest(table).folders)
-
-    def find(self, table: Table) -> DataFrame | None:
-        """The rows of ``table`` as of now, or None if it was never written."""
-        manifest = self.manifest(table)
-        number, rows = self._opened.get(table, (0, None))
-        if number != manifest.number:
-            rows = self._open(table, manifest)
-            self._opened[table] = (manifest.number, rows)
+        return bool(self.locations(table, only))
+
+    def find(self, table: Table, only: Slices | None = None) -> DataFrame | None:
+        """Like ``read``, but None if the table was never written."""
+        state = self.manifest(table)
+        if not state.number:
+            return None
+        wanted = (state.columns, self._paths(table, state, only))
+        opened, rows = self._last_read.get(table.name, (None, None))
+        if opened != wanted:
+            rows = self._open(table, *wanted)
+            self._last_read[table.name] = (wanted, rows)
         return rows
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table`` as of now. Later loads do not change the returned frame."""
-        rows = self.find(table)
+    def read(self, table: Table, only: Slices | None = None) -> DataFrame:
+        """The table, or the listed slices, as of now. Later loads do not change the result."""
+        rows = self.find(table, only)
         if rows is None:
             raise LookupError(f"Table {table.name} has not been loaded into {self.root.path}.")
         return rows
@@ -103,11 +121,10 @@ class Warehouse:
     def replace(
         self, table: Table, rows: DataFrame, only: Slices | None = None, batch: int | None = None
     ) -> int:
-        """Put ``rows`` in place of the table, or of the slices that ``only`` lists by column.
+        """Put ``rows`` in place of the table, or of the listed slices, and return their number.
 
         A listed slice for which there are no rows is emptied. If ``only`` lists one word for the
         first slice column, ``rows`` may leave that column out, which spares Spark sorting by it.
-        Returns the number of rows written.
         """
         implied = {name: min(only[name]) for name in table.slice_by[:1] if name not in rows.columns}
         load = self._write(table, rows, implied)
@@ -127,28 +144,26 @@ class Warehouse:
         """Add those of ``rows`` whose ``grain`` the table lacks and return their number."""
         return self.append(table, missing_from(self.find(table), rows, grain))
 
-    def locations(self, table: Table) -> list[str]:
-        """The folders that now hold the table's files, for tools that do not read manifests."""
-        return [(self.root / table.name / folder).path for folder in self.manifest(table).folders]
-
-    def superseded_loads(self, table: Table) -> list[str]:
-        """Load folders that the table no longer uses, for a retention policy to dispose of."""
+    def _paths(self, table: Table, state: Manifest, only: Slices | None) -> list[str]:
         home = self.root / table.name
-        in_use = {folder.split("/")[0] for folder in self.manifest(table).folders}
-        return [(home / name).path for name in home.names() if name not in in_use]
+        return [(home / folder).path for folder in state.folders if _is_listed(folder, only)]
 
-    def _open(self, table: Table, manifest: Manifest) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in manifest.columns.items())
-        if not manifest.folders:
+    def _open(self, table: Table, columns: dict[str, str], paths: list[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        if not paths:
             return constant_rows(self.root.spark, [], schema)
-        home = self.root / table.name
-        reader = self.root.spark.read.schema(f"{schema}, load string").option("basePath", home.path)
-        rows = reader.load([(home / folder).path for folder in manifest.folders], table.file_format)
-        return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
+        rows = self.root.spark.read.load(
+            paths,
+            table.file_format,
+            f"{schema}, load string",
+            basePath=(self.root / table.name).path,
+        )
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
     def _write(self, table: Table, rows: DataFrame, implied: dict[str, str]) -> _Load:
         home = self.root / table.name
-        top = "/".join(f"{name}={word}" for name, word in {"load": uuid.uuid4().hex, **implied}.items())
+        fixed = {"load": uuid.uuid4().hex, **implied}
+        top = "/".join(f"{name}={word}" for name, word in fixed.items())
         slice_by = table.slice_by[len(implied) :]
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
@@ -174,7 +189,12 @@ class Warehouse:
                 file_format=table.file_format,
             )
             manifests = self.root / table.name / _MANIFESTS
-            manifests.publish_text(f"{new.number:08d}.json", json.dumps(asdict(new), indent=1))
+            manifests.publish_text(_manifest_name(new.number), json.dumps(asdict(new), indent=1))
+            self._last_seen[table.name] = new
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 def _is_listed(folder: str, only: Slices | None) -> bool:

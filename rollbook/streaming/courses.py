@@ -24,7 +24,7 @@ def add_up(totals: DataFrame) -> DataFrame:
 
 
 def apply_seats(run: Run, batch: DataFrame, number: int) -> None:
-    """Add one batch. Its seats are counted first, so a large school is looked up only a few times."""
+    """Add one batch. Its seats are counted first, so even a large school needs few lookups."""
     seats = comparable(batch, "course_section")
     counted = summarize(
         seats,
@@ -37,7 +37,8 @@ def apply_seats(run: Run, batch: DataFrame, number: int) -> None:
         course_level=Code("course_level", domains.COURSE_LEVEL),
     )
     arrivals = project(resolved, *_GROUP, "seats", "open_seats")
-    fold(run.warehouse, COURSE_TOTALS, number, arrivals, years_touched(seats, COURSE_TOTALS), add_up)
+    slices = years_touched(seats, COURSE_TOTALS)
+    fold(run.warehouse, COURSE_TOTALS, number, arrivals, slices, add_up)
 
 
 def stream_course_totals(

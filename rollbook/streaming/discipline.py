@@ -9,13 +9,11 @@ from rollbook.operators.frames import derive, project, summarize
 from rollbook.plans.run import Run
 from rollbook.sources.staging import comparable
 from rollbook.sources.warehouse import Table
-from rollbook.streaming.feeds import fold, follow, is_new, within, years_touched
+from rollbook.streaming.feeds import fold, follow, is_new, years_touched
 
 DISTINCT_ACTIONS = Table("discipline_actions", ("week_year",))
 WEEKLY_DISCIPLINE = Table("discipline_weekly", ("week_year",))
 
-REMOVALS = ("OutOfSchoolSuspension", "Expulsion")
-
 _INCIDENT = ("school_id", "student_id", "incident_id", "incident_date")
 _MONDAY = "date_sub(incident_date, weekday(incident_date))"
 
@@ -28,7 +26,7 @@ def weekly_counts(actions: DataFrame) -> DataFrame:
         actions="count(*)",
         incidents="count(DISTINCT incident_id)",
         students="count(DISTINCT student_id)",
-        removals=f"count_if({is_one_of('action_taken', *REMOVALS)})",
+        removals=f"count_if({is_one_of('action_taken', *domains.REMOVALS)})",
     )
 
 
@@ -45,7 +43,7 @@ def apply_discipline(run: Run, batch: DataFrame, number: int) -> None:
     slices = years_touched(arrivals, DISTINCT_ACTIONS)
     fold(run.warehouse, DISTINCT_ACTIONS, number, arrivals, slices, lambda rows: rows.distinct())
     if is_new(run.warehouse, WEEKLY_DISCIPLINE, number):
-        weeks = weekly_counts(within(run.warehouse.read(DISTINCT_ACTIONS), slices))
+        weeks = weekly_counts(run.warehouse.read(DISTINCT_ACTIONS, slices))
         run.warehouse.replace(WEEKLY_DISCIPLINE, weeks, slices, batch=number)
 
 

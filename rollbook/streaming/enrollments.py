@@ -20,7 +20,8 @@ _USABLE = f"{clean_id('student_id')} IS NOT NULL AND entry_date IS NOT NULL"
 
 def newest_per_stay(rows: DataFrame) -> DataFrame:
     """The row that was sent last for each stay, and how many were sent in all."""
-    newest = f"max_by(struct(enrollment_id, {', '.join(_VALUES)}), struct(run_datetime, enrollment_id))"
+    row = f"struct(enrollment_id, {', '.join(_VALUES)})"
+    newest = f"max_by({row}, struct(run_datetime, enrollment_id))"
     stays = summarize(rows, [*_STAY, "entry_year"], newest=newest, deliveries="sum(deliveries)")
     return project(stays, *_STAY, "entry_year", "newest.*", "deliveries")
 
@@ -31,7 +32,7 @@ def apply_enrollments(run: Run, batch: DataFrame, number: int) -> None:
         run.warehouse.append(REJECTED_ENROLLMENTS, batch.where(f"NOT ({_USABLE})"), number)
     arrivals = project(
         comparable(batch.where(_USABLE), "k12_enrollment"),
-        *("enrollment_id", *_STAY, *_VALUES),
+        "enrollment_id", *_STAY, *_VALUES,
         entry_year=school_year_of("entry_date"),
         deliveries="1L",
     )

@@ -5,12 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.literals import literal
 from rollbook.operators.frames import stack, summarize
 from rollbook.plans.run import Run
 from rollbook.session import scratch_folder
 from rollbook.sources.schemas import ddl
-from rollbook.sources.warehouse import Table, Warehouse
+from rollbook.sources.warehouse import Slices, Table, Warehouse
 
 BATCHES_PER_BACKLOG = 3
 
@@ -58,31 +57,25 @@ def is_new(warehouse: Warehouse, table: Table, number: int) -> bool:
     return applied is None or applied < number
 
 
-def years_touched(rows: DataFrame, table: Table) -> dict[str, list[int | None]]:
+def years_touched(rows: DataFrame, table: Table) -> Slices:
     """The slices, of a table that is sliced by one year column, that ``rows`` belong to."""
     (year,) = table.slice_by
     found = summarize(rows, [], years=f"collect_set(struct({year}))").first().years
     return {year: [entry[year] for entry in found]}
 
 
-def within(rows: DataFrame, slices: dict[str, list[int | None]]) -> DataFrame:
-    """The rows of the slices from ``years_touched``."""
-    tests = [f"{year} <=> {literal(value)}" for year, values in slices.items() for value in values]
-    return rows.where(" OR ".join(tests) or "false")
-
-
 def fold(
     warehouse: Warehouse,
     table: Table,
     number: int,
     arrivals: DataFrame,
-    slices: dict[str, list[int | None]],
+    slices: Slices,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Combine a batch with the stored rows of its slices, unless the table already includes it."""
     if is_new(warehouse, table, number):
-        stored = warehouse.find(table)
-        rows = arrivals if stored is None else stack([within(stored, slices), arrivals])
+        stored = warehouse.find(table, slices)
+        rows = arrivals if stored is None else stack([stored, arrivals])
         warehouse.replace(table, combine(rows), slices, batch=number)
 
 

@@ -1,7 +1,7 @@
 """A delivery that is as confused as the schemas allow. It is deliberately corrupted test data.
 
-Its rows are sample rows, pressed onto a handful of pupils, schools and days. So keys repeat, periods
-overlap, nest and run backwards, ties are everywhere, and many dates fall on or beside a boundary.
+Its rows are sample rows, pressed onto a handful of pupils, schools and days. So keys repeat,
+periods overlap, nest and run backwards, ties abound, and many dates fall on or beside a boundary.
 """
 
 import random

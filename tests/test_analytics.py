@@ -1,4 +1,4 @@
-"""Graph walks against brute force, estimates against exact figures, and the model on held-out rows."""
+"""Graph walks against brute force, estimates against exact figures, the model on held-out rows."""
 
 import math
 import random

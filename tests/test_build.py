@@ -52,7 +52,7 @@ def test_a_run_cannot_be_resumed_with_other_settings(spark, stage, warehouse_dir
         job.run(spark, staging, warehouse_dir=warehouse_dir, run_id="night", school_year=2024)
 
 
-def test_a_stopped_build_equals_an_unbroken_one_and_broken_keys_are_found(spark, data_dir, tmp_path):
+def test_a_stopped_build_equals_an_unbroken_one_and_bad_keys_are_found(spark, data_dir, tmp_path):
     staging = str(data_dir / "sf0.001")
     stopped_dir, unbroken_dir = str(tmp_path / "stopped"), str(tmp_path / "unbroken")
     build_warehouse(spark, staging, warehouse_dir=stopped_dir)

@@ -24,7 +24,7 @@ def tangled(spark, data_dir, tmp_path_factory):
     return write_tangled(tmp_path_factory.mktemp("tangled"), data_dir / "sf0.001", seed=2)
 
 
-def test_a_later_collection_updates_and_closes_versions_under_their_keys(spark, stage, warehouse_dir):
+def test_a_later_collection_updates_versions_under_their_keys(spark, stage, warehouse_dir):
     staging = stage(
         org_directory=[
             organization("school", "S1", "2020-07-01", org_name="Elm", collection_name="First"),

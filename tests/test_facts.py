@@ -1,7 +1,5 @@
 """Fact loads on cases worked out by hand, and the settings that change them."""
 
-import pytest
-
 from rollbook.bridges.enrollments import ADDRESSES, load_bridge_addresses
 from rollbook.bridges.grades import load_bridge_grades_offered
 from rollbook.counts.english_learners import load_english_learner_year_counts
@@ -162,7 +160,12 @@ def test_an_award_finds_its_nearest_term_tier_by_tier(spark, stage):
         enrollment(entry="2022-01-10", exit="2022-05-10", institution_id="C1"),
         enrollment(entry="2020-01-10", exit="2020-05-10"),
     ]
-    awards = [("C1", "2021-05-10"), ("C1", "2021-05-11"), (None, "2020-02-01"), ("C2", "2019-01-01")]
+    awards = [
+        ("C1", "2021-05-10"),
+        ("C1", "2021-05-11"),
+        (None, "2020-02-01"),
+        ("C2", "2019-01-01"),
+    ]
     records = [
         about(record_kind="award", institution_id=college, award_date=day(conferred))
         for college, conferred in awards

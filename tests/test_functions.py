@@ -112,7 +112,7 @@ def test_match_keys_keep_their_parts_apart(evaluate):
 
 
 def test_the_best_list_entry_starts_last_then_comes_first(spark):
-    starts = ["NULL", "DATE'2020-01-01'", "DATE'2021-01-01'", "DATE'2021-01-01'", "DATE'2022-01-01'"]
+    starts = ["NULL", *(f"DATE'{year}-01-01'" for year in (2020, 2021, 2021, 2022))]
     entries = ", ".join(f"({start} AS start_date, {n} AS n)" for n, start in enumerate(starts))
     best = best_entry(f"array({entries})", "entry.n < 4")
     assert spark.sql(f"SELECT {best}.n").first()[0] == 2
@@ -120,7 +120,8 @@ def test_the_best_list_entry_starts_last_then_comes_first(spark):
 
 def test_questionnaire_responses_become_settings():
     responses = {"MEMBERDTE": "9/30/2019", "CHDCTDTE": "", "CCDGRADE13": "False"}
-    assert toggled_settings(responses) == {"membership_day": MonthDay(9, 30), "count_grade_13": False}
+    expected = {"membership_day": MonthDay(9, 30), "count_grade_13": False}
+    assert toggled_settings(responses) == expected
 
 
 def test_a_custom_exit_period_applies_only_when_switched_on():

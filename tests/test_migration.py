@@ -74,7 +74,7 @@ def test_a_migration_sets_orphans_aside_and_can_be_repeated(spark, stage, wareho
         migration_extract=extract(
             schools=[SCHOOL, "4,NULL,X1,North,ZZ,Regular,NULL,NULL"],
             students=[STUDENT, "cut"],
-            enrollments=[f"{ids},1,1,NULL,NULL" for ids in ("1,2023,1,7", "2,2023,1,7", "2,2023,1,8")],
+            enrollments=["1,2023,1,7,1,1,,", "2,2023,1,7,1,1,,", "2,2023,1,8,1,1,,"],
         )
     )
     for _ in range(2):

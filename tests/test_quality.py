@@ -75,7 +75,7 @@ def test_the_validation_report_is_published_as_one_document(spark, stage, wareho
     (path,) = Path(warehouse_dir, REPORT_FOLDER).glob("*.json")
     report = json.loads(path.read_text())
     summary = report["validation_summary"]
-    assert [summary[count] for count in ("passed", "failed", "warnings", "skipped")] == [3, 1, 1, 20]
+    assert summary.items() >= {"passed": 3, "failed": 1, "warnings": 1, "skipped": 20}.items()
     assert len(report["category_summary"]) == 5
     assert [test for test in report["test_results"] if test["status"] == "FAIL"] == [
         {

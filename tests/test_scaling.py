@@ -55,7 +55,8 @@ def test_facts_need_no_broadcast_no_pairing_and_no_python(run, plan_of, name):
 
 
 def test_a_yearly_load_pushes_its_year_into_the_scan_and_prunes_columns(run, plan_of):
-    (scan,) = [line for line in plan_of(courses.course_facts(run)).splitlines() if "course_section" in line]
+    steps = plan_of(courses.course_facts(run)).splitlines()
+    (scan,) = [step for step in steps if "course_section" in step]
     assert "EqualTo(school_year,2023)" in scan and "run_datetime" not in scan
 
 

@@ -40,17 +40,18 @@ def test_files_that_arrive_between_calls_are_applied_once(spark, data_dir, tmp_p
 def test_a_batch_that_spark_repeats_after_a_crash_is_not_counted_twice(spark, stage, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
+    delivery = [enrollment(), enrollment(" ")]
     for number in range(2):
-        write_table(landing / f"{number}.parquet", "k12_enrollment", [enrollment(), enrollment(" ")])
+        write_table(landing / f"{number}.parquet", "k12_enrollment", delivery)
     staging, warehouse_dir = stage(), str(tmp_path / "warehouse")
 
     def apply_and_crash(run, batch, number):
         enrollments.apply_enrollments(run, batch, number)
         raise OSError("power cut")
 
-    run = Run.start(spark, staging, warehouse_dir)
+    run, target = Run.start(spark, staging, warehouse_dir), enrollments.CURRENT_ENROLLMENTS
     with pytest.raises(Exception, match="power cut"):
-        follow(run, "k12_enrollment", enrollments.CURRENT_ENROLLMENTS, apply_and_crash, str(landing))
+        follow(run, "k12_enrollment", target, apply_and_crash, str(landing))
     current = enrollments.stream_enrollment_upserts(
         spark, staging, str(landing), warehouse_dir=warehouse_dir
     )

@@ -28,7 +28,8 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def probes(spark):
-    return constant_rows(spark, [(key, day) for key in KEYS for day in DAYS], "key string, day date")
+    every_day = [(key, day) for key in KEYS for day in DAYS]
+    return constant_rows(spark, every_day, "key string, day date")
 
 
 def brute_force(qualifies, direction=-1):
