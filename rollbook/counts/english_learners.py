@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import domains
 from rollbook.counts.table import StudentCount
 from rollbook.facts import statuses
-from rollbook.facts.members import with_agency, with_student_of_spell
+from rollbook.facts.agency import with_agency
+from rollbook.facts.members import with_student_of_spell
 from rollbook.facts.pupils import countable_enrollments
 from rollbook.facts.races import with_race
 from rollbook.functions import dates

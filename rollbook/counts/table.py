@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.dimensions.catalog import with_member_keys
 from rollbook.dimensions.generated import fact_type_key
-from rollbook.facts.members import (
-    PUPIL_DIMENSIONS,
-    with_agency,
-    with_district_and_school,
-    with_student,
-)
+from rollbook.facts.agency import with_agency
+from rollbook.facts.members import PUPIL_DIMENSIONS, with_district_and_school, with_student
 from rollbook.facts.storage import BY_YEAR, date_keys, store_facts, stored_facts
 from rollbook.functions.dates import age_key, school_year_key
 from rollbook.operators.frames import project

@@ -39,7 +39,8 @@ def _flags(*names: str) -> dict[str, Attribute]:
     return dict.fromkeys(names, FLAG)
 
 
-# Dimensions that source systems send codes for, so that each has a mapping view.
+# Dimensions that source systems send codes for, so that each has a mapping view. The names in
+# ``codes`` are crosswalk domains, spelled as crosswalks spell them, slips included.
 MAPPED_DIMENSIONS: Dimensions = {
     "academic_term": {"term": codes(domains.TERM)},
     "child_outcome": {
@@ -55,11 +56,11 @@ MAPPED_DIMENSIONS: Dimensions = {
     "college_demographic": {"sex": codes(domains.SEX)},
     "college_exit": {"exit_type": codes(domains.COLLEGE_EXIT_TYPE)},
     "college_profile": {
-        "level": codes("RefLevelOfInstitution"),
+        "level": codes("RefLevelOfInstitutution"),
         "control": codes("RefControlOfInstitution"),
         "basic_classification": codes("RefCarnegieBasicClassification"),
         "prevalent_level": codes("RefMostPrevalentLevelOfInstitution"),
-        "calendar_system": codes("RefPredominantCalendarSystem"),
+        "calendar_system": codes("RefPerdominantCalendarSystem"),
         "virtual": FLAG,
     },
     "course_status": {"course_level": codes(domains.COURSE_LEVEL)},
@@ -235,15 +236,19 @@ STANDARD_DIMENSIONS: Dimensions = {
 CODED_DIMENSIONS: Dimensions = {**MAPPED_DIMENSIONS, **STANDARD_DIMENSIONS}
 
 
-def member_key(values: Iterable[str]) -> str:
-    """The key of the member with these attribute values; -1 if all are MISSING."""
-    compared = [clean_code(value) for value in values]
-    return _key(", ".join(compared), str(len(compared)))
+def member_key(values: Iterable[str | None]) -> str:
+    """The key of the member with these attribute values, None standing for MISSING.
+
+    It is -1 if all are MISSING, and positive otherwise.
+    """
+    shares = [_share(str(place), value) for place, value in enumerate(values) if value]
+    return _positive(" ^ ".join(shares) or "0L")
 
 
 def listed_member_key(values: str) -> str:
     """``member_key`` for attribute values that are held in a list."""
-    return _key(f"transform({values}, listed -> {clean_code('listed')})", f"size({values})")
+    shares = f"transform({values}, (listed, place) -> {_share('place', 'listed')})"
+    return _positive(f"aggregate({shares}, 0L, (mixed, share) -> mixed ^ share)")
 
 
 def with_member_keys(facts: DataFrame, *dimensions: str) -> DataFrame:
@@ -251,13 +256,17 @@ def with_member_keys(facts: DataFrame, *dimensions: str) -> DataFrame:
     present = set(facts.columns)
     keys = {
         f"{dimension}_key": member_key(
-            name if name in present else f"'{MISSING}'" for name in CODED_DIMENSIONS[dimension]
+            name if name in present else None for name in CODED_DIMENSIONS[dimension]
         )
         for dimension in dimensions
     }
     return derive(facts, **keys)
 
 
-def _key(values: str, count: str) -> str:
-    all_missing = f"xxhash64(array_repeat('{MISSING}', {count}))"
-    return or_unknown(f"shiftrightunsigned(nullif(xxhash64({values}), {all_missing}), 2) + 1")
+def _share(place: str, value: str) -> str:
+    """What one attribute mixes into a key. MISSING mixes in nothing, so it need not be hashed."""
+    return f"(xxhash64({place}, {clean_code(value)}) ^ xxhash64({place}, '{MISSING}'))"
+
+
+def _positive(mixed: str) -> str:
+    return or_unknown(f"nullif(shiftrightunsigned({mixed}, 1), 0)")

@@ -20,10 +20,11 @@ FACT_TYPES = Table("dim_fact_types")
 
 # The kinds of report that facts are loaded for, in the order of their keys from 1.
 FACT_TYPE_CODES = (
-    "datapopulation submission childcount specedexit cte membership dropout grad titleIIIELOct "
-    "titleIIIELSY sppapr titleI mep immigrant nord homeless chronic gradrate hsgradenroll other "
-    "directory organizationstatus compsupport"
-).split()
+    "datapopulation", "submission", "childcount", "specedexit", "cte", "membership", "dropout",
+    "grad", "titleIIIELOct", "titleIIIELSY", "sppapr", "titleI", "mep", "immigrant", "nord",
+    "homeless", "chronic", "gradrate", "hsgradenroll", "other", "directory", "organizationstatus",
+    "compsupport",
+)
 
 _OWN_TABLES = {
     "date": DATES,
@@ -32,7 +33,11 @@ _OWN_TABLES = {
     "language": LANGUAGES,
     "fact_type": FACT_TYPES,
 }
-GENERATED_NAMES = tuple({**CODED_DIMENSIONS, **_OWN_TABLES})
+# The coded dimensions that share one table. Languages come from two lists and have their own.
+COMBINED_DIMENSIONS = {
+    name: attributes for name, attributes in CODED_DIMENSIONS.items() if name not in _OWN_TABLES
+}
+GENERATED_NAMES = (*COMBINED_DIMENSIONS, *_OWN_TABLES)
 
 
 def fact_type_key(code: str) -> int:
@@ -57,9 +62,8 @@ def _store_fact_types(run: Run) -> int:
 
 
 def _load(run: Run) -> int:
-    coded = {name: kept for name, kept in CODED_DIMENSIONS.items() if name not in _OWN_TABLES}
     loads = [
-        partial(store_coded_members, run, coded),
+        partial(store_coded_members, run, COMBINED_DIMENSIONS),
         partial(store_calendar, run.warehouse),
         partial(store_languages, run),
         partial(_store_fact_types, run),

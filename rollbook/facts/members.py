@@ -4,59 +4,19 @@ Each lookup reads a stored dimension and adds ``<role>_key``, which is -1 on a m
 roles ``<role>_version``, the version's start date.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from rollbook.dimensions.directory import stored_versions
 from rollbook.dimensions.organizations import AGENCIES, DISTRICTS, SCHOOLS
 from rollbook.dimensions.people import STUDENTS, stored_people
-from rollbook.functions.dates import holds
 from rollbook.functions.ranking import latest
-from rollbook.functions.unknowns import UNKNOWN_KEY, or_unknown
+from rollbook.functions.unknowns import or_unknown
 from rollbook.operators.frames import derive, project, summarize
 from rollbook.operators.joins import Keys, lookup
-from rollbook.operators.timelines import Track, as_of, flatten, periods, timeline
+from rollbook.operators.timelines import Reach, Track, as_of, flatten, own_days, periods
 from rollbook.plans.run import Run
 
 PUPIL_DIMENSIONS = (AGENCIES, DISTRICTS, SCHOOLS, STUDENTS)
-INLINE_AGENCY_VERSIONS = 24
-
-# Turns a period's start and end into the first and last day from which it can be found.
-Reach = Callable[[str, str], tuple[str, str]]
-
-
-def own_days(start: str, end: str) -> tuple[str, str]:
-    """The usual reach: a period is found from the days that it holds."""
-    return start, end
-
-
-def with_agency(
-    rows: DataFrame, run: Run, day: str, how: str = "left", reach: Reach = own_days
-) -> DataFrame:
-    """Add the newest state agency version that holds ``day``. Rows do not name their agency.
-
-    A state's few versions are written into the plan. If there are more, they are joined.
-    """
-    first, last = reach("start_date", run.closed("end_date"))
-    versions = project(
-        stored_versions(run, "sea"), "org_key", "start_date", first=first, last=last
-    ).where("first <= last")
-    newest_first = versions.orderBy(["start_date", "org_key"], ascending=[False, True])
-    listed = newest_first.selectExpr("org_key", "unix_date(first)", "unix_date(last)").take(
-        INLINE_AGENCY_VERSIONS + 1
-    )
-    if not 0 < len(listed) <= INLINE_AGENCY_VERSIONS:
-        return _join_agency(rows, versions, day, how)
-    cases = " ".join(
-        f"WHEN {holds(str(since), str(until), '_day')} THEN {key}L" for key, since, until in listed
-    )
-    found = derive(
-        derive(rows, _day=f"unix_date({day})"),
-        sea_key=or_unknown(f"CASE {cases} END"),
-        without=["_day"],
-    )
-    return found.where(f"sea_key <> {UNKNOWN_KEY}") if how == "inner" else found
 
 
 def with_student(
@@ -149,19 +109,6 @@ def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
     return with_organization(with_organization(rows, run, "lea", day), run, "school", day)
 
 
-def _join_agency(rows: DataFrame, versions: DataFrame, day: str, how: str) -> DataFrame:
-    """Cut versions at the turn of each year, so that the calendar year can be the join key."""
-    yearly = derive(versions, year="explode(sequence(year(first), year(last)))")
-    within_year = Track(
-        "greatest(first, make_date(year, 1, 1))",
-        "least(last, make_date(year, 12, 31))",
-        latest("start_date", "org_key"),
-    )
-    segments = timeline(periods(yearly, ["year"], sea_key=within_year), ["year"])
-    found = as_of(rows, segments, {"year": f"year({day})"}, day, how)
-    return derive(found, sea_key=or_unknown("sea_key.row_id"))
-
-
 def _or_earliest(rows: DataFrame, role: str, versions: DataFrame, key: str, on: Keys) -> DataFrame:
     first = summarize(versions, on, _key=f"min_by({key}, start_date)", _start="min(start_date)")
     columns = {

@@ -7,7 +7,6 @@ and ``flag``, and whatever else the track was asked to carry.
 from pyspark.sql import DataFrame
 
 from rollbook import domains
-from rollbook.facts.members import Reach, own_days
 from rollbook.facts.pupils import DELIVERY_KEY
 from rollbook.functions.dates import holds
 from rollbook.functions.ranking import best_entry, latest
@@ -15,7 +14,16 @@ from rollbook.functions.unknowns import as_word
 from rollbook.operators.crosswalk import Code
 from rollbook.operators.frames import derive, first_per_key, project, stack
 from rollbook.operators.joins import lookup
-from rollbook.operators.timelines import Track, as_of, periods, started_by, timeline, track_names
+from rollbook.operators.timelines import (
+    Reach,
+    Track,
+    as_of,
+    own_days,
+    periods,
+    started_by,
+    timeline,
+    track_names,
+)
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY
 

@@ -17,7 +17,7 @@ from rollbook.operators.frames import project, stack, summarize
 from rollbook.operators.history import upsert
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
-from rollbook.session import cached, concurrently
+from rollbook.session import concurrently, materialize
 from rollbook.sources.run_log import INFO, WARNING
 from rollbook.sources.warehouse import Table
 
@@ -62,10 +62,10 @@ def _store_students(run: Run, rows: DataFrame) -> int:
 def _store_enrollments(run: Run, rows: DataFrame) -> int:
     schools = run.warehouse.read(migrated_table(SCHOOL_EXTRACT))
     students = run.warehouse.read(migrated_table(STUDENT_EXTRACT))
-    with cached(with_parent_flags(rows, schools, students)) as facts:
-        complete = project(facts.where("has_school AND has_student"), *ENROLLMENT_EXTRACT.fields)
-        run.warehouse.replace(ORPHANS, facts.where("NOT (has_school AND has_student)"))
-        return _upsert(run, ENROLLMENT_EXTRACT, complete)
+    facts = materialize(with_parent_flags(rows, schools, students))
+    complete = project(facts.where("has_school AND has_student"), *ENROLLMENT_EXTRACT.fields)
+    run.warehouse.replace(ORPHANS, facts.where("NOT (has_school AND has_student)"))
+    return _upsert(run, ENROLLMENT_EXTRACT, complete)
 
 
 def _migration_job(

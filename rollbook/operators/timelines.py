@@ -7,7 +7,7 @@ its winner. ``as_of`` then needs one join and no ranking, and a key has at most
 Periods and segments run from ``first_day`` to ``last_day``, both included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from rollbook.functions.dates import FAR_FUTURE, LONG_AGO, holds
 from rollbook.operators.frames import derive, project, summarize, unroll
 from rollbook.operators.joins import Keys, lookup
 
+# Turns a period's start and end into the first and last day from which it can be found.
+Reach = Callable[[str, str], tuple[str, str]]
+
 _DAYS = ("first_day", "last_day")
 _HOLDS_A_DAY = "first_day <= last_day"
 
@@ -36,6 +39,11 @@ class Track(NamedTuple):
     where: str = "true"
 
 
+def own_days(start: str, end: str) -> tuple[str, str]:
+    """The usual reach: a period is found from the days that it holds."""
+    return start, end
+
+
 def periods(rows: DataFrame, keys: Sequence[str], /, **tracks: Track) -> DataFrame:
     """One period per row and track, in one scan. Each track's candidates get their own column."""
     days = {

@@ -5,8 +5,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.dimensions.catalog import CODED_DIMENSIONS, MAPPED_DIMENSIONS
+from rollbook.dimensions.catalog import MAPPED_DIMENSIONS
 from rollbook.dimensions.coded import CODED_MEMBERS, coded_dimension
+from rollbook.dimensions.generated import COMBINED_DIMENSIONS
 from rollbook.dimensions.mapping_views import MAPPINGS, mapping_view
 from rollbook.dimensions.organizations import AGENCIES
 from rollbook.dimensions.people import OFFICERS
@@ -77,9 +78,9 @@ def register_views(spark: SparkSession, warehouse_dir: str) -> list[str]:
     warehouse = Warehouse(Folder(spark, warehouse_dir))
     views = {table.name: warehouse.read(table) for table in warehouse.tables()}
     if warehouse.has(CODED_MEMBERS):
-        views.update({f"dim_{name}": coded_dimension(warehouse, name) for name in CODED_DIMENSIONS})
+        views |= {f"dim_{name}": coded_dimension(warehouse, name) for name in COMBINED_DIMENSIONS}
     if warehouse.has(MAPPINGS):
-        views.update({f"map_{name}": mapping_view(warehouse, name) for name in MAPPED_DIMENSIONS})
+        views |= {f"map_{name}": mapping_view(warehouse, name) for name in MAPPED_DIMENSIONS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return sorted(views)

@@ -38,6 +38,7 @@ class Table:
     name: str
     slice_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    max_rows_per_file: int | None = None
 
 
 @dataclass(frozen=True)
@@ -167,7 +168,8 @@ class Warehouse:
         slice_by = table.slice_by[len(implied) :]
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.partitionBy(*slice_by).save((home / top).path, table.file_format)
+        writer = counted.write.option("maxRecordsPerFile", table.max_rows_per_file or 0)
+        writer.partitionBy(*slice_by).save((home / top).path, table.file_format)
         row_count = written.get["rows"]
         folders = [top] if row_count else []
         for _ in slice_by:

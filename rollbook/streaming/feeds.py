@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,11 @@ from rollbook.session import scratch_folder
 from rollbook.sources.schemas import ddl
 from rollbook.sources.warehouse import Slices, Table, Warehouse
 
+# Every batch rewrites the years that it touches, so a backlog is taken in a few large bites.
 BATCHES_PER_BACKLOG = 3
 
+_BEFORE_FIRST_BATCH = -1
+
 
 def follow(
     run: Run,
@@ -37,7 +41,8 @@ def follow(
     landing_dir = landing_dir or _backlog(run, source)
     files = run.spark.read.schema(ddl(source)).parquet(landing_dir)
     if run.warehouse.find(target) is None and files.isEmpty():
-        apply(run, files, -1)
+        # Spark starts no batch without files, but the table should exist all the same.
+        apply(run, files, _BEFORE_FIRST_BATCH)
     per_batch = max(math.ceil(len(files.inputFiles()) / BATCHES_PER_BACKLOG), 1)
     stream = run.spark.readStream.schema(ddl(source)).option("maxFilesPerTrigger", per_batch)
     query = (
@@ -89,6 +94,7 @@ def _backlog(run: Run, source: str) -> str:
         staged = run.staging.raw(source)
         if len(staged.inputFiles()) >= BATCHES_PER_BACKLOG:
             return run.staging.location(source).path
-        files = max(BATCHES_PER_BACKLOG, run.spark.sparkContext.defaultParallelism)
-        run.warehouse.replace(copy, staged.repartition(files))
-    return (run.warehouse.locations(copy) or [scratch_folder(run.spark).path])[0]
+        rows_per_file = math.ceil(staged.count() / BATCHES_PER_BACKLOG)
+        run.warehouse.replace(replace(copy, max_rows_per_file=rows_per_file), staged)
+    folders = run.warehouse.locations(copy)
+    return folders[0] if folders else scratch_folder(run.spark).path

@@ -1,14 +1,20 @@
 """Translating codes, with the crosswalk written into the plan and with it joined."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from rollbook.dimensions.organizations import load_dim_schools
 from rollbook.dimensions.rollover import rollover_crosswalk
+from rollbook.facts.programs import load_fact_special_education
 from rollbook.facts.races import unduplicate_races
-from rollbook.operators.crosswalk import Code, Crosswalk, Domain
+from rollbook.operators.crosswalk import INLINE_ROW_LIMIT, Code, Crosswalk, Domain
 from rollbook.operators.frames import constant_rows
+from rollbook.plain_sql import statement
 from rollbook.plans.run import EXTENDED_CROSSWALK, Run
 from rollbook.sources.schemas import ddl
-from tests.staged import about, code, organization, values
+from tests.plain import sql_rows
+from tests.staged import about, bag, code, organization, values, write_table
+from tests.tangled import write_tangled
 
 SEX = Domain("RefSex")
 ROWS = [
@@ -71,6 +77,15 @@ def test_one_unmapped_code_blanks_its_whole_member_but_a_null_does_not(spark, co
     ]
 
 
+@pytest.mark.parametrize("load", [load_dim_schools, load_fact_special_education])
+def test_loads_give_the_same_rows_with_a_large_crosswalk(spark, data_dir, tmp_path, load):
+    staging = write_tangled(tmp_path, data_dir / "sf0.001")
+    path = tmp_path / "code_crosswalk.parquet"
+    padding = [code("RefCounty", None, str(number)) for number in range(INLINE_ROW_LIMIT)]
+    write_table(path, "code_crosswalk", pq.read_table(path).to_pylist() + padding)
+    assert bag(load(spark, staging).collect()) == bag(sql_rows(staging, statement(load.__name__)))
+
+
 def test_a_rolled_over_year_is_logged_once_and_used_by_later_runs(spark, stage, warehouse_dir):
     staging = stage(
         code_crosswalk=[code("RefRace", "W", "White", 2021), code("RefRace", "W", "Asian", 2021)],

@@ -1,5 +1,7 @@
 """Fact loads on cases worked out by hand, and the settings that change them."""
 
+import pytest
+
 from rollbook.bridges.enrollments import ADDRESSES, load_bridge_addresses
 from rollbook.bridges.grades import load_bridge_grades_offered
 from rollbook.counts.english_learners import load_english_learner_year_counts
@@ -7,12 +9,47 @@ from rollbook.counts.membership import audit_uncounted_enrollments, load_members
 from rollbook.counts.special_education import load_special_ed_exit_counts
 from rollbook.counts.subgroups import load_chronic_absence_counts, load_migrant_counts
 from rollbook.counts.table import STUDENT_COUNTS
+from rollbook.dimensions.directory import stored_versions
+from rollbook.dimensions.organizations import AGENCIES
 from rollbook.facts import programs
+from rollbook.facts.agency import INLINE_VERSION_LIMIT, with_agency
 from rollbook.facts.colleges import load_fact_ps_awards
 from rollbook.facts.enrollments import ENROLLMENT_FACTS, ENROLLMENTS
 from rollbook.functions.dates import MonthDay
+from rollbook.operators.frames import constant_rows
 from rollbook.plans.run import Run
-from tests.staged import DIRECTORY, about, code, day, enrollment, organization, values
+from tests.staged import DIRECTORY, about, code, day, enrollment, moment, organization, values
+
+
+@pytest.mark.parametrize("old_versions", [0, INLINE_VERSION_LIMIT], ids=["inlined", "joined"])
+def test_the_agency_is_found_by_date_alone(spark, stage, old_versions):
+    def version(agency, start, end=None):
+        return organization("sea", agency, start, record_end=end and moment(end))
+
+    directory = [
+        version("A", "2019-07-01", "2021-06-30"),
+        version("B", "2020-01-01", "2020-01-31"),
+        version("C", "2021-07-02"),
+        *(version("Z", f"{1950 + age}-01-01", "1999-12-31") for age in range(old_versions)),
+    ]
+    expected = {
+        "2019-06-30": None,
+        "2019-07-01": "A",
+        "2020-01-31": "B",
+        "2020-02-01": "A",
+        "2021-07-01": None,
+        "2026-12-31": "C",
+        "2027-01-01": None,
+    }
+    run = AGENCIES.run(spark, stage(org_directory=directory))
+    agencies = {-1: None, **dict(values(stored_versions(run, "sea"), "org_key", "org_id"))}
+    days = constant_rows(spark, zip(expected), "day date")
+
+    def found(how):
+        return {str(on): agencies[key] for on, key in values(with_agency(days, run, "day", how))}
+
+    assert found("left") == expected
+    assert found("inner") == {on: agency for on, agency in expected.items() if agency}
 
 
 def test_a_short_second_enrollment_can_take_a_pupil_out_of_membership(spark, stage):
