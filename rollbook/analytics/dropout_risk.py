@@ -1,7 +1,7 @@
 """An early warning of dropping out, learned from earlier school years.
 
 The model sees only what is known while a pupil is still enrolled: absence, grade, age, statuses and
-discipline in earlier years.
+discipline in the year before.
 """
 
 import uuid
@@ -32,7 +32,9 @@ HIGH_SCHOOL_GRADES = ("09", "10", "11", "12")
 RISK_STATUSES = ("economic", "english_learner", "homeless", "migrant", "foster")
 
 _JOB = "predict_dropout_risk"
-_REGULARIZATION = 0.001
+# The penalty on all weights together. Absence is in percent, so its small weight is hardly held
+# back: with little history the model leans on absence, and other inputs gain as history grows.
+_RIDGE_PENALTY = 30
 _USUAL_AGE_ABOVE_GRADE = 5
 _MOST_YEARS_OVER_AGE = 3
 
@@ -44,16 +46,16 @@ def examples(run: Run) -> DataFrame:
         exit_type=Code("exit_type", domains.EXIT_TYPE),
     )
     rows = derive(
-        _with_earlier_actions(with_statuses_sent_along(rows, run, *RISK_STATUSES), run),
+        _with_last_years_actions(with_statuses_sent_along(rows, run, *RISK_STATUSES), run),
         absence="least(greatest(try_divide(double(days_absent), school_days), 0), 1)",
         grade="try_cast(grade_level AS int)",
         age=age_on(school_year_start()),
     )
     inputs = [
-        "absence",
+        "absence * 100",
         "grade",
         f"least(greatest(age - grade - {_USUAL_AGE_ABOVE_GRADE}, 0), {_MOST_YEARS_OVER_AGE})",
-        "log1p(coalesce(earlier_actions, 0))",
+        "log1p(coalesce(actions, 0))",
         *(f"IF({status}, 1, 0)" for status in RISK_STATUSES),
     ]
     return project(
@@ -65,19 +67,15 @@ def examples(run: Run) -> DataFrame:
     )
 
 
-def _with_earlier_actions(rows: DataFrame, run: Run) -> DataFrame:
-    """Add the number of disciplinary actions that the student had before the row's school year."""
-    actions = run.staging.table("discipline").where("school_year IS NOT NULL")
-    by_year = "OVER (PARTITION BY student_id ORDER BY school_year)"
-    running = project(
-        summarize(actions, ["student_id", "school_year"], actions="count(*)"),
-        "student_id",
-        after_year="school_year",
-        until_year=f"lead(school_year) {by_year}",
-        earlier_actions=f"sum(actions) {by_year}",
+def _with_last_years_actions(rows: DataFrame, run: Run) -> DataFrame:
+    """Add the student's disciplinary ``actions`` of the year before.
+
+    A count over all earlier years would grow with the history on file, and overstate later risks.
+    """
+    actions = summarize(
+        run.staging.table("discipline"), ["student_id", "school_year"], actions="count(*)"
     )
-    applies = "school_year > after_year AND (school_year <= until_year OR until_year IS NULL)"
-    return lookup(rows, running, ["student_id"], where=applies)
+    return lookup(rows, actions, {"student_id": "student_id", "school_year": "school_year - 1"})
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -87,12 +85,13 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 def _score(run: Run, earlier: DataFrame, current: DataFrame) -> DataFrame:
     """Learn from ``earlier``, store the model, and score ``current`` with the stored model."""
-    share = summarize(earlier, [], share="coalesce(avg(double(dropped_out)), 0)").first().share
-    if share in (0, 1):
+    count, dropouts = summarize(earlier, [], rows="count(*)", left="count_if(dropped_out)").first()
+    if dropouts in (0, count):
         run.log.add(_JOB, WARNING, message="Earlier years lack an outcome; no model was learned.")
-        return derive(current, risk=f"double({share})")
+        return derive(current, risk="1D" if dropouts else "0D")
     path = (run.warehouse.root / MODEL_FOLDER / uuid.uuid4().hex).path
-    LogisticRegression(regParam=_REGULARIZATION).fit(_labelled(earlier)).save(path)
+    learner = LogisticRegression(regParam=_RIDGE_PENALTY / count, standardization=False)
+    learner.fit(_labelled(earlier)).save(path)
     run.log.add(_JOB, INFO, message=f"The model is {path}")
     scored = LogisticRegressionModel.load(path).transform(_labelled(current))
     return scored.withColumn("risk", vector_to_array("probability")[1])
@@ -105,7 +104,7 @@ def predict_dropout_risk(
 
     The run log names the stored model and its area under the ROC curve for that year.
     """
-    run = Run.start(spark, staging_dir, **options)
+    run = Run.start(spark, staging_dir, **options).with_settings(collection=None)
     rows = materialize(examples(run).where(f"school_year <= {school_year:d}"))
     this_year = f"school_year = {school_year:d}"
     scored = _score(run, rows.where(f"NOT ({this_year})"), rows.where(this_year))

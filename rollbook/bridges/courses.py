@@ -19,6 +19,8 @@ _FACT = ("course_row_id", "enrollment_id")
 
 def _load(run: Run) -> int:
     """Races are gathered per enrollment and unrolled only after the one join with the seats."""
+    # The bridge is replaced by year, so it needs the races of all collections.
+    run = run.with_settings(collection=None)
     holders = project(with_race_list(seat_holders(run), run), *SEAT_KEY, "enrollment_id", "races")
     facts = lookup(seats(run), holders, SEAT_KEY, "inner")
     links = listed_race_links(facts, run, [*_FACT, "school_year"])

@@ -32,8 +32,9 @@ def with_student(
     first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
     version = Track(first, last, latest("start_date", "person_key", start="start_date"))
     spans = periods(stored_people(run, role), ["person"], student_key=version)
+    segments = run.reuse(("timeline", role, first, last), flatten(spans, ["person"]))
     return derive(
-        as_of(rows, flatten(spans, ["person"]), ["person"], day, how),
+        as_of(rows, segments, ["person"], day, how),
         student_key=or_unknown("student_key.row_id"),
         student_version="student_key.start",
     )

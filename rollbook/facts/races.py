@@ -19,13 +19,14 @@ def race_groups(run: Run) -> DataFrame:
         rows = run.in_year(rows)
     rows = run.codes.translate(rows, race=Code("race_type", domains.RACE))
     first_row = "min(struct(race_row_id, race))"
-    return summarize(
+    groups = summarize(
         rows.where("student_id IS NOT NULL AND race IS NOT NULL"),
         YEARLY_KEY,
         first_row_id=f"{first_row}.race_row_id",
         race_rows="count(*)",
         race=f"IF(count(*) > 1, '{domains.SEVERAL_RACES}', {first_row}.race)",
     )
+    return run.reuse(("race groups", run.settings.school_year), groups)
 
 
 def with_race(rows: DataFrame, run: Run) -> DataFrame:

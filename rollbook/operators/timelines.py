@@ -66,7 +66,11 @@ def timeline(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def flatten(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The timeline of ``periods`` that the calendar already bounds, such as one per start day."""
+    """The timeline of ``periods`` whose number per key the calendar already bounds.
+
+    A key's periods are gathered into one row here, so there must be only a few for each day, as
+    with a person's versions. For staged rows use ``timeline``, which first reduces them to that.
+    """
     tracks = track_names(spans, keys)
     held = holds("span.first_day", "span.last_day", "edge")
     winners = ", ".join(
@@ -105,9 +109,7 @@ def next_to_start(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def coverage(rows: DataFrame, keys: Sequence[str], first_day: str, last_day: str) -> DataFrame:
     """The timeline of the days that any period of a key holds; touching periods are merged."""
     spans = project(rows, *keys, first_day=first_day, last_day=last_day)
-    longest = summarize(
-        spans.where(_HOLDS_A_DAY), [*keys, "first_day"], last_day="max(last_day)"
-    )
+    longest = summarize(spans.where(_HOLDS_A_DAY), [*keys, "first_day"], last_day="max(last_day)")
     earlier = f"PARTITION BY {', '.join(keys)} ORDER BY first_day ROWS BETWEEN UNBOUNDED PRECEDING"
     reached = derive(longest, reach=f"max(last_day) OVER ({earlier} AND 1 PRECEDING)")
     gaps = f"count_if(first_day > reach + 1) OVER ({earlier} AND CURRENT ROW)"

@@ -12,6 +12,8 @@ from rollbook.plans.run import Run
 from rollbook.session import concurrently
 from rollbook.sources.run_log import ERROR, SUCCESS
 
+_JOBS_WORTH_SHARING = 3
+
 
 class Stage(IntEnum):
     """When a job runs. Jobs of one stage do not read each other's tables."""
@@ -55,11 +57,10 @@ def run_jobs(run: Run, jobs: Iterable[Job], last_stage: Stage = Stage.CHECKS) ->
     finished = run.log.finished_jobs()
     pending = [job for job in _with_needs(asked) if job.name not in finished]
     for stage in sorted({job.stage for job in pending if job.stage <= last_stage}):
-        steps = [
-            partial(_run_logged, job, run if job in asked else run.with_settings(collection=None))
-            for job in pending
-            if job.stage == stage
-        ]
+        together = [job for job in pending if job.stage == stage]
+        scoped = run.with_shared_results() if len(together) >= _JOBS_WORTH_SHARING else run
+        unscoped = scoped.with_settings(collection=None)
+        steps = [partial(_logged, job, scoped if job in asked else unscoped) for job in together]
         concurrently(run.spark, steps)
         if stage == Stage.CODES:
             run = run.with_current_codes()
@@ -71,7 +72,7 @@ def _with_needs(jobs: Iterable[Job]) -> list[Job]:
     return sorted(found, key=lambda job: job.name)
 
 
-def _run_logged(job: Job, run: Run) -> None:
+def _logged(job: Job, run: Run) -> None:
     started = time.monotonic()
     try:
         row_count = job.load(run)

@@ -1,6 +1,8 @@
 """What every job works with: staged input, the warehouse, the run log and the settings."""
 
+import threading
 import uuid
+from collections.abc import Hashable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,7 +13,7 @@ from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.operators.crosswalk import Crosswalk
 from rollbook.operators.frames import derive, stack
-from rollbook.session import scratch_folder
+from rollbook.session import materialize, scratch_folder
 from rollbook.settings import Settings
 from rollbook.sources.folders import Folder
 from rollbook.sources.run_log import RunLog
@@ -21,6 +23,21 @@ from rollbook.sources.warehouse import Table, Warehouse
 EXTENDED_CROSSWALK = Table("extended_crosswalk")
 
 
+class SharedResults:
+    """Intermediate results that concurrent jobs have in common. The first to ask writes each."""
+
+    def __init__(self) -> None:
+        self._written: dict[Hashable, DataFrame] = {}
+        self._writing: dict[Hashable, threading.Lock] = {}
+
+    def get(self, name: Hashable, rows: DataFrame) -> DataFrame:
+        """The written copy of ``rows``. Equal names must stand for equal rows."""
+        with self._writing.setdefault(name, threading.Lock()):
+            if name not in self._written:
+                self._written[name] = materialize(rows)
+            return self._written[name]
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of one or more jobs."""
@@ -31,6 +48,7 @@ class Run:
     log: RunLog
     settings: Settings
     codes: Crosswalk
+    shared: SharedResults | None = None
 
     @classmethod
     def start(
@@ -68,6 +86,14 @@ class Run:
         """This run, with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
 
+    def with_shared_results(self) -> "Run":
+        """This run, for so many jobs that it pays to write down what they have in common."""
+        return replace(self, shared=SharedResults())
+
+    def reuse(self, name: Hashable, rows: DataFrame) -> DataFrame:
+        """``rows``, which other jobs may ask for too; computed once if the run shares results."""
+        return rows if self.shared is None else self.shared.get(name, rows)
+
     @property
     def today(self) -> str:
         """The run date, as SQL."""
