@@ -3,7 +3,8 @@
 Each package keeps these statements in its ``sql`` folder. They are written for reading, not for
 speed, and share no code with the jobs, so the tests use them as a second opinion.
 
-A file may select from any other by its name. Files in ``sql/parts`` exist only for that purpose.
+A file may select from any other by its name. Those in ``sql/parts`` are building blocks, or state
+the exact part of a result that also has free keys or estimates.
 """
 
 import re

@@ -17,7 +17,7 @@ _ROWS_PER_TABLE = 400
 _NEVER_NULL = {"org_kind", "program_kind", "record_kind"}
 _BOUNDARIES = [date(year, month, 1) for year in (2021, 2022, 2023) for month in (3, 7, 10, 12)]
 _DAYS = [boundary + timedelta(offset) for boundary in _BOUNDARIES for offset in (-1, 0, 1)]
-_RARE_DAYS = [date(1900, 1, 1), date(2026, 12, 31), date(2027, 1, 1), date(2099, 12, 31)]
+_RARE_DAYS = [date(1900, 1, 1), date(2026, 12, 31), date(2027, 1, 1), date(9999, 12, 31)]
 _DISTRICTS = ["D1", "D1", "d1 ", "D2", ""]
 _CHOICES = {
     "student_id": ["1", "1 ", " 1", "a2", "A2", "3", "4", "5", "9999999999", ""],
@@ -30,7 +30,7 @@ _CHOICES = {
     "last_name": ["Lund", "LUND"],
     "birthdate": [date(2008, 2, 29)] * 6 + [date(1891, 6, 1), date(1900, 1, 1), date(2022, 9, 1)],
     "school_year": [2022, 2023] * 8 + [2025, 2204],
-    "collection_name": ["SY2023 Main"] * 4 + ["sy2023 main ", "SY2022 Dscp", "Late", ""],
+    "collection_name": ["SY2023 Main"] * 4 + ["sy2023 main ", "SY2022 Dscp", "a/b=%*", ""],
     "term": ["FA", "fa ", "SP"],
     "diploma_type": ["STD", "hon", "??", None],
     "number_secluded": [0, 2, -1],
@@ -92,6 +92,8 @@ def _day(chance: random.Random, column: str) -> date | None:
 
 
 def _redate(chance: random.Random, entry):
+    if chance.random() < 0.05:
+        return None
     if not isinstance(entry, dict):
         return entry
     return {

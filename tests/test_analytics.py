@@ -57,15 +57,7 @@ def test_components_span_long_chains_and_large_stars(spark):
 
 
 def test_distinct_students_are_estimated_within_five_percent(spark, delivery):
-    exact = sql_rows(
-        delivery,
-        """SELECT school_year, level, upper(rtrim(org)), count(*),
-            count(DISTINCT upper(rtrim(student_id)))
-        FROM course_section,
-            (VALUES ('sea', 'ALL'), ('lea', lea_id), ('school', school_id)) AS levels(level, org)
-        WHERE rtrim(student_id) <> '' AND rtrim(org) <> '' AND school_year IS NOT NULL
-        GROUP BY ALL ORDER BY ALL""",
-    )
+    exact = sorted(sql_rows(delivery, statement("exact_course_takers")))
     estimated = values(approx_distinct_students(spark, delivery))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     for (*_, estimate), (*_, students) in zip(estimated, exact):
@@ -73,16 +65,7 @@ def test_distinct_students_are_estimated_within_five_percent(spark, delivery):
 
 
 def test_absence_quantiles_are_within_one_percent_of_their_rank(spark, delivery):
-    exact = sql_rows(
-        delivery,
-        """SELECT school_year, upper(rtrim(school_id)), count(*),
-            count(*) FILTER (days_absent >= school_days * 0.1),
-            list_sort(list(days_absent / school_days))
-        FROM k12_enrollment
-        WHERE rtrim(school_id) <> '' AND school_year IS NOT NULL
-            AND school_days > 0 AND days_absent BETWEEN 0 AND school_days
-        GROUP BY ALL ORDER BY ALL""",
-    )
+    exact = sorted(sql_rows(delivery, statement("absence_rates")))
     estimated = values(approx_absence_quantiles(spark, delivery))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     for (*_, median, ninetieth), (*_, rates) in zip(estimated, exact):
@@ -101,13 +84,7 @@ def area_under_roc(scores, outcomes):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_dropout_risk_is_accurate_on_the_held_out_year(spark, data_dir, warehouse_dir, scale):
     staging = str(data_dir / scale)
-    stays = sql_rows(
-        staging,
-        f"""SELECT school_year, enrollment_id, coalesce(outcome = 'Dropout', false),
-            coalesce(days_absent / nullif(school_days, 0), 0)
-        FROM ({statement("stay_outcomes")})
-        WHERE grade_level IN ('09', '10', '11', '12') AND school_year <= 2024 ORDER BY ALL""",
-    )
+    stays = sorted(sql_rows(staging, statement("high_school_outcomes")))
     _, ids, outcomes, absence = zip(*(stay for stay in stays if stay[0] == 2024))
     earlier_share = np.mean([stay[2] for stay in stays if stay[0] < 2024])
 
