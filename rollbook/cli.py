@@ -97,11 +97,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("staging", help="the folder with the staging tables")
     command.add_argument("warehouse", help="the warehouse folder")
     command.add_argument(
-        "--jobs", nargs="+", default=["nightly"], choices=JOBS_BY_NAME, metavar="JOB"
+        "--jobs",
+        nargs="+",
+        default=["nightly"],
+        choices=JOBS_BY_NAME,
+        metavar="JOB",
+        help="any of %(choices)s (default: nightly)",
     )
     command.add_argument("--run-id", help="names the run; an earlier run of that name is resumed")
     stages = [stage.name.lower() for stage in Stage]
-    command.add_argument("--stop-after", choices=stages, default=stages[-1])
+    command.add_argument("--stop-after", choices=stages, default=stages[-1], help="the last stage")
 
     command = commands.add_parser("query", parents=[settings], help="run a check or a report")
     command.set_defaults(command=_query)

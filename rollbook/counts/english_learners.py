@@ -3,10 +3,12 @@
 An English learner period without a start is taken to have begun long ago.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import domains
-from rollbook.counts.table import StudentCount
+from rollbook.counts.table import StudentCount, yearly_reach
 from rollbook.facts import statuses
 from rollbook.facts.agency import with_agency
 from rollbook.facts.members import with_student_of_spell
@@ -33,10 +35,12 @@ def october_learners(run: Run) -> DataFrame:
     """English learners of school age who were enrolled on 1 October."""
     rows = derive(countable_enrollments(run), count_date=dates.count_date(OCTOBER_FIRST))
     rows = rows.where(dates.holds("entry_date", run.closed("exit_date"), "count_date"))
+    day_in = partial(dates.count_date, OCTOBER_FIRST)
+    learning = yearly_reach(run, day_in, _since_long_ago)
     learner = statuses.status_track(
-        run, "english_learner", "english_learner", _since_long_ago, language="native_language"
+        run, "english_learner", "english_learner", learning, language="native_language"
     )
-    served = statuses.program_track(run, "special_ed", "idea_indicator")
+    served = statuses.program_track(run, "special_ed", "idea_indicator", yearly_reach(run, day_in))
     of_school_age = rows.where(is_one_of("grade_level", *OCTOBER_GRADES))
     rows = statuses.with_statuses_on(
         with_agency(of_school_age, run, "count_date", "inner"),
@@ -53,9 +57,8 @@ def year_learners(run: Run) -> DataFrame:
     rows = derive(countable_enrollments(run), window_start=first_day)
     stay = ("entry_date", run.closed("exit_date"))
     rows = rows.where(dates.overlaps(*stay, "window_start", last_day))
-    learner = statuses.status_track(
-        run, "english_learner", reach=_windows_overlapped, language="native_language"
-    )
+    reach = yearly_reach(run, lambda year: _window(year)[0], _windows_overlapped)
+    learner = statuses.status_track(run, "english_learner", reach=reach, language="native_language")
     rows = statuses.with_statuses_on(
         with_agency(rows, run, "window_start", "inner", _windows_overlapped),
         "window_start",

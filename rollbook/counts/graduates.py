@@ -1,9 +1,11 @@
 """Graduates and completers. Their reporting year runs from 1 October to 30 September."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import domains
-from rollbook.counts.table import StudentCount
+from rollbook.counts.table import StudentCount, yearly_reach
 from rollbook.facts import statuses
 from rollbook.facts.agency import with_agency
 from rollbook.facts.members import with_student
@@ -29,10 +31,11 @@ def graduates(run: Run) -> DataFrame:
     enrolled = holds(*_years_touched("entry_date", run.closed("exit_date")), "year_start")
     rows = rows.where(f"diploma_type IS NOT NULL AND {enrolled}")
     rows = with_agency(rows, run, "year_start", "inner", _years_touched)
-    rows = with_student(rows, run, "year_start", "inner", _years_touched)
+    reach = yearly_reach(run, partial(count_date, REPORTING_YEAR_START), _years_touched)
+    rows = with_student(rows, run, "year_start", "inner", reach)
 
-    held = {name: statuses.status_track(run, name, name, _years_touched) for name in _STATUSES}
-    served = statuses.program_track(run, "special_ed", reach=_years_touched)
+    held = {name: statuses.status_track(run, name, name, reach) for name in _STATUSES}
+    served = statuses.program_track(run, "special_ed", reach=reach)
     rows = statuses.with_statuses_on(
         derive(rows, count_date="greatest(entry_date, year_start)"),
         "year_start",

@@ -1,9 +1,11 @@
 """Special education counts: pupils served on the child count date, and pupils who left."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import domains
-from rollbook.counts.table import StudentCount, known_on_count_date
+from rollbook.counts.table import StudentCount, known_on_count_date, yearly_reach
 from rollbook.facts.pupils import (
     PUPIL_DETAILS,
     YEARLY_KEY,
@@ -16,6 +18,7 @@ from rollbook.facts.statuses import (
     primary_disability,
     programs,
     status_periods,
+    status_track,
     with_statuses_on,
 )
 from rollbook.functions.dates import MAX_AGE, age_on, count_date, holds
@@ -23,6 +26,7 @@ from rollbook.functions.ranking import latest
 from rollbook.operators.crosswalk import Code
 from rollbook.operators.frames import derive, first_per_key, project
 from rollbook.operators.joins import lookup
+from rollbook.operators.timelines import Reach, own_days
 from rollbook.plans.run import Run
 
 _PUPIL = ("age", "grade_level", "sex", "race")
@@ -30,13 +34,14 @@ _PUPIL = ("age", "grade_level", "sex", "race")
 
 def children_served(run: Run) -> DataFrame:
     """Spells that hold the count date with a primary disability, each with its best enrollment."""
-    day = count_date(run.settings.child_count_day)
+    day_in = partial(count_date, run.settings.child_count_day)
+    day, reach = day_in("school_year"), yearly_reach(run, day_in)
     enrolled = derive(countable_enrollments(run), count_date=day, age=age_on(day))
     enrolled = enrolled.where(
         f"{holds('entry_date', run.closed('exit_date'), 'count_date')} AND age <= {MAX_AGE}"
     )
     candidates = project(
-        known_on_count_date(enrolled, run),
+        known_on_count_date(enrolled, run, reach),
         *YEARLY_KEY,
         *PUPIL_DETAILS,
         "entry_date", "count_date", "age", "sea_key", "student_key", "student_version",
@@ -50,7 +55,7 @@ def children_served(run: Run) -> DataFrame:
     )
     served = lookup(spells.where("disability IS NOT NULL"), best, YEARLY_KEY, "inner")
     return run.codes.standardize(
-        _with_race_and_language_status(served, run),
+        _with_race_and_language_status(served, run, reach),
         disability_type=Code("disability.disability_type", domains.DISABILITY_TYPE),
         environment=Code("environment", domains.ENVIRONMENT),
     )
@@ -81,14 +86,15 @@ def leavers(run: Run) -> DataFrame:
     )
     reason = "IF(disability IS NULL, NULL, exit_reason)"
     return run.codes.standardize_together(
-        _with_race_and_language_status(known_on_count_date(left, run), run),
+        _with_race_and_language_status(known_on_count_date(left, run), run, own_days),
         exit_reason=Code(reason, domains.SPECIAL_ED_EXIT_REASON),
         disability_type=Code("disability.disability_type", domains.DISABILITY_TYPE),
     )
 
 
-def _with_race_and_language_status(rows: DataFrame, run: Run) -> DataFrame:
-    rows = with_statuses_on(rows, "count_date", status_periods(run, "english_learner"))
+def _with_race_and_language_status(rows: DataFrame, run: Run, reach: Reach) -> DataFrame:
+    learner = status_track(run, "english_learner", reach=reach)
+    rows = with_statuses_on(rows, "count_date", status_periods(run, english_learner=learner))
     return with_race(flags_as_words(rows, "english_learner"), run)
 
 

@@ -11,8 +11,10 @@ from rollbook.dimensions.generated import fact_type_key
 from rollbook.facts.agency import with_agency
 from rollbook.facts.members import PUPIL_DIMENSIONS, with_district_and_school, with_student
 from rollbook.facts.storage import BY_YEAR, date_keys, store_facts, stored_facts
-from rollbook.functions.dates import age_key, school_year_key
+from rollbook.functions.dates import age_key, holds, school_year_key
+from rollbook.functions.literals import literal
 from rollbook.operators.frames import project
+from rollbook.operators.timelines import Reach, own_days
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY
@@ -41,9 +43,22 @@ _CODED_DIMENSIONS = (
 )
 
 
-def known_on_count_date(rows: DataFrame, run: Run) -> DataFrame:
+def yearly_reach(run: Run, day_in: Callable[[str], str], reach: Reach = own_days) -> Reach:
+    """``reach``, for lookups on a day that follows from the school year alone.
+
+    A run for one year asks about one day only. Periods that miss it, which in a long history are
+    most, are then left out before anything is shuffled.
+    """
+    if run.settings.school_year is None:
+        return reach
+    day = day_in(literal(run.settings.school_year))
+    return lambda start, end: (f"IF({holds(*reach(start, end), day)}, {day}, NULL)", day)
+
+
+def known_on_count_date(rows: DataFrame, run: Run, reach: Reach = own_days) -> DataFrame:
     """Keep the rows whose ``count_date`` has a state agency and a student version, and add both."""
-    return with_student(with_agency(rows, run, "count_date", "inner"), run, "count_date", "inner")
+    rows = with_agency(rows, run, "count_date", "inner")
+    return with_student(rows, run, "count_date", "inner", reach)
 
 
 @dataclass(frozen=True)

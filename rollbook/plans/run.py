@@ -13,7 +13,7 @@ from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.operators.crosswalk import Crosswalk
 from rollbook.operators.frames import derive, stack
-from rollbook.session import materialize, scratch_folder
+from rollbook.session import materialize, scratch_folder, size_shuffles, tune
 from rollbook.settings import Settings
 from rollbook.sources.folders import Folder
 from rollbook.sources.run_log import RunLog
@@ -70,6 +70,8 @@ class Run:
             **settings: Fields of ``Settings``.
         """
         staging = Staging(spark, staging_dir)
+        tune(spark)
+        size_shuffles(staging.root)
         root = Folder(spark, warehouse_dir) if warehouse_dir else scratch_folder(spark)
         warehouse = Warehouse(root)
         chosen = Settings(**settings)

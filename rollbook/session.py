@@ -15,6 +15,10 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
 
+# The largest shuffles hold a few times the bytes of the whole, compressed staging folder.
+_STAGED_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _RUNTIME_DEFAULTS = {
     # Fact loads chain joins on one key. Spark splits a hot key in such a chain only if it may add
     # a shuffle afterwards.
@@ -25,7 +29,7 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
-_STARTUP_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,7 +43,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("rollbook")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**_STARTUP_DEFAULTS, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(config or {})}).getOrCreate()
     tune(spark)
     return spark
 
@@ -51,6 +55,14 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def size_shuffles(staged: Folder) -> None:
+    """Fit the number of shuffle partitions to the staged data, unless the session has its own."""
+    spark, name = staged.spark, "spark.sql.shuffle.partitions"
+    if spark.conf.get(name, None) is None:
+        needed = min(staged.size() // _STAGED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(name, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder that every executor can reach; it goes away when the application ends.
 

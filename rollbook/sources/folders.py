@@ -20,6 +20,11 @@ class Folder:
         files, path = self._locate()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        files, path = self._locate()
+        return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         files, path = self._locate()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.text import clean_id
-from rollbook.session import concurrently, tune
+from rollbook.session import concurrently
 from rollbook.sources.folders import Folder
 from rollbook.sources.schemas import STAGING_TABLES, ddl
 
@@ -22,15 +22,14 @@ class Staging:
     """The folder that holds each staging table as ``<name>.parquet``, a file or a folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        tune(spark)
         self.spark = spark
-        self._root = Folder(spark, path)
+        self.root = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: threading.Lock() for name in STAGING_TABLES}
 
     def location(self, name: str) -> Folder:
         """Where the table lies."""
-        return self._root / f"{name}.parquet"
+        return self.root / f"{name}.parquet"
 
     def as_delivered(self, name: str) -> DataFrame:
         """The table with whatever columns its files have."""

@@ -81,6 +81,17 @@ def test_a_hot_enrollment_key_is_split_over_several_tasks(spark, stage, plan_of)
     assert "skew=true" in plan_of(found)
 
 
+def test_shuffles_grow_with_the_staged_data_unless_the_session_decides(spark, tmp_path):
+    with open(tmp_path / "sparse.parquet", "wb") as file:
+        file.truncate(2**30)
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    Run.start(session, str(tmp_path))
+    assert session.conf.get(name) == "8"
+    session.conf.unset(name)
+    Run.start(session, str(tmp_path))
+    assert int(session.conf.get(name)) == max(32, spark.sparkContext.defaultParallelism)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(1_000).selectExpr("id", "id % 2 AS key")
     assert "Partial" in plan_of(top_per_key(rows, ["key"], "id", 25))
