@@ -9,6 +9,7 @@ from rollbook.dimensions.catalog import (
     listed_member_key,
     with_member_keys,
 )
+from rollbook.dimensions.federal_codes import FEDERAL_CODES, federal_code
 from rollbook.functions.text import clean_code
 from rollbook.functions.unknowns import MISSING
 from rollbook.operators.combinations import combinations
@@ -64,10 +65,15 @@ def store_coded_members(run: Run, dimensions: Dimensions) -> int:
 def coded_dimension(
     warehouse: Warehouse, name: str, dimensions: Dimensions = CODED_DIMENSIONS
 ) -> DataFrame:
-    """One stored coded dimension, with a column for each attribute."""
+    """One stored coded dimension, with a column for each attribute and each federal code."""
     members = warehouse.read(CODED_MEMBERS).where(f"dimension = '{name}'")
     values = {attribute: f"codes[{place}]" for place, attribute in enumerate(dimensions[name])}
-    return project(members, "member_key", **values)
+    federal = {
+        f"{attribute}_federal_code": federal_code(attribute, value)
+        for attribute, value in values.items()
+        if attribute in FEDERAL_CODES
+    }
+    return project(members, "member_key", **values, **federal)
 
 
 def with_discipline_status(actions: DataFrame, codes: Crosswalk) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollbook import domains
 from rollbook.dimensions.people import person, stored_people
+from rollbook.functions.dates import overlaps
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_missing
 from rollbook.operators.crosswalk import Code
@@ -59,12 +60,15 @@ def with_enrollment_on(
     known_days = stack([coverage(versions, ["person"], "start_date", "end_date"), still_open])
 
     wanted = lookup(candidates, project(events, *YEARLY_KEY).distinct(), YEARLY_KEY, "left_semi")
+    enrolled_until = f"coalesce(exit_date, {open_end})"
+    known_until = f"coalesce(last_day, {open_end})"
+    meet = overlaps("entry_date", enrolled_until, "first_day", known_until)
     competing = Track(
         "greatest(entry_date, first_day)",
-        f"least(coalesce(exit_date, {open_end}), coalesce(last_day, {open_end}))",
+        f"least({enrolled_until}, {known_until})",
         latest("entry_date", "enrollment_id", details=f"struct({', '.join(PUPIL_DETAILS)})"),
-        where="entry_date IS NOT NULL",
     )
-    spans = periods(lookup(wanted, known_days, ["person"], "inner"), YEARLY_KEY, _best=competing)
+    pieces = lookup(wanted, known_days, ["person"], "inner", meet)
+    spans = periods(pieces, YEARLY_KEY, _best=competing)
     placed = as_of(events, timeline(spans, YEARLY_KEY), YEARLY_KEY, day, "inner")
     return placed.selectExpr("* EXCEPT (_best)", "_best.details.*")

@@ -140,6 +140,19 @@ def test_a_new_option_adds_only_its_own_combinations(spark, stage, warehouse_dir
     assert added == 3 and {dish for *_, dish in after - before} == {"Rice"} and before < after
 
 
+def test_members_show_their_federal_codes(spark, stage):
+    run = Run.start(spark, stage())
+    store_coded_members(run, {"race": MAPPED_DIMENSIONS["race"]})
+    assert dict(values(coded_dimension(run.warehouse, "race"), "race", "race_federal_code")) == {
+        "Asian": "AS7",
+        "White": "WH7",
+        "TwoorMoreRaces": "MU7",
+        "HispanicorLatinoEthnicity": "HI7",
+        "RaceAndEthnicityUnknown": "MISSING",
+        "MISSING": "MISSING",
+    }
+
+
 def test_all_generated_dimensions_are_filled_once(spark, tangled, warehouse_dir):
     first = values(populate_all_dimensions(spark, tangled, warehouse_dir=warehouse_dir))
     assert values(populate_all_dimensions(spark, tangled, warehouse_dir=warehouse_dir)) == first
