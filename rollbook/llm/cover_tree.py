@@ -90,6 +90,8 @@ def close_groups(
             node, gaps = nodes[row : row + 1], distance(cosines[row])
             spread, are_points = radii[node] + other_radii[others], single[row] & other_single
             close = np.where(are_points, cosines[row] >= min_cosine, gaps + spread < reach - MARGIN)
+            if ours is theirs:
+                close[others == node] = False
             undecided = ~close & ~are_points & (gaps - spread <= reach + MARGIN)
             if close.any():
                 yield ours.members(depth, node), theirs.members(depth, others[close])
