@@ -18,6 +18,7 @@ _MAX_CONCURRENT_JOBS = 8
 # The largest shuffles hold a few times the bytes of the whole, compressed staging folder.
 _STAGED_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000
+_INPUT_BYTES_PER_FILE = 8 * 2**20
 
 _RUNTIME_DEFAULTS = {
     # Fact loads chain joins on one key. Spark splits a hot key in such a chain only if it may add
@@ -90,7 +91,18 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the scratch space: computed once, and safe from lost executors."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``rows`` as a table in the scratch space: computed once, and safe from lost executors.
+
+    Shuffles are sized for a job's largest step. So that its small steps do not spend their time on
+    creating nearly empty files, the number of files follows the bytes that ``rows`` is made from.
+    """
+    spark = rows.sparkSession
+    files = max(_input_bytes(rows) // _INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    path = (scratch_folder(spark) / "rows").path
+    rows.coalesce(min(files, 2**31 - 1)).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
