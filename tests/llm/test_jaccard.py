@@ -42,7 +42,7 @@ def test_the_query_agrees_with_plain_sql(spark, tmp_path):
     ]
     corpus = folder(tmp_path, enumerate(texts))
     rows = sorted(jaccard_join(spark, corpus).collect())
-    assert rows == sorted(plain_rows(corpus, "jaccard_join"))
+    assert rows == sorted(plain_rows(corpus, "jaccard_components"))
     assert [row.component_id for row in rows[:16]] == [0, 0, 2, 3, *[4] * 12]
 
 
