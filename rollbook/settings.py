@@ -39,6 +39,11 @@ class Settings:
         count_adult_education: Whether adult education is.
         populations: For base facts that would otherwise hold every enrollment, a SQL condition by
             fact type. It may use the enrollment's columns and the fact's attributes.
+        keep_dimensions: Whether jobs use the stored dimensions as they are, instead of first
+            bringing them up to date. That makes reloading one slice cost no more than the slice.
+        federal_codes_file: A CSV file with the columns category, value, federal_code and
+            description, for the count reports.
+        files_per_batch: The most files that a stream applies at once.
     """
 
     school_year: int | None = None
@@ -52,6 +57,9 @@ class Settings:
     count_ungraded: bool = True
     count_adult_education: bool = False
     populations: Mapping[str, str] = field(default_factory=dict)
+    keep_dimensions: bool = False
+    federal_codes_file: str | None = None
+    files_per_batch: int = 1000
 
 
 def toggled_settings(responses: Mapping[str, str]) -> dict[str, MonthDay | bool]:

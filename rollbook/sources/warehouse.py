@@ -38,7 +38,6 @@ class Table:
     name: str
     slice_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    max_rows_per_file: int | None = None
 
 
 @dataclass(frozen=True)
@@ -135,10 +134,16 @@ class Warehouse:
         self._publish(table, load, only, batch)
         return load.row_count
 
-    def append(self, table: Table, rows: DataFrame, batch: int | None = None) -> int:
-        """Add ``rows`` to the table and return their number."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: int | None = None,
+        instead_of: Slices = _NO_SLICES,
+    ) -> int:
+        """Add ``rows`` and return their number. What ``instead_of`` held goes in the same step."""
         load = self._write(table, rows, {})
-        self._publish(table, load, _NO_SLICES, batch)
+        self._publish(table, load, instead_of, batch)
         return load.row_count
 
     def insert_missing(self, table: Table, rows: DataFrame, grain: Sequence[str]) -> int:
@@ -168,8 +173,7 @@ class Warehouse:
         slice_by = table.slice_by[len(implied) :]
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
-        writer = counted.write.option("maxRecordsPerFile", table.max_rows_per_file or 0)
-        writer.partitionBy(*slice_by).save((home / top).path, table.file_format)
+        counted.write.partitionBy(*slice_by).save((home / top).path, table.file_format)
         row_count = written.get["rows"]
         folders = [top] if row_count else []
         for _ in slice_by:

@@ -1,5 +1,5 @@
 """Tables that are kept current as files arrive.
 
 Rows come months late and none may be dropped, so no watermark could ever release state. The state
-therefore lives in the warehouse, where each batch rewrites only the years that it touches.
+therefore lives in the warehouse, where each batch adds only what it changes.
 """

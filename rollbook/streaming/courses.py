@@ -7,13 +7,12 @@ from rollbook.dimensions.organizations import SCHOOLS
 from rollbook.facts.members import with_organization
 from rollbook.facts.storage import BY_YEAR
 from rollbook.operators.crosswalk import Code
-from rollbook.operators.frames import project, summarize
+from rollbook.operators.frames import summarize
 from rollbook.plans.run import Run
 from rollbook.sources.staging import comparable
 from rollbook.sources.warehouse import Table
-from rollbook.streaming.feeds import fold, follow, years_touched
-
-COURSE_TOTALS = Table("course_totals", BY_YEAR)
+from rollbook.streaming.feeds import follow
+from rollbook.streaming.layers import LayeredTable
 
 _GROUP = ("school_year", "school_id", "school_version", "course_level")
 
@@ -23,11 +22,13 @@ def add_up(totals: DataFrame) -> DataFrame:
     return summarize(totals, _GROUP, seats="sum(seats)", open_seats="sum(open_seats)")
 
 
+COURSE_TOTALS = LayeredTable(Table("course_totals", BY_YEAR), add_up)
+
+
 def apply_seats(run: Run, batch: DataFrame, number: int) -> None:
     """Add one batch. Its seats are counted first, so even a large school needs few lookups."""
-    seats = comparable(batch, "course_section")
     counted = summarize(
-        seats,
+        comparable(batch, "course_section"),
         ["school_year", "school_id", "entry_date", "course_level"],
         seats="count(*)",
         open_seats="count_if(exit_date IS NULL)",
@@ -36,9 +37,7 @@ def apply_seats(run: Run, batch: DataFrame, number: int) -> None:
         with_organization(counted, run, "school", "entry_date"),
         course_level=Code("course_level", domains.COURSE_LEVEL),
     )
-    arrivals = project(resolved, *_GROUP, "seats", "open_seats")
-    slices = years_touched(seats, COURSE_TOTALS)
-    fold(run.warehouse, COURSE_TOTALS, number, arrivals, slices, add_up)
+    COURSE_TOTALS.add(run.warehouse, resolved, number)
 
 
 def stream_course_totals(

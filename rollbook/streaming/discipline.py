@@ -5,24 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import domains
 from rollbook.functions.text import is_one_of
 from rollbook.operators.crosswalk import Code
-from rollbook.operators.frames import derive, project, summarize
+from rollbook.operators.frames import derive, last_per_key, project, summarize
+from rollbook.operators.joins import lookup
 from rollbook.plans.run import Run
 from rollbook.sources.staging import comparable
 from rollbook.sources.warehouse import Table
-from rollbook.streaming.feeds import fold, follow, is_new, years_touched
-
-DISTINCT_ACTIONS = Table("discipline_actions", ("week_year",))
-WEEKLY_DISCIPLINE = Table("discipline_weekly", ("week_year",))
+from rollbook.streaming.feeds import follow
+from rollbook.streaming.layers import LayeredTable
 
 _INCIDENT = ("school_id", "student_id", "incident_id", "incident_date")
+_WEEK = ("school_id", "week_start", "week_year")
 _MONDAY = "date_sub(incident_date, weekday(incident_date))"
 
+DISTINCT_ACTIONS = LayeredTable(
+    Table("discipline_actions", ("week_year",)), lambda actions: actions.distinct()
+)
+WEEKLY_DISCIPLINE = LayeredTable(
+    Table("discipline_weekly", ("week_year",)), lambda weeks: last_per_key(weeks, _WEEK, "batch")
+)
+
 
 def weekly_counts(actions: DataFrame) -> DataFrame:
-    """The figures of each school and week, from distinct actions."""
+    """The figures of each school and week; an action that was sent again counts once."""
     return summarize(
-        derive(actions, week_start=_MONDAY),
-        ["school_id", "week_start", "week_year"],
+        actions.distinct(),
+        _WEEK,
         actions="count(*)",
         incidents="count(DISTINCT incident_id)",
         students="count(DISTINCT student_id)",
@@ -31,7 +38,7 @@ def weekly_counts(actions: DataFrame) -> DataFrame:
 
 
 def apply_discipline(run: Run, batch: DataFrame, number: int) -> None:
-    """Add one batch to the distinct actions, and count the years that it touches again.
+    """Add one batch to the actions, and count again the weeks of the schools that it touches.
 
     Distinct counts cannot be added up, which is why the actions themselves are kept.
     """
@@ -39,12 +46,14 @@ def apply_discipline(run: Run, batch: DataFrame, number: int) -> None:
         comparable(batch, "discipline").dropna(subset=_INCIDENT),
         action_taken=Code("action_taken", domains.ACTION_TAKEN),
     )
-    arrivals = project(rows, *_INCIDENT, "action_taken", week_year=f"year({_MONDAY})")
-    slices = years_touched(arrivals, DISTINCT_ACTIONS)
-    fold(run.warehouse, DISTINCT_ACTIONS, number, arrivals, slices, lambda rows: rows.distinct())
-    if is_new(run.warehouse, WEEKLY_DISCIPLINE, number):
-        weeks = weekly_counts(run.warehouse.read(DISTINCT_ACTIONS, slices))
-        run.warehouse.replace(WEEKLY_DISCIPLINE, weeks, slices, batch=number)
+    arrivals = project(
+        rows, *_INCIDENT, "action_taken", week_start=_MONDAY, week_year=f"year({_MONDAY})"
+    )
+    DISTINCT_ACTIONS.add(run.warehouse, arrivals, number)
+    years = summarize(arrivals, [], years="collect_set(week_year)").first().years
+    stored = run.warehouse.read(DISTINCT_ACTIONS.table, {"week_year": years})
+    touched = lookup(stored, project(arrivals, *_WEEK).distinct(), _WEEK, "left_semi")
+    WEEKLY_DISCIPLINE.add(run.warehouse, derive(weekly_counts(touched), batch=f"{number}L"), number)
 
 
 def stream_discipline_weekly(
@@ -53,4 +62,4 @@ def stream_discipline_weekly(
     """Bring the weekly discipline counts up to date from ``landing_dir``; see ``follow``."""
     run = Run.start(spark, staging_dir, **options)
     weeks = follow(run, "discipline", WEEKLY_DISCIPLINE, apply_discipline, landing_dir)
-    return weeks.drop("week_year")
+    return weeks.drop("week_year", "batch")

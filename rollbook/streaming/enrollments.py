@@ -8,9 +8,9 @@ from rollbook.operators.frames import project, summarize
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY, comparable
 from rollbook.sources.warehouse import Table
-from rollbook.streaming.feeds import fold, follow, is_new, years_touched
+from rollbook.streaming.feeds import follow
+from rollbook.streaming.layers import LayeredTable, is_new
 
-CURRENT_ENROLLMENTS = Table("current_enrollments", ("entry_year",))
 REJECTED_ENROLLMENTS = Table("rejected_enrollments")
 
 _STAY = (*ENROLLMENT_KEY, "entry_date")
@@ -26,6 +26,9 @@ def newest_per_stay(rows: DataFrame) -> DataFrame:
     return project(stays, *_STAY, "entry_year", "newest.*", "deliveries")
 
 
+CURRENT_ENROLLMENTS = LayeredTable(Table("current_enrollments", ("entry_year",)), newest_per_stay)
+
+
 def apply_enrollments(run: Run, batch: DataFrame, number: int) -> None:
     """Upsert one batch, and quarantine its rows that have no student or no entry date."""
     if is_new(run.warehouse, REJECTED_ENROLLMENTS, number):
@@ -36,8 +39,7 @@ def apply_enrollments(run: Run, batch: DataFrame, number: int) -> None:
         entry_year=school_year_of("entry_date"),
         deliveries="1L",
     )
-    slices = years_touched(arrivals, CURRENT_ENROLLMENTS)
-    fold(run.warehouse, CURRENT_ENROLLMENTS, number, arrivals, slices, newest_per_stay)
+    CURRENT_ENROLLMENTS.add(run.warehouse, arrivals, number)
 
 
 def stream_enrollment_upserts(

@@ -1,19 +1,13 @@
 """Following a folder of deliveries, and applying each batch exactly once."""
 
-import math
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import stack, summarize
+from rollbook.operators.frames import constant_rows
 from rollbook.plans.run import Run
-from rollbook.session import scratch_folder
 from rollbook.sources.schemas import ddl
-from rollbook.sources.warehouse import Slices, Table, Warehouse
-
-# Every batch rewrites the years that it touches, so a backlog is taken in a few large bites.
-BATCHES_PER_BACKLOG = 3
+from rollbook.streaming.layers import LayeredTable
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -21,80 +15,38 @@ _BEFORE_FIRST_BATCH = -1
 def follow(
     run: Run,
     source: str,
-    target: Table,
+    target: LayeredTable,
     apply: Callable[[Run, DataFrame, int], None],
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the files that have arrived since the last call, in batches, and return ``target``.
+    """Apply the files that have arrived since the last call, and return ``target``.
 
-    The stream's progress is kept beside the target table, so a call after a stop or a failure goes
-    on where the last one ended.
+    A batch holds at most the run's ``files_per_batch``. The stream's progress is kept beside the
+    target table, so a call after a stop or a failure goes on where the last one ended.
 
     Args:
         run: The run, whose warehouse holds the target.
         source: The staging table whose schema the files have.
         target: The table that ``apply`` maintains.
         apply: Takes the run, a batch and its number.
-        landing_dir: The folder in which Parquet files arrive. Without one, the table is backfilled
-            from what is staged.
+        landing_dir: The folder in which Parquet files arrive. Without one, the staged table itself
+            is followed. Either way a file is read once, so new rows must come in new files.
     """
-    landing_dir = landing_dir or _backlog(run, source)
-    files = run.spark.read.schema(ddl(source)).parquet(landing_dir)
-    if run.warehouse.find(target) is None and files.isEmpty():
-        # Spark starts no batch without files, but the table should exist all the same.
-        apply(run, files, _BEFORE_FIRST_BATCH)
-    per_batch = max(math.ceil(len(files.inputFiles()) / BATCHES_PER_BACKLOG), 1)
-    stream = run.spark.readStream.schema(ddl(source)).option("maxFilesPerTrigger", per_batch)
+    # Unlike a plain path, a pattern may name a single file as well as a folder.
+    files = landing_dir or (run.staging.root / f"{source}[.]parquet").path
     query = (
-        stream.parquet(landing_dir)
+        run.spark.readStream.schema(ddl(source))
+        .option("maxFilesPerTrigger", run.settings.files_per_batch)
+        # Spark would skip a file that is dated over a week before the newest one that it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(files)
         .writeStream.foreachBatch(lambda batch, number: apply(run, batch, number))
-        .option("checkpointLocation", (run.warehouse.root / target.name / "_stream").path)
+        .option("checkpointLocation", (run.warehouse.root / target.table.name / "_stream").path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return run.warehouse.read(target)
-
-
-def is_new(warehouse: Warehouse, table: Table, number: int) -> bool:
-    """Whether the table still lacks a batch. Spark repeats a batch that did not finish."""
-    applied = warehouse.manifest(table).batch
-    return applied is None or applied < number
-
-
-def years_touched(rows: DataFrame, table: Table) -> Slices:
-    """The slices, of a table that is sliced by one year column, that ``rows`` belong to."""
-    (year,) = table.slice_by
-    found = summarize(rows, [], years=f"collect_set(struct({year}))").first().years
-    return {year: [entry[year] for entry in found]}
-
-
-def fold(
-    warehouse: Warehouse,
-    table: Table,
-    number: int,
-    arrivals: DataFrame,
-    slices: Slices,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Combine a batch with the stored rows of its slices, unless the table already includes it."""
-    if is_new(warehouse, table, number):
-        stored = warehouse.find(table, slices)
-        rows = arrivals if stored is None else stack([stored, arrivals])
-        warehouse.replace(table, combine(rows), slices, batch=number)
-
-
-def _backlog(run: Run, source: str) -> str:
-    """A folder with the staged table in enough files for several batches.
-
-    A table that has them is read in place. A smaller one is split up, once.
-    """
-    copy = Table(f"backlog_{source}")
-    if run.warehouse.find(copy) is None:
-        staged = run.staging.raw(source)
-        if len(staged.inputFiles()) >= BATCHES_PER_BACKLOG:
-            return run.staging.location(source).path
-        rows_per_file = math.ceil(staged.count() / BATCHES_PER_BACKLOG)
-        run.warehouse.replace(replace(copy, max_rows_per_file=rows_per_file), staged)
-    folders = run.warehouse.locations(copy)
-    return folders[0] if folders else scratch_folder(run.spark).path
+    if run.warehouse.find(target.table) is None:
+        # Spark starts no batch without files, but the table should exist all the same.
+        apply(run, constant_rows(run.spark, [], ddl(source)), _BEFORE_FIRST_BATCH)
+    return target.read(run.warehouse)

@@ -1,5 +1,10 @@
 """Streams reach the batch result however rows arrive, and wherever they are interrupted."""
 
+import os
+import shutil
+import time
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,20 +26,23 @@ from tests.tangled import write_tangled
         ("stream_course_totals", "course_section"),
     ],
 )
-def test_files_that_arrive_between_calls_are_applied_once(spark, data_dir, tmp_path, name, source):
-    staging = write_tangled(tmp_path, data_dir / "sf0.001", seed=3)
-    newest_first = pq.read_table(f"{staging}/{source}.parquet").sort_by(
-        [("run_datetime", "descending")]
-    )
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for start in (0, 250, None):
-        if start is not None:
-            pq.write_table(newest_first.slice(start, 250), landing / f"from-{start}.parquet")
+def test_files_that_are_staged_between_calls_are_applied_once(spark, data_dir, tmp_path, name, source):
+    growing, whole = tmp_path / "growing", write_tangled(tmp_path, data_dir / "sf0.001", seed=3)
+    rows = pq.read_table(f"{whole}/{source}.parquet").sort_by([("run_datetime", "descending")])
+    (growing / f"{source}.parquet").mkdir(parents=True)
+    for fixed in ("code_crosswalk", "org_directory"):
+        shutil.copy(f"{whole}/{fixed}.parquet", growing)
+    for starts in ([0], [150, 300], []):
+        for start in starts:
+            file = growing / f"{source}.parquet" / f"from-{start}.parquet"
+            pq.write_table(rows.slice(start, 150), file)
+            os.utime(file, (0, time.time() - start * 86_400))
         result = STREAMS_BY_NAME[name](
-            spark, staging, str(landing), warehouse_dir=str(tmp_path / "warehouse")
+            spark, str(growing), warehouse_dir=str(tmp_path / "warehouse"), files_per_batch=1
         )
-    assert bag(result.collect()) == bag(sql_rows(staging, statement(name)))
+    assert bag(result.collect()) == bag(sql_rows(whole, statement(name)))
+    warehouse = Run.start(spark, whole, str(tmp_path / "warehouse")).warehouse
+    assert max(warehouse.manifest(table).batch or 0 for table in warehouse.tables()) == 2
 
 
 def test_a_batch_that_spark_repeats_after_a_crash_is_not_counted_twice(spark, stage, tmp_path):
@@ -59,12 +67,25 @@ def test_a_batch_that_spark_repeats_after_a_crash_is_not_counted_twice(spark, st
     assert values(run.warehouse.read(enrollments.REJECTED_ENROLLMENTS), "student_id") == [" ", " "]
 
 
-def test_a_backfill_takes_several_batches_and_happens_once(spark, data_dir, warehouse_dir):
+def test_a_backfill_from_a_single_file_happens_once(spark, data_dir, warehouse_dir):
     staging = str(data_dir / "sf0.001")
     first, second = (
         values(enrollments.stream_enrollment_upserts(spark, staging, warehouse_dir=warehouse_dir))
         for _ in range(2)
     )
-    assert first == second
-    warehouse = Run.start(spark, staging, warehouse_dir).warehouse
-    assert warehouse.manifest(enrollments.CURRENT_ENROLLMENTS).batch > 0
+    assert first == second != []
+
+
+def test_a_late_row_adds_one_row_until_its_year_is_compacted(spark, stage):
+    run = Run.start(spark, stage(k12_enrollment=[enrollment(str(n)) for n in range(50)]))
+    staged, current = run.staging.raw("k12_enrollment"), enrollments.CURRENT_ENROLLMENTS
+    enrollments.apply_enrollments(run, staged, 0)
+    (first_layer,) = run.warehouse.locations(current.table)
+    enrollments.apply_enrollments(run, staged.where("student_id = '7'"), 1)
+    assert run.warehouse.locations(current.table)[0] == first_layer
+    assert run.warehouse.read(current.table).count() == 51
+
+    before = current.read(run.warehouse)
+    replace(current, max_layers=1).add(run.warehouse, before.limit(0), 2)
+    assert run.warehouse.read(current.table).count() == 50
+    assert values(current.read(run.warehouse)) == values(before)
