@@ -6,6 +6,7 @@ from rollbook.dimensions.people import NAMES
 from rollbook.operators.frames import project
 from rollbook.plans.run import Run
 from rollbook.sources.delimited import TAB, from_lines, to_lines
+from rollbook.sources.run_log import INFO
 from rollbook.sources.warehouse import Table, Warehouse
 
 
@@ -28,7 +29,10 @@ def export_enrollments_delimited(
     """Export all enrollments, and read back the columns that are most easily damaged on the way."""
     run = Run.start(spark, staging_dir, **options)
     name = "k12_enrollment"
+    exported = export_delimited(run.warehouse, name, run.staging.raw(name), separator)
+    for folder in run.warehouse.locations(export_table(name)):
+        run.log.add("export_enrollments_delimited", INFO, message=f"Exported to {folder}")
     return project(
-        export_delimited(run.warehouse, name, run.staging.raw(name), separator),
+        exported,
         "enrollment_id", "student_id", *NAMES, "birthdate", "hispanic", "fte", "record_start",
     )

@@ -14,7 +14,7 @@ from rollbook.migration.extracts import (
     with_parent_flags,
 )
 from rollbook.operators.frames import project, stack, summarize
-from rollbook.operators.history import upsert
+from rollbook.operators.history import missing_from, upsert
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
 from rollbook.session import concurrently, materialize
@@ -65,7 +65,12 @@ def _store_enrollments(run: Run, rows: DataFrame) -> int:
     facts = materialize(with_parent_flags(rows, schools, students))
     complete = project(facts.where("has_school AND has_student"), *ENROLLMENT_EXTRACT.fields)
     run.warehouse.replace(ORPHANS, facts.where("NOT (has_school AND has_student)"))
-    return _upsert(run, ENROLLMENT_EXTRACT, complete)
+    table = migrated_table(ENROLLMENT_EXTRACT)
+    stored = run.warehouse.find(table)
+    if stored is not None:
+        # A correction supersedes the stored fact even if it is itself set aside.
+        complete = stack([missing_from(facts, stored, [ENROLLMENT_EXTRACT.key]), complete])
+    return run.warehouse.replace(table, complete)
 
 
 def _migration_job(
