@@ -15,7 +15,7 @@ from rollbook.facts import statuses
 from rollbook.facts.pupils import enrollments
 from rollbook.facts.races import with_race
 from rollbook.functions.dates import NO_DATE
-from rollbook.functions.text import clean_id
+from rollbook.functions.text import clean_id, is_one_of
 from rollbook.operators.crosswalk import Code
 from rollbook.operators.frames import derive, project
 from rollbook.operators.joins import lookup
@@ -70,8 +70,18 @@ def _in_title_i(rows: DataFrame, run: Run) -> DataFrame:
     return rows.where("title_i IS NOT NULL")
 
 
-def _with_exit_grade(rows: DataFrame, run: Run) -> DataFrame:
-    return run.codes.standardize(rows, grade_level=Code("sent_grade", domains.EXIT_GRADE))
+def _with_exit(rows: DataFrame, run: Run) -> DataFrame:
+    rows = run.codes.standardize(
+        rows,
+        grade_level=Code("sent_grade", domains.EXIT_GRADE),
+        outcome=Code("exit_type", domains.EXIT_TYPE),
+    )
+    return derive(rows, dropped_out=is_one_of("outcome", domains.DROPOUT))
+
+
+def _with_absence(rows: DataFrame, run: Run) -> DataFrame:
+    missed_a_tenth = "school_days > 0 AND school_days BETWEEN days_absent AND days_absent * 10"
+    return derive(rows, chronically_absent=f"({missed_a_tenth}) IS TRUE")
 
 
 def _with_college_flag(rows: DataFrame, run: Run) -> DataFrame:
@@ -103,10 +113,16 @@ TITLE_I = _entry_count(
     refine=_in_title_i,
 )
 CHRONIC_ABSENCE = _entry_count(
-    "load_chronic_absence_counts", "chronic", *_PUPIL, "race", *_ABSENCE_FLAGS
+    "load_chronic_absence_counts",
+    "chronic",
+    *_PUPIL, "race", *_ABSENCE_FLAGS, "chronically_absent",
+    refine=_with_absence,
 )
 DROPOUT = _entry_count(
-    "load_dropout_counts", "dropout", *_PUPIL, "race", *_DROPOUT_FLAGS, refine=_with_exit_grade
+    "load_dropout_counts",
+    "dropout",
+    *_PUPIL, "race", *_DROPOUT_FLAGS, "dropped_out",
+    refine=_with_exit,
 )
 GRADUATION_COHORT = _entry_count(
     "load_graduation_cohort_counts", "gradrate", *_PUPIL, "race", *_COHORT_FLAGS

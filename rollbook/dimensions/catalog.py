@@ -226,6 +226,7 @@ STANDARD_DIMENSIONS: Dimensions = {
     "assessment_session": {"circumstance": codes("RefAssessmentSessionSpecialCircumstanceType")},
     "attendance": {"absenteeism": codes("RefAbsenteeism")},
     "building_space": {"design_type": codes("RefBuildingSpaceDesignType")},
+    "early_outcome": {"rating": _RATING},
     "incident_status": {"interim_reason": codes(domains.INTERIM_REASON)},
     "school_responsibility": {
         **_flags("accountability", "attendance", "funding", "graduation"),

@@ -16,9 +16,9 @@ from rollbook.operators.frames import derive, last_per_key, project
 from rollbook.operators.history import (
     day_before_next,
     highest_key,
-    key_from_row_id,
     known_members,
     upsert,
+    with_new_keys,
     with_unknown_member,
 )
 from rollbook.plans.jobs import Job, Stage
@@ -88,7 +88,7 @@ def out_of_state(*address_types: str) -> str:
 def store_versions(run: Run, kind: str, delivered: DataFrame) -> int:
     """Merge delivered versions into the stored dimension and work out every end date again."""
     stored = stored_versions(run, kind) if run.warehouse.has(organization_table(kind)) else None
-    keyed = derive(delivered, org_key=key_from_row_id("source_id", highest_key(stored, "org_key")))
+    keyed = with_new_keys(delivered, ["source_id"], "org_key", highest_key(stored, "org_key"))
     versions = with_end_dates(upsert(stored, keyed, VERSION, "org_key"))
     dimension = with_unknown_member(versions, "org_key")
     return run.warehouse.replace(organization_table(kind), dimension) - 1

@@ -1,8 +1,12 @@
 """The abbreviations under which federal report files list pupil subgroups."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from rollbook import domains
-from rollbook.functions.text import decode
+from rollbook.functions.text import clean_code, decode
 from rollbook.functions.unknowns import MISSING
+from rollbook.operators.frames import constant_rows, derive, last_per_key, stack
+from rollbook.sources.delimited import read_csv
 
 # By attribute: the federal code of each standard code that has one.
 FEDERAL_CODES = {
@@ -32,3 +36,17 @@ FEDERAL_CODES = {
 def federal_code(attribute: str, value: str) -> str:
     """The federal code for a ``value`` of the attribute; MISSING if there is none."""
     return decode(value, FEDERAL_CODES[attribute], MISSING)
+
+
+def federal_code_table(spark: SparkSession, csv_path: str | None = None) -> DataFrame:
+    """The ``federal_code`` and ``description`` of each comparable ``category`` and ``value``.
+
+    The rows of a CSV file with these four columns add to the codes above, and win over them.
+    """
+    schema = "category string, value string, federal_code string, description string"
+    own = [(name, *entry, None) for name, codes in FEDERAL_CODES.items() for entry in codes.items()]
+    rows = derive(constant_rows(spark, own, schema), given="false")
+    if csv_path:
+        rows = stack([rows, derive(read_csv(spark, csv_path, schema), given="true")])
+    compared = derive(rows, category=clean_code("category"), value=clean_code("value"))
+    return last_per_key(compared, ["category", "value"], "struct(given, federal_code, description)")

@@ -47,11 +47,15 @@ def fact_type_key(code: str) -> int:
 
 def generated_keys(warehouse: Warehouse) -> DataFrame:
     """The ``member_key`` of every stored member of every generated ``dimension``."""
-    own = [
-        project(warehouse.read(table), dimension=f"'{name}'", member_key=f"{name}_key")
-        for name, table in _OWN_TABLES.items()
+    columns = {table: (f"'{name}'", f"{name}_key") for name, table in _OWN_TABLES.items()}
+    columns[CODED_MEMBERS] = ("dimension", "member_key")
+    stored = [
+        project(warehouse.read(table), dimension=dimension, member_key=key)
+        for table, (dimension, key) in columns.items()
+        if warehouse.has(table)
     ]
-    return stack([project(warehouse.read(CODED_MEMBERS), "dimension", "member_key"), *own])
+    none = constant_rows(warehouse.root.spark, [], "dimension string, member_key bigint")
+    return stack([none, *stored])
 
 
 def _store_fact_types(run: Run) -> int:

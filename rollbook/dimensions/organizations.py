@@ -20,6 +20,7 @@ from rollbook.dimensions.directory import (
     with_addresses,
 )
 from rollbook.dimensions.people import OFFICERS
+from rollbook.dimensions.states import ansi_code
 from rollbook.functions.dates import overlaps
 from rollbook.functions.text import clean_code, clean_id, decode, is_one_of
 from rollbook.functions.unknowns import UNKNOWN_KEY, as_word, or_missing
@@ -59,6 +60,7 @@ _CITIES = ("mailing_city", "physical_city")
 def agency_versions(run: Run, rows: DataFrame) -> DataFrame:
     """State agency versions. States keep their names, so any year's crosswalk may give one."""
     versions = delivered_versions(rows, *_BASICS, "officer_id", "officer_name", _PRIMARY_PHONE)
+    versions = derive(versions, state_ansi_code=ansi_code("state_code"))
     entries = run.codes.entries_of(domains.STATE)
     states = summarize(entries, ["code"], state_name="min_by(output_code, crosswalk_id)")
     return lookup(with_addresses(versions, run.codes), states, {"code": clean_code("state_code")})

@@ -1,7 +1,8 @@
 """The people dimension: insert-only histories of pupils, staff and state officers.
 
 A *person* is an id with three names and a birthdate, so pupils who share a placeholder id stay
-apart, and a change of surname starts a new person. Each role is a slice of one table.
+apart, and a change of surname starts a new person. All roles share one table, in which the ended
+versions of each lie apart from the open ones. Only the latter can change, so history stays put.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,17 @@ from rollbook.operators.frames import derive, first_per_key, project, stack
 from rollbook.operators.history import (
     close_open_versions,
     highest_key,
-    key_from_row_id,
     missing_from,
+    with_new_keys,
     with_unknown_member,
 )
+from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
+from rollbook.session import materialize
 from rollbook.sources.warehouse import Table
 
-PEOPLE = Table("dim_people", ("role",))
+PEOPLE = Table("dim_people", ("role", "state"))
 NAMES = ("first_name", "middle_name", "last_name")
 PERSON_VERSION = ("person", "start_date")
 
@@ -57,26 +60,27 @@ def stored_people(run: Run, role: str) -> DataFrame:
     return run.warehouse.read(PEOPLE, {"role": [role]})
 
 
-def with_new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:
-    """The stored versions of a role and, with new keys, those of ``versions`` that it lacks.
+def new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:
+    """Those of ``versions`` that the stored history of a role lacks, with new keys.
 
     Each role draws keys from its own residue class, so roles can be loaded at the same time.
     """
-    stored = None
-    if run.warehouse.has(PEOPLE, {"role": [role]}):
-        stored = project(stored_people(run, role), "person_key", *versions.columns)
+    stored = _history(run, role)
+    new = missing_from(stored, versions, [*PERSON_VERSION, *flags])
     after = max(highest_key(stored, "person_key"), _ROLES.index(role))
-    new = derive(
-        missing_from(stored, versions, [*PERSON_VERSION, *flags]),
-        person_key=key_from_row_id("source_id", after, step=len(_ROLES)),
-    )
-    return new if stored is None else stack([stored, new])
+    return with_new_keys(new, ["source_id", *flags], "person_key", after, step=len(_ROLES))
+
+
+def with_new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:
+    """The stored versions of a role and the ``new_versions``."""
+    stored, new = _history(run, role), new_versions(run, role, versions, *flags)
+    return new if stored is None else stack([project(stored, *new.columns), new])
 
 
 def store_people(run: Run, role: str, versions: DataFrame) -> int:
     """Close open versions and store them as the whole history of a role."""
-    closed = derive(close_open_versions(versions, "person_id"), role=f"'{role}'")
-    dimension = with_unknown_member(closed, "person_key", role=_NO_ROLE)
+    closed = _in_slices(close_open_versions(versions, "person_id"), role)
+    dimension = with_unknown_member(closed, "person_key", role=_NO_ROLE, state="open")
     return run.warehouse.replace(PEOPLE, dimension, {"role": [role, _NO_ROLE]}) - 1
 
 
@@ -109,8 +113,27 @@ def store_officers(run: Run) -> int:
 
 
 def _add_first_rows(run: Run, role: str, rows: DataFrame) -> int:
-    versions = first_per_key(rows, ["person_id", *PERSON_VERSION], "source_id")
-    return store_people(run, role, with_new_versions(run, role, versions))
+    """Store the versions that are new, if there are any, and return how many the role now has."""
+    new = new_versions(run, role, first_per_key(rows, ["person_id", *PERSON_VERSION], "source_id"))
+    stored = _history(run, role)
+    if stored is None:
+        return store_people(run, role, new)
+    new = materialize(new)
+    if not new.isEmpty():
+        still_open = {"role": [role], "state": ["open"]}
+        changing = stack([project(run.warehouse.read(PEOPLE, still_open), *new.columns), new])
+        related = lookup(stored, project(new, "person_id").distinct(), ["person_id"], "left_semi")
+        closed = close_open_versions(changing, "person_id", related)
+        run.warehouse.append(PEOPLE, _in_slices(closed, role), instead_of=still_open)
+    return stored_people(run, role).count()
+
+
+def _history(run: Run, role: str) -> DataFrame | None:
+    return stored_people(run, role) if run.warehouse.has(PEOPLE, {"role": [role]}) else None
+
+
+def _in_slices(versions: DataFrame, role: str) -> DataFrame:
+    return derive(versions, role=f"'{role}'", state="IF(end_date IS NULL, 'open', 'ended')")
 
 
 STUDENTS = Job(

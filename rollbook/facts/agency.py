@@ -23,7 +23,7 @@ def with_agency(
     first, last = reach("start_date", run.closed("end_date"))
     versions = project(
         stored_versions(run, "sea"),
-        version=latest("start_date", "org_key"),
+        version=latest("start_date", "source_id", key="org_key"),
         since=first,
         until=last,
     ).where("since <= until")
@@ -41,7 +41,7 @@ def _inline(rows: DataFrame, versions: list[Row], day: str, how: str) -> DataFra
         stretches = (holds(str(since), str(until), "_day") for since, until in _stretches(versions))
         rows = rows.where(" OR ".join(stretches))
     cases = " ".join(
-        f"WHEN {holds(str(since), str(until), '_day')} THEN {version.row_id}L"
+        f"WHEN {holds(str(since), str(until), '_day')} THEN {version.key}L"
         for version, since, until in versions
     )
     return derive(rows, sea_key=or_unknown(f"CASE {cases} END"), without=["_day"])
@@ -66,4 +66,4 @@ def _join(rows: DataFrame, versions: DataFrame, day: str, how: str) -> DataFrame
     )
     segments = timeline(periods(yearly, ["year"], sea_key=within_year), ["year"])
     found = as_of(rows, segments, {"year": f"year({day})"}, day, how)
-    return derive(found, sea_key=or_unknown("sea_key.row_id"))
+    return derive(found, sea_key=or_unknown("sea_key.key"))

@@ -30,12 +30,12 @@ def with_student(
 ) -> DataFrame:
     """Add the version of each row's ``person`` that holds ``day``; of several, the newest."""
     first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
-    version = Track(first, last, latest("start_date", "person_key", start="start_date"))
-    spans = periods(stored_people(run, role), ["person"], student_key=version)
+    newest = latest("start_date", "source_id", key="person_key", start="start_date")
+    spans = periods(stored_people(run, role), ["person"], student_key=Track(first, last, newest))
     segments = run.reuse(("timeline", role, first, last), flatten(spans, ["person"]))
     return derive(
         as_of(rows, segments, ["person"], day, how),
-        student_key=or_unknown("student_key.row_id"),
+        student_key=or_unknown("student_key.key"),
         student_version="student_key.start",
     )
 

@@ -1,7 +1,7 @@
 -- The first status row of each enrollment's own record, with its flags as words.
 SELECT
     enrollment_id,
-    CASE COLUMNS('^(economic|english_learner|homeless|migrant|foster)$')
+    CASE COLUMNS('^(economic|english_learner|homeless|migrant|foster|immigrant)$')
         WHEN true THEN 'Yes' WHEN false THEN 'No' ELSE 'MISSING'
     END AS "\1",
     english_learner_start

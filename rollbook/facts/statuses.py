@@ -12,7 +12,7 @@ from rollbook.functions.dates import holds
 from rollbook.functions.ranking import best_entry, latest
 from rollbook.functions.unknowns import as_word
 from rollbook.operators.crosswalk import Code
-from rollbook.operators.frames import derive, first_per_key, project, stack
+from rollbook.operators.frames import derive, first_per_key, project, stack, summarize
 from rollbook.operators.joins import lookup
 from rollbook.operators.timelines import (
     Reach,
@@ -96,6 +96,25 @@ def with_statuses_sent_along(enrollments: DataFrame, run: Run, *columns: str) ->
     return lookup(enrollments, first_per_key(statuses, keys, "status_id").drop("status_id"), keys)
 
 
+def with_newest_statuses(rows: DataFrame, run: Run, *flags: str) -> DataFrame:
+    """Add ``flags``, as words, from the newest status row of the same key and delivery."""
+    newest = latest("record_start", "status_id", **{flag: flag for flag in flags})
+    sent = run.in_collection(run.staging.table("person_status"))
+    found = lookup(rows, summarize(sent, DELIVERY_KEY, _newest=f"min({newest})"), DELIVERY_KEY)
+    words = {flag: as_word(f"_newest.{flag}") for flag in flags}
+    return derive(found, **words, without=["_newest"])
+
+
+def with_newest_idea(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``idea``, as a word, from the newest special education spell of that key and delivery."""
+    spells = summarize(
+        run.in_collection(programs(run, "special_ed")),
+        DELIVERY_KEY,
+        idea=f"min_by(idea_indicator, {latest('begin_date', 'participation_id')})",
+    )
+    return derive(lookup(rows, spells, DELIVERY_KEY), idea=as_word("idea"))
+
+
 def primary_disability(disabilities: str, day: str, open_end: str) -> str:
     """The best primary entry of a list of disabilities that holds ``day``."""
     held = holds("entry.start_date", f"coalesce(entry.end_date, {open_end})", day)

@@ -42,13 +42,13 @@ def day_before_next(entity: str) -> str:
     return f"lead(start_date) OVER (PARTITION BY {entity} ORDER BY start_date) - 1"
 
 
-def close_open_versions(versions: DataFrame, entity: str) -> DataFrame:
+def close_open_versions(versions: DataFrame, entity: str, *others: DataFrame) -> DataFrame:
     """End each version without an ``end_date`` the day before the entity's next later start.
 
     Any number of versions may share an entity, as under a placeholder id, so the window runs over
-    the distinct starts and is joined back.
+    the distinct starts and is joined back. The starts of ``others`` count too.
     """
-    starts = project(versions, entity, "start_date").distinct()
+    starts = stack(project(rows, entity, "start_date") for rows in (versions, *others)).distinct()
     ends = derive(starts, _next_end=day_before_next(entity))
     closed = lookup(versions, ends, [entity, "start_date"])
     return derive(closed, end_date="coalesce(end_date, _next_end)", without=["_next_end"])
@@ -59,24 +59,18 @@ def highest_key(stored: DataFrame | None, key: str) -> int:
     return 0 if stored is None else stored.selectExpr(f"greatest(max({key}), 0)").first()[0]
 
 
-def key_from_row_id(row_id: str, after: int, step: int = 1) -> str:
-    """A new key for a member that one staged row brought: ``after`` plus a multiple of ``step``.
-
-    Row ids are unique, so these keys cannot collide, as hashes would in a large dimension, and they
-    need no shuffle and survive task retries, as a running number would not.
-    """
-    return f"{after}L + {step} * IF({row_id} >= 0, 2 * {row_id} + 1, -2 * {row_id})"
-
-
-def with_new_keys(members: DataFrame, grain: Sequence[str], key: str, after: int) -> DataFrame:
-    """Give distinct members that have no row id repeatable, unique keys above ``after``.
+def with_new_keys(
+    members: DataFrame, grain: Sequence[str], key: str, after: int, step: int = 1
+) -> DataFrame:
+    """Give members that differ in ``grain`` unique keys: ``after`` plus a multiple of ``step``.
 
-    Members are hashed into lanes and numbered within their lane, so no task numbers them all.
+    Members are hashed into lanes and numbered within their lane. So no task numbers them all, keys
+    cannot collide, as hashes would in a large dimension, and a repeated task gives the same ones.
     """
     columns = ", ".join(grain)
     laned = derive(members, _lane=f"pmod(xxhash64({columns}), {_KEY_LANES})")
-    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns})"
-    return derive(laned, **{key: f"{after}L + {place} * {_KEY_LANES}L - _lane"}, without=["_lane"])
+    number = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) * {_KEY_LANES}L - _lane"
+    return derive(laned, **{key: f"{after}L + {step} * ({number})"}, without=["_lane"])
 
 
 def with_unknown_member(members: DataFrame, key: str, **labels: str) -> DataFrame:

@@ -18,6 +18,8 @@ _MAX_CONCURRENT_JOBS = 8
 # The largest shuffles hold a few times the bytes of the whole, compressed staging folder.
 _STAGED_BYTES_PER_PARTITION = 32 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000
+# The number that an earlier run chose, so that the next does not take it for the session's own.
+_OWN_SHUFFLE_PARTITIONS = "spark.rollbook.shuffle.partitions"
 _INPUT_BYTES_PER_FILE = 8 * 2**20
 
 _RUNTIME_DEFAULTS = {
@@ -59,9 +61,10 @@ def tune(spark: SparkSession) -> None:
 def size_shuffles(staged: Folder) -> None:
     """Fit the number of shuffle partitions to the staged data, unless the session has its own."""
     spark, name = staged.spark, "spark.sql.shuffle.partitions"
-    if spark.conf.get(name, None) is None:
+    if spark.conf.get(name, None) in (None, spark.conf.get(_OWN_SHUFFLE_PARTITIONS, None)):
         needed = min(staged.size() // _STAGED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(name, max(needed, spark.sparkContext.defaultParallelism))
+        for setting in (_OWN_SHUFFLE_PARTITIONS, name):
+            spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -53,7 +53,8 @@ def test_a_late_row_changes_no_stored_end_or_key(spark, stage, warehouse_dir):
         return values(stored_people(run, "student"), "person_key", "start_date", "end_date")
 
     before = load("2023-01-01", "2023-01-01", "2023-03-01")
-    assert [end for *_, end in before] == [day("2023-02-28"), None]
+    ends = {str(start): end for _, start, end in before}
+    assert len(before) == 2 and ends == {"2023-01-01": day("2023-02-28"), "2023-03-01": None}
     after = load("2023-02-01")
     assert after[:2] == before
     assert after[2][1:] == (day("2023-02-01"), day("2023-02-28"))

@@ -54,6 +54,11 @@ def test_facts_need_no_broadcast_no_pairing_and_no_python(run, plan_of, name):
         assert costly not in plan
 
 
+def test_the_wide_enrollment_fact_is_shuffled_three_times(run, plan_of):
+    before_first_scan = plan_of(enrollments.enrollment_facts(run)).split("FileScan")[0]
+    assert before_first_scan.count("Exchange") == 3
+
+
 def test_a_yearly_load_pushes_its_year_into_the_scan_and_prunes_columns(run, plan_of):
     steps = plan_of(courses.course_facts(run)).splitlines()
     (scan,) = [step for step in steps if "course_section" in step]
@@ -88,6 +93,7 @@ def test_shuffles_grow_with_the_staged_data_unless_the_session_decides(spark, tm
     Run.start(session, str(tmp_path))
     assert session.conf.get(name) == "8"
     session.conf.unset(name)
+    Run.start(session, str(tmp_path / "nothing"))
     Run.start(session, str(tmp_path))
     assert int(session.conf.get(name)) == max(32, spark.sparkContext.defaultParallelism)
 
