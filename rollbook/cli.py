@@ -4,23 +4,27 @@ import argparse
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.migration.bulk_copy import bulk_copy_tables
+from rollbook.migration.exports import export_delimited, export_table
 from rollbook.plans.build import build
 from rollbook.plans.catalog import JOBS_BY_NAME, QUERIES_BY_NAME, STREAMS_BY_NAME
 from rollbook.plans.jobs import Stage
+from rollbook.plans.run import Run
 from rollbook.session import build_session
-from rollbook.settings import toggled_settings
-from rollbook.sources.delimited import read_numbered_lines
+from rollbook.settings import Settings, toggled_settings
+from rollbook.sources.delimited import COMMA, TAB, read_numbered_lines
 from rollbook.sources.run_log import ERROR
 from rollbook.sources.schemas import STAGING_TABLES
 from rollbook.sources.staging import Staging
 
 _SHOWN_ROWS = 100
+_SEPARATORS = {"tab": TAB, "comma": COMMA}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -49,8 +53,16 @@ def _query(spark: SparkSession, parsed: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, parsed: argparse.Namespace) -> int:
-    stream = STREAMS_BY_NAME[parsed.name]
-    stream(spark, parsed.staging, parsed.landing, warehouse_dir=parsed.warehouse)
+    options = {"warehouse_dir": parsed.warehouse, **_settings(parsed)}
+    STREAMS_BY_NAME[parsed.name](spark, parsed.staging, parsed.landing, **options)
+    return 0
+
+
+def _export(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    run = Run.start(spark, parsed.staging, parsed.warehouse)
+    rows = run.staging.raw(parsed.table)
+    export_delimited(run.warehouse, parsed.table, rows, _SEPARATORS[parsed.separator])
+    print(*run.warehouse.locations(export_table(parsed.table)))
     return 0
 
 
@@ -68,7 +80,7 @@ def _stage_extract(spark: SparkSession, parsed: argparse.Namespace) -> int:
 
 
 def _settings(parsed: argparse.Namespace) -> dict:
-    given = {name: getattr(parsed, name) for name in ("school_year", "collection", "run_date")}
+    given = {setting.name: getattr(parsed, setting.name, None) for setting in fields(Settings)}
     toggles = toggled_settings(json.loads(parsed.toggles.read_text())) if parsed.toggles else {}
     return {**toggles, **{name: value for name, value in given.items() if value is not None}}
 
@@ -88,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
         help="where open periods end (default: today)",
     )
     settings.add_argument("--toggles", type=Path, help="a JSON file of questionnaire responses")
+    settings.add_argument(
+        "--keep-dimensions", action="store_true", help="use the stored dimensions as they are"
+    )
+    settings.add_argument("--federal-codes-file", help="a CSV file of codes for the count reports")
 
     parser = argparse.ArgumentParser(prog="rollbook", description="An education data warehouse.")
     commands = parser.add_subparsers(required=True)
@@ -115,12 +131,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", help="the warehouse folder (default: a temporary one)")
     command.add_argument("--output", help="a new folder for all rows, instead of a preview")
 
-    command = commands.add_parser("stream", help="apply the files that have newly arrived")
+    command = commands.add_parser("stream", parents=[settings], help="apply newly arrived files")
     command.set_defaults(command=_stream)
     command.add_argument("name", choices=STREAMS_BY_NAME, metavar="name", help="%(choices)s")
     command.add_argument("staging", help="the folder with the directory and the crosswalk")
     command.add_argument("landing", help="the folder in which Parquet files arrive")
     command.add_argument("warehouse", help="the warehouse folder")
+    command.add_argument("--files-per-batch", type=int, help="the most files to apply at once")
+
+    command = commands.add_parser("export", help="write a table as text and print its folder")
+    command.set_defaults(command=_export)
+    command.add_argument("staging", help="the folder with the staging tables")
+    command.add_argument("warehouse", help="the warehouse folder")
+    command.add_argument("--table", default="k12_enrollment", help="a staging table without lists")
+    command.add_argument("--separator", choices=_SEPARATORS, default="tab")
 
     command = commands.add_parser("copy", help="copy whole tables into a warehouse")
     command.set_defaults(command=_copy)

@@ -13,7 +13,7 @@ from rollbook.dimensions.organizations import AGENCIES
 from rollbook.dimensions.people import OFFICERS
 from rollbook.functions.literals import literal, literals
 from rollbook.operators.frames import summarize
-from rollbook.plans.catalog import JOBS_BY_NAME
+from rollbook.plans.catalog import JOBS_BY_NAME, STREAMED_TABLES
 from rollbook.plans.jobs import Job, Stage, run_jobs
 from rollbook.plans.run import Run
 from rollbook.quality.warehouse_keys import KEY_CHECK
@@ -77,6 +77,9 @@ def register_views(spark: SparkSession, warehouse_dir: str) -> list[str]:
     """Make each stored table, coded dimension and mapping view a view, and return their names."""
     warehouse = Warehouse(Folder(spark, warehouse_dir))
     views = {table.name: warehouse.read(table) for table in warehouse.tables()}
+    for layered in STREAMED_TABLES:
+        if layered.table.name in views:
+            views[layered.table.name] = layered.read(warehouse)
     if warehouse.has(CODED_MEMBERS):
         views |= {f"dim_{name}": coded_dimension(warehouse, name) for name in COMBINED_DIMENSIONS}
     if warehouse.has(MAPPINGS):

@@ -15,16 +15,24 @@ from rollbook.counts import (
 from rollbook.dimensions import generated, linked_people, mapping_views, organizations, people
 from rollbook.dimensions.code_ids import resolve_reference_ids
 from rollbook.dimensions.rollover import ROLLOVER
+from rollbook.dimensions.staged_values import STAGED_VALUES
 from rollbook.facts import colleges, courses, discipline, enrollments, programs, races, staff
 from rollbook.facts.organizations import ORGANIZATION_COUNTS
 from rollbook.migration import exports, loads
-from rollbook.quality import overlaps, profiles, staging_checks
+from rollbook.plans.refresh import refresh_warehouse
+from rollbook.quality import fact_keys, overlaps, profiles, staging_checks
 from rollbook.quality.validation import VALIDATION
-from rollbook.reports import demographics, federal, migrated, outcomes, schools
+from rollbook.reports import demographics, federal, migrated, outcomes, schools, wellbeing
+from rollbook.reports.district_roles import REPORT_ROLES
 from rollbook.reports.membership import REPORT_MEMBERSHIP, district_membership
-from rollbook.streaming.courses import stream_course_totals
-from rollbook.streaming.discipline import stream_discipline_weekly
-from rollbook.streaming.enrollments import stream_enrollment_upserts
+from rollbook.reports.pupil_counts import FEDERAL_COUNT_REPORTS, build_federal_count_reports
+from rollbook.streaming.courses import COURSE_TOTALS, stream_course_totals
+from rollbook.streaming.discipline import (
+    DISTINCT_ACTIONS,
+    WEEKLY_DISCIPLINE,
+    stream_discipline_weekly,
+)
+from rollbook.streaming.enrollments import CURRENT_ENROLLMENTS, stream_enrollment_upserts
 
 STUDENT_COUNTS = (
     membership.MEMBERSHIP,
@@ -58,6 +66,7 @@ CORE_JOBS = (
 # Everything that is loaded from the regular staging tables.
 NIGHTLY_JOBS = (
     generated.GENERATED_DIMENSIONS,
+    STAGED_VALUES,
     mapping_views.MAPPING_VIEWS,
     organizations.AGENCIES,
     organizations.REGIONAL_UNITS,
@@ -92,6 +101,11 @@ NIGHTLY_JOBS = (
     federal.REPORT_CHILD_COUNT,
     federal.REPORT_REMOVALS,
     federal.REPORT_STAFF,
+    *(report.job for report in FEDERAL_COUNT_REPORTS),
+    REPORT_ROLES,
+    wellbeing.REPORT_NEEDS,
+    wellbeing.REPORT_OUTCOMES,
+    wellbeing.REPORT_SECLUSIONS,
     demographics.SUMMARIZE_DEMOGRAPHICS,
     estimates.SKETCH_COURSE_TAKERS,
     VALIDATION,
@@ -128,6 +142,9 @@ _QUERIES = (
     loads.quarantine_extract_lines,
     loads.reconcile_migration,
     exports.export_enrollments_delimited,
+    refresh_warehouse,
+    fact_keys.check_warehouse_keys,
+    build_federal_count_reports,
     district_membership,
     demographics.race_ethnicity_rollup,
     demographics.enrollment_age_bands,
@@ -146,5 +163,6 @@ _QUERIES = (
 )
 _STREAMS = (stream_enrollment_upserts, stream_discipline_weekly, stream_course_totals)
 
+STREAMED_TABLES = (CURRENT_ENROLLMENTS, DISTINCT_ACTIONS, WEEKLY_DISCIPLINE, COURSE_TOTALS)
 QUERIES_BY_NAME = {query.__name__: query for query in _QUERIES}
 STREAMS_BY_NAME = {stream.__name__: stream for stream in _STREAMS}

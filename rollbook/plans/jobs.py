@@ -56,6 +56,8 @@ def run_jobs(run: Run, jobs: Iterable[Job], last_stage: Stage = Stage.CHECKS) ->
     asked = set(jobs)
     finished = run.log.finished_jobs()
     pending = [job for job in _with_needs(asked) if job.name not in finished]
+    if run.settings.keep_dimensions:
+        pending = [job for job in pending if job in asked or job.stage > Stage.DIMENSIONS]
     for stage in sorted({job.stage for job in pending if job.stage <= last_stage}):
         together = [job for job in pending if job.stage == stage]
         scoped = run.with_shared_results() if len(together) >= _JOBS_WORTH_SHARING else run

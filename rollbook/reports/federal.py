@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import domains
 from rollbook.counts.special_education import CHILD_COUNT
 from rollbook.facts.discipline import DISCIPLINE_FACTS, DISCIPLINES
+from rollbook.facts.pupils import YEARLY_KEY
 from rollbook.facts.staff import STAFF_COUNTS, STAFF_FACTS
 from rollbook.facts.storage import BY_YEAR, store_facts, stored_facts
 from rollbook.functions.text import is_one_of
 from rollbook.functions.unknowns import MISSING
-from rollbook.operators.frames import derive, summarize
+from rollbook.operators.frames import derive, last_per_key, project, summarize
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
 from rollbook.reports.levels import REPORTING_UNIT, at_each_level, category_set_counts
@@ -26,6 +27,8 @@ CHILD_COUNT_SETS = {
     "disability_environment": ("disability_type", "environment"),
     "disability_race": ("disability_type", "race"),
     "environment_sex": ("environment", "sex"),
+    "age_disability": ("age_group", "age", "disability_type"),
+    "age_environment": ("age_group", "age", "environment"),
     "disability": ("disability_type",),
     "total": (),
 }
@@ -34,22 +37,34 @@ SHORT_REMOVAL_DAYS = 10
 
 
 def _report_child_count(run: Run) -> int:
-    counts = category_set_counts(CHILD_COUNT.stored(run), CHILD_COUNT_SETS)
+    """Five-year-olds are of school age once they have left preschool."""
+    age_group = (
+        f"CASE WHEN age < 1 THEN '{MISSING}' "
+        f"WHEN age < 5 OR age = 5 AND {is_one_of('grade_level', 'PK')} THEN 'EARLY_CHILDHOOD' "
+        "ELSE 'SCHOOL_AGE' END"
+    )
+    facts = derive(CHILD_COUNT.stored(run), age_group=age_group, age="string(age)")
+    counts = category_set_counts(facts, CHILD_COUNT_SETS)
     return store_facts(run, CHILD_COUNT_REPORT, counts.drop("enrollments"))
 
 
 def _report_removals(run: Run) -> int:
-    removed = is_one_of("action_taken", *domains.REMOVALS)
+    action = (*YEARLY_KEY, "incident_id", "incident_date", "action_taken", "action_start")
+    sent = project(
+        stored_facts(run, DISCIPLINE_FACTS).where(is_one_of("action_taken", *domains.REMOVALS)),
+        *action, "discipline_id", "idea", "duration",
+    )
     pupils = summarize(
-        at_each_level(stored_facts(run, DISCIPLINE_FACTS).where(removed)),
+        at_each_level(last_per_key(sent, action, "discipline_id")),
         [*REPORTING_UNIT, "student_id"],
         idea="IF(any(idea = 'Yes'), 'Yes', 'No')",
         removals="count(*)",
         days="sum(duration)",
+        incomplete="any(duration IS NULL)",
     )
     length = (
-        f"CASE WHEN days IS NULL THEN '{MISSING}' "
-        f"WHEN days > {SHORT_REMOVAL_DAYS} THEN 'LONG' ELSE 'SHORT' END"
+        f"CASE WHEN days > {SHORT_REMOVAL_DAYS} THEN 'LONG' "
+        f"WHEN incomplete THEN '{MISSING}' ELSE 'SHORT' END"
     )
     report = summarize(
         derive(pupils, removal_length=length),
@@ -62,8 +77,10 @@ def _report_removals(run: Run) -> int:
 
 
 def _report_staff(run: Run) -> int:
+    post = ("school_year", "staff_id", "lea_id", "school_id", "classification", "assignment_start")
+    sent = project(stored_facts(run, STAFF_FACTS), *post, "assignment_id", "staff_count", "fte")
     report = summarize(
-        at_each_level(stored_facts(run, STAFF_FACTS)),
+        at_each_level(last_per_key(sent, post, "assignment_id")),
         [*REPORTING_UNIT, "classification"],
         staff="count(DISTINCT staff_id)",
         posts="sum(staff_count)",
@@ -87,11 +104,16 @@ def child_count_category_sets(spark: SparkSession, staging_dir: str, **options)
 def removal_length_report(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
     """Count suspended and expelled pupils by whether their days out of school add up to over ten.
 
-    A pupil counts under ``idea`` if they were in special education at any of their removals.
+    A pupil counts under ``idea`` if they were in special education at any of their removals. Rows
+    with the same pupil, incident, action and start are one action, as it was last sent. The length
+    is MISSING if a duration is unreadable and the others do not yet exceed ten days.
     """
     return stored_facts(REPORT_REMOVALS.run(spark, staging_dir, **options), REMOVAL_REPORT)
 
 
 def staff_fte_report(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
-    """Total people, posts and full-time equivalents on the count date by kind of work."""
+    """Total people, posts and full-time equivalents on the count date by kind of work.
+
+    Rows with the same person, workplace, kind of work and start are one post, as it was last sent.
+    """
     return stored_facts(REPORT_STAFF.run(spark, staging_dir, **options), STAFF_REPORT)

@@ -13,9 +13,12 @@ _ALL = "'ALL'"
 _LEVELS = {"sea": _ALL, "lea": "lea_id", "school": "school_id"}
 
 
-def at_each_level(rows: DataFrame) -> DataFrame:
-    """Each row under its state, district and school, as ``report_level`` and ``org_id``."""
-    levels = {level: {"org_id": org_id} for level, org_id in _LEVELS.items()}
+def at_each_level(rows: DataFrame, **further: str) -> DataFrame:
+    """Each row under its state, district and school, as ``report_level`` and ``org_id``.
+
+    ``further`` levels are given with the column that names their organization.
+    """
+    levels = {level: {"org_id": org_id} for level, org_id in (_LEVELS | further).items()}
     return unroll(rows, "report_level", levels, "*").where("org_id IS NOT NULL")
 
 

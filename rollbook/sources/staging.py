@@ -1,11 +1,13 @@
 """Reading the staging tables that source systems deliver."""
 
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.session import concurrently
 from rollbook.sources.folders import Folder
@@ -21,12 +23,18 @@ class MissingColumnsError(ValueError):
 class Staging:
     """The folder that holds each staging table as ``<name>.parquet``, a file or a folder."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, only: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Folder(spark, path)
+        self._only = only or {}
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: threading.Lock() for name in STAGING_TABLES}
 
+    def sent_before(self, cutoff: date, names: Collection[str]) -> "Staging":
+        """This folder, with the named tables as they stood before ``cutoff``."""
+        early = dict.fromkeys(names, f"run_datetime < {literal(cutoff)}")
+        return Staging(self.spark, self.root.path, early)
+
     def location(self, name: str) -> Folder:
         """Where the table lies."""
         return self.root / f"{name}.parquet"
@@ -45,8 +53,8 @@ class Staging:
                 missing = missing_columns(self.as_delivered(name), name)
                 if missing:
                     raise MissingColumnsError(f"Staging table {name} lacks {', '.join(missing)}.")
-                reader = self.spark.read.schema(ddl(name))
-                self._opened[name] = reader.parquet(self.location(name).path)
+                rows = self.spark.read.schema(ddl(name)).parquet(self.location(name).path)
+                self._opened[name] = rows.where(self._only[name]) if name in self._only else rows
             return self._opened[name]
 
     def table(self, name: str) -> DataFrame:
