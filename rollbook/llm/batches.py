@@ -67,12 +67,14 @@ def lists_of(values: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListAr
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     # A task needs some twenty times the bytes of a text batch, so Spark's 64 MB are too many.
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+        rows.sparkSession.conf.set(_BATCH_BYTES, "3m")
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
 
 
 def _as_batch(output: Output, layout: pa.Schema) -> pa.RecordBatch:
+    # Workers outlive their tasks, and Arrow's pool would hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
     if isinstance(output, list):
         return pa.RecordBatch.from_pylist(output, layout)
     return pa.RecordBatch.from_pydict(output, layout)

@@ -5,10 +5,11 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-# Together these bound a worker's memory of words at about 100 MB.
-_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 650_000, 32
+# What a Python worker keeps of the words that it has encoded.
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 
 
 class SegmentEncoder:
@@ -19,7 +20,7 @@ class SegmentEncoder:
 
     def __init__(self, spark: SparkSession) -> None:
         # A Python worker unpacks a broadcast once, so what it remembers here serves all its tasks.
-        self._remembered = spark.sparkContext.broadcast({})
+        self._remembered = spark.sparkContext.broadcast([pa.array([], pa.binary())] * 2)
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in the UTF-8 bytes ``data`` at which cutting changes no token."""
@@ -36,23 +37,29 @@ class SegmentEncoder:
         is_cut[bounds] = is_cut[self.cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         segments = packed(cuts, data).dictionary_encode()
-        distinct = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bounds, ids = _unpacked(pa.array(distinct, pa.binary()).take(segments.indices))
+        id_bounds, ids = _unpacked(self._look_up(segments.dictionary).take(segments.indices))
         offsets = id_bounds[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        remembered = self._remembered.value
-        found = list(map(remembered.get, segments))
-        new = [place for place, ids in enumerate(found) if ids is None]
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each segment, as bytes. Only those that are not remembered are encoded."""
+        segments, ids = self._remembered.value
+        # The batch is the smaller side, so it is the one that is hashed.
+        wanted_at = pc.index_in(segments, distinct).fill_null(-1).to_numpy()
+        found, places = np.flatnonzero(wanted_at >= 0), np.full(len(distinct), -1)
+        places[wanted_at[found]] = found
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(segments) + np.arange(len(new))
+
+        encoded = self.encode_segments(new.cast(pa.string()).to_pylist())
+        new_ids = pa.array([array("i", each).tobytes() for each in encoded], pa.binary())
+        segments, ids = pa.concat_arrays([segments, new]), pa.concat_arrays([ids, new_ids])
+        kept = len(segments)
         # The words that came last are the rarest, so they make room.
-        for _ in range(min(len(remembered) + len(new) - _MAX_REMEMBERED, len(remembered))):
-            remembered.popitem()
-        for place, ids in zip(new, self.encode_segments([segments[i].decode() for i in new])):
-            found[place] = array("i", ids).tobytes()
-            if len(segments[place]) <= _MAX_REMEMBERED_BYTES:
-                remembered[segments[place]] = found[place]
-        return found
+        while segments[:kept].nbytes + ids[:kept].nbytes > _MAX_REMEMBERED_BYTES:
+            kept = kept * 7 // 8
+        self._remembered.value[:] = segments[:kept], ids[:kept]
+        return ids.take(places)
 
 
 def packed(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:

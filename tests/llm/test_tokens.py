@@ -71,7 +71,7 @@ def test_any_ids_are_decoded_as_by_the_library(codec, ids):
 
 
 def test_forgetting_words_changes_no_id(spark, monkeypatch):
-    monkeypatch.setattr("rollbook.llm.segments._MAX_REMEMBERED", 250)
+    monkeypatch.setattr("rollbook.llm.segments._MAX_REMEMBERED_BYTES", 5000)
     forgetful = ByteBpeEncoder(spark, BYTE_MODEL)
     for text in TEXTS[-9:]:
         assert forgetful.encode(pa.array([text])).to_pylist() == [byte_ids(text)]
