@@ -21,6 +21,8 @@ _MAX_SHUFFLE_PARTITIONS = 200_000
 # The number that an earlier run chose, so that the next does not take it for the session's own.
 _OWN_SHUFFLE_PARTITIONS = "spark.rollbook.shuffle.partitions"
 _INPUT_BYTES_PER_FILE = 8 * 2**20
+# Readers and writers hold a whole row group in memory.
+_SCRATCH_FORMAT = {"parquet.block.size": 8 * 2**20}
 
 _RUNTIME_DEFAULTS = {
     # Fact loads chain joins on one key. Spark splits a hot key in such a chain only if it may add
@@ -102,7 +104,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     files = max(_input_bytes(rows) // _INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
     path = (scratch_folder(spark) / "rows").path
-    rows.coalesce(min(files, 2**31 - 1)).write.parquet(path)
+    rows.coalesce(min(files, 2**31 - 1)).write.options(**_SCRATCH_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
