@@ -13,7 +13,14 @@ from pyspark.sql.types import StructType
 # What a task makes of a batch: columns by name, or a list of rows.
 Output = Mapping[str, Iterable] | list[Mapping[str, object]]
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's batches suit narrow rows, and are far too large for documents. These settings apply unless
+# the session has its own.
+_BATCH_SIZES = {
+    # A Python task needs some twenty times the bytes of its texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # The Parquet reader holds a column's batch in one array, which it grows by doubling.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 def add_columns(
@@ -65,16 +72,17 @@ def lists_of(values: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListAr
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
-    # A task needs some twenty times the bytes of a text batch, so Spark's 64 MB are too many.
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "3m")
+    for name, value in _BATCH_SIZES.items():
+        if rows.sparkSession.conf.get(name, None) is None:
+            rows.sparkSession.conf.set(name, value)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
 
 
 def _as_batch(output: Output, layout: pa.Schema) -> pa.RecordBatch:
-    # Workers outlive their tasks, and Arrow's pool would hold on to the most that it ever needed.
+    # Workers outlive their tasks, and allocators would hold on to the most that they ever needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     if isinstance(output, list):
         return pa.RecordBatch.from_pylist(output, layout)
     return pa.RecordBatch.from_pydict(output, layout)

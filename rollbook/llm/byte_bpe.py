@@ -4,7 +4,6 @@ import json
 import os
 import sys
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -43,17 +42,19 @@ class ByteBpeEncoder(SegmentEncoder):
 
     def encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         for some in batched(segments, 1000):
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
+            for encoding in self._library().encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
-    @cached_property
     def _library(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        library = Tokenizer.from_str(self._definition.value)
-        library.no_truncation()
-        library.no_padding()
-        return library
+        """One tokenizer for each worker, because every instance leaves its cache behind."""
+        remembered = self._remembered.value
+        if "library" not in remembered:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            remembered["library"] = library = Tokenizer.from_str(self._definition.value)
+            library.no_truncation()
+            library.no_padding()
+        return remembered["library"]
 
 
 def _splits_into_words(definition: dict) -> bool:

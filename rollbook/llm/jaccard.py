@@ -51,10 +51,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     _, others = _group(docs, width, threshold)
     key = spare_name(docs, "document")
-    beaten = project(others.where("document <> first"), **{key: "document"})
     keyed = docs.withColumn(key, F.expr(DOCUMENT_KEY))
-    staying = keyed.join(beaten.hint("shuffle_hash"), key, "left_anti")
-    return staying.dropDuplicates([key]).drop(key)
+    verdicts = summarize(others, ["document"], beaten="any(document <> first)", rows="count(*)")
+    leaving = save(verdicts.where("beaten OR rows > 1").withColumnRenamed("document", key))
+    staying = keyed.join(leaving.hint("shuffle_hash"), key, "left_anti")
+    # Choosing among equal rows takes a sort, which only those rows have to go through.
+    repeated = leaving.where("NOT beaten")
+    if not repeated.isEmpty():
+        staying = staying.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return staying.drop(key)
 
 
 def _group(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:

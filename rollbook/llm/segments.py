@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # What a Python worker keeps of the words that it has encoded.
-_MAX_REMEMBERED_BYTES = 24 * 2**20
+_MAX_REMEMBERED_BYTES = 16 * 2**20
 
 
 class SegmentEncoder:
@@ -20,7 +20,7 @@ class SegmentEncoder:
 
     def __init__(self, spark: SparkSession) -> None:
         # A Python worker unpacks a broadcast once, so what it remembers here serves all its tasks.
-        self._remembered = spark.sparkContext.broadcast([pa.array([], pa.binary())] * 2)
+        self._remembered = spark.sparkContext.broadcast({})
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """The places in the UTF-8 bytes ``data`` at which cutting changes no token."""
@@ -43,7 +43,7 @@ class SegmentEncoder:
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each segment, as bytes. Only those that are not remembered are encoded."""
-        segments, ids = self._remembered.value
+        segments, ids = self._remembered.value.get("segments", [pa.array([], pa.binary())] * 2)
         # The batch is the smaller side, so it is the one that is hashed.
         wanted_at = pc.index_in(segments, distinct).fill_null(-1).to_numpy()
         found, places = np.flatnonzero(wanted_at >= 0), np.full(len(distinct), -1)
@@ -58,7 +58,7 @@ class SegmentEncoder:
         # The words that came last are the rarest, so they make room.
         while segments[:kept].nbytes + ids[:kept].nbytes > _MAX_REMEMBERED_BYTES:
             kept = kept * 7 // 8
-        self._remembered.value[:] = segments[:kept], ids[:kept]
+        self._remembered.value["segments"] = segments[:kept], ids[:kept]
         return ids.take(places)
 
 
