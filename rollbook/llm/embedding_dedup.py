@@ -223,7 +223,7 @@ def _read_cell(stored: pa.StructScalar) -> _Cell:
 
 
 def _count_links(ours: _Cell, theirs: _Cell, min_cosine: float) -> dict:
-    """For each linked ``point`` of two cells: its ``links``, and a point that it is ``joined`` to."""
+    """Each linked ``point`` of two cells, its ``links``, and a point that it is ``joined`` to."""
     shift = 0 if ours is theirs else len(ours.numbers)
     numbers = np.r_[ours.numbers[:shift], theirs.numbers]
     links, joined = np.zeros(len(numbers), np.int64), numbers.copy()

@@ -157,7 +157,8 @@ def _candidates(entries: DataFrame, turns: range, threshold: Fraction) -> DataFr
         .where(_suffices(f"(left_size + right_size - ({differing})) div 2", threshold))
     )
     kept = ("set_id", "size", "component")
-    return pairs.select([f"{side}_{name}" for side in ("left", "right") for name in kept]).distinct()
+    columns = [f"{side}_{name}" for side in ("left", "right") for name in kept]
+    return pairs.select(columns).distinct()
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _group(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The documents that stand alone, and each other ``document`` with its component's ``first``."""
+    """The lone documents, and each other ``document`` with its component's ``first``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(1_000_000)

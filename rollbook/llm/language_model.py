@@ -158,7 +158,7 @@ def _ranks(words: pa.DictionaryArray, known: pa.Array) -> np.ndarray:
 
 
 def _symbols(ranks: np.ndarray, lengths: np.ndarray, n_clustered: int) -> np.ndarray:
-    """The texts as one run of clustered words, rare words and ends, which also opens with an end."""
+    """The texts as one run of clustered words, rare words and ends, which opens with an end."""
     places = np.r_[0, np.cumsum(lengths)]
     return np.insert(np.minimum(ranks, n_clustered).astype(np.int64), places, n_clustered + 1)
 

@@ -62,7 +62,9 @@ def test_links_and_components_across_many_cells(spark):
     links = close_pairs(vectors @ vectors.T)
     counts, components = np.bincount([one for one, _ in links]) - 1, smallest_connected(400, links)
     found = near_duplicates(spark.createDataFrame(table(enumerate(vectors))), cell_points=16)
-    assert sorted(found.collect()) == [(n, counts[n], components[n], components[n] == n) for n in range(400)]
+    assert sorted(found.collect()) == [
+        (n, counts[n], components[n], components[n] == n) for n in range(400)
+    ]
 
 
 def test_the_pairs_themselves(spark):

@@ -47,7 +47,9 @@ def test_the_query_agrees_with_plain_sql(spark, tmp_path):
 
 
 def test_large_groups_near_the_threshold_lose_no_link(spark):
-    texts = [*variants(260, 70, 2, 3), *variants(30, 25, 1, 4), *(prose(40, n) for n in range(9, 20))]
+    texts = [
+        *variants(260, 70, 2, 3), *variants(30, 25, 1, 4), *(prose(40, n) for n in range(9, 20))
+    ]
     sets = [set(zip(*(text.split()[shift:] for shift in range(5)))) for text in texts]
     links = [
         (i, j)

@@ -39,14 +39,20 @@ def test_move_gains_are_the_changes_of_the_likelihood():
 
     for word, alone in enumerate(np.eye(9)):
         sides = [bigrams[word] * (1 - alone), bigrams[:, word] * (1 - alone), bigrams[word] * alone]
-        gains = move_gains(clustering(classes).transitions, classes[word], sides @ np.eye(4)[classes])
-        moved = [clustering(np.where(alone, target, classes)).log_likelihood() for target in range(4)]
+        gains = move_gains(
+            clustering(classes).transitions, classes[word], sides @ np.eye(4)[classes]
+        )
+        moved = [
+            clustering(np.where(alone, target, classes)).log_likelihood() for target in range(4)
+        ]
         assert gains == pytest.approx(moved - clustering(classes).log_likelihood(), abs=1e-8)
 
 
 def test_exchange_finds_the_parts_of_speech(model):
     classes = dict(zip(model.head["word"].to_pylist(), model.classes))
-    assert sorted(sorted({classes[word] for word in part}) for part in PARTS_OF_SPEECH) == [[0], [1], [2]]
+    assert sorted(sorted({classes[word] for word in part}) for part in PARTS_OF_SPEECH) == [
+        [0], [1], [2]
+    ]
 
 
 def test_after_any_class_the_probabilities_add_up_to_one(model):
@@ -78,7 +84,9 @@ def test_scores_of_unseen_texts_with_odd_ids(spark, model):
 def test_base_scores_agree_with_plain_sql_and_the_model_beats_them(spark, tmp_path):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(50_000, 1), *["x" * 100] * 3, *map(sentence, range(300))]
     corpus = folder(tmp_path, enumerate(texts, -5))
-    rows, plain = sorted(lm_scoring(spark, corpus).collect()), sorted(plain_rows(corpus, "unigram_scores"))
+    rows, plain = sorted(lm_scoring(spark, corpus).collect()), sorted(
+        plain_rows(corpus, "unigram_scores")
+    )
     assert [row[:5] for row in rows] == [row[:5] for row in plain]
     assert [row.base_score for row in rows] == pytest.approx([row[5] for row in plain])
     assert sum(row.score - row.base_score for row in rows[-300:] if row.held_out) > 0
