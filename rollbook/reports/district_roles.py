@@ -28,7 +28,7 @@ _KEYS = {
 
 
 def _report(run: Run) -> int:
-    """Facts are added up by pupil before each is spread over the roles, and named only at the end."""
+    """Facts are added up by pupil before each is spread over the roles, and named at the end."""
     facts = stack(
         project(
             run.warehouse.read(table),

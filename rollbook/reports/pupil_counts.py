@@ -93,7 +93,12 @@ FEDERAL_COUNT_REPORTS = (
     CountReport(
         "english_learner_year",
         english_learners.YEAR_COUNT,
-        ("english_learner", "native_language", "title_iii_program_type program_type", "proficiency"),
+        (
+            "english_learner",
+            "native_language",
+            "title_iii_program_type AS program_type",
+            "proficiency",
+        ),
     ),
     CountReport(
         "graduate",

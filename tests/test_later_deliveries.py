@@ -75,7 +75,7 @@ def test_a_correction_that_orphans_a_fact_takes_it_out(spark, stage, warehouse_d
     assert values(ledger, "source_count", "target_count", "status") == [(2, 1, "FAIL")]
 
 
-def test_the_command_line_names_the_folder_of_the_newest_export(spark, stage, warehouse_dir, capsys):
+def test_the_command_line_names_the_newest_export(spark, stage, warehouse_dir, capsys):
     for student_id in ("old", "new"):
         staging = stage(k12_enrollment=[enrollment(student_id)])
         assert cli.main(["export", staging, warehouse_dir, "--separator", "comma"]) == 0

@@ -26,7 +26,7 @@ from tests.tangled import write_tangled
         ("stream_course_totals", "course_section"),
     ],
 )
-def test_files_that_are_staged_between_calls_are_applied_once(spark, data_dir, tmp_path, name, source):
+def test_files_staged_between_calls_are_applied_once(spark, data_dir, tmp_path, name, source):
     growing, whole = tmp_path / "growing", write_tangled(tmp_path, data_dir / "sf0.001", seed=3)
     rows = pq.read_table(f"{whole}/{source}.parquet").sort_by([("run_datetime", "descending")])
     (growing / f"{source}.parquet").mkdir(parents=True)
