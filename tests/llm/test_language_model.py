@@ -84,9 +84,8 @@ def test_scores_of_unseen_texts_with_odd_ids(spark, model):
 def test_base_scores_agree_with_plain_sql_and_the_model_beats_them(spark, tmp_path):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(50_000, 1), *["x" * 100] * 3, *map(sentence, range(300))]
     corpus = folder(tmp_path, enumerate(texts, -5))
-    rows, plain = sorted(lm_scoring(spark, corpus).collect()), sorted(
-        plain_rows(corpus, "unigram_scores")
-    )
+    rows = sorted(lm_scoring(spark, corpus).collect())
+    plain = sorted(plain_rows(corpus, "unigram_scores"))
     assert [row[:5] for row in rows] == [row[:5] for row in plain]
     assert [row.base_score for row in rows] == pytest.approx([row[5] for row in plain])
     assert sum(row.score - row.base_score for row in rows[-300:] if row.held_out) > 0

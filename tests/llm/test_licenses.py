@@ -41,14 +41,17 @@ def test_a_misspelled_notice_is_reported_with_its_edits_and_span():
     # The misspellings are made up for the test.
     text = "Ünd so: ALL RIGTS -- reserved! Under the Apachi Licence, too."
     notices = NoticeFinder(NOTICES).scan(text)["notices"]
-    assert [(n["label"], n["edits"], n["first_word"], text[n["start"] : n["end"]]) for n in notices] == [
+    found = [(n["label"], n["edits"], n["first_word"], text[n["start"]:n["end"]]) for n in notices]
+    assert found == [
         ("proprietary", 1, 2, "ALL RIGTS -- reserved"),
         ("apache", 2, 5, "Under the Apachi Licence"),
     ]
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(0, 35), st.integers(0, 1), st.text("xe ", max_size=1)), max_size=5))
+@given(
+    st.lists(st.tuples(st.integers(0, 35), st.integers(0, 1), st.text("xe ", max_size=1)), max_size=5)
+)
 def test_seeds_miss_no_match_within_the_allowed_edits(changes):
     text = f"so {PHRASE} to all"
     for place, dropped, added in changes:

@@ -57,7 +57,9 @@ def test_frequent_passages_and_copies_go_but_a_stock_phrase_stays(spark):
         *[copy] * 150,
     ]
     result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
-    assert [row.text for row in result] == [*texts[:151], *map(lines, range(301, 450)), copy, *[""] * 149]
+    assert [row.text for row in result] == [
+        *texts[:151], *map(lines, range(301, 450)), copy, *[""] * 149
+    ]
 
 
 def test_odd_ids_and_clashing_columns(spark):

@@ -29,7 +29,9 @@ def junk(seed: int) -> str:
 @given(st.lists(st.sampled_from(["a", "é"]), max_size=30))
 def test_repeated_words_agree_with_brute_force(some):
     windows = [some[start : start + 5] for start in range(len(some) - 4)]
-    covered = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(5)}
+    covered = {
+        i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(5)
+    }
     assert Signals(" ".join(some)).n_repeat_words == len(covered)
 
 
