@@ -15,7 +15,9 @@ from tests.test_migration import SCHOOL, STUDENT, extract
 def test_a_refresh_shows_what_late_rows_changed(spark, stage, warehouse_dir):
     early = {"run_datetime": moment("2022-12-31 23:59")}
     staging = stage(
-        org_directory=[*(row | early for row in DIRECTORY), organization("school", "S1", "2022-09-01")],
+        org_directory=[
+            *(row | early for row in DIRECTORY), organization("school", "S1", "2022-09-01")
+        ],
         k12_enrollment=[
             enrollment("1", **early),
             enrollment("2", **early),
@@ -42,7 +44,9 @@ def test_a_refresh_shows_what_late_rows_changed(spark, stage, warehouse_dir):
     ]
 
     newcomer = stage(k12_enrollment=[enrollment("9")])
-    facts = load_fact_enrollments(spark, newcomer, warehouse_dir=warehouse_dir, keep_dimensions=True)
+    facts = load_fact_enrollments(
+        spark, newcomer, warehouse_dir=warehouse_dir, keep_dimensions=True
+    )
     assert values(facts, "student_version", "school_version") == [(None, old)]
 
 

@@ -46,7 +46,9 @@ def spell(student_id, kind, begin, end=None, **values):
 
 def served(student_id, begin, **values):
     autism = [{"disability_type": "AU", "is_primary": True, "start_date": day("2020-01-01")}]
-    return spell(student_id, "special_ed", begin, idea_indicator=True, disabilities=autism, **values)
+    return spell(
+        student_id, "special_ed", begin, idea_indicator=True, disabilities=autism, **values
+    )
 
 
 def suspension(student_id, incident, start, duration, **values):
@@ -84,7 +86,9 @@ DELIVERY = {
         *(
             organization(kind, "B1", start, org_type=org_type)
             for kind, known in (("authorizer", "U"), ("manager", "N"))
-            for start, org_type in (("2020-01-01", known), ("2021-01-01", "?"), ("2022-01-01", known))
+            for start, org_type in (
+                ("2020-01-01", known), ("2021-01-01", "?"), ("2022-01-01", known)
+            )
         ),
         organization("ps_institution", "C1", "2020-01-01", org_name="Elm"),
         organization("ps_institution", "C1", "2021-01-01", org_name="ELM"),
@@ -148,7 +152,9 @@ DELIVERY = {
         about("1", course_code="2052"),
         about("1", course_code="03051", school_id="S2"),
     ],
-    "staff_assignment": [post("2022-12-01", "0.5"), post("2022-12-01", "1"), post("2022-12-02", "1")],
+    "staff_assignment": [
+        post("2022-12-01", "0.5"), post("2022-12-01", "1"), post("2022-12-02", "1")
+    ],
     "ps_academic_record": [
         about(record_kind="award", award_date=day("2023-05-01"), award_title=title)
         for title in ("Nursing", "NURSING ", "missing")
@@ -179,20 +185,60 @@ def statewide(rows, *columns):
 @pytest.mark.parametrize(
     ("function", "columns", "expected"),
     [
-        (organizations.load_dim_leas, "org_id, charter_status", [("D1", "NOTCHR"), ("D2", "CHRTIDEAESEA")]),
+        (
+            organizations.load_dim_leas,
+            "org_id, charter_status",
+            [("D1", "NOTCHR"), ("D2", "CHRTIDEAESEA")],
+        ),
         (organizations.load_dim_charter_authorizers, "end_date", [None, day("2021-12-31")]),
         (organizations.load_dim_charter_managers, "end_date", [None, day("2021-12-31")]),
-        (organizations.load_dim_ps_institutions, "year(start_date), org_name", [(2020, "ELM"), (2022, "Oak")]),
-        (load_child_counts, "enrollment_id, age, race, disability_type", [(1, 10, HISPANIC, "Autism")]),
-        (load_homeless_counts, "enrollment_id, homeless_residence, idea", [(1, "Shelter", "MISSING")]),
-        (load_english_learner_october_counts, "enrollment_id, native_language, idea", [(1, "spa", "No")]),
+        (
+            organizations.load_dim_ps_institutions,
+            "year(start_date), org_name",
+            [(2020, "ELM"), (2022, "Oak")],
+        ),
+        (
+            load_child_counts,
+            "enrollment_id, age, race, disability_type",
+            [(1, 10, HISPANIC, "Autism")],
+        ),
+        (
+            load_homeless_counts,
+            "enrollment_id, homeless_residence, idea",
+            [(1, "Shelter", "MISSING")],
+        ),
+        (
+            load_english_learner_october_counts,
+            "enrollment_id, native_language, idea",
+            [(1, "spa", "No")],
+        ),
         (load_graduate_counts, "enrollment_id, diploma_type, homeless", [(1, "Regular", "Yes")]),
         (load_title_i_counts, "enrollment_id, idea", [(1, "Yes")]),
-        (programs.load_fact_program_participations, "participation_id, ieu_id, idea", [(5, "R1", "Yes")]),
-        (programs.load_fact_special_education, "economic, year(iep_version)", [("MISSING", None), ("Yes", 2015)]),
-        (courses.load_fact_course_sections, "course_row_id, course_code", [(1, "02052"), (2, "MISSING")]),
-        (discipline.load_fact_disciplines, "discipline_id, duration", [(1, 6), (2, 6), (4, 1), (5, None)]),
-        (discipline.load_fact_seclusions_restraints, "discipline_id, event_count", [(1, 1), (2, 2), (3, -1)]),
+        (
+            programs.load_fact_program_participations,
+            "participation_id, ieu_id, idea",
+            [(5, "R1", "Yes")],
+        ),
+        (
+            programs.load_fact_special_education,
+            "economic, year(iep_version)",
+            [("MISSING", None), ("Yes", 2015)],
+        ),
+        (
+            courses.load_fact_course_sections,
+            "course_row_id, course_code",
+            [(1, "02052"), (2, "MISSING")],
+        ),
+        (
+            discipline.load_fact_disciplines,
+            "discipline_id, duration",
+            [(1, 6), (2, 6), (4, 1), (5, None)],
+        ),
+        (
+            discipline.load_fact_seclusions_restraints,
+            "discipline_id, event_count",
+            [(1, 1), (2, 2), (3, -1)],
+        ),
         (staff.load_fact_staff_counts, "assignment_id", [1, 2]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -202,7 +248,9 @@ def test_loads_at_their_boundaries(result, function, columns, expected):
 
 
 def test_only_the_course_bridge_lists_ethnicity_beside_a_race(result):
-    assert values(result(load_bridge_enrollment_races).where("enrollment_id = 1"), "race") == ["White"]
+    assert values(result(load_bridge_enrollment_races).where("enrollment_id = 1"), "race") == [
+        "White"
+    ]
     seat = result(load_bridge_course_races).where("course_row_id = 1")
     assert values(seat, "race") == [HISPANIC, "White"]
 
@@ -224,7 +272,9 @@ def test_a_star_join_finds_the_staged_details(spark, result):
 
 def test_a_suspension_sent_twice_is_short_and_an_unreadable_one_is_not(result):
     report = result(federal.removal_length_report)
-    assert statewide(report, "removal_length", "removals", "days") == [("MISSING", 2, 1), ("SHORT", 1, 6)]
+    assert statewide(report, "removal_length", "removals", "days") == [
+        ("MISSING", 2, 1), ("SHORT", 1, 6)
+    ]
 
 
 def test_a_post_sent_twice_is_one_post(result):
@@ -238,7 +288,9 @@ def test_the_child_count_by_age(result):
 
 def test_only_the_enrollment_fact_finds_an_attended_district_that_opened_late(result):
     report = result(district_role_report)
-    assert values(report.where("org_id = 'D2'"), "job", "role") == [("load_fact_enrollments", "attendance")]
+    assert values(report.where("org_id = 'D2'"), "job", "role") == [
+        ("load_fact_enrollments", "attendance")
+    ]
     assert values(report.where("role = 'ieu'"), "job", "org_id", "facts", "students") == [
         ("load_fact_course_sections", "R1", 2, 1),
         ("load_fact_enrollments", "R1", 3, 3),
