@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, folder, frame, plain_rows, prose
 from tests.staged import bag, values
 
 PHRASE = "permission is hereby granted"
+CHANGES = st.tuples(st.integers(0, 35), st.integers(0, 1), st.text("xe ", max_size=1))
 
 
 def fewest_edits(needle: str, haystack: str) -> int:
@@ -49,9 +50,7 @@ def test_a_misspelled_notice_is_reported_with_its_edits_and_span():
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(
-    st.lists(st.tuples(st.integers(0, 35), st.integers(0, 1), st.text("xe ", max_size=1)), max_size=5)
-)
+@given(st.lists(CHANGES, max_size=5))
 def test_seeds_miss_no_match_within_the_allowed_edits(changes):
     text = f"so {PHRASE} to all"
     for place, dropped, added in changes:
