@@ -21,6 +21,7 @@ Reach = Callable[[str, str], tuple[str, str]]
 
 _DAYS = ("first_day", "last_day")
 _HOLDS_A_DAY = "first_day <= last_day"
+_STARTS_PER_PAGE = 32
 
 
 class Track(NamedTuple):
@@ -61,29 +62,21 @@ def periods(rows: DataFrame, keys: Sequence[str], /, **tracks: Track) -> DataFra
 
 
 def timeline(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The timeline of any number of ``periods`` per key."""
-    return flatten(_winners(_halves(spans), [*keys, *_DAYS]), keys)
+    """The timeline of any number of ``periods`` per key.
+
+    All tasks together first reduce a hot key's periods to a few per day. The work that then remains
+    for the key grows about linearly with the days that it covers.
+    """
+    return _segments(_winners(_halves(spans), [*keys, "_hinge", *_DAYS]), keys)
 
 
 def flatten(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The timeline of ``periods`` whose number per key the calendar already bounds.
 
-    A key's periods are gathered into one row here, so there must be only a few for each day, as
-    with a person's versions. For staged rows use ``timeline``, which first reduces them to that.
+    This saves the first shuffle of ``timeline``, so only a few periods of a key should start on
+    each day, as with a person's versions.
     """
-    tracks = track_names(spans, keys)
-    held = holds("span.first_day", "span.last_day", "edge")
-    winners = ", ".join(
-        f"array_min(transform(spans, span -> IF({held}, span.{track}, NULL))) AS {track}"
-        for track in tracks
-    )
-    segment = f"struct(edge AS first_day, get(edges, place + 1) - 1 AS last_day, {winners})"
-    edges = "concat(spans.first_day, transform(spans.last_day, last -> last + 1))"
-
-    per_key = summarize(spans, keys, spans=f"collect_list(struct({', '.join([*_DAYS, *tracks])}))")
-    per_key = derive(per_key, edges=f"sort_array(array_distinct({edges}))")
-    segments = per_key.selectExpr(*keys, f"inline(transform(edges, (edge, place) -> {segment}))")
-    return segments.where(" OR ".join(f"{track} IS NOT NULL" for track in tracks))
+    return _segments(_halves(spans), keys)
 
 
 def started_by(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,14 +135,81 @@ def _halves(spans: DataFrame) -> DataFrame:
     """Cut each period in two at the day whose number ends in the most binary zeros.
 
     There can be a different period for every pair of days. But a day pairs with at most one such
-    cut per binary digit, so merging equal halves leaves a key only a few periods per day.
+    cut per binary digit, so merging equal halves leaves a key only a few periods per day. A half's
+    ``_hinge`` is its day next to the cut; halves with the same hinge lie within one another.
     """
     first, last = "unix_date(first_day)", "unix_date(last_day)"
     digit = f"int(log2(({first} ^ {last}) & {2**32 - 1}))"
     number = f"shiftleft(shiftright({last}, {digit}), {digit})"
     cut = f"coalesce(date_from_unix_date({number}), first_day)"
-    halves = "array(struct(first_day, _cut - 1 AS last_day), struct(_cut AS first_day, last_day))"
+    halves = """array(struct(first_day, _cut - 1 AS last_day, _cut - 1 AS _hinge),
+        struct(_cut AS first_day, last_day, _cut AS _hinge))"""
     split = derive(spans.where(_HOLDS_A_DAY), _cut=cut).selectExpr(
         "* EXCEPT (first_day, last_day, _cut)", f"inline({halves})"
     )
     return split.where(_HOLDS_A_DAY)
+
+
+def _segments(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the winners at each edge of a page's periods; a segment lasts until they change."""
+    tracks = track_names(halves, [*keys, "_hinge"])
+    held = holds("span.first_day", "span.last_day", "edge")
+    winners = ", ".join(
+        f"array_min(transform(spans, span -> IF({held}, span.{track}, NULL))) AS {track}"
+        for track in tracks
+    )
+    edges = "sort_array(array_union(spans.first_day, transform(spans.last_day, last -> last + 1)))"
+    steps = f"transform({edges}, edge -> struct(edge AS day, struct({winners}) AS won))"
+    changes = "filter(steps, (step, place) -> NOT step.won <=> get(steps, place - 1).won)"
+    won = ", ".join(f"step.won.{track} AS {track}" for track in tracks)
+    segment = f"struct(step.day AS first_day, get(changes, place + 1).day - 1 AS last_day, {won})"
+
+    pages = summarize(
+        _paged(_trimmed(halves.repartition(*keys), keys), keys),
+        [*keys, "_page"],
+        spans=f"collect_list(struct({', '.join([*_DAYS, *tracks])}))",
+    )
+    changed = project(project(pages, *keys, steps=steps), *keys, changes=changes)
+    segments = changed.selectExpr(*keys, f"inline(transform(changes, (step, place) -> {segment}))")
+    return segments.where(" OR ".join(f"{track} IS NOT NULL" for track in tracks))
+
+
+def _trimmed(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave each half only the days that no shorter one at its hinge has, with their best so far.
+
+    A day of a key then lies in about one period per binary digit, however many held it before.
+    """
+    group = [*keys, "_hinge"]
+    window = f"PARTITION BY {', '.join(group)} ORDER BY _length DESC"
+    so_far = {
+        track: f"min({track}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        for track in track_names(halves, group)
+    }
+    measured = derive(halves, _length="datediff(last_day, first_day) + 1")
+    return derive(
+        derive(measured, _inner=f"lead(_length, 1, 0) OVER ({window})", **so_far),
+        first_day="IF(first_day < _hinge, first_day, first_day + _inner)",
+        last_day="IF(first_day < _hinge, last_day - _inner, last_day)",
+        without=["_hinge", "_length", "_inner"],
+    ).where(_HOLDS_A_DAY)
+
+
+def _paged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Begin a new ``_page`` of a key after every few start days, and cut the periods there."""
+    key = f"PARTITION BY {', '.join(keys)}"
+    numbered = derive(spans, _start=f"dense_rank() OVER ({key} ORDER BY first_day)")
+    turn = f"IF(_start % {_STARTS_PER_PAGE} = 0, first_day, NULL)"
+    marked = derive(
+        numbered,
+        _turns=f"collect_set({turn}) OVER ({key})",
+        _page=f"int(_start div {_STARTS_PER_PAGE})",
+    )
+    ordered = derive(marked, _turns="sort_array(_turns)")
+    passed = "size(filter(_turns, turn -> turn <= last_day))"
+    pages = f"sequence(_page, IF(get(_turns, _page) <= last_day, {passed}, _page))"
+    return derive(
+        derive(ordered, _page=f"explode({pages})"),
+        first_day="greatest(first_day, get(_turns, _page - 1))",
+        last_day="least(last_day, get(_turns, _page) - 1)",
+        without=["_start", "_turns"],
+    )

@@ -83,3 +83,47 @@ def test_a_key_with_every_possible_period_has_at_most_one_segment_per_day(spark)
         f"DATE'2022-01-01' + int(id % {days}) AS end",
     )
     assert timelines.timeline(timelines.periods(rows, ["key"], best=TRACK), ["key"]).count() == days
+
+
+@pytest.mark.parametrize("arrange", [timelines.timeline, timelines.flatten])
+def test_a_history_of_many_pages_gives_every_day_its_winner(spark, arrange):
+    chance, origin, days = random.Random(11), date(1968, 6, 1), 1500
+    starts = chance.choices([*range(500), *range(900, days)], k=400)
+    spans = [(start, start + int(2 ** chance.uniform(-1, 8))) for start in starts]
+    spans += [(-700_000, 40), (1200, (date.max - origin).days)]
+    rows = constant_rows(
+        spark, [(number, *span) for number, span in enumerate(spans)], "number int, a int, b int"
+    ).selectExpr("*", "'hot' AS key")
+    track = timelines.Track(f"DATE'{origin}' + a", f"DATE'{origin}' + b", "number")
+    both = timelines.periods(rows, ["key"], low=track, high=track._replace(candidate="-number"))
+    probes = spark.range(-5, days + 300).selectExpr("int(id) AS offset", "'hot' AS key")
+    found = timelines.as_of(probes, arrange(both, ["key"]), ["key"], f"DATE'{origin}' + offset")
+    held = {
+        offset: [number for number, (first, last) in enumerate(spans) if first <= offset <= last]
+        for offset in range(-5, days + 300)
+    }
+    assert values(found, "offset", "low", "-high") == [
+        (offset, min(numbers, default=None), max(numbers, default=None))
+        for offset, numbers in held.items()
+    ]
+
+
+def test_a_period_that_always_wins_is_one_segment(spark):
+    stays = [(1, "a", DAYS[0], DAYS[40]), (2, "a", DAYS[0], DAYS[9])]
+    rows = constant_rows(spark, stays, "number int, key string, start date, end date")
+    segments = timelines.timeline(timelines.periods(rows, ["key"], best=TRACK), ["key"])
+    assert values(segments, "first_day", "last_day", "best.row_id") == [(DAYS[0], DAYS[40], 1)]
+
+
+def test_the_pages_of_a_hot_key_do_not_grow_with_its_years(spark):
+    def largest_page(years):
+        one, other = (
+            f"DATE'2000-01-01' + int(pmod(xxhash64(id, {seed}), {365 * years}))" for seed in (1, 2)
+        )
+        track = timelines.Track(f"least({one}, {other})", f"greatest({one}, {other})", "id")
+        rows = spark.range(2_000 * years).selectExpr("id", "'hot' AS key")
+        halves = timelines._halves(timelines.periods(rows, ["key"], best=track))
+        pages = timelines._paged(timelines._trimmed(halves, ["key"]), ["key"])
+        return max(values(pages.groupBy("_page").count(), "count"))
+
+    assert largest_page(16) < 2 * largest_page(1) < 1_000
