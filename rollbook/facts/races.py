@@ -6,7 +6,7 @@ from rollbook import domains
 from rollbook.facts.pupils import YEARLY_KEY
 from rollbook.functions.unknowns import or_missing
 from rollbook.operators.crosswalk import Code
-from rollbook.operators.frames import derive, project, summarize
+from rollbook.operators.frames import derive, project, stack, summarize
 from rollbook.operators.joins import lookup
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY
@@ -34,17 +34,29 @@ def with_race(rows: DataFrame, run: Run) -> DataFrame:
     return derive(_with_own_group(rows, race_groups(run)), race=_reporting_race("race"))
 
 
-def with_nearest_race(rows: DataFrame, run: Run) -> DataFrame:
-    """Like ``with_race``, but a group that shares only the school, or else the district, counts."""
-    groups = race_groups(run)
-    rows = _with_own_group(rows, groups)
-    for shared in ("school_id", "lea_id"):
-        keys = ("student_id", shared, "school_year")
-        first = f"IF({shared} IS NULL, NULL, min_by(race, first_row_id))"
-        rows = lookup(rows, summarize(groups, keys, **{f"_by_{shared}": first}), keys)
+def with_nearest_race(enrollments: DataFrame, run: Run) -> DataFrame:
+    """Like ``with_race``, but a group that shares only the school, or else the district, counts.
+
+    The choice is made among the bare, distinct keys, so ``enrollments`` is joined only once.
+    """
+    asking = run.in_year(run.staging.table("k12_enrollment")).where("hispanic IS NOT TRUE")
+    keys = summarize(
+        stack([race_groups(run), project(asking.where("student_id IS NOT NULL"), *YEARLY_KEY)]),
+        YEARLY_KEY,
+        first_row_id="min(first_row_id)",
+        race="min(race)",
+    )
     shares_both = "IF(lea_id IS NULL OR school_id IS NULL, NULL, race)"
-    nearest = f"coalesce({shares_both}, _by_school_id, _by_lea_id)"
-    return derive(rows, race=_reporting_race(nearest), without=["_by_school_id", "_by_lea_id"])
+    shares_one = (
+        f"IF({shared} IS NULL, NULL, min_by(race, first_row_id) "
+        f"OVER (PARTITION BY student_id, school_year, {shared}))"
+        for shared in ("school_id", "lea_id")
+    )
+    nearest = derive(
+        keys.repartition("student_id", "school_year"),
+        race=f"coalesce({shares_both}, {', '.join(shares_one)})",
+    )
+    return derive(_with_own_group(enrollments, nearest), race=_reporting_race("race"))
 
 
 def _with_own_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

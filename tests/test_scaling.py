@@ -2,8 +2,9 @@
 
 import pytest
 
-from rollbook.facts import colleges, courses, discipline, enrollments, programs, staff
+from rollbook.facts import colleges, courses, discipline, enrollments, programs, pupils, staff
 from rollbook.facts.organizations import organization_facts
+from rollbook.facts.races import with_nearest_race
 from rollbook.facts.statuses import status_periods, with_statuses_begun
 from rollbook.operators.frames import top_per_key
 from rollbook.plans.catalog import NIGHTLY_JOBS, STUDENT_COUNTS
@@ -59,6 +60,10 @@ def test_the_wide_enrollment_fact_is_shuffled_three_times(run, plan_of):
     assert before_first_scan.count("Exchange") == 3
 
 
+def test_the_nearest_race_takes_one_join(run, plan_of):
+    assert plan_of(with_nearest_race(pupils.enrollments(run), run)).count("Join") == 1
+
+
 def test_a_yearly_load_pushes_its_year_into_the_scan_and_prunes_columns(run, plan_of):
     steps = plan_of(courses.course_facts(run)).splitlines()
     (scan,) = [step for step in steps if "course_section" in step]
