@@ -7,7 +7,8 @@ from rollbook.functions.dates import holds
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_unknown
 from rollbook.operators.frames import derive, project
-from rollbook.operators.timelines import Reach, Track, as_of, own_days, periods, timeline
+from rollbook.operators.joins import lookup
+from rollbook.operators.timelines import Reach, Track, own_days, periods, timeline
 from rollbook.plans.run import Run
 
 INLINE_VERSION_LIMIT = 24
@@ -59,11 +60,11 @@ def _stretches(versions: list[Row]) -> list[tuple[int, int]]:
 
 
 def _join(rows: DataFrame, versions: DataFrame, day: str, how: str) -> DataFrame:
-    """Cut versions at the turn of each year, so that the calendar year can be the join key."""
+    """Spell out the winner of every day, a year at a time, so that the day is the join key."""
     yearly = derive(versions, year="explode(sequence(year(since), year(until)))")
     within_year = Track(
         "greatest(since, make_date(year, 1, 1))", "least(until, make_date(year, 12, 31))", "version"
     )
     segments = timeline(periods(yearly, ["year"], sea_key=within_year), ["year"])
-    found = as_of(rows, segments, {"year": f"year({day})"}, day, how)
-    return derive(found, sea_key=or_unknown("sea_key.key"))
+    days = project(segments, sea_key="sea_key.key", day="explode(sequence(first_day, last_day))")
+    return derive(lookup(rows, days, {"day": day}, how), sea_key=or_unknown("sea_key"))
