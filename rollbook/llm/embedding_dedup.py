@@ -3,7 +3,8 @@
 Equal directions are first merged into one weighted point. Spark then splits the points around
 nested centres until every cell fits one task, and descends through these upper levels in pairs,
 dropping those that the covering radii rule out. Each cell becomes a cover tree, and the traversal
-goes on inside the tasks for the pairs of trees that remain.
+goes on inside the tasks for the pairs of trees that remain. Those pairs are gathered into tiles, so
+that a tree is sent once for several of its partners.
 
 No pair is missed. How many are ruled out early depends on the data: the work is near linear for
 clustered vectors, and quadratic, at the speed of matrix products, for vectors that are spread
@@ -11,6 +12,7 @@ evenly over many dimensions.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,7 @@ from rollbook.operators.frames import project, stack, summarize, top_per_key
 from rollbook.operators.graphs import connected_components
 
 _MAX_CHILDREN = 32
+_CELLS_PER_BLOCK = 8
 
 
 class _Cell(NamedTuple):
@@ -41,8 +44,8 @@ def near_duplicates(
 
     Two rows link if their cosine, in double precision, is at least ``min_cosine``. A component is
     named after its smallest id, which is the one that is kept. Links are counted and reduced to a
-    spanning forest inside the tasks, so a dense cluster never becomes rows of pairs. No task holds
-    more than twice ``cell_points`` vectors of a pair of trees.
+    spanning forest inside the tasks, so a dense cluster never becomes rows of pairs. A task works
+    on 16 trees at a time at most, each of up to ``cell_points`` vectors.
 
     Null, empty and zero vectors, and those with null or non-finite components, link with nothing.
     Vectors of different lengths do not link. Rows count one by one, also if they repeat or share an
@@ -125,7 +128,7 @@ def _directions(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _tree_pairs(points: DataFrame, min_cosine: float, cell_points: int) -> DataFrame:
-    """The pairs of cover trees (``ours``, ``theirs``) that may hold a link, each pair once."""
+    """The pairs of cover trees that may hold a link, each pair once, as ``_tiles``."""
     if cell_points < 1:
         raise ValueError("A cell must hold at least one point.")
     reach = float(distance(min_cosine)) + MARGIN
@@ -144,9 +147,27 @@ def _tree_pairs(points: DataFrame, min_cosine: float, cell_points: int) -> DataF
     layout = """cell long, tree struct<numbers: array<long>, copies: array<long>, points: binary,
         bounds: array<array<long>>, radii: array<array<double>>>"""
     trees = save(map_batches(members, _plant_trees, layout))
-    return pairs.join(project(trees, our_cell="cell", ours="tree"), "our_cell").join(
-        project(trees, their_cell="cell", theirs="tree").hint("shuffle_hash"), "their_cell"
+    return _tiles(pairs, cells, trees)
+
+
+def _tiles(pairs: DataFrame, cells: DataFrame, trees: DataFrame) -> DataFrame:
+    """For each ``tile`` in turn, every ``cell`` that it needs, its ``tree`` and its ``partners``.
+
+    The cells are dealt into small blocks, and a tile holds the ``pairs`` between two blocks.
+    """
+    block = f"monotonically_increasing_id() div {_CELLS_PER_BLOCK}"
+    blocks = save(project(cells.select("cell").repartition("cell"), "cell", block=block))
+    for side in ("our", "their"):
+        pairs = pairs.join(blocks.toDF(f"{side}_cell", f"{side}_block"), f"{side}_cell")
+    sides = """inline(array(struct(our_cell AS cell, their_cell AS partner),
+        struct(their_cell AS cell, bigint(NULL) AS partner)))"""
+    needed = summarize(
+        project(pairs, sides, tile="sort_array(array(our_block, their_block))"),
+        ["tile", "cell"],
+        partners="collect_list(partner)",
     )
+    loaded = needed.join(trees.hint("merge"), "cell")
+    return loaded.repartition("tile").sortWithinPartitions("tile")
 
 
 def _gap(one: str, other: str) -> str:
@@ -206,10 +227,13 @@ def _plant_trees(batch: pa.RecordBatch) -> list[dict]:
 
 
 def _cell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cell, _Cell]]:
-    for batch in batches:
-        for pair in batch.to_struct_array():
-            ours, alone = _read_cell(pair["ours"]), pair["our_cell"] == pair["their_cell"]
-            yield ours, ours if alone else _read_cell(pair["theirs"])
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, tile in groupby(rows, lambda row: row["tile"].as_py()):
+        stored = {row["cell"].as_py(): row for row in tile}
+        cells = {cell: _read_cell(row["tree"]) for cell, row in stored.items()}
+        for cell, row in stored.items():
+            for partner in row["partners"].as_py():
+                yield cells[cell], cells[partner]
 
 
 def _read_cell(stored: pa.StructScalar) -> _Cell:
