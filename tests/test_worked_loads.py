@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from rollbook.counts.subgroups import load_dropout_counts, load_immigrant_counts
+from rollbook.dimensions.linked_people import load_dim_linked_people
 from rollbook.dimensions.organizations import load_dim_ieus, load_dim_networks
 from rollbook.dimensions.people import load_dim_staff
 from rollbook.facts.colleges import load_fact_ps_academic_records, load_fact_ps_enrollments
@@ -124,6 +125,28 @@ def test_an_open_staff_version_ends_before_the_next_under_any_name(spark, stage)
     ]
 
 
+def test_a_term_links_if_it_starts_by_the_last_school_day_and_ends_after_the_first(spark, stage):
+    def record(student_id, start, end):
+        return enrollment(student_id, start, record_end=moment(end))
+
+    staging = stage(
+        k12_enrollment=[record(pupil, "2022-08-15", "2023-06-01") for pupil in "1234"],
+        ps_enrollment=[
+            record("1", "2023-06-01", "2023-08-01"),
+            record("2", "2022-08-15", "2022-08-15"),
+            record("2", "2023-06-02", "2023-08-01"),
+            record("3", "2022-01-10", "2022-08-16"),
+            record("3", "2022-02-01", "2022-03-01"),
+            record("4", "2022-08-15", "2022-12-20"),
+        ],
+    )
+    people = load_dim_linked_people(spark, staging)
+    assert values(people.where("in_k12"), "student_id", "in_ps") == [
+        ("1", True), ("2", False), ("3", True), ("4", True)
+    ]
+    assert values(people.where("NOT in_k12"), "source_id") == [1, 2, 3, 4, 5]
+
+
 def test_a_subgroup_holds_only_if_it_begins_between_entry_and_exit(spark, stage):
     starts = {"1": "2022-08-14", "2": "2022-08-15", "3": "2023-01-31", "4": "2023-02-01"}
     flags = {"migrant": True, "immigrant": False}
