@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import literal
+from rollbook.llm import dates
 from rollbook.llm.feistel import Feistel
 from rollbook.llm.rows import let, spare_name
 
@@ -32,8 +33,6 @@ class Kind(NamedTuple):
 _DIGIT, _ALPHANUMERIC = "0-9", "0-9A-Za-z"
 _CALLING_PREFIX = r"^(?:\+[17]|\+\d\d|1(?=[ .(-]))?"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-# Dates are permuted within the 73,049 days of the years 1900 to 2099.
-_FIRST_DAY, _LAST_DAY, _DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
 
 
 def _only(alphabet: str, text: str = "value") -> str:
@@ -103,28 +102,20 @@ def _ip_address(cipher: Feistel) -> str:
     return let("octets", "split(value, '[.]')", f"array_join({octets}, '.')")
 
 
-def _date(cipher: Feistel, layout: str) -> str:
-    high, low = _DAY_RADICES
-    number = f"datediff(to_date(value, '{layout}'), {_FIRST_DAY})"
-    image = cipher.permute(f"array({number} div {low}, {number} % {low})", f"array({high}, {low})")
-    day = f"date_add({_FIRST_DAY}, image[0] * {low} + image[1])"
-    # A plain date would be formatted in the session's zone, and some zones have skipped a day.
-    return let("image", image, f"date_format(CAST({day} AS timestamp_ntz), '{layout}')")
-
-
 def _number(pattern: str) -> str:
     """``pattern`` where it is not part of a longer dotted number or of a word."""
     return rf"(?<!\d\.)(?:{pattern})(?![{_ALPHANUMERIC}]|\.\d)"
 
 
-def date_kind(layout: str) -> Kind:
-    """Dates in a layout made of ``yyyy``, ``MM``, ``dd`` and punctuation.
-
-    A day has the same pseudonym in every layout.
-    """
-    pattern = "".join(r"\d" if mark.isalpha() else f"[{mark}]" for mark in layout)
-    valid = f"try_to_date(value, '{layout}') BETWEEN {_FIRST_DAY} AND {_LAST_DAY}"
-    return Kind("date", _number(pattern), partial(_date, layout=layout), valid)
+def date_kind(*layouts: str) -> Kind:
+    """Dates in any of ``layouts``, also at the start of a timestamp; see ``rollbook.llm.dates``."""
+    pattern = "|".join(dict.fromkeys(map(dates.pattern, layouts)))
+    return Kind(
+        "date",
+        rf"(?=[0-9A-Z])(?:{_number(pattern)}|(?:{pattern})(?=T\d\d:))",
+        partial(dates.pseudonym, text="value", layouts=layouts),
+        f"{dates.reading('value', layouts)} IS NOT NULL",
+    )
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -161,7 +152,7 @@ KINDS = (
     ),
     Kind("ssn", _number(r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"), _ssn),
     Kind("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
-    *map(date_kind, ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    date_kind(*dates.LAYOUTS),
     Kind(
         "phone",
         _number(
