@@ -2,7 +2,8 @@
 
 An agenda holds the adjacent pairs of symbols that form a piece, ordered by that piece's score. The
 best pair is merged, the leftmost among equals, and its new neighbours join the agenda. The
-``sentencepiece`` library supplies the vocabulary and its normalisation, and checks every batch.
+``sentencepiece`` library supplies the vocabulary and its normalisation, and checks everything that
+the agenda merges, batch by batch.
 """
 
 import heapq
@@ -22,6 +23,9 @@ from rollbook.llm.segments import SegmentEncoder
 
 _SPACE_MARK = "▁"
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
+# The protobuf message normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}.
+# Appended to a model, it overrides these two fields.
+_KEEP_SPACES = bytes.fromhex("1a04 1800 2000")
 
 
 class LibraryMismatchError(ValueError):
@@ -31,8 +35,9 @@ class LibraryMismatchError(ValueError):
 def encode(docs: DataFrame, model_file: str, check_every: int = 16) -> DataFrame:
     """Add the ``ids`` of each whole text, without begin or end ids.
 
-    In each batch, the first text and every ``check_every``-th after it are also encoded by the
-    library, and a difference stops the job; 1 checks them all.
+    Texts are cut where no piece can reach across. The library also encodes each distinct segment
+    between such cuts, so no id goes unchecked, and a difference stops the job. To check the cuts
+    too, it encodes the first whole text of each batch and every ``check_every``-th after it.
 
     Each row is encoded on its own, so null or repeated ids and repeated rows pass through. A null
     or empty text has no ids. Other columns stay, except that one named ``ids`` is replaced.
@@ -88,8 +93,13 @@ class PieceCodec(SegmentEncoder):
 
     def __init__(self, spark: SparkSession, model_file: str, check_every: int = 16) -> None:
         super().__init__(spark)
-        library = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
+        if check_every < 1:
+            raise ValueError("check_every must be at least 1.")
+        model = Path(model_file).read_bytes()
+        library = SentencePieceProcessor(model_proto=model)
         self._library, self._check_every = library, check_every
+        # A segment comes from the middle of a text, so its spaces must stay as they are.
+        self._segment_library = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(library.is_byte, self._byte_ids)):
             raise ValueError(f"{model_file} has no byte fallback.")
@@ -119,13 +129,16 @@ class PieceCodec(SegmentEncoder):
         return 1 + np.flatnonzero(self._is_cut[data[:-1], data[1:]])
 
     def encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
-        for segment in segments:
+        expected = self._segment_library.encode(segments, num_threads=1)
+        for segment, expected_ids in zip(segments, expected):
             ids = []
             for symbol in merge_pairs(segment, self._scores):
                 if symbol in self._ids:
                     ids.append(self._ids[symbol])
                 else:
                     ids.extend(self._byte_ids[byte] for byte in symbol.encode())
+            if ids != expected_ids:
+                raise LibraryMismatchError("A segment of a batch is encoded differently.")
             yield ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -77,6 +77,15 @@ def test_forgetting_words_changes_no_id(spark, monkeypatch):
         assert forgetful.encode(pa.array([text])).to_pylist() == [byte_ids(text)]
 
 
+def test_a_wrong_merge_is_noticed_in_any_text_of_a_batch(spark, monkeypatch):
+    def faulty_merge(text, scores):
+        return list(text) if text == " rare" else merge_pairs(text, scores)
+
+    monkeypatch.setattr("rollbook.llm.sentence_pieces.merge_pairs", faulty_merge)
+    with pytest.raises(LibraryMismatchError):
+        PieceCodec(spark, PIECE_MODEL).encode(pa.array(["a common word", "a rare word"]))
+
+
 def test_a_difference_from_the_library_stops_the_job(spark, monkeypatch):
     monkeypatch.setattr("rollbook.llm.sentence_pieces.merge_pairs", lambda text, scores: list(text))
     with pytest.raises(LibraryMismatchError):
