@@ -14,6 +14,7 @@ from rollbook.functions.text import clean_code, is_one_of
 from rollbook.operators.crosswalk import Code, Crosswalk
 from rollbook.operators.frames import derive, last_per_key, project
 from rollbook.operators.history import (
+    changes_to,
     day_before_next,
     highest_key,
     known_members,
@@ -23,6 +24,7 @@ from rollbook.operators.history import (
 )
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
+from rollbook.session import materialize
 from rollbook.sources.staging import Staging
 from rollbook.sources.warehouse import Table
 
@@ -86,8 +88,16 @@ def out_of_state(*address_types: str) -> str:
 
 
 def store_versions(run: Run, kind: str, delivered: DataFrame) -> int:
-    """Merge delivered versions into the stored dimension and work out every end date again."""
+    """Merge delivered versions into the stored dimension and work out every end date again.
+
+    Every fact load brings its dimensions up to date first, so most deliveries change nothing. Such
+    a delivery leaves the stored files alone.
+    """
     stored = stored_versions(run, kind) if run.warehouse.has(organization_table(kind)) else None
+    if stored is not None:
+        delivered = materialize(changes_to(stored, delivered, VERSION))
+        if delivered.isEmpty():
+            return stored.count()
     keyed = with_new_keys(delivered, ["source_id"], "org_key", highest_key(stored, "org_key"))
     versions = with_end_dates(upsert(stored, keyed, VERSION, "org_key"))
     dimension = with_unknown_member(versions, "org_key")

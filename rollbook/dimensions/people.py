@@ -60,12 +60,17 @@ def stored_people(run: Run, role: str) -> DataFrame:
     return run.warehouse.read(PEOPLE, {"role": [role]})
 
 
+def find_people(run: Run, role: str) -> DataFrame | None:
+    """Like ``stored_people``, but None if the role has no versions yet."""
+    return stored_people(run, role) if run.warehouse.has(PEOPLE, {"role": [role]}) else None
+
+
 def new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:
     """Those of ``versions`` that the stored history of a role lacks, with new keys.
 
     Each role draws keys from its own residue class, so roles can be loaded at the same time.
     """
-    stored = _history(run, role)
+    stored = find_people(run, role)
     new = missing_from(stored, versions, [*PERSON_VERSION, *flags])
     after = max(highest_key(stored, "person_key"), _ROLES.index(role))
     return with_new_keys(new, ["source_id", *flags], "person_key", after, step=len(_ROLES))
@@ -73,7 +78,7 @@ def new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataF
 
 def with_new_versions(run: Run, role: str, versions: DataFrame, *flags: str) -> DataFrame:
     """The stored versions of a role and the ``new_versions``."""
-    stored, new = _history(run, role), new_versions(run, role, versions, *flags)
+    stored, new = find_people(run, role), new_versions(run, role, versions, *flags)
     return new if stored is None else stack([project(stored, *new.columns), new])
 
 
@@ -115,7 +120,7 @@ def store_officers(run: Run) -> int:
 def _add_first_rows(run: Run, role: str, rows: DataFrame) -> int:
     """Store the versions that are new, if there are any, and return how many the role now has."""
     new = new_versions(run, role, first_per_key(rows, ["person_id", *PERSON_VERSION], "source_id"))
-    stored = _history(run, role)
+    stored = find_people(run, role)
     if stored is None:
         return store_people(run, role, new)
     new = materialize(new)
@@ -128,10 +133,6 @@ def _add_first_rows(run: Run, role: str, rows: DataFrame) -> int:
     return stored_people(run, role).count()
 
 
-def _history(run: Run, role: str) -> DataFrame | None:
-    return stored_people(run, role) if run.warehouse.has(PEOPLE, {"role": [role]}) else None
-
-
 def _in_slices(versions: DataFrame, role: str) -> DataFrame:
     return derive(versions, role=f"'{role}'", state="IF(end_date IS NULL, 'open', 'ended')")
 

@@ -21,6 +21,14 @@ def missing_from(stored: DataFrame | None, incoming: DataFrame, grain: Sequence[
     return lookup(incoming, project(stored, *grain), grain, "left_anti")
 
 
+def changes_to(stored: DataFrame, incoming: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The incoming rows that are new, or differ in any column from the stored ones."""
+    values = [column for column in incoming.columns if column not in grain]
+    if not set(values) <= set(stored.columns):
+        return incoming
+    return missing_from(stored, incoming, [*grain, *values])
+
+
 def upsert(
     stored: DataFrame | None, incoming: DataFrame, grain: Sequence[str], key: str | None = None
 ) -> DataFrame:

@@ -96,7 +96,10 @@ def test_a_school_only_version_gives_way_to_its_linked_twin(spark, stage, wareho
         (day("2023-01-09"), True, True),
         (None, False, True),
     ]
+    warehouse = Run.start(spark, stage(), warehouse_dir).warehouse
+    written = warehouse.manifest(PEOPLE)
     assert load(enrollment(entry="2023-01-10")) == after
+    assert warehouse.manifest(PEOPLE) == written
 
 
 def test_two_student_deliveries_match_their_statement_and_get_distinct_keys(spark, tangled):

@@ -1,6 +1,8 @@
 """What second and third loads do to a warehouse when the input has changed, or has not."""
 
 from rollbook import cli
+from rollbook.dimensions.directory import organization_table, stored_versions
+from rollbook.dimensions.organizations import SCHOOLS
 from rollbook.dimensions.people import PEOPLE, STUDENTS, stored_people
 from rollbook.facts.enrollments import ENROLLMENT_FACTS, load_fact_enrollments
 from rollbook.migration import loads
@@ -8,7 +10,7 @@ from rollbook.operators.frames import derive
 from rollbook.plans.refresh import refresh_warehouse
 from rollbook.plans.run import Run
 from rollbook.quality.fact_keys import check_warehouse_keys
-from tests.staged import DIRECTORY, day, enrollment, moment, organization, values
+from tests.staged import CROSSWALK, DIRECTORY, code, day, enrollment, moment, organization, values
 from tests.test_migration import SCHOOL, STUDENT, extract
 
 
@@ -64,6 +66,21 @@ def test_ended_versions_are_never_written_again(spark, stage, warehouse_dir):
     assert ends == [None, day("2022-12-31"), day("2023-02-28")]
 
 
+def test_organizations_are_written_again_only_if_a_value_changes(spark, stage, warehouse_dir):
+    directory = [organization("school", "S1", org_type="R"), organization("school", "S2")]
+
+    def load(meaning):
+        crosswalk = [*CROSSWALK, code("RefSchoolType", "R", meaning)]
+        staging = stage(org_directory=directory, code_crosswalk=crosswalk)
+        run = SCHOOLS.run(spark, staging, warehouse_dir=warehouse_dir)
+        schools = values(stored_versions(run, "school"), "org_id", "org_key", "school_type")
+        return run.warehouse.manifest(organization_table("school")).number, schools
+
+    writes, (first, second) = load("Regular")
+    assert load("Regular") == (writes, [(*first[:2], "Regular"), second])
+    assert load("Special") == (writes + 1, [(*first[:2], "Special"), second])
+
+
 def test_a_correction_that_orphans_a_fact_takes_it_out(spark, stage, warehouse_dir):
     def migrate(*lines):
         rows = extract(schools=[SCHOOL], students=[STUDENT], enrollments=lines)
