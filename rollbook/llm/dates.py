@@ -10,7 +10,7 @@ That is still a permutation, so it can be undone. Layouts in which every day fit
 import re
 from collections.abc import Sequence
 
-from rollbook.functions.literals import literal
+from rollbook.functions.literals import literal, literals
 from rollbook.llm.feistel import Feistel
 from rollbook.llm.rows import let
 
@@ -29,14 +29,15 @@ LAYOUTS = (
 )
 
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-# What each field of a layout matches.
+_PART = "[A-Za-z]+|."
+# What each field of a layout matches, and the SQL that spells it for a ``day``.
 _FIELDS = {
-    "yyyy": r"\d{4}",
-    "MMMM": f"(?:{_MONTHS})",
-    "MM": r"\d\d",
-    "M": r"[1-9]\d?",
-    "dd": r"\d\d",
-    "d": r"[1-9]\d?",
+    "yyyy": (r"\d{4}", "string(year(day))"),
+    "MMMM": (f"(?:{_MONTHS})", f"elt(month(day), {literals(_MONTHS.split('|'))})"),
+    "MM": (r"\d\d", "lpad(month(day), 2, '0')"),
+    "M": (r"[1-9]\d?", "string(month(day))"),
+    "dd": (r"\d\d", "lpad(dayofmonth(day), 2, '0')"),
+    "d": (r"[1-9]\d?", "string(dayofmonth(day))"),
 }
 # Dates are permuted within the 73,049 days of the years 1900 to 2099.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
@@ -46,10 +47,10 @@ _MAX_STEPS = 2048
 
 def pattern(layout: str) -> str:
     """The regular expression for a layout of ``yyyy``, ``MMMM``, ``MM``, ``M``, ``dd`` or ``d``."""
-    parts = re.findall("[A-Za-z]+|.", layout)
+    parts = re.findall(_PART, layout)
     if any(part.isalpha() and part not in _FIELDS for part in parts):
         raise ValueError(f"The layout {layout!r} has an unknown field.")
-    return "".join(_FIELDS.get(part, re.escape(part)) for part in parts)
+    return "".join(_FIELDS[part][0] if part in _FIELDS else re.escape(part) for part in parts)
 
 
 def reading(text: str, layouts: Sequence[str]) -> str:
@@ -79,8 +80,11 @@ def _image(cipher: Feistel, text: str) -> str:
     number = f"datediff(to_timestamp_ntz({text}, layout), {_FIRST_DAY})"
     places = let("number", number, f"array(number div {low}, number % {low})")
     day = f"date_add({_FIRST_DAY}, image[0] * {low} + image[1])"
-    # A plain date would be formatted in the session's zone, and some zones have skipped a day.
-    spelled = f"date_format(CAST({day} AS timestamp_ntz), layout)"
+    # date_format would go through the session's time zone, and some zones have skipped a day.
+    fields = " ".join(f"WHEN '{name}' THEN {spelling}" for name, (_, spelling) in _FIELDS.items())
+    parts = f"regexp_extract_all(layout, '{_PART}', 0)"
+    filled = f"transform({parts}, part -> CASE part {fields} ELSE part END)"
+    spelled = let("day", day, f"array_join({filled}, '')")
     return let("image", cipher.permute(places, f"array({high}, {low})"), spelled)
 
 
