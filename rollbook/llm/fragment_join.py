@@ -6,8 +6,9 @@ separately and summed for the pair, so no task needs a whole pair of sets.
 
 Only pairs that share one of their first, rarest shingles can be similar. The sets that share such a
 shingle form a bucket, and a bucket is never paired off in full. Its members take turns, first one,
-then 64 times as many in each pass, and pairs that earlier passes have connected are skipped. Every
-pair that could join two components gets its turn, so the components are exact, while a group of
+then 64 times as many in each pass, and pairs that earlier passes have connected are skipped. The
+members of a bucket's largest component, its home, put off their turns for as long as it is the
+home. After the last pass all others have had theirs, so the components are exact, while a group of
 near copies costs about one comparison for each member.
 """
 
@@ -34,12 +35,13 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = project(sets, "set_id", component="set_id")
     entries, turns = _prefix_entries(segments, threshold), range(0)
     while True:
-        buckets = save(_divided_buckets(entries))
-        if buckets.where(f"members > {turns.start}").isEmpty():
+        buckets = save(_divided_buckets(entries).where(f"members > {turns.start}"))
+        if buckets.isEmpty():
             return members
         entries = save(entries.join(buckets, "shingle"))
         pairs = save(_candidates(entries, turns, threshold))
-        entries = entries.drop("members", "home")
+        waiting = f"waiting AND NOT ({_has_turn(turns)})"
+        entries = derive(entries, without=["members", "home"], waiting=waiting)
         if not pairs.isEmpty():
             similar = overlaps(pairs, segments).where(_suffices("overlap", threshold))
             links = project(similar, left="left_component", right="right_component")
@@ -96,7 +98,8 @@ def _suffices(overlap: str, threshold: Fraction, sizes: str = "left_size + right
 def _prefix_entries(segments: DataFrame, threshold: Fraction) -> DataFrame:
     """The shingles of each set that can be the first that it has in common with a similar one.
 
-    For the smaller set of a pair, that shingle must come ``early``.
+    For the smaller set of a pair, that shingle must come ``early``. Each entry is ``waiting`` until
+    its set has had its turn in the shingle's bucket.
     """
     prefix = f"slice(shingles, 1, int(remaining - {_least_overlap(threshold)} + 1))"
     leading = segments.where(f"remaining >= {_least_overlap(threshold)}")
@@ -109,6 +112,7 @@ def _prefix_entries(segments: DataFrame, threshold: Fraction) -> DataFrame:
         remaining="remaining - place",
         early=_suffices("remaining - place", threshold, "2 * size"),
         component="set_id",
+        waiting="true",
     )
 
 
@@ -130,17 +134,21 @@ def _divided_buckets(entries: DataFrame) -> DataFrame:
     return buckets.where("components > 1").drop("components")
 
 
+def _has_turn(turns: range) -> str:
+    """Whether an entry outside the home is due, in this pass or since one that it spent at home."""
+    turn = "floor(shiftrightunsigned(xxhash64(set_id), 24) / pow(2, 40) * members)"
+    return f"waiting AND component <> home AND {turn} < {turns.stop}"
+
+
 def _candidates(entries: DataFrame, turns: range, threshold: Fraction) -> DataFrame:
     """The pairs of one pass that their sizes, places and signatures do not rule out.
 
     The first pass, without ``turns``, pairs each bucket's home with the rest. After that only sets
     outside the home have a turn, since one of any two unconnected sets is such a set.
     """
-    turn = "floor(shiftrightunsigned(xxhash64(set_id), 24) / pow(2, 40) * members)"
-    later = f"component <> home AND {turn} BETWEEN {turns.start} AND {turns.stop - 1}"
     fields = ("set_id", "size", "signature", "remaining", "component")
     left = project(
-        entries.where(later if turns else "component = home"),
+        entries.where(_has_turn(turns) if turns else "component = home"),
         "shingle",
         early="explode(IF(early, array(true, false), array(true)))",
         **{f"left_{name}": name for name in fields},

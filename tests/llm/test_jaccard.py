@@ -1,12 +1,16 @@
 """Components of similar documents against brute force."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from rollbook.llm.fragment_join import similar_components
 from rollbook.llm.jaccard import drop_near_duplicates, jaccard_components
 from rollbook.llm.queries import jaccard_join
+from rollbook.llm.shingles import signature
 from tests.llm.corpus import ODD_TEXTS, folder, frame, plain_rows, prose, smallest_connected, words
 from tests.staged import values
 
@@ -62,6 +66,42 @@ def test_large_groups_near_the_threshold_lose_no_link(spark):
     assert rows == list(zip(range(len(texts)), map(len, sets), expected))
 
 
+def overtaken_family(start: int) -> list[set[int]]:
+    """A small group that connects at once and a large one that does later, with one link between.
+
+    The first set is the most typical of all that the groups share, but is similar to neither.
+    """
+    unused = iter(range(start, start + 10_000))
+
+    def fresh(count: int) -> set[int]:
+        return {next(unused) for _ in range(count)}
+
+    typical = fresh(70)
+    core = typical | fresh(30)
+    small = core | fresh(16)
+    large = [core | fresh(9), *(core | fresh(10) for _ in range(125))]
+    return [typical, small, *(small | fresh(1) for _ in range(4)), *large]
+
+
+def test_no_link_is_lost_when_a_large_group_overtakes_the_first_home(spark):
+    # Turns follow the hashes of the ids, so the families take theirs in different orders.
+    sets = [one for family in range(12) for one in overtaken_family(10_000 * family)]
+    links = [
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(sets), 2)
+        if 9 * len(one & other) >= 4 * (len(one) + len(other))
+    ]
+    expected = smallest_connected(len(sets), links)
+    assert len(set(expected)) == 2 * 12
+    rows = [
+        (number, len(one), signature(np.array(sorted(one))).tolist(), sorted(one))
+        for number, one in enumerate(sets)
+    ]
+    schema = "set_id long, size long, signature array<long>, shingles array<long>"
+    found = similar_components(spark.createDataFrame(rows, schema), Fraction(4, 5))
+    assert values(found, "set_id", "component") == list(enumerate(expected))
+
+
 ODD_ROWS = [
     *[(4, prose(60, 1))] * 2,
     (None, prose(61, 1)),
