@@ -1,12 +1,13 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-A shared rare line pairs a document with the first document that holds this line. That makes a star
+Every shared line pairs a document with the first document that holds this line. That makes a star
 for each line, never all pairs, so there are no more pairs than lines. Patience diff aligns the line
 hashes of each pair, and the aligned blocks go from the later document. Until that last step only
 hashes move between executors.
 """
 
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,19 +45,13 @@ def remove_common_blocks(
 
 
 def find_common_lines(
-    docs: DataFrame,
-    rare_up_to: int = 100,
-    min_passage_chars: int = 200,
-    min_block_chars: int = 20,
-    section_lines: int = 1000,
+    docs: DataFrame, min_block_chars: int = 20, section_lines: int = 1000
 ) -> DataFrame:
     """For each ``document`` that repeats an earlier one, the ``line_numbers`` to delete, from 0.
 
-    Lines are compared without the spaces, tabs and carriage returns at their ends. A line is rare
-    if it occurs in ``rare_up_to`` places at most. More frequent lines pair documents just as well
-    once they add up to ``min_passage_chars`` or to the whole text. So passages and copies are found
-    however often they occur, while a lone stock phrase does not make documents overlap. Aligned
-    blocks of fewer than ``min_block_chars`` are taken for chance and stay.
+    Lines are compared without the spaces, tabs and carriage returns at their ends. A shared line
+    pairs documents however often it occurs, so what a document loses depends only on the earlier
+    ones. Aligned blocks of fewer than ``min_block_chars`` are taken for chance and stay.
 
     Long texts are paired and aligned in sections of ``section_lines``, to which these sizes then
     apply. That bounds the work for a pair, and leaves out no line.
@@ -66,7 +61,7 @@ def find_common_lines(
     empty and blank texts overlap with nothing, and repeats within a document do not count.
     """
     sections = save(_sections(docs, section_lines))
-    pairs = _overlapping(sections, rare_up_to, min_passage_chars)
+    pairs = _overlapping(sections, min_block_chars)
     sides = pairs.join(sections, "section").join(
         project(sections, source="section", source_lines="lines"), "source"
     )
@@ -98,26 +93,23 @@ def _sections(docs: DataFrame, section_lines: int) -> DataFrame:
     ).distinct()
 
 
-def _overlapping(sections: DataFrame, rare_up_to: int, min_passage_chars: int) -> DataFrame:
-    """Each ``section`` with every ``source`` section in which one of its lines first occurs."""
-    lines = project(
-        project(sections, "*", section_size="aggregate(sizes, 0L, (total, size) -> total + size)"),
-        "section",
-        "section_size",
-        "inline(arrays_zip(lines, sizes)) AS (line, size)",
-    ).where("size > 0")
+def _overlapping(sections: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each ``section`` with every ``source`` section in which one of its lines first occurs.
+
+    A section whose repeated lines together are too short for one block has nothing to lose.
+    """
+    sized_lines = "inline(arrays_zip(lines, sizes)) AS (line, size)"
+    lines = project(sections, "section", sized_lines).where("size > 0")
     shared = summarize(lines, ["line"], places="count(*)", source="min(section)")
     # Joined as a stored table, so that adaptive execution can split a very frequent line.
     repeats = lines.join(save(shared.where("places > 1")), "line")
-    rare = f"places <= {rare_up_to:d}"
     sources = summarize(
         repeats.where("source.document < section.document"),
-        ["section", "section_size"],
-        all_sources="collect_set(source)",
-        rare_sources=f"collect_set(source) FILTER (WHERE {rare})",
-        is_passage=f"sum(IF({rare}, 0, size)) >= {min_passage_chars:d} OR sum(size) = section_size",
-    )
-    return project(sources, "section", source="explode(IF(is_passage, all_sources, rare_sources))")
+        ["section"],
+        sources="collect_set(source)",
+        repeated_chars="sum(size)",
+    ).where(f"repeated_chars >= {min_block_chars:d}")
+    return project(sources, "section", source="explode(sources)")
 
 
 def _align(pairs: pa.StructArray, min_block_chars: int) -> list[dict]:
@@ -125,15 +117,15 @@ def _align(pairs: pa.StructArray, min_block_chars: int) -> list[dict]:
 
 
 def _copied_places(min_block_chars: int, lines: list, sizes: list, source_lines: list) -> list[int]:
-    """One alignment keeps the order of both sides, so moved blocks take a further one."""
-    places = []
-    while copied := [
-        place
-        for block in common_blocks(lines, source_lines)
-        if sum(sizes[block.start : block.stop]) >= max(min_block_chars, 1)
-        for place in block
-    ]:
-        places += copied
-        for place in copied:
+    """One alignment keeps the order of both sides, so moved blocks take a further one.
+
+    Chance blocks can cross a copied one, so they make way when nothing else is aligned.
+    """
+    places, held, least = [], set(source_lines), max(min_block_chars, 1)
+    while sum(size for line, size in zip(lines, sizes) if line in held) >= least:
+        blocks = common_blocks(lines, source_lines)
+        copied = [block for block in blocks if sum(sizes[block.start : block.stop]) >= least]
+        places += chain(*copied)
+        for place in chain(*(copied or blocks)):
             lines[place] = None
     return places

@@ -49,7 +49,7 @@ def test_blocks_go_from_the_later_document(spark, tmp_path):
     assert [row.n_removed_lines for row in rows[:9]] == [0, 4, 2, 3, 0, 0, 3, 0, 2000]
 
 
-def test_frequent_passages_and_copies_go_but_a_stock_phrase_stays(spark):
+def test_frequent_lines_passages_and_copies_go(spark):
     phrase, passage, copy = lines(1), lines(2, 3, 4, 5, 6), lines(7)
     texts = [
         *(f"{lines(100 + n)}\n{phrase}" for n in range(150)),
@@ -58,10 +58,29 @@ def test_frequent_passages_and_copies_go_but_a_stock_phrase_stays(spark):
     ]
     result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
     assert [row.text for row in result] == [
-        *texts[:151], *map(lines, range(301, 450)), copy, *[""] * 149
+        texts[0],
+        *map(lines, range(101, 250)),
+        texts[150],
+        *map(lines, range(301, 450)),
+        copy,
+        *[""] * 149,
     ]
 
 
+def test_a_document_loses_the_same_lines_in_a_small_and_a_large_corpus(spark):
+    for count in (30, 350):
+        texts = [f"{lines(1, 100 + n)}\nok" for n in range(count)]
+        result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
+        shortened = [f"{lines(100 + n)}\nok" for n in range(1, count)]
+        assert [row.text for row in result] == [texts[0], *shortened]
+
+
+def test_short_lines_that_cross_a_copied_one_do_not_hide_it(spark):
+    texts = [f"a\nb\n{lines(1)}", f"{lines(1)}\na\nb"]
+    result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in result] == [texts[0], "a\nb"]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, lines(1, 2)), (5, lines(1)), (5, lines(1)), (7, lines(1, 3)), (7, lines(4))]
     extra = dict.fromkeys(["lines", "document", "n_removed_lines", "n_removed_lines_at"], "mine")
