@@ -21,14 +21,18 @@ from rollbook.llm.rows import TEXT
 
 
 class Notice(NamedTuple):
-    """A phrase that indicates a license, and by how many characters a text may differ from it."""
+    """A phrase that indicates a license, and by how many characters a text may differ from it.
+
+    A ``misspelled`` notice matches only as many whole words as the phrase has, and only if they do
+    not hold the phrase itself. That keeps a short name from being found in "submit license".
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    misspelled: bool = False
 
 
-# The bare names are too short to allow errors.
 LICENSE_NAMES = (
     Notice("mit", "mit license"),
     Notice("apache", "apache license"),
@@ -37,6 +41,9 @@ LICENSE_NAMES = (
 # Wordings from the licenses and from their usual headers.
 NOTICES = (
     *LICENSE_NAMES,
+    Notice("mit", "mit license", 1, misspelled=True),
+    Notice("apache", "apache license", 1, misspelled=True),
+    Notice("gpl", "general public license", 2, misspelled=True),
     Notice("mit", "under the mit license", 1),
     Notice("mit", "permission is hereby granted, free of charge", 4),
     Notice("apache", "apache license, version 2.0", 2),
@@ -117,11 +124,10 @@ class NoticeFinder:
             seed, uses = self.seeds[number]
             for notice, offset in uses:
                 expected[notice].add(last + 1 - len(seed) - offset)
-        matches = [
-            match
-            for notice, starts in expected.items()
-            for match in self._verify(haystack, notice, sorted(starts))
-        ]
+        matches = []
+        for notice, starts in expected.items():
+            verify = self._verify_misspelled if notice.misspelled else self._verify
+            matches += verify(haystack, notice, sorted(starts))
         notices = list(self._locate(text, sorted(matches))) if matches else []
         return {"n_words": haystack.count(" ") - 1, "notices": notices}
 
@@ -138,6 +144,21 @@ class NoticeFinder:
                     yield first, taken - 1, notice, edits
                     break
 
+    def _verify_misspelled(
+        self, haystack: str, notice: Notice, starts: list[int]
+    ) -> Iterator[tuple]:
+        """The runs of whole words near ``starts`` that are a misspelling of the notice."""
+        needle, slack = self.needles[notice], notice.max_edits
+        words = regex.compile(f"(?: [^ ]+){{{needle.count(' ') - 1}}} ")
+        places = {at for start in starts for at in range(max(start - slack, 0), start + slack + 1)}
+        for place in places:
+            found = words.match(haystack, place, place + len(needle) + slack)
+            if found and needle.strip(" ") not in found[0]:
+                for edits, pattern in enumerate(self.patterns[notice]):
+                    if pattern.fullmatch(found[0]):
+                        yield place + 1, found.end() - 2, notice, edits
+                        break
+
     def _locate(self, text: str, matches: list[tuple]) -> Iterator[dict]:
         """Translate places among the spaced words into places in ``text``."""
         spans = [word.span() for word in _WORD.finditer(text)]

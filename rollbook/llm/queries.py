@@ -40,9 +40,10 @@ def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     GNU licenses. ``labels`` adds all other notices, and ``score`` is the best match's similarity.
     """
     names = literals(notice.phrase for notice in LICENSE_NAMES)
+    exact_name = f"notice.phrase IN ({names}) AND notice.edits = 0"
     scanned = scan_licenses(_documents(spark, corpus_dir))
     return project(
-        project(scanned, "*", base=f"filter(notices, notice -> notice.phrase IN ({names}))"),
+        project(scanned, "*", base=f"filter(notices, notice -> {exact_name})"),
         "doc_id",
         "n_words",
         n_base="bigint(size(base))",

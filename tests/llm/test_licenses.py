@@ -1,5 +1,7 @@
 """License notices: exact names, misspelled notices and their spans."""
 
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +51,24 @@ def test_a_misspelled_notice_is_reported_with_its_edits_and_span():
     ]
 
 
+def test_misspelled_names_get_a_label_but_are_not_counted_as_exact(spark, tmp_path):
+    # The misspellings are made up for the test.
+    cases = [
+        ("Apache Licence 2.0", 0, "", "apache", 15 / 16, ["Apache Licence"]),
+        ("The MIT Licence", 0, "", "mit", 12 / 13, ["MIT Licence"]),
+        ("General Public Licence v3", 0, "", "gpl", 23 / 24, ["General Public Licence"]),
+        ("(Genral Public Licens)", 0, "", "gpl", 22 / 24, ["Genral Public Licens"]),
+        ("Apach License MIT License", 1, "mit", "apache,mit", 1, ["Apach License", "MIT License"]),
+        ("Submit licence, permit license", 0, "", "", 0, []),
+    ]
+    corpus = folder(tmp_path, enumerate(case[0] for case in cases))
+    rows = sorted(license_scan(spark, corpus).collect())
+    for row, (text, *labelled, score, spans) in zip(rows, cases, strict=True):
+        assert [row.n_base, row.base_labels, row.labels] == labelled
+        assert row.score == pytest.approx(score)
+        assert [text[span["start"] : span["end"]] for span in json.loads(row.spans)] == spans
+
+
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(CHANGES, max_size=5))
 def test_seeds_miss_no_match_within_the_allowed_edits(changes):
