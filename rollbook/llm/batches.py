@@ -71,6 +71,11 @@ def lists_of(values: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListAr
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
 
 
+def flat(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all ``lists``, one list after the other."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     for name, value in _BATCH_SIZES.items():
         if rows.sparkSession.conf.get(name, None) is None:

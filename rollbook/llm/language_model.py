@@ -3,12 +3,13 @@
     P(word | previous word) = P(its class | previous word's class) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. Exchange
-clustering finds the classes of the frequent words. All rarer words share a class, and the end has
-its own. Emissions are add-one estimates from the exact count of every word, with one more entry in
-the rare class for unseen words. Transitions are smoothed toward the sizes of the classes.
+clustering gives every word a class. It starts with the frequent words alone, which seed the classes,
+and goes on with the whole vocabulary. The end has a class of its own, and so have unseen words.
+Emissions are add-one estimates from the exact count of every word, with one more entry for unseen
+words. Transitions are counted over all bigrams and smoothed toward the sizes of the classes.
 
-The vocabulary grows with the corpus, so it stays a table. Only its bounded head is broadcast, which
-keeps the hot words out of the join that serves all others.
+The vocabulary grows with the corpus, so it stays a table, and its classes do too. Only its bounded
+head is broadcast, which keeps the hot words out of the join that serves all others.
 """
 
 import math
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import lists_of, map_batches, split_words
+from rollbook.llm.batches import flat, lists_of, map_batches, split_words
 from rollbook.llm.rows import save, texts_of
-from rollbook.llm.word_classes import Clustering, cluster_words
+from rollbook.llm.vocabulary_classes import cluster_vocabulary
+from rollbook.llm.word_classes import cluster_words
 from rollbook.operators.frames import project, summarize
 
 # No word is empty, so the empty string can stand for the end of a text in the vocabulary.
@@ -34,15 +36,16 @@ _TRANSITION_PRIOR_WEIGHT = 50
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A trained model. ``vocabulary`` holds each ``word`` with its count ``n``."""
+    """A trained model. ``vocabulary`` holds each ``word`` with its count ``n`` and ``word_class``.
+
+    The last two classes are those of unseen words and of the end.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
-    # The most frequent words with their counts, in descending order.
+    # The vocabulary's most frequent words, in descending order.
     head: pa.Table
-    # The classes of the first words of the head, then those of all other words and of the end.
-    classes: np.ndarray
     # By the classes of two tokens: the log10 probability of the second, less log10(its count + 1).
     steps: np.ndarray
 
@@ -54,30 +57,21 @@ class ClassBigramModel:
         give without any classes. A null or empty text is just the end. Null or repeated ids and
         repeated rows each keep their own row, and other columns are ignored.
         """
-        head = docs.sparkSession.sparkContext.broadcast(self.head)
-        classes, steps = self.classes, self.steps
-        partly_scored = map_batches(
-            texts_of(docs),
-            lambda batch: _score_head(batch, head.value, classes, steps),
-            """doc_id long, n_tokens long, head_words long, head_logs double, step_logs double,
-            tail array<string>""",
-        )
-        rows = save(project(partly_scored, "*", row="monotonically_increasing_id()"))
-        tail_words = project(rows, "row", word="explode(tail)")
-        tails = summarize(
-            tail_words.join(self.vocabulary.hint("shuffle_hash"), "word"),
-            ["row"],
-            tail_words="count(*)",
-            tail_logs="sum(log10(n + 1))",
+        known = docs.sparkSession.sparkContext.broadcast(self.head.select(["n", "word_class"]))
+        texts, steps = _encode(docs, self.head), self.steps
+        sums = map_batches(
+            _look_up_tails(texts, self.vocabulary, "n", "word_class"),
+            lambda batch: _sum_logs(batch, known.value, steps),
+            "doc_id long, n_tokens long, known_words long, word_logs double, step_logs double",
         )
         end_count = self._end_count()
-        logs = f"head_logs + coalesce(tail_logs, 0) + log10({end_count + 1}L)"
+        logs = f"word_logs + log10({end_count + 1}L)"
         unigram_total = math.log10(self.n_tokens + self.n_types + 1)
         scored = project(
-            rows.drop("tail").join(tails, "row", "left"),
+            sums,
             "doc_id",
             "n_tokens",
-            n_known=f"head_words + coalesce(tail_words, 0) + {min(end_count, 1)}",
+            n_known=f"known_words + {min(end_count, 1)}",
             unigram_score=f"{logs} - n_tokens * {unigram_total!r}D",
             score=f"{logs} + step_logs",
         )
@@ -91,33 +85,55 @@ class ClassBigramModel:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 5000,
+    seed_words: int = 5000,
     exchange_steps: int = 8,
     head_words: int = 250_000,
+    vocabulary_steps: int = 2,
 ) -> ClassBigramModel:
-    """Learn a model from every token of ``docs``.
+    """Learn a model from every token of ``docs``, with every word in one of ``n_classes``.
 
-    The ``clustered_words`` most frequent words are divided into ``n_classes`` in ``exchange_steps``
-    steps. At most ``head_words`` are broadcast, which changes no score. Every row counts, also if
-    it repeats or has no id, and a null text is empty. Without any row, all tokens are unknown.
+    The ``seed_words`` most frequent words are clustered first, in ``exchange_steps`` steps. Then
+    each other word joins its best class, and ``vocabulary_steps`` more steps go over all words.
+    At most ``head_words`` are broadcast, which changes no score. Every row counts, also if it
+    repeats or has no id, and a null text is empty. Without any row, all tokens are unknown.
     """
-    texts = texts_of(docs).select("text")
-    counts = map_batches(texts, _count_words, "word string, n long")
-    vocabulary = save(summarize(counts, ["word"], n="sum(n)"))
-    totals = summarize(vocabulary, [], tokens="coalesce(sum(n), 0)", types="count(*)").first()
-
-    head = _most_frequent(vocabulary, max(head_words, clustered_words))
-    clustered = pa.array(head["word"][:clustered_words].to_pylist(), pa.string())
+    counts = map_batches(texts_of(docs).select("text"), _count_words, "word string, n long")
+    counted = summarize(counts, ["word"], n="sum(n)")
+    words = save(project(counted, "*", id="monotonically_increasing_id()"))
+    n_tokens, n_types, end_id = summarize(
+        words,
+        [],
+        tokens="coalesce(sum(n), 0)",
+        types="count(*)",
+        end_id=f"coalesce(max(id) FILTER (WHERE word = '{END}'), 0)",
+    ).first()
+
+    head = _most_frequent(words, max(head_words, seed_words))
+    texts, n_seeds = _encode(docs, head), min(seed_words, len(head))
     pairs = map_batches(
-        texts, lambda batch: _count_bigrams(batch, clustered), "left int, right int, n long"
+        texts.select("ranks"),
+        lambda batch: _count_seed_bigrams(batch, n_seeds),
+        "left int, right int, n long",
     )
     bigrams = summarize(pairs, ["left", "right"], n="sum(n)")
-    clustering = cluster_words(bigrams, len(clustered), 2, n_classes, exchange_steps)
-    rare_types = max(totals.types - len(clustered) - 1, 0)
-    steps = _smoothed_steps(clustering, rare_types)
-    return ClassBigramModel(
-        vocabulary, totals.tokens, totals.types, head, clustering.classes, steps
+    seeds = cluster_words(bigrams, n_seeds, 2, n_classes, exchange_steps)
+
+    head_ids = docs.sparkSession.sparkContext.broadcast(head.select(["id"]))
+    classes, transitions = cluster_vocabulary(
+        words,
+        _look_up_tails(texts, words, "id"),
+        lambda batch: _with_ends(batch, _per_word(batch, head_ids.value, "id"), end_id),
+        np.r_[head["id"].to_numpy()[:n_seeds], end_id],
+        seeds._replace(classes=np.delete(seeds.classes, -2)),
+        vocabulary_steps,
     )
+    vocabulary = save(words.join(classes.hint("shuffle_hash"), "id").drop("id"))
+    types = np.zeros(len(transitions))
+    for row in summarize(vocabulary, ["word_class"], types="count(*)").collect():
+        types[row.word_class] = row.types
+    head = _most_frequent(vocabulary, len(head))
+    steps = _smoothed_steps(transitions, types)
+    return ClassBigramModel(vocabulary, n_tokens, n_types, head, steps)
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -133,14 +149,14 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return top.toArrow().combine_chunks()
 
 
-def _smoothed_steps(clustering: Clustering, rare_types: int) -> np.ndarray:
-    counts = clustering.transitions
-    types = np.bincount(clustering.classes, minlength=len(counts))
-    types[clustering.classes[-2]] = rare_types + 1
-    emissions = counts.sum(0) + types
-    prior = _TRANSITION_PRIOR_WEIGHT / emissions.sum()
+def _smoothed_steps(counts: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """No count tells where unseen words occur, so they get their add-one share after any class."""
+    emissions = counts.sum(0) + np.r_[types[:-2], 0, 1]
+    prior, unseen = _TRANSITION_PRIOR_WEIGHT / emissions.sum(), 1 / (emissions.sum() + 1)
     seen = counts.sum(1, keepdims=True) + _TRANSITION_PRIOR_WEIGHT
-    return np.log10((counts / np.maximum(emissions, 1) + prior) / seen)
+    steps = (1 - unseen) * (counts / np.maximum(emissions, 1) + prior) / seen
+    steps[:, -2] = unseen
+    return np.log10(steps)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -157,33 +173,74 @@ def _ranks(words: pa.DictionaryArray, known: pa.Array) -> np.ndarray:
     return places.to_numpy()[words.indices.to_numpy()]
 
 
-def _symbols(ranks: np.ndarray, lengths: np.ndarray, n_clustered: int) -> np.ndarray:
-    """The texts as one run of clustered words, rare words and ends, which opens with an end."""
-    places = np.r_[0, np.cumsum(lengths)]
-    return np.insert(np.minimum(ranks, n_clustered).astype(np.int64), places, n_clustered + 1)
+def _encode(docs: DataFrame, head: pa.Table) -> DataFrame:
+    """Each ``row`` with the ``ranks`` of its words in the head, and its other words as ``tail``."""
+    known = docs.sparkSession.sparkContext.broadcast(head["word"])
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        words, lengths = split_words(batch["text"])
+        ranks = _ranks(words, known.value)
+        owners, in_tail = np.repeat(np.arange(len(batch)), lengths), ranks == len(known.value)
+        tail_lengths = np.bincount(owners[in_tail], minlength=len(batch))
+        return {
+            "doc_id": batch["doc_id"],
+            "ranks": lists_of(ranks, lengths),
+            "tail": lists_of(words.filter(in_tail).dictionary_decode(), tail_lengths),
+        }
+
+    rows = map_batches(texts_of(docs), encode, "doc_id long, ranks array<int>, tail array<string>")
+    return save(project(rows, "*", row="monotonically_increasing_id()"))
+
+
+def _look_up_tails(texts: DataFrame, vocabulary: DataFrame, *fields: str) -> DataFrame:
+    """``texts`` with the ``place`` and ``fields`` of each tail word ``found`` in the vocabulary."""
+    words = project(texts, "row", "posexplode(tail) AS (place, word)")
+    known = words.join(vocabulary.hint("shuffle_hash"), "word").select("row", "place", *fields)
+    entries = f"collect_list(struct(place, {', '.join(fields)}))"
+    found = summarize(known.repartition("row"), ["row"], found=entries)
+    return texts.drop("tail").join(found, "row", "left")
+
+
+def _per_word(batch: pa.RecordBatch, head: pa.Table, field: str, unseen: int = 0) -> np.ndarray:
+    """A ``field`` of the vocabulary for each word of the texts, from the head or as looked up."""
+    ranks, found = flat(batch["ranks"]), batch["found"].flatten()
+    values = np.r_[head[field].to_numpy(), unseen][ranks]
+    tail = np.flatnonzero(ranks == len(head))
+    tail_starts = tail.searchsorted(np.r_[0, np.cumsum(_lengths(batch))])
+    owners = pc.list_parent_indices(batch["found"]).to_numpy()
+    places = tail[tail_starts[owners] + found.field("place").to_numpy()]
+    values[places] = found.field(field).to_numpy()
+    return values
+
+
+def _lengths(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.list_value_length(batch["ranks"]).to_numpy().astype(np.int64)
+
+
+def _with_ends(batch: pa.RecordBatch, words: np.ndarray, end: int) -> np.ndarray:
+    """The texts as one run of their ``words`` and ends, which opens with an ``end``."""
+    return np.insert(words.astype(np.int64), np.r_[0, np.cumsum(_lengths(batch))], end)
 
 
-def _count_bigrams(batch: pa.RecordBatch, clustered: pa.Array) -> dict:
-    words, lengths = split_words(batch["text"])
-    symbols, width = _symbols(_ranks(words, clustered), lengths, len(clustered)), len(clustered) + 2
+def _count_seed_bigrams(batch: pa.RecordBatch, n_seeds: int) -> dict:
+    """Bigrams in which one symbol stands for the words that have no class yet."""
+    symbols = _with_ends(batch, np.minimum(flat(batch["ranks"]), n_seeds), n_seeds + 1)
+    width = n_seeds + 2
     pairs, counts = np.unique(symbols[:-1] * width + symbols[1:], return_counts=True)
     return {"left": pairs // width, "right": pairs % width, "n": counts}
 
 
-def _score_head(batch: pa.RecordBatch, head: pa.Table, classes: np.ndarray, steps: np.ndarray):
-    """Sum all that the head can tell about each text, and list its words outside the head."""
-    words, lengths = split_words(batch["text"])
-    ranks = _ranks(words, head["word"])
-    path = classes[_symbols(ranks, lengths, len(classes) - 2)]
-    rows = np.arange(len(batch))
-    owners, in_tail = np.repeat(rows, lengths), ranks == len(head)
-    tail_lengths = np.bincount(owners[in_tail], minlength=len(batch))
-    logs = np.log10(np.r_[head["n"].to_numpy(), 0] + 1)
+def _sum_logs(batch: pa.RecordBatch, head: pa.Table, steps: np.ndarray) -> dict:
+    """For each text, the sums over the counts of its words and over the steps between classes."""
+    unseen, end = len(steps) - 2, len(steps) - 1
+    counts = _per_word(batch, head, "n")
+    path = _with_ends(batch, _per_word(batch, head, "word_class", unseen), end)
+    rows, lengths = np.arange(len(batch)), _lengths(batch)
+    owners = np.repeat(rows, lengths)
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": lengths + 1,
-        "head_words": lengths - tail_lengths,
-        "head_logs": np.bincount(owners, logs[ranks], len(batch)),
+        "known_words": np.bincount(owners[counts > 0], minlength=len(batch)),
+        "word_logs": np.bincount(owners, np.log10(counts + 1), len(batch)),
         "step_logs": np.bincount(np.repeat(rows, lengths + 1), steps[path[:-1], path[1:]]),
-        "tail": lists_of(words.filter(in_tail).dictionary_decode(), tail_lengths),
     }

@@ -28,7 +28,12 @@ class Clustering(NamedTuple):
 
     def log_likelihood(self) -> float:
         """The part of the corpus's log-likelihood that depends on the classes."""
-        return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(1)).sum()
+        return log_likelihood(self.transitions)
+
+
+def log_likelihood(transitions: np.ndarray) -> float:
+    """The part of a corpus's log-likelihood that depends on its class ``transitions``."""
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(1)).sum()
 
 
 def cluster_words(
@@ -91,6 +96,49 @@ def move_gains(transitions: np.ndarray, home: int, context: np.ndarray) -> np.nd
     return gains - gains[home]
 
 
+def many_move_gains(transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """A row of ``move_gains`` for each of many words.
+
+    A row of ``contexts`` counts each class after the word, then each before it, then itself.
+    """
+    width, words = len(transitions), np.arange(len(homes))
+    following, preceding, itself = contexts[:, :width], contexts[:, width:-1], contexts[:, -1]
+    after, before = following[words, homes], preceding[words, homes]
+    # For each cell of a context, the transitions that it adds to in each class.
+    lines = np.r_[transitions.T, transitions]
+    sizes, within = transitions.sum(1), transitions.diagonal()
+
+    # Most words are rare and have the same small counts, so equal terms are worked out once.
+    count = following.sum(1) + itself
+    distinct, which = np.unique(count, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+    rows, cells = np.nonzero(contexts[:, :-1])
+    abroad = cells % width != homes[rows]
+    rows, cells = rows[abroad], cells[abroad]
+    added = contexts[rows, cells]
+    distinct, which = np.unique(added.astype(np.int64) * len(lines) + cells, return_inverse=True)
+    terms = _growth(lines[distinct % len(lines)], (distinct // len(lines))[:, None])
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    gains[rows[starts]] += np.add.reduceat(terms[which], starts)
+
+    # Transitions to and from the home class shrink when the word leaves it.
+    for own, line, opposite in ((after, homes, preceding), (before, width + homes, following)):
+        some = np.flatnonzero(own)
+        gains[some] += _growth(lines[line[some]] - opposite[some], own[some, None])
+    some, targets = np.nonzero(following * preceding + itself[:, None])
+    ahead, behind = following[some, targets], preceding[some, targets]
+    gains[some, targets] += _growth(within[targets] + ahead, behind + itself[some])
+    gains[some, targets] -= _growth(within[targets], behind)
+
+    staying = (
+        2 * _growth(sizes[homes], -count)
+        - _growth(within[homes], -(after + before + itself))
+        - np.bincount(rows, _growth(lines[cells, homes[rows]], -added), len(homes))
+    )
+    gains[words, homes] = staying
+    return gains - staying[:, None]
+
+
 def _exchange(
     neighbours: DataFrame, current: Clustering, moving: np.ndarray, n_classes: int
 ) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.llm.language_model import train_class_model
 from rollbook.llm.queries import lm_scoring
-from rollbook.llm.word_classes import Clustering, move_gains
+from rollbook.llm.word_classes import Clustering, many_move_gains, move_gains
 from tests.llm.corpus import ODD_TEXTS, folder, frame, plain_rows, prose
 
 PARTS_OF_SPEECH = [["the", "a", "no"], ["cat", "dog", "owl", "fox"], ["sees", "bites", "likes"]]
@@ -19,13 +19,17 @@ def sentence(seed: int) -> str:
     return " ".join(draw.choice(PARTS_OF_SPEECH[part]) for part in (0, 1, 2, 0, 1))
 
 
+def classes_of(model) -> dict[str, int]:
+    return dict(model.vocabulary.select("word", "word_class").collect())
+
+
 TRAINING = [*enumerate(map(sentence, range(200))), (200, "Rare words, rare"), (201, None)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = frame(spark, TRAINING, word="old", n="old")
-    return train_class_model(docs, n_classes=3, clustered_words=10, head_words=10)
+    return train_class_model(docs, n_classes=3, seed_words=10, head_words=10)
 
 
 def test_move_gains_are_the_changes_of_the_likelihood():
@@ -48,19 +52,49 @@ def test_move_gains_are_the_changes_of_the_likelihood():
         assert gains == pytest.approx(moved - clustering(classes).log_likelihood(), abs=1e-8)
 
 
+def test_many_words_at_once_have_the_gains_of_each_alone():
+    draw = np.random.default_rng(4)
+    _, text = np.unique(draw.zipf(1.5, 400), return_inverse=True)
+    homes = draw.integers(0, 4, text.max() + 1)
+    bigrams, members = np.zeros((len(homes), len(homes))), np.eye(5)[homes]
+    np.add.at(bigrams, (text, np.roll(text, -1)), 1)
+    transitions, itself = members.T @ bigrams @ members, np.diag(bigrams.diagonal())
+    sides = np.stack([bigrams - itself, bigrams.T - itself, itself], 1) @ members
+    alone = np.array([move_gains(transitions, *word) for word in zip(homes, sides)])
+    contexts = np.c_[sides[:, 0], sides[:, 1], bigrams.diagonal()]
+    assert many_move_gains(transitions, homes, contexts) == pytest.approx(alone, abs=1e-8)
+
+
 def test_exchange_finds_the_parts_of_speech(model):
-    classes = dict(zip(model.head["word"].to_pylist(), model.classes))
+    classes = classes_of(model)
     assert sorted(sorted({classes[word] for word in part}) for part in PARTS_OF_SPEECH) == [
         [0], [1], [2]
     ]
 
 
+def test_the_order_of_words_counts_however_far_down_the_vocabulary_they_are(spark):
+    texts = [f"the {n}noun {n * step % 3001}verb so" for n in range(3001) for step in (1, 2, 3)]
+    model = train_class_model(frame(spark, enumerate(texts)), n_classes=4, head_words=5500)
+    rows = enumerate(["the 999noun 999verb so", "the 999verb 999noun so"])
+    grammatical, swapped = sorted(model.score(frame(spark, rows)).collect())
+    assert grammatical.score > swapped.score + 1
+
+    classes, counts = classes_of(model), np.zeros((6, 6))
+    assert {classes[word] for word in classes if word} == {0, 1, 2, 3}
+    path = [5, *(classes[word] for text in texts for word in [*text.split(), ""])]
+    np.add.at(counts, (path[:-1], path[1:]), 1)
+    emissions = counts.sum(0) + np.bincount(list(classes.values()))
+    for home in (0, 1, 2, 3, 5):
+        shares = counts[home] / counts[home].sum()
+        assert emissions * 10 ** model.steps[home] == pytest.approx(shares, abs=0.02)
+
+
 def test_after_any_class_the_probabilities_add_up_to_one(model):
-    counts = dict(model.vocabulary.collect())
-    classes = {"": model.classes[-1], **dict(zip(model.head["word"].to_pylist(), model.classes))}
+    counts = dict(model.vocabulary.select("word", "n").collect())
+    classes = classes_of(model)
     for steps in model.steps:
         total = sum(
-            (counts.get(word, 0) + 1) * 10 ** steps[classes.get(word, model.classes[-2])]
+            (counts.get(word, 0) + 1) * 10 ** steps[classes.get(word, -2)]
             for word in [*counts, "unseen"]
         )
         assert total == pytest.approx(1)
@@ -73,9 +107,9 @@ def test_scores_of_unseen_texts_with_odd_ids(spark, model):
     assert shuffled.unigram_score == pytest.approx(grammatical.unigram_score)
     assert shuffled.score < grammatical.unigram_score < grammatical.score
     assert grammatical.perplexity < 5
-    rare, end = model.classes[-2:]
+    rare, unseen, end = classes_of(model)["rare"], -2, -1
     counts = math.log10((2 + 1) * (0 + 1) * (len(TRAINING) + 1))
-    expected = counts + model.steps[[end, rare, rare], [rare, rare, end]].sum()
+    expected = counts + model.steps[[end, rare, unseen], [rare, unseen, end]].sum()
     assert [(row.n_tokens, row.n_known, row.score) for row in scored if not row.doc_id] == [
         (3, 2, pytest.approx(expected))
     ] * 2
