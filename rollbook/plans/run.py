@@ -71,7 +71,7 @@ class Run:
         """
         staging = Staging(spark, staging_dir)
         tune(spark)
-        size_shuffles(staging.root)
+        size_shuffles(spark, staging.root.size())
         root = Folder(spark, warehouse_dir) if warehouse_dir else scratch_folder(spark)
         warehouse = Warehouse(root)
         chosen = Settings(**settings)

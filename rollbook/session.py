@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,12 @@ _MAX_SHUFFLE_PARTITIONS = 200_000
 # The number that an earlier run chose, so that the next does not take it for the session's own.
 _OWN_SHUFFLE_PARTITIONS = "spark.rollbook.shuffle.partitions"
 _INPUT_BYTES_PER_FILE = 8 * 2**20
-# Readers and writers hold a whole row group in memory.
-_SCRATCH_FORMAT = {"parquet.block.size": 8 * 2**20}
+# Readers and writers hold a whole row group in memory, and a few rows may be enough to fill one.
+_SCRATCH_FORMAT = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 2}
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
+
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 _RUNTIME_DEFAULTS = {
     # Fact loads chain joins on one key. Spark splits a hot key in such a chain only if it may add
@@ -60,11 +65,11 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def size_shuffles(staged: Folder) -> None:
-    """Fit the number of shuffle partitions to the staged data, unless the session has its own."""
-    spark, name = staged.spark, "spark.sql.shuffle.partitions"
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Fit the number of shuffle partitions to a job's input, unless the session has its own."""
+    name = "spark.sql.shuffle.partitions"
     if spark.conf.get(name, None) in (None, spark.conf.get(_OWN_SHUFFLE_PARTITIONS, None)):
-        needed = min(staged.size() // _STAGED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        needed = min(stored_bytes // _STAGED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
         for setting in (_OWN_SHUFFLE_PARTITIONS, name):
             spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
 
@@ -102,12 +107,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     creating nearly empty files, the number of files follows the bytes that ``rows`` is made from.
     """
     spark = rows.sparkSession
-    files = max(_input_bytes(rows) // _INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
-    path = (scratch_folder(spark) / "rows").path
+    files = max(input_bytes(rows) // _INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    folder = scratch_folder(spark)
+    path = (folder / "rows").path
     rows.coalesce(min(files, 2**31 - 1)).write.options(**_SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _materialized[written] = folder
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the disk of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _materialized.pop(table).remove_temporary()
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` is made from, as far as Spark knows it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    sizes = (int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)

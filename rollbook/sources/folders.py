@@ -11,6 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -61,6 +62,14 @@ class Folder:
             raise FileExistsError(self.path)
         files.mkdirs(path)
         files.deleteOnExit(path)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove early the folder that this very object's ``make_temporary`` created."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} is not a temporary folder of this application.")
+        files, path = self._locate()
+        files.delete(path, True)
 
     def _locate(self) -> tuple:
         context = self.spark.sparkContext

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from rollbook.operators.frames import constant_rows
-from rollbook.session import scratch_folder
+from rollbook.session import discard, materialize, scratch_folder
 from rollbook.sources.folders import Folder
 from rollbook.sources.warehouse import Table, Warehouse
 from tests.staged import values
@@ -92,3 +92,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_scratch_table_of_this_application_can_be_discarded(spark, warehouse):
+    written = materialize(warehouse.read(FACTS))
+    file = Folder(spark, written.inputFiles()[0])
+    assert file.exists()
+    discard(written)
+    assert not file.exists()
+    with pytest.raises(KeyError):
+        discard(warehouse.read(FACTS))
+    with pytest.raises(PermissionError):
+        warehouse.root.remove_temporary()
