@@ -1,10 +1,13 @@
 """Running Python on Arrow batches of bounded size, and splitting such batches into words."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,6 +57,28 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    work: Callable[[int, Iterator[pa.RecordBatch]], Iterable[Output]],
+    schema: str,
+) -> DataFrame:
+    """What ``work`` makes of the rows with each integer ``key``, which it reads in sorted parts."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]):
+                yield int(keys[start]), batch.slice(start, stop - start)
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
+        for value, group in groupby(parts(batches), itemgetter(0)):
+            yield from work(value, map(itemgetter(1), group))
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key, order), outputs, schema)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of ``texts`` in order, with A-Z in lower case, and how many each text has.
 
@@ -66,6 +91,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.bincount(owners, minlength=len(texts))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def lists_of(values: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
@@ -76,6 +107,39 @@ def flat(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def packed(numbers: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like ``lists_of``, but as binary values, which Spark moves without looking inside."""
+    offsets = np.r_[0, np.cumsum(lengths) * numbers.itemsize].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(numbers))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpacked(values: pa.BinaryArray, dtype: type) -> np.ndarray:
+    """The numbers in all ``packed`` values, one after the other."""
+    return np.frombuffer(concatenated(values)[0].as_buffer(), dtype)
+
+
+def concatenated(values: pa.Array) -> pa.Array:
+    """One text or binary value made of all ``values`` that are not null."""
+    present = values.drop_null()
+    return pc.binary_join(lists_of(present, [len(present)]), pa.scalar("").cast(values.type))
+
+
+def sealed(columns: Mapping[str, Iterable] | pa.RecordBatch) -> bytes:
+    """A small table as one compressed value."""
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def opened(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """The table that was ``sealed`` in ``value``."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(value.as_buffer(), options=options).read_next_batch()
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     for name, value in _BATCH_SIZES.items():
         if rows.sparkSession.conf.get(name, None) is None:

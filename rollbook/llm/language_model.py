@@ -8,12 +8,13 @@ and goes on with the whole vocabulary. The end has a class of its own, and so ha
 Emissions are add-one estimates from the exact count of every word, with one more entry for unseen
 words. Transitions are counted over all bigrams and smoothed toward the sizes of the classes.
 
-The vocabulary grows with the corpus, so it stays a table, and its classes do too. Only its bounded
-head is broadcast, which keeps the hot words out of the join that serves all others.
+The vocabulary grows with the corpus, so it stays a table, and its classes do too. Only the seeds
+and the transitions between classes, whose numbers are parameters, go to every task.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,132 +22,143 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import flat, lists_of, map_batches, split_words
-from rollbook.llm.rows import save, texts_of
+from rollbook.llm.batches import flat, opened
+from rollbook.llm.vocabulary import (
+    END,
+    UNSEEN,
+    Run,
+    Vocabulary,
+    count_words,
+    encode_runs,
+    map_rows,
+    training_tokens,
+)
 from rollbook.llm.vocabulary_classes import cluster_vocabulary
 from rollbook.llm.word_classes import cluster_words
 from rollbook.operators.frames import project, summarize
+from rollbook.session import discard
 
-# No word is empty, so the empty string can stand for the end of a text in the vocabulary.
-END = ""
-
-_MAX_HEAD_WORD_BYTES = 64
+_MAX_SEED_WORD_BYTES = 64
 _TRANSITION_PRIOR_WEIGHT = 50
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A trained model. ``vocabulary`` holds each ``word`` with its count ``n`` and ``word_class``.
-
-    The last two classes are those of unseen words and of the end.
-    """
+    """A trained model. The last two classes are those of unseen words and of the end."""
 
-    vocabulary: DataFrame
+    words: Vocabulary
     n_tokens: int
     n_types: int
-    # The vocabulary's most frequent words, in descending order.
-    head: pa.Table
     # By the classes of two tokens: the log10 probability of the second, less log10(its count + 1).
     steps: np.ndarray
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Each ``word`` with its count ``n`` and its ``word_class``."""
+        return self.words.map_shards(_columns, "word string, n long, word_class int")
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row, its ``doc_id`` and how probable its whole text is.
+        """For each row, its ``doc_id`` and how probable its whole text is, however long.
 
         ``score`` is the log10 probability, and ``perplexity`` follows from it and ``n_tokens``.
         ``n_known`` counts the tokens seen in training, and ``unigram_score`` is what add-one counts
         give without any classes. A null or empty text is just the end. Null or repeated ids and
-        repeated rows each keep their own row, and other columns are ignored.
+        repeated rows each keep their own row, other columns are ignored, and an empty table gives
+        no rows.
         """
-        known = docs.sparkSession.sparkContext.broadcast(self.head.select(["n", "word_class"]))
-        texts, steps = _encode(docs, self.head), self.steps
-        sums = map_batches(
-            _look_up_tails(texts, self.vocabulary, "n", "word_class"),
-            lambda batch: _sum_logs(batch, known.value, steps),
-            "doc_id long, n_tokens long, known_words long, word_logs double, step_logs double",
+        return self.score_runs(encode_runs(docs))
+
+    def score_runs(self, runs: DataFrame) -> DataFrame:
+        """Like ``score``, for texts that ``encode_runs`` has already split into words."""
+        sums = self.words.map_runs(
+            runs,
+            ("n", "word_class"),
+            partial(_sum_logs, steps=self.steps),
+            "doc_id long, n_tokens long, n_known long, word_logs double, step_logs double",
         )
-        end_count = self._end_count()
-        logs = f"word_logs + log10({end_count + 1}L)"
         unigram_total = math.log10(self.n_tokens + self.n_types + 1)
         scored = project(
             sums,
             "doc_id",
             "n_tokens",
-            n_known=f"known_words + {min(end_count, 1)}",
-            unigram_score=f"{logs} - n_tokens * {unigram_total!r}D",
-            score=f"{logs} + step_logs",
+            "n_known",
+            unigram_score=f"word_logs - n_tokens * {unigram_total!r}D",
+            score="word_logs + step_logs",
         )
         return project(scored, "*", perplexity="pow(10, -score / n_tokens)")
 
-    def _end_count(self) -> int:
-        ends = self.vocabulary.where(F.col("word") == END)
-        return summarize(ends, [], n="coalesce(sum(n), 0)").first().n
+
+def train_class_model(docs: DataFrame, **training) -> ClassBigramModel:
+    """Learn a model from every token of ``docs``. Further arguments go to ``train_on_runs``."""
+    runs = encode_runs(docs)
+    model = train_on_runs(runs, **training)
+    discard(runs)
+    return model
+
+
+def score_corpus(docs: DataFrame, held_out: str, **training) -> tuple[ClassBigramModel, DataFrame]:
+    """A model of the rows that the SQL condition ``held_out`` leaves, and its scores for all rows.
+
+    The texts are read and split only once. Further arguments go to ``train_on_runs``.
+    """
+    runs = encode_runs(docs, training=f"({held_out}) IS NOT TRUE")
+    model = train_on_runs(runs, **training)
+    return model, model.score_runs(runs)
 
 
-def train_class_model(
-    docs: DataFrame,
+def train_on_runs(
+    runs: DataFrame,
     n_classes: int = 64,
     seed_words: int = 5000,
     exchange_steps: int = 8,
-    head_words: int = 250_000,
     vocabulary_steps: int = 2,
 ) -> ClassBigramModel:
-    """Learn a model from every token of ``docs``, with every word in one of ``n_classes``.
+    """Learn a model from the training texts of ``runs``, with every word in one of ``n_classes``.
 
     The ``seed_words`` most frequent words are clustered first, in ``exchange_steps`` steps. Then
     each other word joins its best class, and ``vocabulary_steps`` more steps go over all words.
-    At most ``head_words`` are broadcast, which changes no score. Every row counts, also if it
-    repeats or has no id, and a null text is empty. Without any row, all tokens are unknown.
+    Equally frequent words rank by their spelling, and equally good classes by their number, so the
+    model does not depend on partitioning. Every row counts with its whole text, also if it repeats
+    or has no id, and a null text is empty. Without any row, all tokens are unknown.
     """
-    counts = map_batches(texts_of(docs).select("text"), _count_words, "word string, n long")
-    counted = summarize(counts, ["word"], n="sum(n)")
-    words = save(project(counted, "*", id="monotonically_increasing_id()"))
-    n_tokens, n_types, end_id = summarize(
-        words,
-        [],
-        tokens="coalesce(sum(n), 0)",
-        types="count(*)",
-        end_id=f"coalesce(max(id) FILTER (WHERE word = '{END}'), 0)",
-    ).first()
-
-    head = _most_frequent(words, max(head_words, seed_words))
-    texts, n_seeds = _encode(docs, head), min(seed_words, len(head))
-    pairs = map_batches(
-        texts.select("ranks"),
-        lambda batch: _count_seed_bigrams(batch, n_seeds),
-        "left int, right int, n long",
-    )
+    counted = count_words(runs)
+    frequent = _most_frequent(counted, seed_words)
+    pairs = map_rows(runs, partial(_count_seed_bigrams, frequent), "left int, right int, n long")
     bigrams = summarize(pairs, ["left", "right"], n="sum(n)")
-    seeds = cluster_words(bigrams, n_seeds, 2, n_classes, exchange_steps)
-
-    head_ids = docs.sparkSession.sparkContext.broadcast(head.select(["id"]))
-    classes, transitions = cluster_vocabulary(
-        words,
-        _look_up_tails(texts, words, "id"),
-        lambda batch: _with_ends(batch, _per_word(batch, head_ids.value, "id"), end_id),
-        np.r_[head["id"].to_numpy()[:n_seeds], end_id],
+    seeds = cluster_words(bigrams, len(frequent), 2, n_classes, exchange_steps)
+    words, transitions = cluster_vocabulary(
+        runs,
+        counted,
+        pa.concat_arrays([frequent, pa.array([END])]),
         seeds._replace(classes=np.delete(seeds.classes, -2)),
         vocabulary_steps,
     )
-    vocabulary = save(words.join(classes.hint("shuffle_hash"), "id").drop("id"))
+    discard(counted.shards)
     types = np.zeros(len(transitions))
-    for row in summarize(vocabulary, ["word_class"], types="count(*)").collect():
+    sizes = words.map_shards(_class_sizes, "word_class int, types long")
+    for row in summarize(sizes, ["word_class"], types="sum(types)").collect():
         types[row.word_class] = row.types
-    head = _most_frequent(vocabulary, len(head))
     steps = _smoothed_steps(transitions, types)
-    return ClassBigramModel(vocabulary, n_tokens, n_types, head, steps)
+    return ClassBigramModel(words, int(transitions.sum()), int(types.sum()), steps)
+
+
+def _most_frequent(vocabulary: Vocabulary, limit: int) -> pa.Array:
+    def leaders(words: pa.RecordBatch) -> dict:
+        sizes = pc.binary_length(words["word"]).to_numpy()
+        fit = words.filter((sizes > 0) & (sizes <= _MAX_SEED_WORD_BYTES))
+        return _columns(fit.sort_by([("n", "descending"), ("word", "ascending")])[:limit])
 
+    ranked = vocabulary.map_shards(leaders, "word string, n long").orderBy(F.desc("n"), "word")
+    return pa.array([row.word for row in ranked.take(limit)], pa.string())
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The top words. Counts are first binned, so that the long tail takes no part in the sort."""
-    words = vocabulary.where(f"octet_length(word) BETWEEN 1 AND {_MAX_HEAD_WORD_BYTES}")
-    binned = project(words, "n", bin="floor(8 * log2(n))")
-    bins = summarize(binned, ["bin"], lowest="min(n)", words="count(*)").collect()
-    lowest = found = 0
-    for row in sorted(bins, reverse=True):
-        if found < limit:
-            lowest, found = row.lowest, found + row.words
-    top = words.where(f"n >= {lowest}").orderBy(F.desc("n"), "word").limit(limit)
-    return top.toArrow().combine_chunks()
+
+def _columns(words: pa.RecordBatch) -> dict:
+    return dict(zip(words.schema.names, words.columns))
+
+
+def _class_sizes(words: pa.RecordBatch) -> dict:
+    classes, sizes = np.unique(words["word_class"].to_numpy(), return_counts=True)
+    return {"word_class": classes, "types": sizes}
 
 
 def _smoothed_steps(counts: np.ndarray, types: np.ndarray) -> np.ndarray:
@@ -159,88 +171,26 @@ def _smoothed_steps(counts: np.ndarray, types: np.ndarray) -> np.ndarray:
     return np.log10(steps)
 
 
-def _count_words(batch: pa.RecordBatch) -> dict:
-    words, _ = split_words(batch["text"])
-    return {
-        "word": pa.concat_arrays([words.dictionary, pa.array([END], words.dictionary.type)]),
-        "n": np.r_[np.bincount(words.indices.to_numpy()), len(batch)],
-    }
-
-
-def _ranks(words: pa.DictionaryArray, known: pa.Array) -> np.ndarray:
-    """The place of each word among the ``known`` ones, or their number if it is none of them."""
-    places = pc.index_in(words.dictionary, known).fill_null(len(known))
-    return places.to_numpy()[words.indices.to_numpy()]
-
-
-def _encode(docs: DataFrame, head: pa.Table) -> DataFrame:
-    """Each ``row`` with the ``ranks`` of its words in the head, and its other words as ``tail``."""
-    known = docs.sparkSession.sparkContext.broadcast(head["word"])
-
-    def encode(batch: pa.RecordBatch) -> dict:
-        words, lengths = split_words(batch["text"])
-        ranks = _ranks(words, known.value)
-        owners, in_tail = np.repeat(np.arange(len(batch)), lengths), ranks == len(known.value)
-        tail_lengths = np.bincount(owners[in_tail], minlength=len(batch))
-        return {
-            "doc_id": batch["doc_id"],
-            "ranks": lists_of(ranks, lengths),
-            "tail": lists_of(words.filter(in_tail).dictionary_decode(), tail_lengths),
-        }
-
-    rows = map_batches(texts_of(docs), encode, "doc_id long, ranks array<int>, tail array<string>")
-    return save(project(rows, "*", row="monotonically_increasing_id()"))
-
-
-def _look_up_tails(texts: DataFrame, vocabulary: DataFrame, *fields: str) -> DataFrame:
-    """``texts`` with the ``place`` and ``fields`` of each tail word ``found`` in the vocabulary."""
-    words = project(texts, "row", "posexplode(tail) AS (place, word)")
-    known = words.join(vocabulary.hint("shuffle_hash"), "word").select("row", "place", *fields)
-    entries = f"collect_list(struct(place, {', '.join(fields)}))"
-    found = summarize(known.repartition("row"), ["row"], found=entries)
-    return texts.drop("tail").join(found, "row", "left")
-
-
-def _per_word(batch: pa.RecordBatch, head: pa.Table, field: str, unseen: int = 0) -> np.ndarray:
-    """A ``field`` of the vocabulary for each word of the texts, from the head or as looked up."""
-    ranks, found = flat(batch["ranks"]), batch["found"].flatten()
-    values = np.r_[head[field].to_numpy(), unseen][ranks]
-    tail = np.flatnonzero(ranks == len(head))
-    tail_starts = tail.searchsorted(np.r_[0, np.cumsum(_lengths(batch))])
-    owners = pc.list_parent_indices(batch["found"]).to_numpy()
-    places = tail[tail_starts[owners] + found.field("place").to_numpy()]
-    values[places] = found.field(field).to_numpy()
-    return values
-
-
-def _lengths(batch: pa.RecordBatch) -> np.ndarray:
-    return pc.list_value_length(batch["ranks"]).to_numpy().astype(np.int64)
-
-
-def _with_ends(batch: pa.RecordBatch, words: np.ndarray, end: int) -> np.ndarray:
-    """The texts as one run of their ``words`` and ends, which opens with an ``end``."""
-    return np.insert(words.astype(np.int64), np.r_[0, np.cumsum(_lengths(batch))], end)
-
-
-def _count_seed_bigrams(batch: pa.RecordBatch, n_seeds: int) -> dict:
+def _count_seed_bigrams(seeds: pa.Array, run: pa.StructScalar) -> dict:
     """Bigrams in which one symbol stands for the words that have no class yet."""
-    symbols = _with_ends(batch, np.minimum(flat(batch["ranks"]), n_seeds), n_seeds + 1)
-    width = n_seeds + 2
-    pairs, counts = np.unique(symbols[:-1] * width + symbols[1:], return_counts=True)
+    words, width = opened(run["words"])["word"], len(seeds) + 2
+    ranks = pc.index_in(words, seeds).fill_null(width - 2)
+    symbols = pc.if_else(pc.equal(words, END), width - 1, ranks).to_numpy().astype(np.int64)
+    path = symbols[training_tokens(opened(run["texts"]))]
+    pairs, counts = np.unique(np.roll(path, 1) * width + path, return_counts=True)
     return {"left": pairs // width, "right": pairs % width, "n": counts}
 
 
-def _sum_logs(batch: pa.RecordBatch, head: pa.Table, steps: np.ndarray) -> dict:
-    """For each text, the sums over the counts of its words and over the steps between classes."""
-    unseen, end = len(steps) - 2, len(steps) - 1
-    counts = _per_word(batch, head, "n")
-    path = _with_ends(batch, _per_word(batch, head, "word_class", unseen), end)
-    rows, lengths = np.arange(len(batch)), _lengths(batch)
-    owners = np.repeat(rows, lengths)
-    return {
-        "doc_id": batch["doc_id"],
-        "n_tokens": lengths + 1,
-        "known_words": np.bincount(owners[counts > 0], minlength=len(batch)),
-        "word_logs": np.bincount(owners, np.log10(counts + 1), len(batch)),
-        "step_logs": np.bincount(np.repeat(rows, lengths + 1), steps[path[:-1], path[1:]]),
+def _sum_logs(run: Run, steps: np.ndarray) -> dict:
+    """For each text, the sums over the counts of its tokens and over the steps between classes."""
+    tokens, lengths = flat(run.texts["tokens"]), run.texts["tokens"].value_lengths().to_numpy()
+    known, starts = run.entries["n"] != UNSEEN, np.cumsum(lengths) - lengths
+    path = np.where(known, run.entries["word_class"], len(steps) - 2)[tokens]
+    path[starts - 1] = len(steps) - 1
+    terms = {
+        "n_known": known.astype(np.int64)[tokens],
+        "word_logs": np.log10(np.where(known, run.entries["n"], 0) + 1)[tokens],
+        "step_logs": steps[np.roll(path, 1), path],
     }
+    sums = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
+    return {"doc_id": run.texts["doc_id"], "n_tokens": lengths, **sums}

@@ -13,7 +13,7 @@ from rollbook.functions.literals import literals
 from rollbook.llm.byte_bpe import ByteBpeEncoder
 from rollbook.llm.embedding_dedup import near_duplicates
 from rollbook.llm.jaccard import jaccard_components
-from rollbook.llm.language_model import train_class_model
+from rollbook.llm.language_model import score_corpus
 from rollbook.llm.licenses import LICENSE_NAMES, scan_licenses
 from rollbook.llm.line_dedup import remove_common_blocks
 from rollbook.llm.packing import pack
@@ -111,10 +111,9 @@ def lm_scoring(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     ``base_score`` is that of an add-one unigram model of the same texts, for comparison.
     """
-    docs = _documents(spark, corpus_dir)
-    model = train_class_model(docs.where(f"NOT {_HELD_OUT}"))
+    model, scores = score_corpus(_documents(spark, corpus_dir), held_out=_HELD_OUT)
     return project(
-        model.score(docs),
+        scores,
         "doc_id",
         f"{_HELD_OUT} AS held_out",
         "n_tokens",

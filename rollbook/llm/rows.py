@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import project
-from rollbook.session import materialize, tune
+from rollbook.session import input_bytes, materialize, size_shuffles, tune
 
 # The text as Python tasks see it: null is empty, and a broken UTF-8 sequence is U+FFFD.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
@@ -46,11 +46,17 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def fit_shuffles(rows: DataFrame) -> None:
+    """Let the number of shuffle partitions follow the size of ``rows``, unless it is set."""
+    size_shuffles(rows.sparkSession, input_bytes(rows))
+
+
 def save(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared checkpoint folder, safe from the loss of executors.
 
     The shuffle files that led to the table are of no further use. Unless the session says
-    otherwise, Spark frees them at once, so a job needs the disk of its largest step, not the sum.
+    otherwise, Spark frees them at once. The table stays until it is given to
+    ``rollbook.session.discard`` or the application ends.
     """
     spark = rows.sparkSession
     tune(spark)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rollbook.llm.batches import split_words
+from rollbook.llm.batches import split_words, word_hashes
 
 SIGNATURE_WORDS = 8
 
@@ -18,8 +18,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words is one shingle, and a text without words has none.
     """
     words, lengths = split_words(texts)
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = word_hashes(words.dictionary)
     by_text = np.split(hashes[words.indices.to_numpy()], np.cumsum(lengths))[:-1]
     return [_shingle_set(text, min(width, len(text))) for text in by_text]
 

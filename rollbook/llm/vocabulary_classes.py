@@ -1,221 +1,163 @@
-"""Exchange clustering of a whole vocabulary, which no single machine has to hold.
+"""Exchange clustering of a whole vocabulary, shard by shard.
 
-Words are numbered, and their classes are a table with one row for each block of numbers. The corpus
-is kept as runs of tokens, each with its own list of words. In a step, every run fetches the classes
-of its words and counts all its bigrams by word and neighbouring class. Those contexts are summed by
-block, where each word makes its best move. A task holds one run or one block at a time.
+In a step, every run fetches the classes of its words and counts its bigrams by word and
+neighbouring class. Those *contexts* are summed by shard, where each word makes its best move. A task
+holds one run or one shard at a time, and only the current contexts and those on trial are stored.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollbook.llm.batches import Output, flat, lists_of, map_batches, map_partitions
+from rollbook.llm.batches import map_groups, opened, packed, sealed, unpacked, word_hashes
 from rollbook.llm.rows import save
-from rollbook.llm.word_classes import Clustering, log_likelihood, many_move_gains
-from rollbook.operators.frames import derive, project, stack, summarize
+from rollbook.llm.vocabulary import Run, Vocabulary, map_rows, training_tokens
+from rollbook.llm.word_classes import Clustering, log_likelihood, many_move_gains, summed_cells
+from rollbook.operators.frames import stack
+from rollbook.session import discard
 
-_BLOCK_WORDS = 4096
-# Parquet buffers a hundred rows or more, so a run is stored in pieces.
-_PIECE_TOKENS = 8192
 _WORDS_WEIGHED_AT_ONCE = 256
-
-_CLASSES = "block long, classes array<int>, lots array<int>"
+_SHARD = "shard long, words binary"
 
 
 def cluster_vocabulary(
-    words: DataFrame,
-    texts: DataFrame,
-    tokens_of: Callable[[pa.RecordBatch], np.ndarray],
-    seed_ids: np.ndarray,
-    seeds: Clustering,
-    steps: int,
-) -> tuple[DataFrame, np.ndarray]:
-    """The ``word_class`` of each ``id`` of ``words``, and the transitions between the classes.
-
-    The ids are those of ``monotonically_increasing_id``. ``tokens_of`` turns a batch of ``texts``
-    into ids, with a boundary word around each text. The words ``seed_ids`` start in the classes of
-    ``seeds``, of which the last is the boundary's alone. All others start in the class before it,
-    and leave that for their best one. Then ``steps`` exchange steps go over the whole vocabulary.
+    runs: DataFrame, counted: Vocabulary, seed_words: pa.Array, seeds: Clustering, steps: int
+) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary with a ``word_class`` for each word, and the transitions between classes.
+
+    The ``seed_words`` start in the classes of ``seeds``, of which the last is the end's alone. All
+    others start in the class before it, and leave that for their best one. Then ``steps`` exchange
+    steps go over the whole vocabulary. Of equally good classes, a word takes the first.
     """
     width = len(seeds.transitions)
-    runs = save(_runs(texts, tokens_of))
-    contexts = _count_contexts(runs, _first_classes(words, seed_ids, seeds), width)
-    contexts = _count_contexts(runs, _exchange(contexts, seeds.transitions), width)
-    transitions, groups = _count_transitions(contexts, width), 2
+
+    def after_moves(current: Vocabulary, transitions: np.ndarray, *turn: int) -> Vocabulary:
+        moved = _exchange(current, transitions, *turn)
+        recounted = _count_contexts(runs, moved, width)
+        discard(moved.shards)
+        return recounted
+
+    seeded = _count_contexts(runs, _first_classes(counted, seed_words, seeds), width)
+    best = after_moves(seeded, seeds.transitions)
+    discard(seeded.shards)
+    transitions, groups = _count_transitions(best, width), 2
     for step in range(steps):
-        classes = _exchange(contexts, transitions, step, groups)
-        trial = _count_contexts(runs, classes, width)
-        counted = _count_transitions(trial, width)
-        if log_likelihood(counted) >= log_likelihood(transitions):
-            contexts, transitions = trial, counted
+        trial = after_moves(best, transitions, step, groups)
+        tried = _count_transitions(trial, width)
+        if log_likelihood(tried) >= log_likelihood(transitions):
+            discard(best.shards)
+            best, transitions = trial, tried
         else:
+            discard(trial.shards)
             groups *= 2
-    places = project(contexts, "block", "posexplode(classes) AS (place, word_class)")
-    return project(places, "word_class", id=f"block * {_BLOCK_WORDS} + place"), transitions
-
+    return best, transitions
 
-def _runs(texts: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Each ``piece`` of each ``run``.
 
-    Pieces with a ``block`` list the run's words by their ``places`` in that block. The others hold
-    its tokens, as ``places`` in that list.
-    """
-
-    def cut(batch: pa.RecordBatch) -> dict:
-        ids, tokens = np.unique(tokens_of(batch), return_inverse=True)
-        blocks, sizes = np.unique(ids // _BLOCK_WORDS, return_counts=True)
-        lengths = np.diff(np.r_[0 : len(tokens) : _PIECE_TOKENS, len(tokens)])
-        places = lists_of(np.r_[ids % _BLOCK_WORDS, tokens].astype(np.int32), np.r_[sizes, lengths])
-        return {
-            "blocks": [blocks.tolist() + [None] * len(lengths)],
-            "pieces": lists_of(places, [len(places)]),
-        }
+def _first_classes(counted: Vocabulary, seed_words: pa.Array, seeds: Clustering) -> Vocabulary:
+    classes = np.r_[seeds.classes, len(seeds.transitions) - 2]
 
-    whole = map_batches(texts, cut, "blocks array<long>, pieces array<array<int>>")
-    numbered = project(whole, "*", run="monotonically_increasing_id()")
-    pieces = project(numbered, "run", "posexplode(arrays_zip(blocks, pieces)) AS (piece, content)")
-    return project(pieces, "run", "piece", block="content.blocks", places="content.pieces")
+    def assign(row: pa.StructScalar) -> dict:
+        words = opened(row["words"])
+        ranks = pc.index_in(words["word"], seed_words).fill_null(-1).to_numpy()
+        return _with_classes(row, words, classes[ranks])
 
+    return counted._replace(shards=map_rows(counted.shards, assign, _SHARD))
 
-def _first_classes(words: DataFrame, seed_ids: np.ndarray, seeds: Clustering) -> DataFrame:
-    """Each block's ``classes``, and ``lots`` for turns that do not depend on the numbering."""
 
-    def fill(block: int, parts: Iterator[pa.RecordBatch]) -> dict:
-        lots = np.concatenate([part["lot"].to_numpy() for part in parts])
-        classes = np.full(len(lots), len(seeds.transitions) - 2, np.int32)
-        here = seed_ids // _BLOCK_WORDS == block
-        classes[seed_ids[here] % _BLOCK_WORDS] = seeds.classes[here]
-        return _block_row(block, classes=classes, lots=lots)
-
-    drawn = project(words, "id", block=f"id div {_BLOCK_WORDS}", lot="hash(word)")
-    by_block = drawn.repartition("block").sortWithinPartitions("id")
-    return save(_map_groups(by_block, "block", fill, _CLASSES))
-
-
-def _count_contexts(runs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """Each block of ``classes`` with the ``counts`` in the filled ``cells`` of its contexts.
+def _count_contexts(runs: DataFrame, vocabulary: Vocabulary, width: int) -> Vocabulary:
+    """The vocabulary, stored, with the sealed ``contexts`` of each shard.
 
     A word has a cell for each class after it, one for each class before it, and one for itself.
+    Each filled cell is stored with its count ``n`` and the ``gap`` to the one before it.
     """
     word_cells = 2 * width + 1
-    block_cells = _BLOCK_WORDS * word_cells
-
-    def count(run: int, parts: Iterator[pa.RecordBatch]) -> dict:
-        pieces = pa.Table.from_batches(parts)
-        listed = pieces.filter(pieces["block"].is_valid())
-        homes, places = flat(listed["classes"]), flat(pieces["places"])
-        sizes = pc.list_value_length(listed["places"]).to_numpy()
-        ids = np.repeat(listed["block"].to_numpy(), sizes) * _BLOCK_WORDS + places[: len(homes)]
-        left, right, firsts = places[len(homes) : -1], places[len(homes) + 1 :], ids * word_cells
-        following = firsts[left] + np.where(left == right, 2 * width, homes[right])
-        preceding = (firsts[right] + width + homes[left])[left != right]
+
+    def count(run: Run) -> dict:
+        right = training_tokens(run.texts).astype(np.int64)
+        left, homes = np.roll(right, 1), run.entries["word_class"]
+        following = left * word_cells + np.where(left == right, 2 * width, homes[right])
+        preceding = (right * word_cells + width + homes[left])[left != right]
         cells, counts = np.unique(np.r_[following, preceding], return_counts=True)
-        blocks = listed["block"].to_numpy()
-        lengths = np.diff(cells.searchsorted(blocks * block_cells), append=len(cells))
+        words, neighbours = np.divmod(cells, word_cells)
+        shards, sizes = np.unique(run.entries["shard"][words], return_counts=True)
+        in_shard = run.entries["place"][words] * word_cells + neighbours
         return {
-            "block": blocks,
-            "cells": lists_of((cells % block_cells).astype(np.int32), lengths),
-            "counted": lists_of(counts.astype(np.int32), lengths),
+            "shard": shards,
+            "size": sizes,
+            "cells": packed(in_shard.astype(np.int32), sizes),
+            "counts": packed(counts.astype(np.int32), sizes),
         }
 
-    def add_up(block: int, parts: Iterator[pa.RecordBatch]) -> dict:
-        sums, kept = np.zeros(block_cells, np.int64), {}
+    def add_up(shard: int, parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        words = sums = None
         for part in parts:
-            np.add.at(sums, flat(part["cells"]), flat(part["counted"]).astype(np.int64))
-            if part["classes"].null_count < len(part):
-                kept = {name: flat(part[name]) for name in ("classes", "lots")}
-        cells = np.flatnonzero(sums).astype(np.int32)
-        return _block_row(block, **kept, cells=cells, counts=sums[cells])
-
-    lists = runs.join(classes.drop("lots").hint("shuffle_hash"), "block")
-    fetched = derive(lists, classes="transform(places, place -> classes[place])")
-    by_run = stack([fetched, runs.where("block IS NULL")]).repartition("run")
-    partial = _map_groups(
-        by_run.sortWithinPartitions("run", "piece"),
-        "run",
-        count,
-        "block long, cells array<int>, counted array<int>",
-    )
-    by_block = stack([partial, classes]).repartition("block").sortWithinPartitions("block")
-    schema = f"{_CLASSES}, cells array<int>, counts array<long>"
-    return save(_map_groups(by_block, "block", add_up, schema))
+            if words is None:
+                words = part["words"][0]
+                sums = np.zeros(len(opened(words)) * word_cells, np.int64)
+            counts = unpacked(part["counts"], np.int32).astype(np.int64)
+            np.add.at(sums, unpacked(part["cells"], np.int32), counts)
+        cells = np.flatnonzero(sums != 0)
+        contexts = sealed({"gap": np.diff(cells, prepend=0).astype(np.int32), "n": sums[cells]})
+        yield {"shard": [shard], "words": [words.as_py()], "contexts": [contexts]}
+
+    schema = "shard long, size long, cells binary, counts binary"
+    partial = vocabulary.map_runs(runs, ("place", "word_class"), count, schema)
+    rows = stack([vocabulary.shards.select("shard", "words"), partial])
+    summed = map_groups(rows, "shard", "size", add_up, f"{_SHARD}, contexts binary")
+    return vocabulary._replace(shards=save(summed))
 
 
 def _exchange(
-    contexts: DataFrame, transitions: np.ndarray, step: int = 0, groups: int = 0
-) -> DataFrame:
+    current: Vocabulary, transitions: np.ndarray, step: int = 0, groups: int = 0
+) -> Vocabulary:
     """The classes after the best moves of all unplaced words, and of one of ``groups`` if any."""
     width = len(transitions)
-    n_classes = width - 2
+    n_classes, word_cells = width - 2, 2 * width + 1
 
-    def move(block: int, parts: Iterator[pa.RecordBatch]) -> dict:
-        row = next(parts)
-        (classes, counts), lots = _unpack(row, width), flat(row["lots"])
+    def move(row: pa.StructScalar) -> dict:
+        words = opened(row["words"])
+        classes = words["word_class"].to_numpy().astype(np.int64)
         moving = classes == n_classes
         if groups:
-            moving |= (classes < n_classes) & ((lots.astype(np.int64) + step) % groups == 0)
+            moving |= (classes < n_classes) & (word_hashes(words["word"]) % groups == step % groups)
+        places, neighbours, counts = _filled_cells(row, width)
+        mine = moving[places]
+        cells, counts = ((np.cumsum(moving) - 1)[places] * word_cells + neighbours)[mine], counts[mine]
         movers = np.flatnonzero(moving)
         for start in range(0, len(movers), _WORDS_WEIGHED_AT_ONCE):
             some = movers[start : start + _WORDS_WEIGHED_AT_ONCE]
-            gains = many_move_gains(transitions, classes[some], counts[some])[:, :n_classes]
+            contexts, first_cell = np.zeros((len(some), word_cells)), start * word_cells
+            own = slice(*cells.searchsorted([first_cell, first_cell + contexts.size]))
+            contexts.flat[cells[own] - first_cell] = counts[own]
+            gains = many_move_gains(transitions, classes[some], contexts)[:, :n_classes]
             leaving = (gains.max(1) > 1e-6) | (classes[some] == n_classes)
             classes[some[leaving]] = gains.argmax(1)[leaving]
-        return _block_row(block, classes=classes, lots=lots)
-
-    return save(_map_groups(contexts, "block", move, _CLASSES))
-
-
-def _count_transitions(contexts: DataFrame, width: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> dict:
-        cells = np.zeros((width, width))
-        for row in range(len(batch)):
-            block = batch.slice(row, 1)
-            places, others = np.divmod(flat(block["cells"]), 2 * width + 1)
-            homes = flat(block["classes"])[places]
-            others = np.where(others == 2 * width, homes, others)
-            after = others < width
-            pairs, counts = (homes * width + others)[after], flat(block["counts"])[after]
-            cells += np.bincount(pairs, counts, cells.size).reshape(cells.shape)
-        return {"cell": np.flatnonzero(cells), "n": cells[cells > 0]}
-
-    counts = map_batches(contexts, count, "cell long, n double")
-    cells = summarize(counts, ["cell"], n="sum(n)").toArrow()
-    transitions = np.zeros((width, width))
-    transitions.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return transitions
+        return _with_classes(row, words, classes)
 
+    return current._replace(shards=save(map_rows(current.shards, move, _SHARD)))
 
-def _block_row(block: int, **arrays: np.ndarray) -> dict:
-    return {"block": [block], **{name: lists_of(one, [len(one)]) for name, one in arrays.items()}}
 
+def _count_transitions(vocabulary: Vocabulary, width: int) -> np.ndarray:
+    def count(row: pa.StructScalar) -> dict:
+        places, neighbours, counts = _filled_cells(row, width)
+        homes = opened(row["words"])["word_class"].to_numpy().astype(np.int64)[places]
+        others = np.where(neighbours == 2 * width, homes, neighbours)
+        cells = np.bincount((homes * width + others)[others < width], counts[others < width])
+        return {"cell": np.flatnonzero(cells), "n": cells[cells > 0]}
 
-def _unpack(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of a block's words, and a row of context cells for each."""
-    classes = flat(block["classes"]).copy()
-    counts = np.zeros((len(classes), 2 * width + 1))
-    counts.flat[flat(block["cells"])] = flat(block["counts"])
-    return classes, counts
-
+    return summed_cells(map_rows(vocabulary.shards, count, "cell long, n double"), width)
 
-def _map_groups(
-    rows: DataFrame, key: str, work: Callable[[int, Iterator[pa.RecordBatch]], Output], schema: str
-) -> DataFrame:
-    """What ``work`` makes of each stretch of rows with one ``key``, which it reads in parts."""
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            for start, stop in pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]):
-                yield int(keys[start]), batch.slice(start, stop - start)
+def _filled_cells(row: pa.StructScalar, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each filled cell of a shard: its word's place, its place in the word, and its count."""
+    contexts = opened(row["contexts"])
+    cells = np.cumsum(contexts["gap"].to_numpy())
+    return *np.divmod(cells, 2 * width + 1), contexts["n"].to_numpy()
 
-    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[Output]:
-        for value, group in groupby(parts(batches), itemgetter(0)):
-            yield work(value, map(itemgetter(1), group))
 
-    return map_partitions(rows, outputs, schema)
+def _with_classes(row: pa.StructScalar, words: pa.RecordBatch, classes: np.ndarray) -> dict:
+    columns = {"word": words["word"], "n": words["n"], "word_class": classes.astype(np.int16)}
+    return {"shard": [row["shard"].as_py()], "words": [sealed(columns)]}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm.batches import map_batches
 from rollbook.llm.rows import save
 from rollbook.operators.frames import project, summarize
+from rollbook.session import discard
 
 _FOLLOWING, _PRECEDING, _ITSELF = range(3)
 
@@ -68,9 +69,18 @@ def cluster_words(
                 best = trial
             else:
                 groups *= 2
+    discard(neighbours)
     return best
 
 
+def summed_cells(counts: DataFrame, width: int) -> np.ndarray:
+    """The square matrix of the sums of ``n`` for each ``cell``, which are numbered row by row."""
+    cells = summarize(counts, ["cell"], n="sum(n)").toArrow()
+    matrix = np.zeros((width, width))
+    matrix.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return matrix
+
+
 def move_gains(transitions: np.ndarray, home: int, context: np.ndarray) -> np.ndarray:
     """How the log-likelihood changes if one word moves from class ``home`` to each class.
 
@@ -168,10 +178,7 @@ def _count_transitions(neighbours: DataFrame, classes: np.ndarray, width: int) -
         return {"cell": np.flatnonzero(cells), "n": cells[cells > 0]}
 
     counts = map_batches(neighbours, count, "cell long, n double")
-    cells = summarize(counts, ["cell"], n="sum(n)").toArrow()
-    transitions = np.zeros((width, width))
-    transitions.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return Clustering(classes, transitions)
+    return Clustering(classes, summed_cells(counts, width))
 
 
 def _contexts(batch: pa.RecordBatch, classes: np.ndarray, width: int) -> np.ndarray:

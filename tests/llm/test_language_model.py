@@ -2,13 +2,17 @@
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from rollbook.llm.language_model import train_class_model
+from rollbook.llm import vocabulary
+from rollbook.llm.language_model import score_corpus, train_class_model
 from rollbook.llm.queries import lm_scoring
 from rollbook.llm.word_classes import Clustering, many_move_gains, move_gains
+from rollbook.session import scratch_folder
 from tests.llm.corpus import ODD_TEXTS, folder, frame, plain_rows, prose
 
 PARTS_OF_SPEECH = [["the", "a", "no"], ["cat", "dog", "owl", "fox"], ["sees", "bites", "likes"]]
@@ -29,7 +33,7 @@ TRAINING = [*enumerate(map(sentence, range(200))), (200, "Rare words, rare"), (2
 @pytest.fixture(scope="module")
 def model(spark):
     docs = frame(spark, TRAINING, word="old", n="old")
-    return train_class_model(docs, n_classes=3, seed_words=10, head_words=10)
+    return train_class_model(docs, n_classes=3, seed_words=10)
 
 
 def test_move_gains_are_the_changes_of_the_likelihood():
@@ -74,7 +78,7 @@ def test_exchange_finds_the_parts_of_speech(model):
 
 def test_the_order_of_words_counts_however_far_down_the_vocabulary_they_are(spark):
     texts = [f"the {n}noun {n * step % 3001}verb so" for n in range(3001) for step in (1, 2, 3)]
-    model = train_class_model(frame(spark, enumerate(texts)), n_classes=4, head_words=5500)
+    model = train_class_model(frame(spark, enumerate(texts)), n_classes=4)
     rows = enumerate(["the 999noun 999verb so", "the 999verb 999noun so"])
     grammatical, swapped = sorted(model.score(frame(spark, rows)).collect())
     assert grammatical.score > swapped.score + 1
@@ -131,3 +135,49 @@ def test_without_training_rows_nothing_is_known(spark):
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, 0)
     assert row.perplexity == pytest.approx(2)
     assert untrained.score(frame(spark, [])).collect() == []
+
+
+def plain_scores(texts: list[str], training: list[str], classes: dict[str, int]) -> list[float]:
+    """The log10 probability of each text, from nothing but the training texts and the classes."""
+
+    def tokens(text):
+        return [word.decode() for word in (text or "").encode().lower().split()] + [""]
+
+    stream = [token for text in training for token in tokens(text)]
+    counts, pairs = Counter(stream), Counter(pairwise(classes[token] for token in ["", *stream]))
+    uses, weights = Counter(classes[token] for token in stream), Counter(classes.values())
+    weights += uses
+    unseen = 1 / (weights.total() + 1)
+
+    def probability(before, token):
+        if token not in counts:
+            return unseen
+        one, other = classes.get(before), classes[token]
+        transition = (pairs[one, other] + 50 * weights[other] / weights.total()) / (uses[one] + 50)
+        return (1 - unseen) * transition * (counts[token] + 1) / weights[other]
+
+    return [
+        sum(math.log10(probability(*pair)) for pair in pairwise(["", *tokens(text)]))
+        for text in texts
+    ]
+
+
+def test_every_score_follows_from_texts_and_classes_however_they_are_cut(spark, monkeypatch):
+    texts = [*ODD_TEXTS, *(prose(60, seed % 90) for seed in range(120)), *map(sentence, range(60))]
+    docs, options = frame(spark, enumerate(texts)), {"n_classes": 5, "seed_words": 40}
+    whole, _ = score_corpus(docs, "doc_id % 5 = 0", **options)
+    monkeypatch.setattr(vocabulary, "_ENTRIES_PER_SHARD", 300)
+    model, scores = score_corpus(docs.repartition(7), "doc_id % 5 = 0", **options)
+    assert whole.words.n_shards == 1 < model.words.n_shards
+    assert classes_of(model) == classes_of(whole)
+    training = [text for number, text in enumerate(texts) if number % 5]
+    expected = plain_scores(texts, training, classes_of(model))
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
+def test_training_leaves_only_the_vocabulary_on_disk(spark):
+    session, shared = spark.newSession(), scratch_folder(spark)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", shared.path)
+    train_class_model(frame(session, TRAINING), n_classes=3, seed_words=4, exchange_steps=1)
+    assert len(shared.names()) == 1
