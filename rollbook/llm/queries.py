@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.literals import literals
 from rollbook.llm.byte_bpe import ByteBpeEncoder
 from rollbook.llm.embedding_dedup import near_duplicates
+from rollbook.llm.hard_negatives import mine_hard_negatives
 from rollbook.llm.jaccard import jaccard_components
 from rollbook.llm.language_model import score_corpus
 from rollbook.llm.licenses import LICENSE_NAMES, scan_licenses
@@ -22,6 +23,7 @@ from rollbook.llm.quality_classifier import classify_quality
 from rollbook.llm.quality_rules import apply_rules
 from rollbook.llm.rows import read_table
 from rollbook.llm.sentence_pieces import round_trip
+from rollbook.llm.sharding import Shard, ShardTree, assign_slots
 from rollbook.operators.frames import project
 
 PSEUDONYM_KEY_SETTING = "spark.rollbook.pseudonyms.secret"
@@ -29,6 +31,7 @@ PSEUDONYM_KEY_SETTING = "spark.rollbook.pseudonyms.secret"
 _TRIAL_KEY = "rollbook trial key"
 _END_ID = 1
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 7 = 2, false)"
+_SIXTEEN_SHARDS = ShardTree.regular(regions=2, racks_per_region=2, shards_per_rack=4)
 
 _log = logging.getLogger(__name__)
 
@@ -140,6 +143,36 @@ def jaccard_join(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return jaccard_components(_documents(spark, corpus_dir), width=3, threshold=0.9)
 
 
+def hard_negatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth embedding, from all rows.
+
+    Every seventh row is read under the next of the ten labels, which stands in for label noise.
+    """
+    noisy = "IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label) AS label"
+    rows = project(read_table(spark, corpus_dir, "embeddings"), "vec_id", "embedding", noisy)
+    return mine_hard_negatives(rows, anchors="vec_id % 50 = 0")
+
+
+def sharding(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The shard and slot of each document among sixteen shards, and its shard among seventeen.
+
+    The ``law`` is that the key alone decides. ``size`` counts the text's bytes and one separator.
+    """
+    grown = _SIXTEEN_SHARDS.expanded([Shard(16, "region-0", "rack-0")])
+    measured = project(
+        _documents(spark, corpus_dir),
+        "*",
+        size="coalesce(octet_length(text), 0) + 1L",
+        text_crc32="crc32(coalesce(text, ''))",
+    )
+    return project(
+        assign_slots(measured, _SIXTEEN_SHARDS),
+        "doc_id", "size", "text_crc32", "'key' AS law", "shard", "slot",
+        f"{grown.leaf('bigint(doc_id)')}.shard AS grown_shard",
+        "region", "rack",
+    )
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` under the byte-level vocabulary, with a checksum beside their ids."""
     tokenizer_file = _vocabulary_file(tokenizer_dir, "byte_bpe_50k.json")
