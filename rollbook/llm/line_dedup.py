@@ -1,25 +1,27 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Every shared line pairs a document with the first document that holds this line. That makes a star
-for each line, never all pairs, so there are no more pairs than lines. Patience diff aligns the line
-hashes of each pair, and the aligned blocks go from the later document. Until that last step only
-hashes move between executors.
+Documents are compared by their *runs*: the fewest consecutive lines that are too long to be chance.
+A line of prose is a run by itself. In lists and menus a run has several lines, and is rare even if
+each of them is common. Every shared run pairs a document with the first one that holds it. That
+makes a star for each run, never all pairs. Patience diff aligns the hashes of each pair, and the
+aligned blocks go from the later document. Until that last step only hashes move between executors.
 """
 
-from functools import partial
-from itertools import chain
+from bisect import bisect_left, bisect_right
+from itertools import accumulate, batched
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import add_columns
+from rollbook.llm.batches import add_columns, map_batches
 from rollbook.llm.patience import common_blocks
-from rollbook.llm.rows import DOCUMENT_KEY, let, save, spare_name
+from rollbook.llm.rows import DOCUMENT_KEY, TEXT, fit_shuffles, let, save, spare_name
 from rollbook.operators.frames import project, summarize
+from rollbook.session import discard
 
 _LINES = r"split(text, '\n')"
-_CONTENT = r"btrim(line, ' \t\r')"
 
 
 def remove_common_blocks(
@@ -28,8 +30,8 @@ def remove_common_blocks(
     """Delete the lines that ``find_common_lines`` names from ``text``; count them in ``report``.
 
     Further arguments go to ``find_common_lines``. Every row stays. A text that loses all its lines
-    becomes empty, and a null or empty text stays as it is. Other columns stay, except that a column
-    named like ``report`` is replaced.
+    becomes empty, a null or empty text stays as it is, and so does an empty table. Other columns
+    stay, except that a column named like ``report`` is replaced.
     """
     document, removed = spare_name(docs, f"{report}_of"), spare_name(docs, f"{report}_at")
     found = find_common_lines(docs, **alignment).toDF(document, removed)
@@ -49,83 +51,95 @@ def find_common_lines(
 ) -> DataFrame:
     """For each ``document`` that repeats an earlier one, the ``line_numbers`` to delete, from 0.
 
-    Lines are compared without the spaces, tabs and carriage returns at their ends. A shared line
-    pairs documents however often it occurs, so what a document loses depends only on the earlier
-    ones. Aligned blocks of fewer than ``min_block_chars`` are taken for chance and stay.
+    A line goes exactly if it lies in a block of at least ``min_block_chars`` that any earlier
+    document has too, however often it occurs. Lines are compared and measured without the spaces,
+    tabs and carriage returns at their ends, and several blank lines in a row count as one.
 
-    Long texts are paired and aligned in sections of ``section_lines``, to which these sizes then
-    apply. That bounds the work for a pair, and leaves out no line.
+    Long texts are paired and aligned in sections of about ``section_lines``. That bounds the work
+    for a pair and changes no result, because runs reach across the ends of a section.
 
     The earlier document is the one with the smaller id. Rows without an id come last, and texts
     under one id are ordered by their hash. Rows with the same id and text are one document. Null,
     empty and blank texts overlap with nothing, and repeats within a document do not count.
     """
-    sections = save(_sections(docs, section_lines))
-    pairs = _overlapping(sections, min_block_chars)
-    sides = pairs.join(sections, "section").join(
-        project(sections, source="section", source_lines="lines"), "source"
+    fit_shuffles(docs)
+    sections = save(_sections(docs, max(min_block_chars, 1), section_lines))
+    runs = project(sections, "section", run="explode(runs)")
+    holders = summarize(runs, ["run"], places="count(*)", source="min(section)")
+    # Joined as a stored table, so that adaptive execution can split a very frequent run.
+    shared = save(holders.where("places > 1").drop("places"))
+    repeats = runs.join(shared, "run").where("source.document < section.document")
+    sides = (
+        repeats.select("section", "source")
+        .distinct()
+        .join(project(sections, source="section", source_runs="runs"), "source")
+        .join(sections, "section")
     )
-    aligned = add_columns(
-        sides,
-        "struct(lines, sizes, source_lines)",
-        partial(_align, min_block_chars=min_block_chars),
-        "places array<int>",
-    )
-    lines = project(aligned, "section.*", place="explode(places)")
-    numbers = "sort_array(collect_set(first_line + place))"
-    return save(summarize(lines, ["document"], line_numbers=numbers))
-
-
-def _sections(docs: DataFrame, section_lines: int) -> DataFrame:
-    """Each ``section`` of each document, with the hashes and the ``sizes`` of its ``lines``."""
-    whole = project(
-        docs.where("text <> ''"),
-        document=DOCUMENT_KEY,
-        contents=f"transform({_LINES}, line -> {_CONTENT})",
-    )
-    starts = f"explode(sequence(0, size(contents) - 1, {section_lines:d}))"
-    part = f"slice(contents, first_line + 1, {section_lines:d})"
-    return project(
-        project(whole, "*", first_line=starts),
-        section="struct(document, first_line)",
-        lines=f"transform({part}, line -> unhex(left(sha2(line, 256), 32)))",
-        sizes=f"transform({part}, line -> length(line))",
-    ).distinct()
+    aligned = add_columns(sides, "struct(runs, source_runs)", _align, "places array<int>")
+    copied = "flatten(transform(places, place -> sequence(first_lines[place], last_lines[place])))"
+    lines = project(aligned, "section.document", line=f"explode({copied})")
+    found = save(summarize(lines, ["document"], line_numbers="sort_array(collect_set(line))"))
+    discard(sections, shared)
+    return found
 
 
-def _overlapping(sections: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each ``section`` with every ``source`` section in which one of its lines first occurs.
+def shortest_runs(text: str, min_chars: int) -> list[tuple[bytes, int, int]]:
+    """The hash, first and last line of each shortest run of ``min_chars`` from or up to a line.
 
-    A section whose repeated lines together are too short for one block has nothing to lose.
+    Every line of a block of at least ``min_chars`` lies in such a run within that block.
     """
-    sized_lines = "inline(arrays_zip(lines, sizes)) AS (line, size)"
-    lines = project(sections, "section", sized_lines).where("size > 0")
-    shared = summarize(lines, ["line"], places="count(*)", source="min(section)")
-    # Joined as a stored table, so that adaptive execution can split a very frequent line.
-    repeats = lines.join(save(shared.where("places > 1")), "line")
-    sources = summarize(
-        repeats.where("source.document < section.document"),
-        ["section"],
-        sources="collect_set(source)",
-        repeated_chars="sum(size)",
-    ).where(f"repeated_chars >= {min_block_chars:d}")
-    return project(sources, "section", source="explode(sources)")
-
+    lines, contents, numbers = text.split("\n"), [], []
+    for number, line in enumerate(lines):
+        content = line.strip(" \t\r")
+        if content or not contents or contents[-1]:
+            contents.append(content)
+            numbers.append(number)
+    numbers.append(len(lines))
+    offsets = list(accumulate(map(len, contents), initial=0))
+    spans = set()
+    for edge, offset in enumerate(offsets):
+        spans.add((edge, bisect_left(offsets, offset + min_chars)))
+        spans.add((bisect_right(offsets, offset - min_chars) - 1, edge))
+    return [
+        (_digest(contents[start:stop]), numbers[start], numbers[stop] - 1)
+        for start, stop in sorted(spans)
+        if start >= 0 and stop < len(offsets)
+    ]
+
+
+def _digest(lines: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest("\n".join(lines).encode())
+
+
+def _sections(docs: DataFrame, min_chars: int, section_runs: int) -> DataFrame:
+    """Each ``section`` of each document, with its ``runs`` and their first and last lines."""
+
+    def cut(batch: pa.RecordBatch) -> list[dict]:
+        sections = []
+        for row in batch.to_pylist():
+            parts = batched(shortest_runs(row["text"], min_chars), section_runs)
+            for number, runs in enumerate(parts):
+                sections.append(dict(zip(columns, [(row["document"], number), *zip(*runs)])))
+        return sections
+
+    texts = project(docs.where("text <> ''"), document=DOCUMENT_KEY, text=TEXT)
+    columns = {
+        "section": f"struct<document: {dict(texts.dtypes)['document']}, number: int>",
+        "runs": "array<binary>",
+        "first_lines": "array<int>",
+        "last_lines": "array<int>",
+    }
+    return map_batches(texts, cut, ", ".join(map(" ".join, columns.items()))).distinct()
 
-def _align(pairs: pa.StructArray, min_block_chars: int) -> list[dict]:
-    return [{"places": _copied_places(min_block_chars, **pair)} for pair in pairs.to_pylist()]
 
+def _align(pairs: pa.StructArray) -> list[dict]:
+    return [{"places": _copied_places(**pair)} for pair in pairs.to_pylist()]
 
-def _copied_places(min_block_chars: int, lines: list, sizes: list, source_lines: list) -> list[int]:
-    """One alignment keeps the order of both sides, so moved blocks take a further one.
 
-    Chance blocks can cross a copied one, so they make way when nothing else is aligned.
-    """
-    places, held, least = [], set(source_lines), max(min_block_chars, 1)
-    while sum(size for line, size in zip(lines, sizes) if line in held) >= least:
-        blocks = common_blocks(lines, source_lines)
-        copied = [block for block in blocks if sum(sizes[block.start : block.stop]) >= least]
-        places += chain(*copied)
-        for place in chain(*(copied or blocks)):
-            lines[place] = None
-    return places
+def _copied_places(runs: list[bytes], source_runs: list[bytes]) -> list[int]:
+    """One alignment keeps the order of both sides, so moved blocks take a further one."""
+    copied, left = set(), runs
+    while blocks := common_blocks(left, source_runs):
+        copied.update(left[place] for block in blocks for place in block)
+        left = [run for run in left if run not in copied]
+    return [place for place, run in enumerate(runs) if run in copied]

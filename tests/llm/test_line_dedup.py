@@ -1,5 +1,9 @@
 """Aligning documents by their lines, and deleting what the later one repeats."""
 
+import random
+from itertools import combinations
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,6 +85,50 @@ def test_short_lines_that_cross_a_copied_one_do_not_hide_it(spark):
     assert [row.text for row in result] == [texts[0], "a\nb"]
 
 
+def test_a_copy_goes_although_each_of_its_short_lines_first_occurs_elsewhere(spark):
+    items = [f"item {number}" for number in range(40)]
+    texts = [*(f"{lines(n)}\n{item}" for n, item in enumerate(items)), *["\n".join(items)] * 2]
+    result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in result] == [*texts[:-1], ""]
+
+
+def test_a_block_goes_also_across_the_end_of_a_section(spark):
+    block = "twelve chars\nand some more"
+    leads = [lines(*range(10_000 * size, 10_001 * size)) for size in (998, 999, 1000)]
+    texts = [block, *(f"{lead}\n{block}" for lead in leads)]
+    result = sorted(remove_common_blocks(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in result] == [block, *leads]
+
+
+def brute_force(texts: list[str], min_chars: int) -> list[str]:
+    """Each text without every long block that is also a block of any earlier text."""
+    seen, shortened = set(), []
+    for text in texts:
+        own, blocks, copied = [line.strip() for line in text.split("\n")], set(), set()
+        for start, stop in combinations(range(len(own) + 1), 2):
+            block = tuple(own[n] for n in range(start, stop) if n == start or own[n] or own[n - 1])
+            if sum(map(len, block)) >= min_chars:
+                blocks.add(block)
+                copied.update(range(start, stop) if block in seen else ())
+        seen |= blocks
+        staying = (line for number, line in enumerate(text.split("\n")) if number not in copied)
+        shortened.append("\n".join(staying))
+    return shortened
+
+
+@pytest.mark.parametrize("section_lines", [1, 4, 1000])
+def test_sections_of_any_size_give_what_comparing_all_blocks_gives(spark, section_lines):
+    draw, texts = random.Random(5), []
+    stock = ["", " ", "ok", "Home", " Home\r", "Contact us", "Sign in", "Terms of use", lines(1)]
+    for number in range(80):
+        own = draw.choices([*stock, lines(100 + number)], k=draw.randint(1, 25))
+        borrowed = draw.choice(texts or [""]).split("\n")[draw.randint(0, 9) :][: draw.randint(0, 9)]
+        texts.append("\n".join([*own[:5], *borrowed, *own[5:]]))
+    docs = frame(spark, enumerate(texts))
+    result = sorted(remove_common_blocks(docs, section_lines=section_lines).collect())
+    assert [row.text for row in result] == brute_force(texts, 20)
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, lines(1, 2)), (5, lines(1)), (5, lines(1)), (7, lines(1, 3)), (7, lines(4))]
     extra = dict.fromkeys(["lines", "document", "n_removed_lines", "n_removed_lines_at"], "mine")
