@@ -30,10 +30,7 @@ def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Delete blocks that an earlier document has, and the documents of which nothing is left."""
     removed = spare_name(docs, "removed")
     shortened = remove_common_blocks(docs, removed).where(rf"{removed} = 0 OR text RLIKE '\\S'")
-    if "n_chars" in docs.columns:
-        n_chars = F.expr(f"IF({removed} = 0, n_chars, length(text))")
-        shortened = shortened.withColumn("n_chars", n_chars)
-    return shortened.drop(removed)
+    return _measured_anew(shortened, f"{removed} > 0").drop(removed)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +39,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, which leaves every text as long as it was."""
+    """Replace personal data by pseudonyms of the same format."""
     report = spare_name(docs, "pseudonyms")
-    return pseudonymize(docs, pseudonym_key(spark), report=report).drop(report)
+    hidden = pseudonymize(docs, pseudonym_key(spark), report=report)
+    return _measured_anew(hidden, f"size({report}) > 0").drop(report)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +50,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packed_pieces(docs)
 
 
+def _measured_anew(docs: DataFrame, changed: str) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.expr(f"IF({changed}, length(text), n_chars)"))
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", delete_copied_lines),

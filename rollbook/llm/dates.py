@@ -1,10 +1,8 @@
 """Reading dates in their many layouts and permuting them, as Spark SQL expressions.
 
-All layouts share one permutation of the days. An image may not fit the date's place: 4 May could
-become 21 September, which is longer, and 25/12 could become 03/04, which would be read month first.
-The permutation is then applied again until the image fits (cycle walking; Black and Rogaway, 2002).
-That is still a permutation, so it can be undone. Layouts in which every day fits, such as
-``yyyy-MM-dd``, ``dd.MM.yyyy`` and ``MM/dd/yyyy``, give a day the same pseudonym.
+A day is permuted once, whatever its layout, and its image is spelled in that same layout. So a day
+has one pseudonym in all documents. Where a layout has month names or no padding, the pseudonym may
+be longer or shorter than the date: 4 May can become 21 September.
 """
 
 import re
@@ -24,16 +22,27 @@ LAYOUTS = (
     "M/d/yyyy",
     "dd/MM/yyyy",
     "d/M/yyyy",
+    "dd-MM-yyyy",
+    "MM-dd-yyyy",
     "MMMM d, yyyy",
+    "MMMM dd, yyyy",
+    "MMM d, yyyy",
+    "MMM dd, yyyy",
     "d MMMM yyyy",
+    "dd MMMM yyyy",
+    "d MMM yyyy",
+    "dd MMM yyyy",
+    "dd-MMM-yyyy",
 )
 
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_SHORT_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _PART = "[A-Za-z]+|."
 # What each field of a layout matches, and the SQL that spells it for a ``day``.
 _FIELDS = {
     "yyyy": (r"\d{4}", "string(year(day))"),
     "MMMM": (f"(?:{_MONTHS})", f"elt(month(day), {literals(_MONTHS.split('|'))})"),
+    "MMM": (f"(?:{_SHORT_MONTHS})", f"elt(month(day), {literals(_SHORT_MONTHS.split('|'))})"),
     "MM": (r"\d\d", "lpad(month(day), 2, '0')"),
     "M": (r"[1-9]\d?", "string(month(day))"),
     "dd": (r"\d\d", "lpad(dayofmonth(day), 2, '0')"),
@@ -41,12 +50,10 @@ _FIELDS = {
 }
 # Dates are permuted within the 73,049 days of the years 1900 to 2099.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
-# At least nine days of each year fit any place, so fewer than one walk in 10 ** 22 needs more.
-_MAX_STEPS = 2048
 
 
 def pattern(layout: str) -> str:
-    """The regular expression for a layout of ``yyyy``, ``MMMM``, ``MM``, ``M``, ``dd`` or ``d``."""
+    """The regular expression for a layout of ``yyyy``, ``M`` to ``MMMM``, ``d`` or ``dd``."""
     parts = re.findall(_PART, layout)
     if any(part.isalpha() and part not in _FIELDS for part in parts):
         raise ValueError(f"The layout {layout!r} has an unknown field.")
@@ -64,18 +71,8 @@ def reading(text: str, layouts: Sequence[str]) -> str:
     return f"CASE {cases} END"
 
 
-def pseudonym(cipher: Feistel, text: str, layouts: Sequence[str]) -> str:
-    """SQL for the image of the date ``text``, with the same ``reading`` and fields as wide."""
-    fits = f"{_shape('spelling')} = {_shape(text)} AND {reading('spelling', layouts)} = layout"
-    judged = f"struct(spelling AS spelling, {fits} AS fits)"
-    step = let("spelling", _image(cipher, "walk.spelling"), judged)
-    steps, start = f"sequence(1, {_MAX_STEPS})", f"struct({text} AS spelling, false AS fits)"
-    walk = f"aggregate({steps}, {start}, (walk, n) -> IF(walk.fits, walk, {step}))"
-    return let("layout", reading(text, layouts), f"{walk}.spelling")
-
-
-def _image(cipher: Feistel, text: str) -> str:
-    """One step of the permutation, read and written in the variable ``layout``."""
+def pseudonym(cipher: Feistel, text: str) -> str:
+    """SQL for the image of the date ``text``, read and written in the variable ``layout``."""
     high, low = _DAY_RADICES
     number = f"datediff(to_timestamp_ntz({text}, layout), {_FIRST_DAY})"
     places = let("number", number, f"array(number div {low}, number % {low})")
@@ -86,7 +83,3 @@ def _image(cipher: Feistel, text: str) -> str:
     filled = f"transform({parts}, part -> CASE part {fields} ELSE part END)"
     spelled = let("day", day, f"array_join({filled}, '')")
     return let("image", cipher.permute(places, f"array({high}, {low})"), spelled)
-
-
-def _shape(text: str) -> str:
-    return f"regexp_replace({text}, '[0-9A-Za-z]', '_')"

@@ -6,11 +6,15 @@ the reverse order undoes that, so different numbers never get the same image.
 """
 
 import hashlib
+import unicodedata
 from dataclasses import dataclass, field
+from functools import cache
 
 from rollbook.llm.rows import let
 
 _PASSES = 10
+# The first and last letters of those non-ASCII alphabets whose two cases run in step.
+_CASED_ALPHABETS = ("ÀÖ", "ØÞ", "àö", "øþ", "ΑΡ", "ΣΩ", "αρ", "σω", "АЯ", "ая")
 
 
 @dataclass(frozen=True)
@@ -35,14 +39,37 @@ class Feistel:
         return let("radices", radices, network)
 
     def permute_characters(self, characters: str) -> str:
-        """SQL for the image of a string of ASCII letters and digits.
+        """SQL for the image of a string of letters and ASCII digits.
 
-        Digits stay digits, and letters stay letters in their case. The case has no other effect.
+        Digits stay digits, and letters stay within their alphabet. In the basic Latin, Greek and
+        Cyrillic ones they keep their case, which has no other effect.
         """
-        zero = "CASE WHEN code >= 97 THEN 97 WHEN code >= 65 THEN 65 ELSE 48 END"
+        others = f"from_json('{_other_alphabets()}', 'array<array<int>>')"
+        own = f"get(filter({others}, other -> code BETWEEN other[0] AND other[0] + other[1] - 1), 0)"
+        alphabet = f"""CASE WHEN code < 65 THEN array(48, 10) WHEN code < 97 THEN array(65, 26)
+            WHEN code < 128 THEN array(97, 26) ELSE coalesce({own}, array(code, 1)) END"""
         image = self.permute(
-            f"transform(codes, code -> code - {zero})",
-            "transform(codes, code -> IF(code >= 65, 26, 10))",
+            "zip_with(codes, alphabets, (code, alphabet) -> code - alphabet[0])",
+            "transform(alphabets, alphabet -> alphabet[1])",
         )
-        spelled = f"array_join(zip_with(codes, {image}, (code, place) -> char({zero} + place)), '')"
-        return let("codes", f"transform(split({characters}, ''), c -> ascii(c))", spelled)
+        letter = "decode(unhex(lpad(hex(alphabet[0] + place), 8, '0')), 'UTF-32')"
+        spelled = f"array_join(zip_with(alphabets, {image}, (alphabet, place) -> {letter}), '')"
+        placed = let("alphabets", f"transform(codes, code -> {alphabet})", spelled)
+        return let("codes", f"transform(split({characters}, ''), c -> ascii(c))", placed)
+
+
+@cache
+def _other_alphabets() -> list[list[int]]:
+    """The first code point and the size of each unbroken run of non-ASCII letters.
+
+    They are those of Unicode 3.2, which Python keeps frozen, so an upgrade changes no pseudonym.
+    """
+    edges = {edge for first, last in _CASED_ALPHABETS for edge in (ord(first), ord(last) + 1)}
+    runs = []
+    for code in range(0x80, 0x30000):
+        if unicodedata.ucd_3_2_0.category(chr(code)).startswith("L") and chr(code).isalpha():
+            if runs and sum(runs[-1]) == code and code not in edges:
+                runs[-1][1] += 1
+            else:
+                runs.append([code, 1])
+    return runs

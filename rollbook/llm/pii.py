@@ -1,7 +1,8 @@
 """Replacing personal data by pseudonyms of the same format, in native Spark SQL.
 
-One pattern finds the candidates in a text. Those that pass their kind's validation go through a
-keyed Feistel permutation of that kind's valid values. So a pseudonym is as long as its value and
+One pattern finds the candidates at every place of a text, also where they overlap, so that one
+which fails its validation hides no other. The valid ones go, from left to right, through a keyed
+Feistel permutation of their kind's valid values. So a pseudonym has the format of its value and
 passes the same validation, and equal values stay linked across documents without a lookup table,
 a shuffle or Python on the executors.
 """
@@ -20,7 +21,10 @@ from rollbook.llm.rows import let, spare_name
 
 
 class Kind(NamedTuple):
-    """A kind of personal data. The SQL sees the matched characters as ``value``."""
+    """A kind of personal data. The SQL sees the matched characters as ``value``.
+
+    A kind with several spellings can tell them apart in ``layout``, which its pseudonym then sees.
+    """
 
     name: str
     pattern: str
@@ -28,28 +32,51 @@ class Kind(NamedTuple):
     valid: str = "true"
     # A quick pattern that occurs in every match. Texts without any hint are not searched.
     hint: str = "[0-9]"
-
-
-_DIGIT, _ALPHANUMERIC = "0-9", "0-9A-Za-z"
+    layout: str = "string(NULL)"
+
+
+# The countries whose bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_HITS_PER_BLOCK = 64
+_DIGIT, _ALPHANUMERIC, _ANY_SCRIPT = "0-9", "0-9A-Za-z", r"0-9\p{L}"
 _CALLING_PREFIX = r"^(?:\+[17]|\+\d\d|1(?=[ .(-]))?"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
 
 def _only(alphabet: str, text: str = "value") -> str:
-    return f"regexp_replace({text}, '[^{alphabet}]', '')"
+    return f"regexp_replace({text}, {literal(f'[^{alphabet}]')}, '')"
 
 
 def _refill(alphabet: str, template: str, characters: str) -> str:
     """``template`` with ``characters`` in the places of its own characters from ``alphabet``."""
-    gaps, fillings = f"split({template}, '[{alphabet}]')", f"split({characters}, '')"
+    gaps, fillings = f"split({template}, {literal(f'[{alphabet}]')})", f"split({characters}, '')"
     return f"array_join(zip_with({gaps}, {fillings}, (gap, c) -> concat_ws('', gap, c)), '')"
 
 
 def _characters(cipher: Feistel, head: str = "^", tail: str = "$") -> str:
     """Permute the letters and digits between the parts that match ``head`` and ``tail``."""
     middle = "substr(value, length(head) + 1, length(value) - length(head) - length(tail))"
-    image = cipher.permute_characters(_only(_ALPHANUMERIC, middle))
-    joined = f"concat(head, {_refill(_ALPHANUMERIC, middle, image)}, tail)"
+    image = cipher.permute_characters(_only(_ANY_SCRIPT, middle))
+    joined = f"concat(head, {_refill(_ANY_SCRIPT, middle, image)}, tail)"
     with_tail = let("tail", f"regexp_extract(value, {literal(tail)}, 0)", joined)
     return let("head", f"regexp_extract(value, {literal(head)}, 0)", with_tail)
 
@@ -82,6 +109,16 @@ def _iban(cipher: Feistel) -> str:
     return _refill(_ALPHANUMERIC, "value", iban)
 
 
+def _iban_pattern() -> str:
+    """Known countries have their own length, so a word that follows is not taken for a group."""
+    known = "|".join(
+        rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = r"....(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z][A-Z]\d\d)(?:{known}|{other})"
+
+
 def _ssn(cipher: Feistel) -> str:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
     area, group, serial = "int(left(value, 3))", "int(substr(value, 5, 2))", "int(right(value, 4))"
@@ -113,21 +150,25 @@ def date_kind(*layouts: str) -> Kind:
     return Kind(
         "date",
         rf"(?=[0-9A-Z])(?:{_number(pattern)}|(?:{pattern})(?=T\d\d:))",
-        partial(dates.pseudonym, text="value", layouts=layouts),
-        f"{dates.reading('value', layouts)} IS NOT NULL",
+        partial(dates.pseudonym, text="value"),
+        valid=f"{dates.reading('value', layouts)} IS NOT NULL",
+        layout=dates.reading("value", layouts),
     )
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MAILBOX = r"[\p{L}\d._%+-]"
+# Thai, Lao, Japanese and Chinese put no space before an address, so they do not extend a mailbox.
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
+_MAILBOXES = (rf"[\p{{L}}\p{{M}}\d._%+\-&&[^{_UNSPACED}]]", f"[{_UNSPACED}]")
+_MAILBOX = "|".join(f"(?<!{character}){character}++" for character in _MAILBOXES)
+_DOMAIN = r"(?:[\p{L}\d][\p{L}\p{M}\d-]*+\.){1,8}(?:[A-Za-z]{2,}|\p{L}{2,})"
 
 # Where several kinds match at one place, the first one counts.
 KINDS = (
     Kind(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[{_ALPHANUMERIC}][{_ALPHANUMERIC}-]*+\.){{1,8}}"
-        "[A-Za-z]{2,}",
-        partial(_characters, tail=r"\.[A-Za-z]+$"),
+        f"(?:{_MAILBOX})@{_DOMAIN}",
+        partial(_characters, tail=r"\.\p{L}+$"),
         hint="@",
     ),
     Kind(
@@ -139,7 +180,7 @@ KINDS = (
     Kind("secret", _number("AKIA[0-9A-Z]{16}"), partial(_characters, head="^AKIA"), hint="AKIA"),
     Kind(
         "iban",
-        _number(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)"),
+        _number(_iban_pattern()),
         _iban,
         f"{_iban_remainder(_only(_ALPHANUMERIC))} = 1"
         " AND substr(value, 3, 2) BETWEEN '02' AND '98'",
@@ -167,47 +208,98 @@ KINDS = (
 def pseudonymize(
     docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, report: str = "pseudonyms"
 ) -> DataFrame:
-    """Replace personal data in ``text``, and list each ``kind`` and ``pseudonym`` in ``report``.
+    """Replace personal data in ``text``, and list the replacements in ``report``.
 
-    Candidates that fail their validation, such as a wrong check digit or 30 February, stay. Like
-    any permutation this one has a fixed point now and then: one date in 73,049 is its own image.
+    Each has its ``kind``, its ``pseudonym``, the ``start`` of that in the new text, from 0, and for
+    a date its ``layout``. Candidates that fail their validation, such as a wrong check digit or
+    30 February, stay. Of valid ones that overlap, the one that starts first is replaced. Like any
+    permutation this one has a fixed point now and then: one date in 73,049 is its own image.
     Whoever holds ``key`` can ``restore`` the values, and so can a reader of the query plan or the
     event log, which show the subkeys.
 
     Each row is rewritten whole and on its own, so null or repeated ids and repeated rows pass
-    through. A null or empty text stays as it is, with an empty list. Other columns stay, except
-    that a column named like ``report`` is replaced.
+    through, and an empty table stays empty. A null or empty text stays as it is, with an empty
+    list. Other columns stay, except that a column named like ``report`` is replaced.
     """
+    if not key or not kinds:
+        raise ValueError("A key and at least one kind are needed.")
     result = spare_name(docs, f"{report}_and_text")
-    rewritten = docs.withColumn(result, F.expr(_rewrite(key, kinds, inverse=False)))
+    rewritten = docs.withColumn(result, F.expr(_rewrite(key, kinds)))
     parts = {"text": F.col(result)["text"], report: F.col(result)["replaced"]}
     return rewritten.withColumns(parts).drop(result)
 
 
-def restore(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize`` in ``text``, given the same key and kinds."""
-    return docs.withColumn("text", F.expr(_rewrite(key, kinds, inverse=True))["text"])
+def restore(
+    docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, report: str = "pseudonyms"
+) -> DataFrame:
+    """Undo ``pseudonymize`` in ``text``, given its ``report`` and the same key and kinds."""
+    cases = " ".join(
+        f"WHEN hit.kind = {literal(kind.name)} AND {_is_whole(kind)} "
+        f"THEN {kind.pseudonym(Feistel(key, kind.name, inverse=True))}"
+        for kind in kinds
+    )
+    original = let("value", "hit.pseudonym", let("layout", "hit.layout", f"CASE {cases} END"))
+    ends = f"concat(array(0), transform({report}, hit -> hit.start + length(hit.pseudonym)))"
+    gap = "slice(letters, since + 1, coalesce(hit.start, size(letters)) - since)"
+    parts = f"zip_with({ends}, {report}, (since, hit) -> concat_ws('', {gap}, {original}))"
+    restored = let("letters", "split(text, '')", f"array_join({parts}, '')")
+    return docs.withColumn("text", F.expr(f"IF(size({report}) > 0, {restored}, text)"))
+
+
+def _is_whole(kind: Kind) -> str:
+    return f"value RLIKE {literal(f'^(?:{kind.pattern})$')}"
 
 
-def _rewrite(key: str, kinds: Sequence[Kind], inverse: bool) -> str:
+def _rewrite(key: str, kinds: Sequence[Kind]) -> str:
     """SQL for a struct of the new ``text`` and of what was ``replaced``."""
-    if not key or not kinds:
-        raise ValueError("A key and at least one kind are needed.")
-    anything = literal(f"(?<![{_ALPHANUMERIC}])(?:{'|'.join(kind.pattern for kind in kinds)})")
+    starts = literal(f"(?<![{_ALPHANUMERIC}])(?=({'|'.join(kind.pattern for kind in kinds)}))")
     hints = " OR ".join(dict.fromkeys(f"text RLIKE {literal(kind.hint)}" for kind in kinds))
-    cases = " ".join(
-        f"WHEN IF(value RLIKE {literal(f'^(?:{kind.pattern})$')}, {kind.valid}, false) "
-        f"THEN struct({literal(kind.name)} AS kind, "
-        f"{kind.pseudonym(Feistel(key, kind.name, inverse))} AS pseudonym)"
-        for kind in kinds
-    )
-    judged = f"CASE {cases} ELSE struct(string(NULL) AS kind, value AS pseudonym) END"
-    candidates = f"IF({hints}, regexp_extract_all(text, {anything}, 0), array())"
-    woven = (
-        f"zip_with(split(text, {anything}), found, (gap, hit) -> concat_ws('', gap, hit.pseudonym))"
-    )
-    outcome = (
-        f"struct(IF(size(found) = 0, text, array_join({woven}, '')) AS text, "
-        "filter(found, hit -> hit.kind IS NOT NULL) AS replaced)"
-    )
-    return let("found", f"transform({candidates}, value -> {judged})", outcome)
+    cases = []
+    for kind in kinds:
+        hit = f"""struct({literal(kind.name)} AS kind, layout AS layout, length(value) AS width,
+            {kind.pseudonym(Feistel(key, kind.name))} AS pseudonym)"""
+        valid = f"IF({_is_whole(kind)}, {kind.valid}, false)"
+        cases.append(f"WHEN {valid} THEN {let('layout', kind.layout, hit)}")
+    candidates = f"IF({hints}, regexp_extract_all(text, {starts}, 1), array())"
+    judged = f"transform({candidates}, value -> CASE {' '.join(cases)} END)"
+
+    # The space makes sure of a first piece that no candidate starts.
+    cut = f"split(concat(' ', text), {starts})"
+    piece = "struct(part AS part, hit AS hit)"
+    pieces = f"zip_with({cut}, array_prepend(found, NULL), (part, hit) -> {piece})"
+    unchanged = "struct(text AS text, array() AS replaced)"
+    outcome = f"IF(exists(found, hit -> hit IS NOT NULL), {_woven(pieces)}, {unchanged})"
+    return let("found", judged, outcome)
+
+
+def _woven(pieces: str) -> str:
+    """Put together ``pieces``, each a ``part`` of the text that may start with a valid ``hit``.
+
+    A replaced value can reach into the next parts. So each piece has a ``state``: how many of its
+    characters are ``gone`` with an earlier value, and its ``start`` in the new text.
+    """
+    taken = "state.gone = 0 AND piece.hit IS NOT NULL"
+    gone = f"IF({taken}, piece.hit.width, state.gone)"
+    written = f"concat(IF({taken}, piece.hit.pseudonym, ''), substr(piece.part, {gone} + 1))"
+    step = f"""struct(greatest({gone} - length(piece.part), 0) AS gone,
+        state.start + length({written}) AS start)"""
+    entry = """struct(piece.hit.kind AS kind, piece.hit.pseudonym AS pseudonym,
+        state.start AS start, piece.hit.layout AS layout)"""
+    text = f"substr(array_join(zip_with(pieces, states, (piece, state) -> {written}), ''), 2)"
+    entries = f"zip_with(pieces, states, (piece, state) -> IF({taken}, {entry}, NULL))"
+    outcome = f"struct({text} AS text, filter({entries}, entry -> entry IS NOT NULL) AS replaced)"
+    states = _states("pieces", "struct(0 AS gone, -1 AS start)", step)
+    return let("pieces", pieces, let("states", states, outcome))
+
+
+def _states(pieces: str, first: str, step: str) -> str:
+    """The ``first`` state, and what ``step`` makes of the last ``state`` and each ``piece``.
+
+    Spark copies an aggregate's result at every step, so the list grows by whole blocks.
+    """
+    size = _HITS_PER_BLOCK
+    offsets = f"sequence(1, size({pieces}), {size})"
+    appended = f"concat(recent, array({let('state', 'element_at(recent, -1)', step)}))"
+    block = f"slice({pieces}, at, {size}), array(element_at(known, -1))"
+    added = f"slice(aggregate({block}, (recent, piece) -> {appended}), 2, {size})"
+    return f"aggregate({offsets}, array({first}), (known, at) -> concat(known, {added}))"

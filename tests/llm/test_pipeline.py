@@ -4,13 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from rollbook.llm.packing import ID_TYPE
 from rollbook.llm.rows import read_table, save
-from tests.llm.corpus import folder, prose, table
+from tests.llm.corpus import ODD_TEXTS, folder, frame, prose, table
 from tests.llm.test_quality import junk
-from tests.llm.test_tokens import BYTES
+from tests.llm.test_tokens import BYTES, byte_ids
+from tests.staged import bag
 
 # The card number is made up for the test.
 CARD = "4111111111111111"
@@ -55,5 +57,15 @@ def test_each_stage_does_its_part(spark, tmp_path):
         assert BYTES.decode(tokens[:-1]) == row.text
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "jaccard_join", "pii", "packing"])
+def test_a_later_stage_on_its_own_lets_odd_texts_through(spark, tmp_path, name):
+    rows = [*enumerate([*ODD_TEXTS, None, "", prose(50_000, 1)]), (None, None), (0, "Same id")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows), str(tmp_path))
+    if name == "packing":
+        rows = [(doc_id, len(byte_ids(text)) + 1) for doc_id, text in rows]
+        result = result.where("start = 0").select("doc_id", "doc_tokens")
+    assert bag(result.collect()) == bag(rows)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(tmp_path, [])).collect() == []
