@@ -2,8 +2,8 @@
 
 An agenda holds the adjacent pairs of symbols that form a piece, ordered by that piece's score. The
 best pair is merged, the leftmost among equals, and its new neighbours join the agenda. The
-``sentencepiece`` library supplies the vocabulary and its normalisation, and checks everything that
-the agenda merges, batch by batch.
+``sentencepiece`` library supplies the vocabulary and its normalisation, and checks the ids and the
+decoding of every whole text, batch by batch.
 """
 
 import heapq
@@ -23,43 +23,40 @@ from rollbook.llm.segments import SegmentEncoder
 
 _SPACE_MARK = "▁"
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
-# The protobuf message normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}.
-# Appended to a model, it overrides these two fields.
-_KEEP_SPACES = bytes.fromhex("1a04 1800 2000")
 
 
 class LibraryMismatchError(ValueError):
     """The library encodes or decodes a text differently, as it will with a unigram model."""
 
 
-def encode(docs: DataFrame, model_file: str, check_every: int = 16) -> DataFrame:
+def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add the ``ids`` of each whole text, without begin or end ids.
 
-    Texts are cut where no piece can reach across. The library also encodes each distinct segment
-    between such cuts, so no id goes unchecked, and a difference stops the job. To check the cuts
-    too, it encodes the first whole text of each batch and every ``check_every``-th after it.
+    Texts are cut where no piece can reach across, and each distinct segment is merged once. The
+    library encodes every whole text as well, and a difference stops the job.
 
-    Each row is encoded on its own, so null or repeated ids and repeated rows pass through. A null
-    or empty text has no ids. Other columns stay, except that one named ``ids`` is replaced.
+    Each row is encoded on its own, so null or repeated ids and repeated rows pass through, and an
+    empty table stays empty. A null or empty text has no ids. Other columns stay, except that one
+    named ``ids`` is replaced.
     """
-    codec = PieceCodec(docs.sparkSession, model_file, check_every)
+    codec = PieceCodec(docs.sparkSession, model_file)
     return add_columns(docs, TEXT, lambda texts: {"ids": codec.encode(texts)}, "ids array<int>")
 
 
-def decode(rows: DataFrame, model_file: str, check_every: int = 16) -> DataFrame:
+def decode(rows: DataFrame, model_file: str) -> DataFrame:
     """Add or replace ``decoded``, the text of ``ids``, checked as in ``encode``.
 
     A null list is empty, null and control ids are skipped, and a byte that is part of no character
     becomes U+FFFD. An id outside the vocabulary is an error.
     """
-    codec = PieceCodec(rows.sparkSession, model_file, check_every)
+    codec = PieceCodec(rows.sparkSession, model_file)
     present = "CAST(coalesce(array_compact(ids), array()) AS array<int>)"
     return add_columns(rows, present, lambda ids: {"decoded": codec.decode(ids)}, "decoded string")
 
 
-def round_trip(docs: DataFrame, model_file: str, check_every: int = 16) -> DataFrame:
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
     """The result of ``encode`` followed by ``decode``, in one visit to Python."""
-    codec = PieceCodec(docs.sparkSession, model_file, check_every)
+    codec = PieceCodec(docs.sparkSession, model_file)
 
     def there_and_back(texts: pa.Array) -> dict:
         ids = codec.encode(texts)
@@ -91,15 +88,9 @@ def merge_pairs(text: str, scores: Mapping[str, float]) -> list[str]:
 class PieceCodec(SegmentEncoder):
     """The tables of one model with byte fallback, applied to Arrow arrays."""
 
-    def __init__(self, spark: SparkSession, model_file: str, check_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, model_file: str) -> None:
         super().__init__(spark)
-        if check_every < 1:
-            raise ValueError("check_every must be at least 1.")
-        model = Path(model_file).read_bytes()
-        library = SentencePieceProcessor(model_proto=model)
-        self._library, self._check_every = library, check_every
-        # A segment comes from the middle of a text, so its spaces must stay as they are.
-        self._segment_library = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
+        self._library = library = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(library.is_byte, self._byte_ids)):
             raise ValueError(f"{model_file} has no byte fallback.")
@@ -129,24 +120,21 @@ class PieceCodec(SegmentEncoder):
         return 1 + np.flatnonzero(self._is_cut[data[:-1], data[1:]])
 
     def encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
-        expected = self._segment_library.encode(segments, num_threads=1)
-        for segment, expected_ids in zip(segments, expected):
+        for segment in segments:
             ids = []
             for symbol in merge_pairs(segment, self._scores):
                 if symbol in self._ids:
                     ids.append(self._ids[symbol])
                 else:
                     ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            if ids != expected_ids:
-                raise LibraryMismatchError("A segment of a batch is encoded differently.")
             yield ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         plain = texts.to_pylist()
         normal = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in plain]
         ids = super().encode(pa.array(normal, pa.string()))
-        for row in range(0, len(plain), self._check_every):
-            if not np.array_equal(ids[row].values, self._library.encode(plain[row])):
+        for row, text in enumerate(plain):
+            if ids[row].values.to_numpy().tolist() != self._library.encode(text):
                 raise LibraryMismatchError(f"Text {row} of a batch is encoded differently.")
         return ids
 
@@ -159,7 +147,7 @@ class PieceCodec(SegmentEncoder):
             spoken = ids[row].values.to_numpy()
             spoken = spoken[~self._is_control[spoken]]
             texts.append(_as_text(data[1:] if self._opens_with_space[spoken[:1]].any() else data))
-            if row % self._check_every == 0 and texts[-1] != self._library.decode(spoken.tolist()):
+            if texts[-1] != self._library.decode(spoken.tolist()):
                 raise LibraryMismatchError(f"Text {row} of a batch is decoded differently.")
         return texts
 

@@ -107,7 +107,7 @@ def test_digests_are_those_of_the_library(spark, tmp_path):
 
 def test_pieces_with_odd_ids_and_clashing_columns(spark):
     docs = frame(spark, [(None, "ä b"), (1, "c"), (1, "c"), (2, None)], ids="old", decoded="old")
-    decoded = decode(encode(docs, PIECE_MODEL, check_every=1), PIECE_MODEL)
+    decoded = decode(encode(docs, PIECE_MODEL), PIECE_MODEL)
     assert values(decoded, "doc_id", "decoded") == [(None, "ä b"), (1, "c"), (1, "c"), (2, "")]
     assert encode(frame(spark, []), PIECE_MODEL).collect() == []
     gaps = spark.sql("SELECT explode(array(NULL, array(NULL, 264))) AS ids")
