@@ -24,7 +24,8 @@ class Notice(NamedTuple):
     """A phrase that indicates a license, and by how many characters a text may differ from it.
 
     A ``misspelled`` notice matches only as many whole words as the phrase has, and only if they do
-    not hold the phrase itself. That keeps a short name from being found in "submit license".
+    not hold the phrase itself. That keeps a short name from being found in "submit license". Its
+    words of up to three letters must be exact, as one edit makes them other words: "pit license".
     """
 
     label: str
@@ -65,6 +66,7 @@ NOTICES = (
     Notice("proprietary", "all rights reserved", 1),
 )
 
+_SHORT_WORD = 3
 _WORD = regex.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _FOLD = bytes.maketrans(
@@ -85,8 +87,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     and its span ``text[start:end]`` in code points, widened to whole words.
 
     Each row is scanned whole and on its own, so null or repeated ids and repeated rows pass
-    through. A null or empty text has no words and no notices. Other columns stay, except that
-    columns named like the two results are replaced.
+    through, and an empty table stays empty. A null or empty text has no words and no notices.
+    Other columns stay, except that columns named like the two results are replaced.
     """
     finder = NoticeFinder(notices)
     return add_columns(docs, TEXT, lambda texts: list(map(finder.scan, texts.to_pylist())), _SCHEMA)
@@ -149,7 +151,8 @@ class NoticeFinder:
     ) -> Iterator[tuple]:
         """The runs of whole words near ``starts`` that are a misspelling of the notice."""
         needle, slack = self.needles[notice], notice.max_edits
-        words = regex.compile(f"(?: [^ ]+){{{needle.count(' ') - 1}}} ")
+        shapes = (word if len(word) <= _SHORT_WORD else "[^ ]+" for word in needle.split())
+        words = regex.compile(f" {' '.join(shapes)} ")
         places = {at for start in starts for at in range(max(start - slack, 0), start + slack + 1)}
         for place in places:
             found = words.match(haystack, place, place + len(needle) + slack)

@@ -60,6 +60,7 @@ def test_misspelled_names_get_a_label_but_are_not_counted_as_exact(spark, tmp_pa
         ("(Genral Public Licens)", 0, "", "gpl", 22 / 24, ["Genral Public Licens"]),
         ("Apach License MIT License", 1, "mit", "apache,mit", 1, ["Apach License", "MIT License"]),
         ("Submit licence, permit license", 0, "", "", 0, []),
+        ("A pit license, a kit license, a bit license", 0, "", "", 0, []),
     ]
     corpus = folder(tmp_path, enumerate(case[0] for case in cases))
     rows = sorted(license_scan(spark, corpus).collect())
@@ -80,6 +81,33 @@ def test_seeds_miss_no_match_within_the_allowed_edits(changes):
     assert [notice["edits"] for notice in notices] == ([expected] if expected <= 3 else [])
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for letter in one:
+        above, row = row, [row[0] + 1]
+        for place, theirs in enumerate(other):
+            row.append(min(above[place] + (letter != theirs), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(st.lists(CHANGES, max_size=4))
+def test_misspellings_are_the_close_runs_of_whole_words(changes):
+    name = "gnu public license"
+    text = f"a {name} or {name}"
+    for place, dropped, added in changes:
+        text = text[:place] + added + text[place + dropped :]
+    words = text.split()
+    runs = [" ".join(words[first : first + 3]) for first in range(len(words) - 2)]
+    expected = [
+        (first, edit_distance(run, name))
+        for first, run in enumerate(runs)
+        if words[first] == "gnu" and name not in run and edit_distance(run, name) <= 2
+    ]
+    notices = NoticeFinder([Notice("gpl", name, 2, misspelled=True)]).scan(text)["notices"]
+    assert [(notice["first_word"], notice["edits"]) for notice in notices] == expected
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "MIT license"), (1, "cc by-nc"), (1, "cc by-nc"), (1, None)]
     scanned = scan_licenses(frame(spark, rows, notices="old", label="stays"))
