@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.llm.batches import map_batches, map_partitions
 from rollbook.llm.cover_tree import MARGIN, CoverTree, Level, build_tree, close_groups, distance
-from rollbook.llm.rows import let, save
+from rollbook.llm.rows import fit_shuffles, let, save
 from rollbook.operators.frames import project, stack, summarize, top_per_key
 from rollbook.operators.graphs import connected_components
 
@@ -52,6 +52,7 @@ def near_duplicates(
     id. A row without an id links like any other, but names no component and is never kept. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    fit_shuffles(embeddings)
     rows, points = _directions(embeddings)
     found = save(
         map_partitions(
@@ -95,6 +96,7 @@ def similar_pairs(
                 for number in ours.numbers[here]:
                     yield {"left": np.full(len(there), number), "right": theirs.numbers[there]}
 
+    fit_shuffles(embeddings)
     _, points = _directions(embeddings)
     trees = _tree_pairs(points, min_cosine, cell_points)
     named = (

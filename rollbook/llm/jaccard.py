@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import lists_of, map_batches
 from rollbook.llm.fragment_join import similar_components
-from rollbook.llm.rows import DOCUMENT_KEY, TEXT, save, spare_name, texts_of
+from rollbook.llm.rows import DOCUMENT_KEY, TEXT, fit_shuffles, save, spare_name, texts_of
 from rollbook.llm.shingles import fingerprint, shingle_sets, signature
 from rollbook.operators.frames import project, stack, summarize
 
@@ -30,9 +30,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     lie between ASCII white space, and A-Z count as a-z. Two documents link if their intersection is
     at least ``threshold`` times their union. Shingles are compared by their 64-bit hashes.
 
-    Null, empty and blank texts have no shingles and link with nothing. Rows are compared one by
-    one, also if they repeat or share an id. A row without an id links like any other, and a
-    component without any id is null. Other columns are ignored; an empty table gives no rows.
+    Null, empty and blank texts have no shingles and link with nothing, and very long ones count
+    with all of theirs. Rows are compared one by one, also if they repeat or share an id. A row
+    without an id links like any other, and a component without any id is null. Other columns are
+    ignored; an empty table gives no rows.
     """
     loners, others = _group(docs, width, threshold)
     return stack(
@@ -66,6 +67,7 @@ def _group(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, Da
     """The lone documents, and each other ``document`` with its component's ``first``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
+    fit_shuffles(docs)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     loners = save(_loners(docs, width, ratio))
     keyed = project(docs, doc_id="bigint(doc_id)", document=DOCUMENT_KEY, text=TEXT)

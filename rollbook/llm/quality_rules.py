@@ -55,7 +55,7 @@ def apply_rules(
 
     Each row is judged whole and on its own, so null or repeated ids and repeated rows pass through.
     A null text counts as empty, and the standard rules reject it. Other columns stay, except that
-    columns named like the results are replaced.
+    columns named like the results are replaced. An empty table gives an empty result.
     """
     order = [step.rule for step in plan_cascade(docs, rules, counts, sample_rows)]
 

@@ -96,5 +96,11 @@ def test_odd_vectors_and_ids(spark, tmp_path):
     ]
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = spark.createDataFrame(table(enumerate([[1, 0, 0, 0], [1, 1, 1, 1]])))
+    assert values(near_duplicates(rows, min_cosine=0.5), "n_links") == [1, 1]
+    assert values(near_duplicates(rows, min_cosine=0.5 + 2**-53), "n_links") == [0, 0]
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame(table([]))).collect() == []

@@ -1,5 +1,8 @@
 """Text measures, the rule cascade, the label model and the scorer that learns from it."""
 
+import re
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,7 +12,7 @@ from rollbook.llm.quality_classifier import classify_quality, train_scorer
 from rollbook.llm.quality_rules import RULES, apply_rules, plan_cascade
 from rollbook.llm.queries import quality_classifier, quality_rules
 from rollbook.llm.signals import Signals
-from rollbook.llm.weak_labels import expectation_maximisation
+from rollbook.llm.weak_labels import LABELLERS, expectation_maximisation, fit_label_model
 from tests.llm.corpus import ODD_TEXTS, folder, frame, prose, words
 from tests.staged import values
 
@@ -35,6 +38,17 @@ def test_repeated_words_agree_with_brute_force(some):
     assert Signals(" ".join(some)).n_repeat_words == len(covered)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.text("aé#<| \t\n\r\x1c\u2028", max_size=60))
+def test_the_other_counts_agree_with_brute_force(text):
+    found, lines = re.findall(r"[^ \t-\r]+", text), text.split("\n")
+    repeated = [line for n, line in enumerate(lines) if line.strip(" \t\r") and line in lines[:n]]
+    signals = Signals(text)
+    assert (signals.n_words, signals.word_chars) == (len(found), len("".join(found)))
+    assert signals.n_symbols == sum(character in "#*$%&|<>" for character in text)
+    assert signals.n_dup_lines == len(repeated)
+
+
 def test_counts_and_verdicts_worked_out_by_hand(spark, tmp_path):
     twice = "a b c d e a b c d e "
     texts = [
@@ -93,6 +107,31 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.accuracy_on_junk == pytest.approx(on_junk, abs=0.02)
 
 
+def test_the_posterior_follows_from_bayes_rule():
+    cast = np.random.default_rng(2).choice([-1, 0, 1, 1, 1], (500, 4))
+    model = expectation_maximisation(*np.unique(cast, axis=0, return_counts=True))
+    for votes in product((-1, 0, 1), repeat=4):
+        good, bad = model.good_share, 1 - model.good_share
+        for vote, on_good, on_junk in zip(votes, model.accuracy_on_good, model.accuracy_on_junk):
+            good *= {1: on_good, 0: 1, -1: 1 - on_good}[vote]
+            bad *= {1: 1 - on_junk, 0: 1, -1: on_junk}[vote]
+        assert model.posterior(np.array(votes)) == pytest.approx(good / (good + bad))
+
+
+def test_the_label_model_is_that_of_all_votes_taken_one_by_one(spark):
+    texts = [*(prose(30 + seed, seed) for seed in range(60)), *map(junk, range(24))]
+    votes = np.array([[labeller.vote(Signals(text)) for labeller in LABELLERS] for text in texts])
+    plain = expectation_maximisation(votes, np.ones(len(texts)))
+    fitted = fit_label_model(frame(spark, enumerate(texts)), LABELLERS)
+    assert fitted.posterior(votes) == pytest.approx(plain.posterior(votes))
+
+
+def test_a_score_exactly_at_the_threshold_is_kept(spark):
+    docs = frame(spark, enumerate([prose(50, 1), prose(60, 2), junk(0), junk(1)]))
+    third = values(classify_quality(docs), "quality")[2]
+    assert values(classify_quality(docs, threshold=third), "kept") == [False, False, True, True]
+
+
 def test_the_scorer_is_right_on_held_out_texts(spark):
     training = [*(prose(30 + seed, seed) for seed in range(200)), *map(junk, range(48))]
     scorer = train_scorer(frame(spark, enumerate(training)), max_training_rows=200)
