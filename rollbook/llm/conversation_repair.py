@@ -45,12 +45,12 @@ def repair_conversations(
 ) -> Repairs:
     """Make each conversation an optional system turn and pairs of user and assistant turns.
 
-    ``turns`` has a ``conv_id``, a ``turn`` number, a ``role``, of which the first letter counts, and
-    a ``text``. Only a turn's first fault counts. It is *blank* if its text is all ASCII white space,
-    a *duplicate* if an earlier turn has its role and text, and *truncated* if its text does not end
-    in a full stop, an exclamation mark or a question mark. The edits are to Keep, Rerole or Delete
-    a turn, and to Insert one without text. Blank and duplicate turns must go. Of the cheapest
-    scripts, the alphabetically first is applied.
+    ``turns`` has a ``conv_id``, a ``turn`` number, a ``role``, of which the first letter counts,
+    and a ``text``. Only a turn's first fault counts. It is *blank* if its text is all ASCII white
+    space, a *duplicate* if an earlier turn has its role and text, and *truncated* if its text does
+    not end in a full stop, an exclamation mark or a question mark. The edits are to Keep, Rerole or
+    Delete a turn, and to Insert one without text. Blank and duplicate turns must go. Of the
+    cheapest scripts, the alphabetically first is applied.
 
     Turns without a number come first, and equal numbers are ordered by role and text, so a repeated
     row is a duplicate. A null role or text is empty, and rows without an id are one conversation.

@@ -45,7 +45,7 @@ class Feistel:
         Cyrillic ones they keep their case, which has no other effect.
         """
         others = f"from_json('{_other_alphabets()}', 'array<array<int>>')"
-        own = f"get(filter({others}, other -> code BETWEEN other[0] AND other[0] + other[1] - 1), 0)"
+        own = f"get(filter({others}, run -> code BETWEEN run[0] AND run[0] + run[1] - 1), 0)"
         alphabet = f"""CASE WHEN code < 65 THEN array(48, 10) WHEN code < 97 THEN array(65, 26)
             WHEN code < 128 THEN array(97, 26) ELSE coalesce({own}, array(code, 1)) END"""
         image = self.permute(

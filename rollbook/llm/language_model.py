@@ -3,10 +3,10 @@
     P(word | previous word) = P(its class | previous word's class) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. Exchange
-clustering gives every word a class. It starts with the frequent words alone, which seed the classes,
-and goes on with the whole vocabulary. The end has a class of its own, and so have unseen words.
-Emissions are add-one estimates from the exact count of every word, with one more entry for unseen
-words. Transitions are counted over all bigrams and smoothed toward the sizes of the classes.
+clustering gives every word a class. It starts with the frequent words alone, which seed the
+classes, and goes on with the whole vocabulary. The end has a class of its own, and so have unseen
+words. Emissions are add-one estimates from the exact count of every word, with one more entry for
+unseen words. Transitions are counted over all bigrams and smoothed toward the sizes of the classes.
 
 The vocabulary grows with the corpus, so it stays a table, and its classes do too. Only the seeds
 and the transitions between classes, whose numbers are parameters, go to every task.

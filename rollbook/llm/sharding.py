@@ -101,9 +101,9 @@ class ShardTree:
 def place(docs: DataFrame, tree: ShardTree, key: str = "bigint(doc_id)") -> DataFrame:
     """Add the ``region``, ``rack`` and ``shard`` of each row, which the SQL ``key`` alone decides.
 
-    Rows with equal keys, null ones too, share a shard; the key ``text`` keeps copies together. Every
-    row stays, also if it repeats or its text is null, empty or very long, and an empty table stays
-    empty. Other columns stay, except that those named like the results are replaced.
+    Rows with equal keys, null ones too, share a shard; the key ``text`` keeps copies together.
+    Every row stays, also if it repeats or its text is null, empty or very long, and an empty table
+    stays empty. Other columns stay, except that those named like the results are replaced.
     """
     leaf = spare_name(docs, "leaf")
     fields = {name: F.col(leaf)[name] for name in ("region", "rack", "shard")}

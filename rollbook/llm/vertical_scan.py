@@ -3,7 +3,7 @@
 A block of vectors is held as one column per dimension. An anchor reads the columns in descending
 order of its own magnitudes, a few at a time. The unread ones can add no less and no more than their
 smallest and largest values allow, so each partial score bounds the final one. A row leaves the
-bitmap of candidates as soon as its bounds miss a window, or enough others are sure to beat it there.
+bitmap of candidates as soon as its bounds miss a window, or enough others are sure to beat it.
 """
 
 from collections.abc import Sequence

@@ -1,8 +1,8 @@
 """A corpus as runs of word numbers, and a vocabulary that no single machine has to hold.
 
 Texts are split into words only once. A *run* holds a few megabytes of them, as numbers into the
-run's own list of distinct words. The vocabulary is cut into *shards* by a hash of the word. Runs and
-shards exchange one row per pair, so a word travels once per run, however often it occurs there.
+run's own list of distinct words. The vocabulary is cut into *shards* by a hash of the word. Runs
+and shards exchange one row per pair, so a word travels once per run, however often it occurs there.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -55,7 +55,9 @@ class Vocabulary(NamedTuple):
             own, questions = _first_and_rest(parts)
             known = opened(own["words"][0])
             known = known.append_column("place", pa.array(np.arange(len(known))))
-            values = {name: np.r_[known[name], UNSEEN].astype(_FIELD_TYPES[name]) for name in fields}
+            values = {
+                name: np.r_[known[name], UNSEEN].astype(_FIELD_TYPES[name]) for name in fields
+            }
             for part in questions:
                 found = pc.index_in(_listed_words(part), known["word"]).fill_null(UNSEEN).to_numpy()
                 sizes = part["size"].to_numpy()
@@ -149,7 +151,7 @@ def _encode(parts: list[pa.RecordBatch]) -> dict:
 
 
 def _lists_by_shard(runs: DataFrame, n_shards: int) -> DataFrame:
-    """The words of each ``run`` that belong to each ``shard``, ``listed`` with a space after each."""
+    """The words of each ``run`` that fall to each ``shard``, ``listed`` with a space after each."""
 
     def cut(row: pa.StructScalar) -> dict:
         words = opened(row["words"])

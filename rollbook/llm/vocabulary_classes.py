@@ -1,8 +1,9 @@
 """Exchange clustering of a whole vocabulary, shard by shard.
 
 In a step, every run fetches the classes of its words and counts its bigrams by word and
-neighbouring class. Those *contexts* are summed by shard, where each word makes its best move. A task
-holds one run or one shard at a time, and only the current contexts and those on trial are stored.
+neighbouring class. Those *contexts* are summed by shard, where each word makes its best move. A
+task holds one run or one shard at a time, and only the current contexts and those on trial are
+stored.
 """
 
 from collections.abc import Iterator
@@ -125,7 +126,8 @@ def _exchange(
             moving |= (classes < n_classes) & (word_hashes(words["word"]) % groups == step % groups)
         places, neighbours, counts = _filled_cells(row, width)
         mine = moving[places]
-        cells, counts = ((np.cumsum(moving) - 1)[places] * word_cells + neighbours)[mine], counts[mine]
+        cells = (np.cumsum(moving) - 1)[places[mine]] * word_cells + neighbours[mine]
+        counts = counts[mine]
         movers = np.flatnonzero(moving)
         for start in range(0, len(movers), _WORDS_WEIGHED_AT_ONCE):
             some = movers[start : start + _WORDS_WEIGHED_AT_ONCE]

@@ -18,7 +18,7 @@ from tests.llm import plain_repair
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.staged import values
 
-SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.utf8(), "text": pa.utf8()})
+SCHEMA = pa.schema(dict(conv_id=pa.int64(), turn=pa.int64(), role=pa.utf8(), text=pa.utf8()))
 ROLES = {"s": "system", "u": "user", "a": "assistant", "o": "tool", "x": "user"}
 
 

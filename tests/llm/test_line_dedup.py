@@ -122,7 +122,8 @@ def test_sections_of_any_size_give_what_comparing_all_blocks_gives(spark, sectio
     stock = ["", " ", "ok", "Home", " Home\r", "Contact us", "Sign in", "Terms of use", lines(1)]
     for number in range(80):
         own = draw.choices([*stock, lines(100 + number)], k=draw.randint(1, 25))
-        borrowed = draw.choice(texts or [""]).split("\n")[draw.randint(0, 9) :][: draw.randint(0, 9)]
+        earlier = draw.choice(texts or [""]).split("\n")
+        borrowed = earlier[draw.randint(0, 9) :][: draw.randint(0, 9)]
         texts.append("\n".join([*own[:5], *borrowed, *own[5:]]))
     docs = frame(spark, enumerate(texts))
     result = sorted(remove_common_blocks(docs, section_lines=section_lines).collect())
