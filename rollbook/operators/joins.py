@@ -11,6 +11,11 @@ Keys = Sequence[str] | Mapping[str, str]
 _PERSONAL_KEYS = ("student_id", "person", "person_id", "enrollment_id", "address")
 
 
+def as_probes(keys: Keys) -> Mapping[str, str]:
+    """For each key column of the side that is looked in, the expression that it must equal."""
+    return keys if isinstance(keys, Mapping) else {key: key for key in keys}
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame,
@@ -18,6 +23,7 @@ def lookup(
     how: str = "left",
     where: str | None = None,
     without: Sequence[str] = (),
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Add the other columns of the rows of ``other`` that have the same keys.
 
@@ -38,11 +44,13 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further condition on the columns of both sides.
         without: Columns that only ``where`` needs, and that the result leaves out.
+        nulls_match: Whether null equals null in the first key too.
     """
-    probes = keys if isinstance(keys, Mapping) else {key: key for key in keys}
+    probes = as_probes(keys)
     subject = next(iter(probes))
     aliases = {key: f"_other_{key}" for key in probes}
-    candidates = other.where(f"{subject} IS NOT NULL").withColumnsRenamed(aliases)
+    named = other if nulls_match else other.where(f"{subject} IS NOT NULL")
+    candidates = named.withColumnsRenamed(aliases)
     if subject in _PERSONAL_KEYS:
         candidates = candidates.hint("merge")
     conditions = [f"{probe} <=> {aliases[key]}" for key, probe in probes.items()]

@@ -21,6 +21,11 @@ class Folder:
         files, path = self._locate()
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether what lies at this path is a folder, and not a file."""
+        files, path = self._locate()
+        return files.getFileStatus(path).isDirectory()
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         files, path = self._locate()

@@ -12,7 +12,8 @@ table that it is replacing, and nothing is ever deleted::
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ from rollbook.sources.folders import Folder
 # Names slices by listing the wanted values of any of the slice columns.
 Slices = Mapping[str, Collection[int | str | None]]
 
+# A slice column that only says where a row is stored. Readers do not see it.
+BUCKET = "bucket"
+
 _NO_SLICES: Slices = {"load": ()}
 _MANIFESTS = "_manifests"
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
@@ -64,9 +68,15 @@ class Warehouse:
     def __init__(self, root: Folder) -> None:
         self.root = root
         self._publishing = threading.Lock()
+        self._inserting: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self._audits: dict[str, Callable[[DataFrame], None]] = {}
         self._last_seen: dict[str, Manifest] = {}
         self._last_read: dict[str, tuple[tuple, DataFrame]] = {}
 
+    def guard(self, name: str, audit: Callable[[DataFrame], None]) -> None:
+        """Show ``audit`` the written rows of each load into a table. If it raises, none is seen."""
+        self._audits[name] = audit
+
     def tables(self) -> list[Table]:
         """Every table that has been written."""
         states = {name: self.manifest(Table(name)) for name in self.root.names()}
@@ -89,6 +99,10 @@ class Warehouse:
         """The folders that now hold the table's files, for tools that do not read manifests."""
         return self._paths(table, self.manifest(table), only)
 
+    def slices(self, table: Table) -> list[dict[str, str]]:
+        """For each of the table's folders, the values of the slice columns as they are spelled."""
+        return [_slice_values(folder) for folder in self.manifest(table).folders]
+
     def superseded_loads(self, table: Table) -> list[str]:
         """Load folders that the table no longer uses, for a retention policy to dispose of."""
         home = self.root / table.name
@@ -148,7 +162,8 @@ class Warehouse:
 
     def insert_missing(self, table: Table, rows: DataFrame, grain: Sequence[str]) -> int:
         """Add those of ``rows`` whose ``grain`` the table lacks and return their number."""
-        return self.append(table, missing_from(self.find(table), rows, grain))
+        with self._inserting[table.name]:
+            return self.append(table, missing_from(self.find(table), rows, grain))
 
     def _paths(self, table: Table, state: Manifest, only: Slices | None) -> list[str]:
         home = self.root / table.name
@@ -178,7 +193,13 @@ class Warehouse:
         folders = [top] if row_count else []
         for _ in slice_by:
             folders = [f"{folder}/{name}" for folder in folders for name in (home / folder).names()]
-        return _Load(row_count, {**dict(rows.dtypes), **dict.fromkeys(implied, "string")}, folders)
+        columns = {**dict(rows.dtypes), **dict.fromkeys(implied, "string")}
+        if BUCKET in table.slice_by:
+            del columns[BUCKET]
+        if table.name in self._audits:
+            paths = [(home / folder).path for folder in folders]
+            self._audits[table.name](self._open(table, columns, paths))
+        return _Load(row_count, columns, folders)
 
     def _publish(
         self, table: Table, load: _Load, replaced: Slices | None, batch: int | None
@@ -203,8 +224,12 @@ def _manifest_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _slice_values(folder: str) -> dict[str, str]:
+    return dict(part.split("=", 1) for part in folder.split("/"))
+
+
 def _is_listed(folder: str, only: Slices | None) -> bool:
-    values = dict(part.split("=", 1) for part in folder.split("/"))
+    values = _slice_values(folder)
     return all(
         values[column] in {_NULL_SLICE if value is None else str(value) for value in listed}
         for column, listed in (only or {}).items()
