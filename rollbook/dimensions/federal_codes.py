@@ -6,7 +6,7 @@ from rollbook import domains
 from rollbook.functions.text import clean_code, decode
 from rollbook.functions.unknowns import MISSING
 from rollbook.operators.frames import constant_rows, derive, last_per_key, stack
-from rollbook.sources.delimited import read_csv
+from rollbook.sources.quoted_csv import read_csv
 
 # By attribute: the federal code of each standard code that has one.
 FEDERAL_CODES = {
@@ -47,6 +47,7 @@ def federal_code_table(spark: SparkSession, csv_path: str | None = None) -> Data
     own = [(name, *entry, None) for name, codes in FEDERAL_CODES.items() for entry in codes.items()]
     rows = derive(constant_rows(spark, own, schema), given="false")
     if csv_path:
-        rows = stack([rows, derive(read_csv(spark, csv_path, schema), given="true")])
+        given = read_csv(spark, csv_path, schema).replace("", None)
+        rows = stack([rows, derive(given, given="true")])
     compared = derive(rows, category=clean_code("category"), value=clean_code("value"))
     return last_per_key(compared, ["category", "value"], "struct(given, federal_code, description)")

@@ -8,6 +8,8 @@ WHOLE_NUMBER = "[0-9]{1,18}"
 _DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,3})?"
+_ISO_MOMENT = r"[+-]?[0-9]{4,7}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9.]{2,12})?)?"
+_WITH_ZONE, _WITHOUT_ZONE = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _DAYS = r" *[0-9]{1,7}(?:\.[0-9]{1,2})? *"
 
 
@@ -52,3 +54,22 @@ def to_days(text: str) -> str:
     """A duration in days with up to two decimals; no duration at all counts as zero."""
     digits = f"CASE WHEN {text} IS NULL THEN '0' WHEN {fully_matches(text, _DAYS)} THEN {text} END"
     return f"try_cast({digits} AS decimal(9, 2))"
+
+
+def from_text(text: str, data_type: str) -> str:
+    """A value of any plain Spark type. Dates and times without a zone must be in full ISO form."""
+    if data_type == "string":
+        return text
+    value = f"try_cast({text} AS {data_type})"
+    is_moment = data_type in ("date", "timestamp_ntz")
+    return f"IF({fully_matches(text, _ISO_MOMENT)}, {value}, NULL)" if is_moment else value
+
+
+def as_text(value: str, data_type: str) -> str:
+    """A value of any Spark type as text that no other value of that type has."""
+    if "<" in data_type:
+        formats = f"'timestampFormat', '{_WITH_ZONE}', 'timestampNTZFormat', '{_WITHOUT_ZONE}'"
+        return f"to_json({value}, map({formats}))"
+    if data_type == "timestamp":
+        return f"date_format({value}, '{_WITH_ZONE}')"
+    return f"hex({value})" if data_type == "binary" else f"string({value})"

@@ -22,3 +22,8 @@ def literal(value: Value) -> str:
 def literals(values: Iterable[Value]) -> str:
     """A comma-separated list of literals, for ``IN (...)`` or ``array(...)``."""
     return ", ".join(literal(value) for value in values)
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -12,18 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rollbook.functions import conversions as convert
-from rollbook.functions.literals import literal
 from rollbook.functions.text import fully_matches
 from rollbook.operators.frames import derive, project, summarize
 from rollbook.operators.joins import lookup
-
-_QUOTE = literal('"')
-_ANY_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-
-def _unquoted(field: str) -> str:
-    inner = f"replace(substr({field}, 2, length({field}) - 2), {_QUOTE} || {_QUOTE}, {_QUOTE})"
-    return f"IF(startswith({field}, {_QUOTE}), {inner}, {field})"
+from rollbook.sources.quoted_csv import ANY_FIELD, QUOTE, fields_of, unquoted
 
 
 def _field(value: str) -> str:
@@ -49,8 +41,8 @@ class Extract:
     def unsound_lines(self, lines: DataFrame) -> DataFrame:
         """The data lines that cannot be loaded, each with the first ``reason`` that applies."""
         demands = {
-            "quoting": f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+",
-            "field_count": ",".join(_ANY_FIELD for _ in self.fields),
+            "quoting": f"{ANY_FIELD}(?:,{ANY_FIELD})*+",
+            "field_count": ",".join(ANY_FIELD for _ in self.fields),
             "bad_key": f"{_KEY_FIELD},(?s:.*)",
         }
         cases = " ".join(
@@ -63,7 +55,7 @@ class Extract:
     def current_lines(self, lines: DataFrame) -> DataFrame:
         """Each id with its current ``raw_line``, and the number of its ``sound_lines``."""
         sound = self._data_lines(lines).where(self._is_sound())
-        number = convert.to_whole_number(f"btrim(substring_index(raw_line, ',', 1), {_QUOTE})")
+        number = convert.to_whole_number(f"btrim(substring_index(raw_line, ',', 1), {QUOTE})")
         return summarize(
             derive(sound, **{self.key: number}),
             [self.key],
@@ -73,11 +65,9 @@ class Extract:
 
     def parse(self, sound: DataFrame) -> DataFrame:
         """Sound lines as typed rows. A value that does not convert is null; its row stays."""
-        one_by_one = f"regexp_extract_all(raw_line || ',', {literal(f'({_ANY_FIELD}),')})"
-        fields = f"IF(contains(raw_line, {_QUOTE}), {one_by_one}, split(raw_line, ','))"
-        texts = {name: _unquoted(f"fields[{place}]") for place, name in enumerate(self.fields)}
+        texts = {name: unquoted(f"fields[{place}]") for place, name in enumerate(self.fields)}
         values = {name: to(name) for name, to in self.fields.items()}
-        return project(project(project(sound, fields=fields), **texts), **values)
+        return project(project(project(sound, fields=fields_of("raw_line")), **texts), **values)
 
     def rows(self, lines: DataFrame) -> DataFrame:
         """The current lines as typed rows."""
@@ -88,7 +78,7 @@ class Extract:
 
     def _is_sound(self) -> str:
         others = [
-            _NUMBER_FIELD if to is convert.to_whole_number else _ANY_FIELD
+            _NUMBER_FIELD if to is convert.to_whole_number else ANY_FIELD
             for to in list(self.fields.values())[1:]
         ]
         return fully_matches("raw_line", ",".join([_KEY_FIELD, *others]))

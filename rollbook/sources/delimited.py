@@ -10,7 +10,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.functions.conversions import NULL_MARKER
 from rollbook.functions.literals import literal
 from rollbook.operators.frames import derive, project, stack, summarize
 
@@ -49,13 +48,6 @@ def from_lines(lines: DataFrame, schema: StructType, separator: str = TAB) -> Da
     return project(project(lines, fields=f"split(value, {literal(separator)})"), *columns)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV files with a header, in which ``NULL`` is null. A malformed line is an error."""
-    return spark.read.csv(
-        path, schema, header=True, nullValue=NULL_MARKER, escape='"', mode="FAILFAST"
-    )
-
-
 def read_numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Files of doubtful quality, by source table, as rows of the ``migration_extract`` table.
 

@@ -18,6 +18,7 @@ from rollbook.migration.extracts import STUDENT_EXTRACT
 from rollbook.operators.frames import constant_rows
 from rollbook.plans.run import Run
 from rollbook.sources import delimited
+from rollbook.sources.quoted_csv import read_csv
 from rollbook.sources.schemas import ddl
 from rollbook.sources.warehouse import Table
 from tests.staged import enrollment, values
@@ -125,7 +126,7 @@ def test_csv_files_are_staged_from_the_command_line_and_migrated(spark, tmp_path
 
 def test_well_formed_csv_is_read_with_its_null_marker(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name\n1,"Elm, ""Old"""\nNULL,NULL\n')
-    rows = delimited.read_csv(spark, str(tmp_path), "id int, name string")
+    rows = read_csv(spark, str(tmp_path), "id int, name string")
     assert values(rows) == [(None, None), (1, 'Elm, "Old"')]
 
 
