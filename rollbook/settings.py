@@ -1,10 +1,11 @@
 """What a run loads, and the reporting choices that differ from state to state."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from rollbook.functions.dates import MonthDay
+from rollbook.quality.rules import Rule
 
 DEFAULT_RUN_DATE = date(2026, 12, 31)
 
@@ -44,6 +45,8 @@ class Settings:
         federal_codes_file: A CSV file with the columns category, value, federal_code and
             description, for the count reports.
         files_per_batch: The most files that a stream applies at once.
+        rules: By table name, the rules that every load into that stored table must keep.
+        bucket_bytes: About how much of a dimension or a migrated table one changed row rewrites.
     """
 
     school_year: int | None = None
@@ -60,6 +63,8 @@ class Settings:
     keep_dimensions: bool = False
     federal_codes_file: str | None = None
     files_per_batch: int = 1000
+    rules: Mapping[str, Sequence[Rule]] = field(default_factory=dict)
+    bucket_bytes: int = 64 * 2**20
 
 
 def toggled_settings(responses: Mapping[str, str]) -> dict[str, MonthDay | bool]:

@@ -11,6 +11,7 @@ from rollbook.operators.frames import constant_rows
 from rollbook.sources.folders import Folder
 
 SUCCESS, ERROR, WARNING, INFO = "SUCCESS", "ERROR", "WARNING", "INFO"
+REJECTED = "REJECTED"
 
 _SCHEMA = (
     "run_id string, job string, status string, row_count bigint, message string, "
