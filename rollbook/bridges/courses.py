@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.bridges.races import listed_race_links, with_race_list
+from rollbook.dimensions.generated import GENERATED_DIMENSIONS
 from rollbook.dimensions.organizations import AGENCIES
 from rollbook.facts.courses import SEAT_KEY, seat_holders, seats
 from rollbook.facts.storage import BY_YEAR, store_facts, stored_facts
@@ -27,7 +28,9 @@ def _load(run: Run) -> int:
     return store_facts(run, COURSE_RACE_LINKS, links)
 
 
-COURSE_RACE_BRIDGE = Job("load_bridge_course_races", Stage.BRIDGES, _load, (AGENCIES,))
+COURSE_RACE_BRIDGE = Job(
+    "load_bridge_course_races", Stage.BRIDGES, _load, (AGENCIES, GENERATED_DIMENSIONS)
+)
 
 
 def load_bridge_course_races(spark: SparkSession, staging_dir: str, **options) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.dimensions.catalog import with_member_keys
 from rollbook.dimensions.directory import stored_versions
+from rollbook.dimensions.generated import GENERATED_DIMENSIONS
 from rollbook.dimensions.organizations import DISTRICTS, SCHOOLS
 from rollbook.facts.members import with_organization
 from rollbook.operators.frames import project, stack
@@ -42,7 +43,9 @@ def _load(run: Run) -> int:
     return sum(concurrently(run.spark, [partial(_store, run, kind) for kind in GRADE_LINKS]))
 
 
-GRADE_BRIDGES = Job("load_bridge_grades_offered", Stage.BRIDGES, _load, (DISTRICTS, SCHOOLS))
+GRADE_BRIDGES = Job(
+    "load_bridge_grades_offered", Stage.BRIDGES, _load, (DISTRICTS, SCHOOLS, GENERATED_DIMENSIONS)
+)
 
 
 def load_bridge_grades_offered(spark: SparkSession, staging_dir: str, **options) -> DataFrame:

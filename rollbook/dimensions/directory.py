@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from rollbook import domains
 from rollbook.functions.ranking import best_entry
 from rollbook.functions.text import clean_code, is_one_of
+from rollbook.functions.unknowns import UNKNOWN_KEY
 from rollbook.operators.crosswalk import Code, Crosswalk
-from rollbook.operators.frames import derive, last_per_key, project
+from rollbook.operators.frames import derive, last_per_key, project, stack
 from rollbook.operators.history import (
     changes_to,
     day_before_next,
@@ -25,6 +26,7 @@ from rollbook.operators.history import (
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
 from rollbook.session import materialize
+from rollbook.sources.keyed import BY_BUCKET
 from rollbook.sources.staging import Staging
 from rollbook.sources.warehouse import Table
 
@@ -36,7 +38,7 @@ _ADDRESS_PARTS = ("street", "city", "state_code", "postal_code")
 
 def organization_table(kind: str) -> Table:
     """Where the versions of one kind of organization are stored."""
-    return Table(f"dim_{kind}s")
+    return Table(f"dim_{kind}s", BY_BUCKET)
 
 
 def directory_rows(staging: Staging, kind: str) -> DataFrame:
@@ -88,20 +90,26 @@ def out_of_state(*address_types: str) -> str:
 
 
 def store_versions(run: Run, kind: str, delivered: DataFrame) -> int:
-    """Merge delivered versions into the stored dimension and work out every end date again.
+    """Merge delivered versions into the stored dimension, and return how many it then has.
 
-    Every fact load brings its dimensions up to date first, so most deliveries change nothing. Such
-    a delivery leaves the stored files alone.
+    Every fact load brings its dimensions up to date first, so most deliveries change little or
+    nothing. Only the buckets of changed organizations get new end dates and are written again.
     """
-    stored = stored_versions(run, kind) if run.warehouse.has(organization_table(kind)) else None
-    if stored is not None:
-        delivered = materialize(changes_to(stored, delivered, VERSION))
-        if delivered.isEmpty():
-            return stored.count()
-    keyed = with_new_keys(delivered, ["source_id"], "org_key", highest_key(stored, "org_key"))
-    versions = with_end_dates(upsert(stored, keyed, VERSION, "org_key"))
-    dimension = with_unknown_member(versions, "org_key")
-    return run.warehouse.replace(organization_table(kind), dimension) - 1
+    table = organization_table(kind)
+    dimension = run.keyed(table, ["org_id"])
+    nearby = dimension.around(delivered)
+    if nearby is not None:
+        delivered = materialize(changes_to(nearby, delivered, VERSION))
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        after = highest_key(run.warehouse.find(table), "org_key")
+        keyed = with_new_keys(delivered, ["source_id"], "org_key", after)
+        if stored is None:
+            return with_unknown_member(with_end_dates(keyed), "org_key")
+        versions = upsert(known_members(stored, "org_key"), keyed, VERSION, "org_key")
+        return stack([with_end_dates(versions), stored.where(f"org_key = {UNKNOWN_KEY}")])
+
+    return dimension.rewrite(delivered, merge) - 1
 
 
 def stored_versions(run: Run, kind: str) -> DataFrame:
@@ -113,7 +121,7 @@ def organization_job(name: str, kind: str, shape: Callable[[Run, DataFrame], Dat
     """The job that turns the run's directory rows into versions with ``shape`` and stores them."""
 
     def load(run: Run) -> int:
-        rows = run.in_collection(directory_rows(run.staging, kind))
+        rows = directory_rows(run.in_collection().staging, kind)
         return store_versions(run, kind, shape(run, rows))
 
     return Job(name, Stage.DIMENSIONS, load)

@@ -75,7 +75,7 @@ def _load(run: Run) -> int:
     return sum(concurrently(run.spark, loads))
 
 
-GENERATED_DIMENSIONS = Job("populate_all_dimensions", Stage.DIMENSIONS, _load)
+GENERATED_DIMENSIONS = Job("populate_all_dimensions", Stage.DIMENSIONS, _load, beside_facts=True)
 
 
 def populate_all_dimensions(spark: SparkSession, staging_dir: str, **options) -> DataFrame:

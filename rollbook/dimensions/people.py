@@ -56,8 +56,9 @@ def person_rows(
 
 
 def stored_people(run: Run, role: str) -> DataFrame:
-    """The stored versions of one role."""
-    return run.warehouse.read(PEOPLE, {"role": [role]})
+    """The stored versions of one role, as far as the run is concerned with their people."""
+    versions = run.warehouse.read(PEOPLE, {"role": [role]})
+    return versions if run.pupils is None else run.pupils.prune(versions, "person_id")
 
 
 def find_people(run: Run, role: str) -> DataFrame | None:
@@ -105,7 +106,7 @@ def store_staff(run: Run, assignments: DataFrame) -> int:
 
 def store_officers(run: Run) -> int:
     """Add the chief officer of each state agency version; the last word is the surname."""
-    agencies = run.in_collection(directory_rows(run.staging, "sea"))
+    agencies = directory_rows(run.in_collection().staging, "sea")
     named = derive(
         delivered_versions(agencies, "officer_id", "officer_name"),
         first_name="nullif(regexp_extract(trim(officer_name), '(.*[^ ]) '), '')",

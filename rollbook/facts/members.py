@@ -7,16 +7,45 @@ roles ``<role>_version``, the version's start date.
 from pyspark.sql import DataFrame
 
 from rollbook.dimensions.directory import stored_versions
+from rollbook.dimensions.generated import GENERATED_DIMENSIONS
 from rollbook.dimensions.organizations import AGENCIES, DISTRICTS, SCHOOLS
 from rollbook.dimensions.people import STUDENTS, stored_people
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_unknown
+from rollbook.operators.crowds import Crowd
 from rollbook.operators.frames import derive, project, summarize
 from rollbook.operators.joins import Keys, lookup
-from rollbook.operators.timelines import Reach, Track, as_of, flatten, own_days, periods
+from rollbook.operators.timelines import PeriodIndex, Reach, Track, as_of, own_days, periods
 from rollbook.plans.run import Run
 
-PUPIL_DIMENSIONS = (AGENCIES, DISTRICTS, SCHOOLS, STUDENTS)
+PUPIL_DIMENSIONS = (AGENCIES, DISTRICTS, SCHOOLS, STUDENTS, GENERATED_DIMENSIONS)
+
+
+def crowded_people(run: Run, role: str = "student") -> Crowd:
+    """The people of a role who have very many versions."""
+    return run.once(("crowd", role), lambda: Crowd.among(stored_people(run, role), ["person"]))
+
+
+def crowded_organizations(run: Run, kind: str) -> Crowd:
+    """The organizations of a kind that have very many versions."""
+    return run.once(("crowd", kind), lambda: Crowd.among(stored_versions(run, kind), ["org_id"]))
+
+
+def student_index(
+    run: Run, reach: Reach = own_days, role: str = "student", open_end: str | None = None
+) -> PeriodIndex:
+    """The versions that ``with_student`` looks in."""
+    first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
+    version = latest("start_date", "source_id", key="person_key", start="start_date")
+    newest = Track(first, last, version)
+    name = ("versions", role, first, last)
+
+    def build() -> PeriodIndex:
+        spans = periods(stored_people(run, role), ["person"], student_key=newest)
+        index = PeriodIndex.of(spans, ["person"], crowded_people(run, role))
+        return index._replace(lists=run.reuse(name, index.lists))
+
+    return run.once(name, build)
 
 
 def with_student(
@@ -29,12 +58,8 @@ def with_student(
     open_end: str | None = None,
 ) -> DataFrame:
     """Add the version of each row's ``person`` that holds ``day``; of several, the newest."""
-    first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
-    newest = latest("start_date", "source_id", key="person_key", start="start_date")
-    spans = periods(stored_people(run, role), ["person"], student_key=Track(first, last, newest))
-    segments = run.reuse(("timeline", role, first, last), flatten(spans, ["person"]))
     return derive(
-        as_of(rows, segments, ["person"], day, how),
+        student_index(run, reach, role, open_end).on(rows, day, how),
         student_key=or_unknown("student_key.key"),
         student_version="student_key.start",
     )
@@ -86,9 +111,11 @@ def with_organization(
         _version=f"struct(org_key, start_date{values})",
     )
     key = {"org_id": org_id or f"{kind}_id"}
-    found, version = as_of(rows, segments, key, day), "_version"
+    crowd = crowded_organizations(run, kind)
+    found, version = as_of(rows, segments, key, day, crowd=crowd), "_version"
     if else_on:
-        found = as_of(found.withColumnRenamed("_version", "_first_choice"), segments, key, else_on)
+        found = found.withColumnRenamed("_version", "_first_choice")
+        found = as_of(found, segments, key, else_on, crowd=crowd)
         version = "coalesce(_first_choice, _version)"
     columns = {
         f"{role}_key": or_unknown(f"{version}.org_key"),

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 from rollbook import domains
 from rollbook.dimensions.people import person, stored_people
+from rollbook.facts.members import crowded_people
 from rollbook.functions.dates import overlaps
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_missing
 from rollbook.operators.crosswalk import Code
+from rollbook.operators.crowds import Crowd
 from rollbook.operators.frames import derive, project, stack
 from rollbook.operators.joins import lookup
-from rollbook.operators.timelines import Track, as_of, coverage, periods, timeline
+from rollbook.operators.timelines import PeriodIndex, Track, coverage, periods
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY
 
@@ -47,19 +49,18 @@ def countable_enrollments(run: Run) -> DataFrame:
     return run.in_year(enrollments(run)).where("NOT sex_unmapped")
 
 
-def with_enrollment_on(
-    events: DataFrame, run: Run, day: str, candidates: DataFrame, open_end: str
-) -> DataFrame:
-    """Keep the events that fall into an enrollment of their key and year, and add the best one.
+def enrollment_index(run: Run, candidates: DataFrame, open_end: str) -> PeriodIndex:
+    """The days on which each of ``candidates`` may be the enrollment of an event.
 
     An enrollment competes only on the days on which its person also has a student version. Open
     enrollments and versions end on ``open_end``, which may depend on the school year.
     """
     versions = stored_people(run, "student")
-    still_open = project(versions.where("end_date IS NULL"), "person", first_day="start_date")
-    known_days = stack([coverage(versions, ["person"], "start_date", "end_date"), still_open])
+    known_days = project(versions, "person", first_day="start_date", last_day="end_date")
+    if crowded_people(run).hashes:
+        merged = coverage(versions, ["person"], "start_date", "end_date")
+        known_days = stack([merged, known_days.where("last_day IS NULL")])
 
-    wanted = lookup(candidates, project(events, *YEARLY_KEY).distinct(), YEARLY_KEY, "left_semi")
     enrolled_until = f"coalesce(exit_date, {open_end})"
     known_until = f"coalesce(last_day, {open_end})"
     meet = overlaps("entry_date", enrolled_until, "first_day", known_until)
@@ -68,7 +69,11 @@ def with_enrollment_on(
         f"least({enrolled_until}, {known_until})",
         latest("entry_date", "enrollment_id", details=f"struct({', '.join(PUPIL_DETAILS)})"),
     )
-    pieces = lookup(wanted, known_days, ["person"], "inner", meet)
-    spans = periods(pieces, YEARLY_KEY, _best=competing)
-    placed = as_of(events, timeline(spans, YEARLY_KEY), YEARLY_KEY, day, "inner")
-    return placed.selectExpr("* EXCEPT (_best)", "_best.details.*")
+    pieces = lookup(candidates, known_days, ["person"], "inner", meet)
+    crowd = Crowd.among(run.in_year(run.staging.table("k12_enrollment")), YEARLY_KEY)
+    return PeriodIndex.of(periods(pieces, YEARLY_KEY, _best=competing), YEARLY_KEY, crowd)
+
+
+def with_enrollment_on(events: DataFrame, index: PeriodIndex, day: str) -> DataFrame:
+    """Keep the events that fall into an enrollment of their key and year, and add the best one."""
+    return index.on(events, day, "inner").selectExpr("* EXCEPT (_best)", "_best.details.*")

@@ -8,22 +8,13 @@ from pyspark.sql import DataFrame
 
 from rollbook import domains
 from rollbook.facts.pupils import DELIVERY_KEY
-from rollbook.functions.dates import holds
+from rollbook.functions.dates import FAR_FUTURE, holds
 from rollbook.functions.ranking import best_entry, latest
 from rollbook.functions.unknowns import as_word
 from rollbook.operators.crosswalk import Code
 from rollbook.operators.frames import derive, first_per_key, project, stack, summarize
 from rollbook.operators.joins import lookup
-from rollbook.operators.timelines import (
-    Reach,
-    Track,
-    as_of,
-    own_days,
-    periods,
-    started_by,
-    timeline,
-    track_names,
-)
+from rollbook.operators.timelines import PeriodIndex, Reach, Track, own_days, periods
 from rollbook.plans.run import Run
 from rollbook.sources.staging import ENROLLMENT_KEY
 
@@ -70,17 +61,14 @@ def program_periods(run: Run, **tracks: Track) -> DataFrame:
 
 def with_statuses_on(rows: DataFrame, day: str, *spans: DataFrame) -> DataFrame:
     """Add each track's best period that holds ``day``. All tracks share one join."""
-    return as_of(rows, timeline(stack(spans), ENROLLMENT_KEY), ENROLLMENT_KEY, day)
+    return PeriodIndex.of(stack(spans), ENROLLMENT_KEY).on(rows, day)
 
 
 def with_statuses_begun(enrollments: DataFrame, run: Run, *spans: DataFrame) -> DataFrame:
     """Add each track's best period that starts during the enrollment; earlier ones do not count."""
-    segments = started_by(stack(spans), ENROLLMENT_KEY)
-    begun = {
-        track: f"IF({track}.start >= entry_date, {track}, NULL)"
-        for track in track_names(segments, ENROLLMENT_KEY)
-    }
-    return derive(as_of(enrollments, segments, ENROLLMENT_KEY, run.closed("exit_date")), **begun)
+    index = PeriodIndex.of(derive(stack(spans), last_day=FAR_FUTURE), ENROLLMENT_KEY)
+    begun = {track: f"IF({track}.start >= entry_date, {track}, NULL)" for track in index.tracks}
+    return derive(index.on(enrollments, run.closed("exit_date")), **begun)
 
 
 def flags_as_words(rows: DataFrame, *tracks: str) -> DataFrame:
@@ -91,7 +79,7 @@ def flags_as_words(rows: DataFrame, *tracks: str) -> DataFrame:
 def with_statuses_sent_along(enrollments: DataFrame, run: Run, *columns: str) -> DataFrame:
     """Add columns of the first status row that came in the enrollment's own record."""
     keys = (*DELIVERY_KEY, "record_start")
-    sent = run.in_collection(run.staging.table("person_status"))
+    sent = run.in_collection().staging.table("person_status")
     statuses = project(sent, *keys, "status_id", *columns)
     return lookup(enrollments, first_per_key(statuses, keys, "status_id").drop("status_id"), keys)
 
@@ -99,7 +87,7 @@ def with_statuses_sent_along(enrollments: DataFrame, run: Run, *columns: str) ->
 def with_newest_statuses(rows: DataFrame, run: Run, *flags: str) -> DataFrame:
     """Add ``flags``, as words, from the newest status row of the same key and delivery."""
     newest = latest("record_start", "status_id", **{flag: flag for flag in flags})
-    sent = run.in_collection(run.staging.table("person_status"))
+    sent = run.in_collection().staging.table("person_status")
     found = lookup(rows, summarize(sent, DELIVERY_KEY, _newest=f"min({newest})"), DELIVERY_KEY)
     words = {flag: as_word(f"_newest.{flag}") for flag in flags}
     return derive(found, **words, without=["_newest"])
@@ -108,7 +96,7 @@ def with_newest_statuses(rows: DataFrame, run: Run, *flags: str) -> DataFrame:
 def with_newest_idea(rows: DataFrame, run: Run) -> DataFrame:
     """Add ``idea``, as a word, from the newest special education spell of that key and delivery."""
     spells = summarize(
-        run.in_collection(programs(run, "special_ed")),
+        programs(run.in_collection(), "special_ed"),
         DELIVERY_KEY,
         idea=f"min_by(idea_indicator, {latest('begin_date', 'participation_id')})",
     )

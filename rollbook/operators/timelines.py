@@ -1,8 +1,11 @@
 """Point-in-time lookups that match each row at most once.
 
-Joining rows to all periods of their key and ranking the matches is quadratic in a hot key. Here the
-periods are first reduced to a *timeline*: segments of days that do not overlap, each of which names
-its winner. ``as_of`` then needs one join and no ranking, and a key has at most one segment per day.
+Joining rows to all periods of their key and ranking the matches is quadratic in a hot key. A
+*timeline* avoids that: segments of days that do not overlap, each of which names its winner.
+``as_of`` then needs one join and no ranking, and a key has at most one segment per day.
+
+Building a timeline takes sorts that a key with a few periods does not need. A ``PeriodIndex`` keeps
+such periods in one short list per key, and builds timelines only for the crowded keys.
 
 Periods and segments run from ``first_day`` to ``last_day``, both included.
 """
@@ -13,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rollbook.functions.dates import FAR_FUTURE, LONG_AGO, holds
-from rollbook.operators.frames import derive, project, summarize, unroll
-from rollbook.operators.joins import Keys, lookup
+from rollbook.operators.crowds import Crowd
+from rollbook.operators.frames import derive, project, stack, summarize, unroll
+from rollbook.operators.joins import Keys, as_probes, lookup
 
 # Turns a period's start and end into the first and last day from which it can be found.
 Reach = Callable[[str, str], tuple[str, str]]
@@ -70,15 +74,6 @@ def timeline(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _segments(_winners(_halves(spans), [*keys, "_hinge", *_DAYS]), keys)
 
 
-def flatten(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The timeline of ``periods`` whose number per key the calendar already bounds.
-
-    This saves the first shuffle of ``timeline``, so only a few periods of a key should start on
-    each day, as with a person's versions.
-    """
-    return _segments(_halves(spans), keys)
-
-
 def started_by(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The timeline of the best of the ``periods`` that have started by each day, ended or not."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY first_day"
@@ -116,10 +111,59 @@ def coverage(rows: DataFrame, keys: Sequence[str], first_day: str, last_day: str
 
 
 def as_of(
-    rows: DataFrame, segments: DataFrame, keys: Keys, day: str, how: str = "left"
+    rows: DataFrame,
+    segments: DataFrame,
+    keys: Keys,
+    day: str,
+    how: str = "left",
+    crowd: Crowd | None = None,
 ) -> DataFrame:
-    """Add the values of the segment of each row's key that holds ``day``."""
-    return lookup(rows, segments, keys, how, where=holds(*_DAYS, day), without=_DAYS)
+    """Add the values of the segment of each row's key that holds ``day``.
+
+    The row of a crowded key meets only the segments in its own bucket of days. Finding the
+    ``crowd`` computes ``segments`` once more, so pass it if their source is cheaper to count.
+    """
+    probes = as_probes(keys)
+    crowd = crowd or Crowd.among(segments, probes)
+    spread, on = crowd.spread(segments, [*probes]), crowd.probes(probes, day)
+    return lookup(rows, spread, on, how, where=holds(*_DAYS, day), without=_DAYS)
+
+
+class PeriodIndex(NamedTuple):
+    """``periods`` in short ``lists``: one for each key, or for each bucket of a crowded key."""
+
+    lists: DataFrame
+    keys: Sequence[str]
+    tracks: Sequence[str]
+    crowd: Crowd
+
+    @classmethod
+    def of(cls, spans: DataFrame, keys: Sequence[str], crowd: Crowd | None = None) -> "PeriodIndex":
+        """Index any number of periods per key."""
+        tracks, crowd = track_names(spans, keys), crowd or Crowd.among(spans, keys)
+        spans = spans.where(f"{keys[0]} IS NOT NULL AND {_HOLDS_A_DAY}")
+        if not crowd.is_complete:
+            spans = timeline(spans, keys)
+        elif crowd.hashes:
+            crowded = crowd.includes(keys)
+            spans = stack([spans.where(f"NOT {crowded}"), timeline(spans.where(crowded), keys)])
+        spread = crowd.spread(spans, keys)
+        on = [column for column in spread.columns if column not in (*_DAYS, *tracks)]
+        listed = f"collect_list(struct({', '.join([*_DAYS, *tracks])}))"
+        return cls(summarize(spread, on, _spans=listed), keys, tracks, crowd)
+
+    def on(
+        self, rows: DataFrame, day: str, how: str = "left", keys: Keys | None = None
+    ) -> DataFrame:
+        """Add each track's winner on ``day``. An ``inner`` lookup drops the rows without any."""
+        found = lookup(rows, self.lists, self.crowd.probes(as_probes(keys or self.keys), day), how)
+        won = ", ".join(f"{_winner('_spans', track, '_day')} AS {track}" for track in self.tracks)
+        answers = f"transform(array({day}), _day -> struct({won}))"
+        if how == "inner":
+            has_any = " OR ".join(f"won.{track} IS NOT NULL" for track in self.tracks)
+            answers = f"filter({answers}, won -> {has_any})"
+        # As a generator, the search runs once. Spark would copy a column's into every later filter.
+        return project(found, "* EXCEPT (_spans)", f"inline({answers})")
 
 
 def track_names(spans: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -127,6 +171,11 @@ def track_names(spans: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in spans.columns if column not in (*keys, *_DAYS)]
 
 
+def _winner(spans: str, track: str, day: str) -> str:
+    held = holds("span.first_day", "span.last_day", day)
+    return f"array_min(transform({spans}, span -> IF({held}, span.{track}, NULL)))"
+
+
 def _winners(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(spans, keys, **{track: f"min({track})" for track in track_names(spans, keys)})
 
@@ -153,11 +202,7 @@ def _halves(spans: DataFrame) -> DataFrame:
 def _segments(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the winners at each edge of a page's periods; a segment lasts until they change."""
     tracks = track_names(halves, [*keys, "_hinge"])
-    held = holds("span.first_day", "span.last_day", "edge")
-    winners = ", ".join(
-        f"array_min(transform(spans, span -> IF({held}, span.{track}, NULL))) AS {track}"
-        for track in tracks
-    )
+    winners = ", ".join(f"{_winner('spans', track, 'edge')} AS {track}" for track in tracks)
     edges = "sort_array(array_union(spans.first_day, transform(spans.last_day, last -> last + 1)))"
     steps = f"transform({edges}, edge -> struct(edge AS day, struct({winners}) AS won))"
     changes = "filter(steps, (step, place) -> NOT step.won <=> get(steps, place - 1).won)"

@@ -34,13 +34,18 @@ class Job:
         name: What the job is called on the command line and in the run log.
         stage: When it runs.
         load: Does the work and returns the number of rows that it stored.
-        needs: The jobs, of earlier stages, whose tables it reads.
+        needs: The jobs, of earlier stages, whose tables it reads or points to.
+        includes: The jobs whose work it does as well, so that they need not run beside it.
+        beside_facts: Whether facts compute their keys into its tables instead of reading them. It
+            then runs together with the facts, and does not hold them up.
     """
 
     name: str
     stage: Stage
     load: Callable[[Run], int]
     needs: tuple["Job", ...] = ()
+    includes: tuple["Job", ...] = ()
+    beside_facts: bool = False
 
     def run(self, spark: SparkSession, staging_dir: str, **options) -> Run:
         """Run this job after those it needs. See ``Run.start`` for the options."""
@@ -58,9 +63,15 @@ def run_jobs(run: Run, jobs: Iterable[Job], last_stage: Stage = Stage.CHECKS) ->
     pending = [job for job in _with_needs(asked) if job.name not in finished]
     if run.settings.keep_dimensions:
         pending = [job for job in pending if job in asked or job.stage > Stage.DIMENSIONS]
-    for stage in sorted({job.stage for job in pending if job.stage <= last_stage}):
-        together = [job for job in pending if job.stage == stage]
-        scoped = run.with_shared_results() if len(together) >= _JOBS_WORTH_SHARING else run
+    included = {part for job in pending for part in job.includes}
+    pending = [job for job in pending if job not in included and job.stage <= last_stage]
+    # A rule may look up the keys of facts, so that all dimensions have to come first.
+    overlap = any(job.stage == Stage.FACTS for job in pending) and not run.settings.rules
+    stages = {job: Stage.FACTS if job.beside_facts and overlap else job.stage for job in pending}
+    for stage in sorted(set(stages.values())):
+        together = [job for job in pending if stages[job] == stage]
+        readers = sum(not job.beside_facts for job in together)
+        scoped = run.with_shared_results(keeps_rows=readers >= _JOBS_WORTH_SHARING)
         unscoped = scoped.with_settings(collection=None)
         steps = [partial(_logged, job, scoped if job in asked else unscoped) for job in together]
         concurrently(run.spark, steps)
@@ -82,4 +93,5 @@ def _logged(job: Job, run: Run) -> None:
         message = f"{type(error).__name__}: {error}"
         run.log.add(job.name, ERROR, message=message, seconds=time.monotonic() - started)
         raise
-    run.log.add(job.name, SUCCESS, row_count, seconds=time.monotonic() - started)
+    for done in (*job.includes, job):
+        run.log.add(done.name, SUCCESS, row_count, seconds=time.monotonic() - started)

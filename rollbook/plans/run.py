@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,10 +13,14 @@ from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.operators.crosswalk import Crosswalk
 from rollbook.operators.frames import derive, stack
-from rollbook.session import materialize, scratch_folder, size_shuffles, tune
+from rollbook.operators.key_filters import KeyFilter
+from rollbook.quality.rules import enforce
+from rollbook.session import Result, materialize, scratch_folder, size_shuffles, tune
 from rollbook.settings import Settings
 from rollbook.sources.folders import Folder
+from rollbook.sources.keyed import KeyedTable
 from rollbook.sources.run_log import RunLog
+from rollbook.sources.schemas import tables_with
 from rollbook.sources.staging import Staging
 from rollbook.sources.warehouse import Table, Warehouse
 
@@ -24,18 +28,22 @@ EXTENDED_CROSSWALK = Table("extended_crosswalk")
 
 
 class SharedResults:
-    """Intermediate results that concurrent jobs have in common. The first to ask writes each."""
+    """What the jobs of one stage have in common. The first to ask works each result out.
 
-    def __init__(self) -> None:
-        self._written: dict[Hashable, DataFrame] = {}
-        self._writing: dict[Hashable, threading.Lock] = {}
+    Rows are written down only if ``keeps_rows``, which pays once enough jobs would compute them.
+    """
 
-    def get(self, name: Hashable, rows: DataFrame) -> DataFrame:
-        """The written copy of ``rows``. Equal names must stand for equal rows."""
-        with self._writing.setdefault(name, threading.Lock()):
-            if name not in self._written:
-                self._written[name] = materialize(rows)
-            return self._written[name]
+    def __init__(self, keeps_rows: bool) -> None:
+        self.keeps_rows = keeps_rows
+        self._results: dict[Hashable, object] = {}
+        self._computing: dict[Hashable, threading.Lock] = {}
+
+    def get(self, name: Hashable, compute: Callable[[], Result]) -> Result:
+        """The result of ``compute``. Equal names must stand for equal results."""
+        with self._computing.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]
 
 
 @dataclass(frozen=True)
@@ -49,6 +57,7 @@ class Run:
     settings: Settings
     codes: Crosswalk
     shared: SharedResults | None = None
+    pupils: KeyFilter | None = None
 
     @classmethod
     def start(
@@ -76,6 +85,8 @@ class Run:
         warehouse = Warehouse(root)
         chosen = Settings(**settings)
         log = RunLog(root, run_id or uuid.uuid4().hex, repr(chosen))
+        for table, rules in chosen.rules.items():
+            enforce(warehouse, log, table, rules)
         codes = Crosswalk(partial(current_crosswalk, staging, warehouse))
         return cls(spark, staging, warehouse, log, chosen, codes)
 
@@ -88,13 +99,38 @@ class Run:
         """This run, with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
 
-    def with_shared_results(self) -> "Run":
-        """This run, for so many jobs that it pays to write down what they have in common."""
-        return replace(self, shared=SharedResults())
+    def with_staging(self, staging: Staging) -> "Run":
+        """This run over other staged rows, whose results it cannot share."""
+        return replace(self, staging=staging, shared=None)
+
+    def with_shared_results(self, keeps_rows: bool) -> "Run":
+        """This run, for jobs during which no table that they read changes."""
+        return replace(self, shared=SharedResults(keeps_rows))
+
+    def in_collection(self) -> "Run":
+        """This run, with only the staged rows of its delivery if it is for one."""
+        name = self.settings.collection
+        return self if name is None else self.with_staging(self.staging.of_collection(name))
+
+    def for_pupils_of(self, events: DataFrame) -> "Run":
+        """This run, without most rows of pupils who have none of ``events``; see ``KeyFilter``."""
+        pupils = KeyFilter(events, "student_id")
+        prune = partial(pupils.prune, key=clean_id("student_id"))
+        narrowed = self.with_staging(self.staging.narrowed(tables_with("student_id"), prune))
+        return replace(narrowed, pupils=pupils).with_shared_results(keeps_rows=False)
+
+    def once(self, name: Hashable, compute: Callable[[], Result]) -> Result:
+        """The result of ``compute``, which other steps may ask for too."""
+        return compute() if self.shared is None else self.shared.get(name, compute)
 
     def reuse(self, name: Hashable, rows: DataFrame) -> DataFrame:
-        """``rows``, which other jobs may ask for too; computed once if the run shares results."""
-        return rows if self.shared is None else self.shared.get(name, rows)
+        """``rows``, which other jobs may ask for too; written down if the run has enough jobs."""
+        keeps_rows = self.shared is not None and self.shared.keeps_rows
+        return self.once(("rows", name), partial(materialize, rows)) if keeps_rows else rows
+
+    def keyed(self, table: Table, entity: Sequence[str]) -> KeyedTable:
+        """A stored table whose rows are changed by their ``entity``."""
+        return KeyedTable(self.warehouse, table, entity, self.settings.bucket_bytes)
 
     @property
     def today(self) -> str:
@@ -111,13 +147,6 @@ class Run:
         year = self.settings.school_year
         return rows if year is None else rows.where(f"school_year = {year:d}")
 
-    def in_collection(self, rows: DataFrame) -> DataFrame:
-        """The rows of the run's delivery, or all rows."""
-        name = self.settings.collection
-        if name is None:
-            return rows
-        return rows.where(f"collection_name <=> {clean_id(literal(name))}")
-
 
 def current_crosswalk(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """The staged crosswalk, plus the stored copies for the years that it still lacks."""

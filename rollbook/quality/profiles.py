@@ -34,7 +34,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def _profile_expected(run: Run, name: str) -> DataFrame:
-    if not run.staging.location(name).exists():
+    if not run.staging.has(name):
         return constant_rows(run.spark, [(name, False, None, None, None, None)], _PROFILE_SCHEMA)
     rows = run.staging.as_delivered(name)
     lacking = missing_columns(rows, name)

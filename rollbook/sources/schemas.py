@@ -298,3 +298,8 @@ def ddl(table: str) -> str:
 def row_id(table: str) -> str:
     """The name of a staging table's row id column."""
     return next(iter(STAGING_TABLES[table]))
+
+
+def tables_with(column: str) -> list[str]:
+    """The staging tables that have a column."""
+    return [name for name, fields in STAGING_TABLES.items() if column in fields]

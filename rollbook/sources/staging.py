@@ -1,19 +1,21 @@
 """Reading the staging tables that source systems deliver."""
 
 import threading
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.literals import literal
+from rollbook.functions.literals import literal, literals
 from rollbook.functions.text import clean_id
 from rollbook.session import concurrently
 from rollbook.sources.folders import Folder
-from rollbook.sources.schemas import STAGING_TABLES, ddl
+from rollbook.sources.schemas import STAGING_TABLES, ddl, tables_with
+from rollbook.sources.warehouse import Table, Warehouse
 
 ENROLLMENT_KEY = ("student_id", "lea_id", "school_id")
+MAX_SPELLINGS = 100
 
 
 class MissingColumnsError(ValueError):
@@ -21,27 +23,54 @@ class MissingColumnsError(ValueError):
 
 
 class Staging:
-    """The folder that holds each staging table as ``<name>.parquet``, a file or a folder."""
+    """The folder that holds each staging table as ``<name>.parquet``, a file or a folder.
 
-    def __init__(self, spark: SparkSession, path: str, only: Mapping[str, str] | None = None):
+    A table that was imported into the folder, and so has a manifest, takes precedence.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, read: Callable[[str], DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self._only = only or {}
+        self._imported = Warehouse(self.root)
+        self._read = read or self._read_declared
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: threading.Lock() for name in STAGING_TABLES}
+        self._collections: dict[str, Staging] = {}
+
+    def narrowed(
+        self, names: Collection[str], narrow: Callable[[DataFrame], DataFrame]
+    ) -> "Staging":
+        """This folder, with what ``narrow`` leaves of the raw rows of the named tables."""
+
+        def read(name: str) -> DataFrame:
+            return narrow(self.raw(name)) if name in names else self.raw(name)
+
+        return Staging(self.spark, self.root.path, read)
 
     def sent_before(self, cutoff: date, names: Collection[str]) -> "Staging":
         """This folder, with the named tables as they stood before ``cutoff``."""
-        early = dict.fromkeys(names, f"run_datetime < {literal(cutoff)}")
-        return Staging(self.spark, self.root.path, early)
+        return self.narrowed(names, lambda rows: rows.where(f"run_datetime < {literal(cutoff)}"))
+
+    def of_collection(self, collection: str) -> "Staging":
+        """This folder, with only the rows of one delivery; see ``only_collection``."""
+        only = partial(only_collection, collection=collection)
+        view = self.narrowed(tables_with("collection_name"), only)
+        return self._collections.setdefault(collection, view)
 
     def location(self, name: str) -> Folder:
-        """Where the table lies."""
+        """Where the table lies unless it was imported."""
         return self.root / f"{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been delivered or imported."""
+        return self.location(name).exists() or self._imported.find(Table(name)) is not None
+
     def as_delivered(self, name: str) -> DataFrame:
         """The table with whatever columns its files have."""
-        return self.spark.read.parquet(self.location(name).path)
+        imported = self._imported.find(Table(name))
+        return self.spark.read.parquet(self.location(name).path) if imported is None else imported
 
     def raw(self, name: str) -> DataFrame:
         """The table under its declared schema, with values as stored.
@@ -50,11 +79,7 @@ class Staging:
         """
         with self._opening[name]:
             if name not in self._opened:
-                missing = missing_columns(self.as_delivered(name), name)
-                if missing:
-                    raise MissingColumnsError(f"Staging table {name} lacks {', '.join(missing)}.")
-                rows = self.spark.read.schema(ddl(name)).parquet(self.location(name).path)
-                self._opened[name] = rows.where(self._only[name]) if name in self._only else rows
+                self._opened[name] = self._read(name)
             return self._opened[name]
 
     def table(self, name: str) -> DataFrame:
@@ -66,6 +91,31 @@ class Staging:
         opened = concurrently(self.spark, [partial(self.table, name) for name in names])
         return dict(zip(names, opened))
 
+    def _read_declared(self, name: str) -> DataFrame:
+        missing = missing_columns(self.as_delivered(name), name)
+        if missing:
+            raise MissingColumnsError(f"Staging table {name} lacks {', '.join(missing)}.")
+        imported = self._imported.find(Table(name))
+        if imported is not None:
+            return imported.select(*STAGING_TABLES[name])
+        return self.spark.read.schema(ddl(name)).parquet(self.location(name).path)
+
+
+def only_collection(rows: DataFrame, collection: str) -> DataFrame:
+    """The raw rows of one delivery, in any case and padding, by a filter that Parquet can use.
+
+    Parquet cannot skip anything for a condition on the cleaned name. So that one column is read
+    first, to find how the name is spelled. A filter on those spellings then lets every later scan
+    skip the row groups, or the folders, of other deliveries.
+    """
+    is_named = f"{clean_id('collection_name')} <=> {clean_id(literal(collection))}"
+    found = rows.where(is_named).select("collection_name").distinct().take(MAX_SPELLINGS + 1)
+    if len(found) > MAX_SPELLINGS:
+        return rows.where(is_named)
+    spellings = sorted(spelling for (spelling,) in found if spelling is not None)
+    listed = f"collection_name IN ({literals(spellings)})" if spellings else "false"
+    return rows.where(f"{listed} OR ({len(spellings) < len(found)} AND collection_name IS NULL)")
+
 
 def missing_columns(rows: DataFrame, name: str) -> list[str]:
     """The declared columns of table ``name`` that ``rows`` lacks."""

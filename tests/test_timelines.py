@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from rollbook.functions.ranking import latest
-from rollbook.operators import timelines
+from rollbook.operators import crowds, timelines
 from rollbook.operators.frames import constant_rows
 from tests.staged import values
 
@@ -49,7 +49,6 @@ def brute_force(qualifies, direction=-1):
     ("arrange", "qualifies", "direction"),
     [
         (timelines.timeline, lambda number, start, end, day: start <= day <= end, -1),
-        (timelines.flatten, lambda number, start, end, day: start <= day <= end, -1),
         (timelines.started_by, lambda number, start, end, day: start <= day, -1),
         (timelines.next_to_start, lambda number, start, end, day: start > day, 1),
     ],
@@ -60,6 +59,18 @@ def test_each_day_finds_its_best_period_once(rows, probes, arrange, qualifies, d
     assert values(found, "key", "day", "best.row_id") == brute_force(qualifies, direction)
 
 
+@pytest.mark.parametrize(("few", "listed"), [(1000, 10), (64, 10), (0, 10), (0, 1)])
+def test_an_index_gives_the_same_whichever_keys_are_crowded(rows, probes, monkeypatch, few, listed):
+    monkeypatch.setattr(crowds, "FEW_PERIODS", few)
+    monkeypatch.setattr(crowds, "MAX_LISTED_KEYS", listed)
+    index = timelines.PeriodIndex.of(timelines.periods(rows, ["key"], best=TRACK), ["key"])
+    assert len(index.crowd.hashes) == min({1000: 0, 64: 1, 0: 3}[few], listed)
+    expected = brute_force(lambda number, start, end, day: start <= day <= end)
+    assert values(index.on(probes, "day"), "key", "day", "best.row_id") == expected
+    found = values(index.on(probes, "day", "inner"), "key", "day", "best.row_id")
+    assert found == [answer for answer in expected if answer[2] is not None]
+
+
 def test_tracks_of_one_timeline_do_not_affect_each_other(rows, probes):
     spans = timelines.periods(rows, ["key"], every=TRACK, late=TRACK._replace(where="number > 180"))
     found = timelines.as_of(probes, timelines.timeline(spans, ["key"]), ["key"], "day")
@@ -85,8 +96,16 @@ def test_a_key_with_every_possible_period_has_at_most_one_segment_per_day(spark)
     assert timelines.timeline(timelines.periods(rows, ["key"], best=TRACK), ["key"]).count() == days
 
 
-@pytest.mark.parametrize("arrange", [timelines.timeline, timelines.flatten])
-def test_a_history_of_many_pages_gives_every_day_its_winner(spark, arrange):
+def through_a_timeline(probes, spans, day):
+    return timelines.as_of(probes, timelines.timeline(spans, ["key"]), ["key"], day)
+
+
+def through_an_index(probes, spans, day):
+    return timelines.PeriodIndex.of(spans, ["key"]).on(probes, day)
+
+
+@pytest.mark.parametrize("look_up", [through_a_timeline, through_an_index])
+def test_a_history_of_many_pages_gives_every_day_its_winner(spark, look_up):
     chance, origin, days = random.Random(11), date(1968, 6, 1), 1500
     starts = chance.choices([*range(500), *range(900, days)], k=400)
     spans = [(start, start + int(2 ** chance.uniform(-1, 8))) for start in starts]
@@ -97,7 +116,7 @@ def test_a_history_of_many_pages_gives_every_day_its_winner(spark, arrange):
     track = timelines.Track(f"DATE'{origin}' + a", f"DATE'{origin}' + b", "number")
     both = timelines.periods(rows, ["key"], low=track, high=track._replace(candidate="-number"))
     probes = spark.range(-5, days + 300).selectExpr("int(id) AS offset", "'hot' AS key")
-    found = timelines.as_of(probes, arrange(both, ["key"]), ["key"], f"DATE'{origin}' + offset")
+    found = look_up(probes, both, f"DATE'{origin}' + offset")
     held = {
         offset: [number for number, (first, last) in enumerate(spans) if first <= offset <= last]
         for offset in range(-5, days + 300)
@@ -108,6 +127,31 @@ def test_a_history_of_many_pages_gives_every_day_its_winner(spark, arrange):
     ]
 
 
+def test_a_row_of_a_key_with_sixteen_years_of_history_meets_only_its_bucket(spark, capsys):
+    chance, days = random.Random(16), 16 * 365
+    spans = [("hot", start, start + chance.randrange(5)) for start in range(days) if start % 50 > 5]
+    spans += [("hot", -9000, -8000), ("hot", days, 2_000_000), ("calm", 100, 4000)]
+    rows = spark.createDataFrame(spans, "key string, a int, b int")
+    track = timelines.Track("DATE'2008-07-01' + a", "DATE'2008-07-01' + b", "-a")
+    periods, day = timelines.periods(rows, ["key"], best=track), "DATE'2008-07-01' + offset"
+    offsets = [-9001, -8500, *range(-3, days + 3, 7), 30_000, 2_000_001]
+    asked = [(key, offset) for key in ("calm", "hot") for offset in offsets]
+    probes = constant_rows(spark, asked, "key string, offset int")
+    expected = [
+        (key, at, max((a for own, a, b in spans if own == key and a <= at <= b), default=None))
+        for key, at in asked
+    ]
+    for look_up in (through_a_timeline, through_an_index):
+        found = look_up(probes, periods, day)
+        assert values(found, "key", "offset", "-best") == expected
+        found.explain()
+        (join,) = [step for step in capsys.readouterr().out.splitlines() if "Join" in step]
+        assert "_bucket" in join.partition("LeftOuter")[0]
+
+    sizes = values(timelines.PeriodIndex.of(periods, ["key"]).lists, "key", "size(_spans)")
+    assert sizes[0] == ("calm", 1) and sizes[1][0] == "hot" and sizes[-1][1] == crowds.BUCKET_DAYS
+
+
 def test_a_period_that_always_wins_is_one_segment(spark):
     stays = [(1, "a", DAYS[0], DAYS[40]), (2, "a", DAYS[0], DAYS[9])]
     rows = constant_rows(spark, stays, "number int, key string, start date, end date")
