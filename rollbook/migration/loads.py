@@ -14,10 +14,12 @@ from rollbook.migration.extracts import (
     with_parent_flags,
 )
 from rollbook.operators.frames import project, stack, summarize
-from rollbook.operators.history import missing_from, upsert
+from rollbook.operators.history import changes_to
+from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
 from rollbook.session import concurrently, materialize
+from rollbook.sources.keyed import BY_BUCKET
 from rollbook.sources.run_log import INFO, WARNING
 from rollbook.sources.warehouse import Table
 
@@ -28,12 +30,21 @@ LEDGER = Table("migration_ledger", ("source_table",))
 
 def migrated_table(extract: Extract) -> Table:
     """Where the rows of an extract are stored."""
-    return Table(f"migrated_{extract.source_table}")
+    return Table(f"migrated_{extract.source_table}", BY_BUCKET)
 
 
-def _upsert(run: Run, extract: Extract, rows: DataFrame) -> int:
-    table = migrated_table(extract)
-    return run.warehouse.replace(table, upsert(run.warehouse.find(table), rows, [extract.key]))
+def _upsert(run: Run, extract: Extract, rows: DataFrame, dropped: DataFrame | None = None) -> int:
+    """Store ``rows`` and take out the ids of ``dropped``. Only what changes anything is written."""
+    target, key = run.keyed(migrated_table(extract), [extract.key]), [extract.key]
+    if not run.warehouse.has(target.table):
+        return target.swap(rows, rows)
+    if dropped is None:
+        rows = materialize(rows)
+        dropped = rows.where("false")
+    nearby = target.around(rows.select(*key).union(dropped.select(*key)))
+    changed = materialize(changes_to(nearby, rows, key))
+    leaving = materialize(lookup(dropped.select(*key), nearby.select(*key), key, "left_semi"))
+    return target.swap(stack([changed, leaving]), changed)
 
 
 def _store_schools(run: Run, rows: DataFrame) -> int:
@@ -64,13 +75,10 @@ def _store_enrollments(run: Run, rows: DataFrame) -> int:
     students = run.warehouse.read(migrated_table(STUDENT_EXTRACT))
     facts = materialize(with_parent_flags(rows, schools, students))
     complete = project(facts.where("has_school AND has_student"), *ENROLLMENT_EXTRACT.fields)
-    run.warehouse.replace(ORPHANS, facts.where("NOT (has_school AND has_student)"))
-    table = migrated_table(ENROLLMENT_EXTRACT)
-    stored = run.warehouse.find(table)
-    if stored is not None:
-        # A correction supersedes the stored fact even if it is itself set aside.
-        complete = stack([missing_from(facts, stored, [ENROLLMENT_EXTRACT.key]), complete])
-    return run.warehouse.replace(table, complete)
+    orphans = facts.where("NOT (has_school AND has_student)")
+    run.warehouse.replace(ORPHANS, orphans)
+    # A correction supersedes the stored fact even if it is itself set aside.
+    return _upsert(run, ENROLLMENT_EXTRACT, complete, dropped=orphans)
 
 
 def _migration_job(
