@@ -18,9 +18,11 @@ from rollbook.plans.run import Run
 from rollbook.sources.warehouse import Table
 
 DEMOGRAPHICS_SUMMARY = Table("summary_demographics")
+SUMMARY_GROUP = ("school_year", "state_code", "race", "ethnicity", "sex")
 
 
-def _refresh_summary(run: Run) -> int:
+def described_enrollments(run: Run) -> DataFrame:
+    """The enrollments of all years that the summary counts, each with its ``SUMMARY_GROUP``."""
     run = run.with_settings(school_year=None)
     rows = with_organization(
         run.in_year(enrollments(run)),
@@ -31,16 +33,20 @@ def _refresh_summary(run: Run) -> int:
         state_code=clean_id("state_code"),
     )
     rows = with_race(rows.where("school_version IS NOT NULL"), run)
+    return derive(rows, ethnicity=as_word("hispanic"))
+
+
+def _rebuild_summary(run: Run) -> int:
     summary = summarize(
-        derive(rows, ethnicity=as_word("hispanic")),
-        ["school_year", "state_code", "race", "ethnicity", "sex"],
+        described_enrollments(run),
+        SUMMARY_GROUP,
         enrollments="count(*)",
         students="count(DISTINCT student_id)",
     )
     return run.warehouse.replace(DEMOGRAPHICS_SUMMARY, summary)
 
 
-SUMMARIZE_DEMOGRAPHICS = Job("demographics_summary", Stage.REPORTS, _refresh_summary, (SCHOOLS,))
+SUMMARIZE_DEMOGRAPHICS = Job("demographics_summary", Stage.REPORTS, _rebuild_summary, (SCHOOLS,))
 
 
 def demographics_summary(spark: SparkSession, staging_dir: str, **options) -> DataFrame:

@@ -13,6 +13,7 @@ from rollbook.sources.warehouse import Table
 ENROLLMENT_SUMMARY = Table("summary_enrollments")
 
 _SCHOOL = ("state_code", "lea_name", "school_name")
+SUMMARY_GROUP = (*_SCHOOL, "school_year")
 _TOTALS = {
     "enrollments": "count(*)",
     "unique_students": "count(DISTINCT dim_student_id)",
@@ -20,27 +21,32 @@ _TOTALS = {
 }
 
 
-def migrated_star(run: Run) -> DataFrame:
-    """The migrated enrollment facts with their school.
+def migrated_star(run: Run, facts: DataFrame | None = None) -> DataFrame:
+    """The migrated enrollment facts, or the given ones, with their school.
 
     Before the migration has run, the same rows are read straight from the extract.
     """
-    facts = run.warehouse.find(migrated_table(ENROLLMENT_EXTRACT))
-    if facts is None:
+    migrated = run.warehouse.find(migrated_table(ENROLLMENT_EXTRACT))
+    if migrated is None:
         lines = run.staging.raw("migration_extract")
         students = project(STUDENT_EXTRACT.current_lines(lines), STUDENT_EXTRACT.key)
-        facts = lookup(ENROLLMENT_EXTRACT.rows(lines), students, [STUDENT_EXTRACT.key], "inner")
+        migrated = lookup(ENROLLMENT_EXTRACT.rows(lines), students, [STUDENT_EXTRACT.key], "inner")
         schools = SCHOOL_EXTRACT.rows(lines)
     else:
         schools = run.warehouse.read(migrated_table(SCHOOL_EXTRACT))
-    key = SCHOOL_EXTRACT.key
+    key, facts = SCHOOL_EXTRACT.key, migrated if facts is None else facts
     return lookup(facts, project(schools, key, *_SCHOOL), [key], "inner")
 
 
-def _refresh_summary(run: Run) -> int:
+def summarized_facts(run: Run, facts: DataFrame | None = None) -> DataFrame:
+    """The rows of ``migrated_star`` that the enrollment summary counts."""
+    return migrated_star(run, facts).where("school_year IS NOT NULL")
+
+
+def _rebuild_summary(run: Run) -> int:
     summary = summarize(
-        migrated_star(run).where("school_year IS NOT NULL"),
-        [*_SCHOOL, "school_year"],
+        summarized_facts(run),
+        SUMMARY_GROUP,
         total_enrollments="count(*)",
         unique_students="count(DISTINCT dim_student_id)",
         avg_student_count="avg(student_count)",
@@ -48,7 +54,7 @@ def _refresh_summary(run: Run) -> int:
     return run.warehouse.replace(ENROLLMENT_SUMMARY, summary)
 
 
-SUMMARIZE_ENROLLMENTS = Job("enrollment_summary", Stage.REPORTS, _refresh_summary)
+SUMMARIZE_ENROLLMENTS = Job("enrollment_summary", Stage.REPORTS, _rebuild_summary)
 
 
 def enrollment_summary(spark: SparkSession, staging_dir: str, **options) -> DataFrame:
