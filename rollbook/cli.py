@@ -11,11 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.migration.bulk_copy import bulk_copy_tables
+from rollbook.migration.csv_deliveries import import_csv_tables
+from rollbook.migration.databases import TABLE_REPORT, migrate_export
 from rollbook.migration.exports import export_delimited, export_table
+from rollbook.migration.reconciliation import reconcile_tables
 from rollbook.plans.build import build
 from rollbook.plans.catalog import JOBS_BY_NAME, QUERIES_BY_NAME, STREAMS_BY_NAME
 from rollbook.plans.jobs import Stage
 from rollbook.plans.run import Run
+from rollbook.quality.rules import parse_rules
 from rollbook.session import build_session
 from rollbook.settings import Settings, toggled_settings
 from rollbook.sources.delimited import COMMA, TAB, read_numbered_lines
@@ -67,7 +71,29 @@ def _export(spark: SparkSession, parsed: argparse.Namespace) -> int:
 
 
 def _copy(spark: SparkSession, parsed: argparse.Namespace) -> int:
-    report = bulk_copy_tables(spark, parsed.source, parsed.target, parsed.tables)
+    return _outcomes(bulk_copy_tables(spark, parsed.source, parsed.target, parsed.tables))
+
+
+def _migrate(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    migrate_export(spark, parsed.source, parsed.target)
+    return _outcomes(Run.start(spark, parsed.source, parsed.target).warehouse.read(TABLE_REPORT))
+
+
+def _reconcile(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    keys = {parsed.table: parsed.key}
+    found = reconcile_tables(spark, parsed.source, parsed.target, keys, parsed.report)[parsed.table]
+    _show(found)
+    return 0 if found.isEmpty() else 1
+
+
+def _import_csv(spark: SparkSession, parsed: argparse.Namespace) -> int:
+    schemas = {parsed.table: parsed.schema} if parsed.schema else None
+    imported = import_csv_tables(spark, {parsed.table: parsed.files}, parsed.staging, schemas)
+    print(f"{imported[parsed.table].count()} rows are staged as {parsed.table}.")
+    return 0
+
+
+def _outcomes(report: DataFrame) -> int:
     _show(report)
     return 0 if report.where(f"status = '{ERROR}'").isEmpty() else 1
 
@@ -85,6 +111,10 @@ def _settings(parsed: argparse.Namespace) -> dict:
     return {**toggles, **{name: value for name, value in given.items() if value is not None}}
 
 
+def _rules(path: str) -> dict:
+    return parse_rules(json.loads(Path(path).read_text()))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -104,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-dimensions", action="store_true", help="use the stored dimensions as they are"
     )
     settings.add_argument("--federal-codes-file", help="a CSV file of codes for the count reports")
+    settings.add_argument("--rules", type=_rules, help="a JSON file of rules that loads must keep")
 
     parser = argparse.ArgumentParser(prog="rollbook", description="An education data warehouse.")
     commands = parser.add_subparsers(required=True)
@@ -152,6 +183,26 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="the warehouse folder")
     command.add_argument("--tables", nargs="+", default=list(STAGING_TABLES), metavar="TABLE")
 
+    command = commands.add_parser("migrate", help="find, convert and copy an export's tables")
+    command.set_defaults(command=_migrate)
+    command.add_argument("source", help="the folder that has a folder for each schema")
+    command.add_argument("target", help="the folder that gets a warehouse for each schema")
+
+    command = commands.add_parser("reconcile", help="compare a table and its copy value by value")
+    command.set_defaults(command=_reconcile)
+    command.add_argument("source", help="the warehouse that is taken to be right")
+    command.add_argument("target", help="the warehouse with the copy")
+    command.add_argument("table", help="the name of the table in both")
+    command.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    command.add_argument("--report", help="a warehouse for all differences, instead of a preview")
+
+    command = commands.add_parser("import-csv", help="replace a staging table by CSV records")
+    command.set_defaults(command=_import_csv)
+    command.add_argument("files", help="a file, a folder or a pattern")
+    command.add_argument("staging", help="the folder with the staging tables")
+    command.add_argument("table", help="the staging table to replace")
+    command.add_argument("--schema", help="the columns of a table that is not declared, as SQL")
+
     command = commands.add_parser("stage-extract", help="stage an older warehouse's CSV files")
     command.set_defaults(command=_stage_extract)
     command.add_argument("staging", help="the folder that gets the migration_extract table")

@@ -36,7 +36,7 @@ class Outcome(NamedTuple):
     error: str | None = None
 
 
-_OUTCOME_SCHEMA = (
+OUTCOME_SCHEMA = (
     "table_name string, status string, rows_copied bigint, nulled_values bigint, "
     "null_values bigint, seconds double, error string"
 )
@@ -48,8 +48,9 @@ def snake_case(name: str) -> str:
     return "_".join(words).lower()
 
 
-def _copy(run: Run, name: str, rows: DataFrame) -> Outcome:
+def _copy(run: Run, source_name: str, read: Callable[[str], DataFrame]) -> Outcome:
     """Write one table. Its figures are gathered by the write itself, so it is read only once."""
+    name, rows = snake_case(source_name), read(source_name)
     if rows.isEmpty():
         return Outcome(name, SKIPPED)
     columns = {f"`{column}`": kind for column, kind in rows.dtypes}
@@ -70,11 +71,11 @@ def _copy(run: Run, name: str, rows: DataFrame) -> Outcome:
     return Outcome(name, SUCCESS, copied, nulled, nulled + seen.get["absent"])
 
 
-def _attempt(run: Run, source_name: str, read: Callable[[str], DataFrame]) -> Outcome:
+def attempt(run: Run, name: str, copy: Callable[[], Outcome]) -> Outcome:
     """Copy one table and log the outcome. A failure is an outcome too, and stops no other table."""
-    name, started = snake_case(source_name), time.monotonic()
+    started = time.monotonic()
     try:
-        outcome = _copy(run, name, read(source_name))
+        outcome = copy()
     except Exception as error:
         outcome = Outcome(name, ERROR, error=f"{type(error).__name__}: {error}")
     outcome = outcome._replace(seconds=time.monotonic() - started)
@@ -102,7 +103,10 @@ def bulk_copy_tables(
         read: Reads a table by name from another kind of source, such as ``spark.read.jdbc``.
     """
     run = Run.start(spark, source_dir, target_dir)
-    attempts = [partial(_attempt, run, name, read or run.staging.as_delivered) for name in tables]
-    report = constant_rows(spark, concurrently(spark, attempts), _OUTCOME_SCHEMA)
+    read = read or run.staging.as_delivered
+    attempts = [
+        partial(attempt, run, snake_case(name), partial(_copy, run, name, read)) for name in tables
+    ]
+    report = constant_rows(spark, concurrently(spark, attempts), OUTCOME_SCHEMA)
     run.warehouse.replace(COPY_REPORT, report)
     return run.warehouse.read(COPY_REPORT).drop("seconds", "error")

@@ -20,12 +20,14 @@ from rollbook.facts import colleges, courses, discipline, enrollments, programs,
 from rollbook.facts.organizations import ORGANIZATION_COUNTS
 from rollbook.migration import exports, loads
 from rollbook.plans.refresh import refresh_warehouse
-from rollbook.quality import fact_keys, overlaps, profiles, staging_checks
+from rollbook.quality import fact_keys, overlaps, profiles, staging_checks, submissions
 from rollbook.quality.validation import VALIDATION
 from rollbook.reports import demographics, federal, migrated, outcomes, schools, wellbeing
+from rollbook.reports.directory import REPORT_DIRECTORY
 from rollbook.reports.district_roles import REPORT_ROLES
 from rollbook.reports.membership import REPORT_MEMBERSHIP, district_membership
 from rollbook.reports.pupil_counts import FEDERAL_COUNT_REPORTS, build_federal_count_reports
+from rollbook.reports.refreshes import refresh_summaries
 from rollbook.streaming.courses import COURSE_TOTALS, stream_course_totals
 from rollbook.streaming.discipline import (
     DISTINCT_ACTIONS,
@@ -81,6 +83,7 @@ NIGHTLY_JOBS = (
     people.OFFICERS,
     linked_people.LINKED_PEOPLE,
     enrollments.ENROLLMENTS,
+    enrollments.ENROLLMENT_PROGRAMS,
     courses.COURSE_SECTIONS,
     programs.PROGRAMS,
     programs.SPECIAL_EDUCATION,
@@ -103,6 +106,7 @@ NIGHTLY_JOBS = (
     federal.REPORT_STAFF,
     *(report.job for report in FEDERAL_COUNT_REPORTS),
     REPORT_ROLES,
+    REPORT_DIRECTORY,
     wellbeing.REPORT_NEEDS,
     wellbeing.REPORT_OUTCOMES,
     wellbeing.REPORT_SECLUSIONS,
@@ -143,6 +147,9 @@ _QUERIES = (
     loads.reconcile_migration,
     exports.export_enrollments_delimited,
     refresh_warehouse,
+    refresh_summaries,
+    submissions.submit_enrollments,
+    submissions.enforce_load_rules,
     fact_keys.check_warehouse_keys,
     build_federal_count_reports,
     district_membership,
