@@ -26,6 +26,7 @@ from rollbook.llm.batches import flat, opened
 from rollbook.llm.vocabulary import (
     END,
     UNSEEN,
+    Corpus,
     Run,
     Vocabulary,
     count_words,
@@ -66,12 +67,12 @@ class ClassBigramModel:
         repeated rows each keep their own row, other columns are ignored, and an empty table gives
         no rows.
         """
-        return self.score_runs(encode_runs(docs))
+        return self.score_located(self.words.locate(encode_runs(docs)))
 
-    def score_runs(self, runs: DataFrame) -> DataFrame:
-        """Like ``score``, for texts that ``encode_runs`` has already split into words."""
+    def score_located(self, corpus: Corpus) -> DataFrame:
+        """Like ``score``, for texts whose words have already been found in the vocabulary."""
         sums = self.words.map_runs(
-            runs,
+            corpus,
             ("n", "word_class"),
             partial(_sum_logs, steps=self.steps),
             "doc_id long, n_tokens long, n_known long, word_logs double, step_logs double",
@@ -90,9 +91,8 @@ class ClassBigramModel:
 
 def train_class_model(docs: DataFrame, **training) -> ClassBigramModel:
     """Learn a model from every token of ``docs``. Further arguments go to ``train_on_runs``."""
-    runs = encode_runs(docs)
-    model = train_on_runs(runs, **training)
-    discard(runs)
+    model, corpus = train_on_runs(encode_runs(docs), **training)
+    discard(*corpus)
     return model
 
 
@@ -102,8 +102,8 @@ def score_corpus(docs: DataFrame, held_out: str, **training) -> tuple[ClassBigra
     The texts are read and split only once. Further arguments go to ``train_on_runs``.
     """
     runs = encode_runs(docs, training=f"({held_out}) IS NOT TRUE")
-    model = train_on_runs(runs, **training)
-    return model, model.score_runs(runs)
+    model, corpus = train_on_runs(runs, **training)
+    return model, model.score_located(corpus)
 
 
 def train_on_runs(
@@ -112,7 +112,7 @@ def train_on_runs(
     seed_words: int = 5000,
     exchange_steps: int = 8,
     vocabulary_steps: int = 2,
-) -> ClassBigramModel:
+) -> tuple[ClassBigramModel, Corpus]:
     """Learn a model from the training texts of ``runs``, with every word in one of ``n_classes``.
 
     The ``seed_words`` most frequent words are clustered first, in ``exchange_steps`` steps. Then
@@ -126,8 +126,9 @@ def train_on_runs(
     pairs = map_rows(runs, partial(_count_seed_bigrams, frequent), "left int, right int, n long")
     bigrams = summarize(pairs, ["left", "right"], n="sum(n)")
     seeds = cluster_words(bigrams, len(frequent), 2, n_classes, exchange_steps)
+    corpus = counted.locate(runs)
     words, transitions = cluster_vocabulary(
-        runs,
+        corpus,
         counted,
         pa.concat_arrays([frequent, pa.array([END])]),
         seeds._replace(classes=np.delete(seeds.classes, -2)),
@@ -139,7 +140,7 @@ def train_on_runs(
     for row in summarize(sizes, ["word_class"], types="sum(types)").collect():
         types[row.word_class] = row.types
     steps = _smoothed_steps(transitions, types)
-    return ClassBigramModel(words, int(transitions.sum()), int(types.sum()), steps)
+    return ClassBigramModel(words, int(transitions.sum()), int(types.sum()), steps), corpus
 
 
 def _most_frequent(vocabulary: Vocabulary, limit: int) -> pa.Array:

@@ -5,7 +5,7 @@ run's own list of distinct words. The vocabulary is cut into *shards* by a hash
 and shards exchange one row per pair, so a word travels once per run, however often it occurs there.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -36,6 +36,13 @@ class Run(NamedTuple):
     entries: Mapping[str, np.ndarray]
 
 
+class Corpus(NamedTuple):
+    """Stored ``runs``, and for each run and shard the ``places`` of its words in that shard."""
+
+    runs: DataFrame
+    places: DataFrame
+
+
 class Vocabulary(NamedTuple):
     """Each ``shard`` of ``n_shards`` with its sealed ``words``: ``word``, ``n``, ``word_class``."""
 
@@ -46,8 +53,22 @@ class Vocabulary(NamedTuple):
         """The rows that ``work`` makes of the words of each shard."""
         return map_rows(self.shards.select("words"), lambda row: work(opened(row["words"])), schema)
 
+    def locate(self, runs: DataFrame) -> Corpus:
+        """Find the words of ``runs`` by their spelling. All later lookups move only numbers."""
+
+        def find(shard: int, parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            own, lists = _first_and_rest(parts)
+            known = opened(own["words"][0])["word"]
+            for part in lists:
+                found = pc.index_in(_listed_words(part), known).fill_null(UNSEEN).to_numpy()
+                yield _reply(part, place=found)
+
+        asked = stack([self.shards.select("shard", "words"), _lists_by_shard(runs, self.n_shards)])
+        places = batches.map_groups(asked.drop("counts"), "shard", "run", find, _replies(["place"]))
+        return Corpus(runs, save(places))
+
     def map_runs(
-        self, runs: DataFrame, fields: tuple[str, ...], work: Callable[[Run], Output], schema: str
+        self, corpus: Corpus, fields: Sequence[str], work: Callable[[Run], Output], schema: str
     ) -> DataFrame:
         """The rows that ``work`` makes of each run, given ``shard`` and ``fields`` of its words."""
 
@@ -55,14 +76,10 @@ class Vocabulary(NamedTuple):
             own, questions = _first_and_rest(parts)
             known = opened(own["words"][0])
             known = known.append_column("place", pa.array(np.arange(len(known))))
-            values = {
-                name: np.r_[known[name], UNSEEN].astype(_FIELD_TYPES[name]) for name in fields
-            }
+            values = {name: np.r_[known[name], UNSEEN] for name in fields}
             for part in questions:
-                found = pc.index_in(_listed_words(part), known["word"]).fill_null(UNSEEN).to_numpy()
-                sizes = part["size"].to_numpy()
-                answers = {name: packed(values[name][found], sizes) for name in fields}
-                yield {"run": part["run"], "shard": part["shard"], "size": sizes, **answers}
+                places = unpacked(part["place"], _FIELD_TYPES["place"])
+                yield _reply(part, **{name: values[name][places] for name in fields})
 
         def assemble(run: int, parts: Iterator[pa.RecordBatch]) -> Iterator[Output]:
             own, rest = _first_and_rest(parts)
@@ -71,11 +88,9 @@ class Vocabulary(NamedTuple):
             entries["shard"] = np.repeat(answers["shard"].to_numpy(), answers["size"].to_numpy())
             yield work(Run(opened(own["texts"][0]), entries))
 
-        questions = _lists_by_shard(runs, self.n_shards).drop("counts")
-        layout = "run long, shard long, size long" + "".join(f", {name} binary" for name in fields)
-        asked = stack([self.shards.select("shard", "words"), questions])
-        answered = batches.map_groups(asked, "shard", "run", answer, layout)
-        together = stack([runs.select("run", "texts"), answered])
+        asked = stack([self.shards.select("shard", "words"), corpus.places])
+        answered = batches.map_groups(asked, "shard", "run", answer, _replies(fields))
+        together = stack([corpus.runs.select("run", "texts"), answered])
         return batches.map_groups(together, "run", "shard", assemble, schema)
 
 
@@ -174,6 +189,18 @@ def _listed_words(lists: pa.RecordBatch) -> pa.Array:
     return pc.split_pattern(batches.concatenated(lists["listed"]), " ").flatten()[:-1]
 
 
+def _reply(asked: pa.RecordBatch, **fields: np.ndarray) -> dict:
+    """A row for each row of ``asked``, with the ``fields`` of its words packed."""
+    reply = {name: asked[name] for name in ("run", "shard", "size")}
+    for name, values in fields.items():
+        reply[name] = packed(values.astype(_FIELD_TYPES[name]), asked["size"].to_numpy())
+    return reply
+
+
+def _replies(fields: Sequence[str]) -> str:
+    return ", ".join(["run long, shard long, size long", *(f"{name} binary" for name in fields)])
+
+
 def _first_and_rest(
     parts: Iterator[pa.RecordBatch],
 ) -> tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]:

@@ -11,11 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from rollbook.llm.batches import map_groups, opened, packed, sealed, unpacked, word_hashes
 from rollbook.llm.rows import save
-from rollbook.llm.vocabulary import Run, Vocabulary, map_rows, training_tokens
+from rollbook.llm.vocabulary import Corpus, Run, Vocabulary, map_rows, training_tokens
 from rollbook.llm.word_classes import Clustering, log_likelihood, many_move_gains, summed_cells
 from rollbook.operators.frames import stack
 from rollbook.session import discard
@@ -25,7 +24,7 @@ _SHARD = "shard long, words binary"
 
 
 def cluster_vocabulary(
-    runs: DataFrame, counted: Vocabulary, seed_words: pa.Array, seeds: Clustering, steps: int
+    corpus: Corpus, counted: Vocabulary, seed_words: pa.Array, seeds: Clustering, steps: int
 ) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary with a ``word_class`` for each word, and the transitions between classes.
 
@@ -37,11 +36,11 @@ def cluster_vocabulary(
 
     def after_moves(current: Vocabulary, transitions: np.ndarray, *turn: int) -> Vocabulary:
         moved = _exchange(current, transitions, *turn)
-        recounted = _count_contexts(runs, moved, width)
+        recounted = _count_contexts(corpus, moved, width)
         discard(moved.shards)
         return recounted
 
-    seeded = _count_contexts(runs, _first_classes(counted, seed_words, seeds), width)
+    seeded = _count_contexts(corpus, _first_classes(counted, seed_words, seeds), width)
     best = after_moves(seeded, seeds.transitions)
     discard(seeded.shards)
     transitions, groups = _count_transitions(best, width), 2
@@ -68,7 +67,7 @@ def _first_classes(counted: Vocabulary, seed_words: pa.Array, seeds: Clustering)
     return counted._replace(shards=map_rows(counted.shards, assign, _SHARD))
 
 
-def _count_contexts(runs: DataFrame, vocabulary: Vocabulary, width: int) -> Vocabulary:
+def _count_contexts(corpus: Corpus, vocabulary: Vocabulary, width: int) -> Vocabulary:
     """The vocabulary, stored, with the sealed ``contexts`` of each shard.
 
     A word has a cell for each class after it, one for each class before it, and one for itself.
@@ -77,8 +76,10 @@ def _count_contexts(runs: DataFrame, vocabulary: Vocabulary, width: int) -> Voca
     word_cells = 2 * width + 1
 
     def count(run: Run) -> dict:
-        right = training_tokens(run.texts).astype(np.int64)
-        left, homes = np.roll(right, 1), run.entries["word_class"]
+        homes = run.entries["word_class"]
+        cell_type = np.int32 if len(homes) * word_cells < 2**31 else np.int64
+        right = training_tokens(run.texts).astype(cell_type)
+        left = np.roll(right, 1)
         following = left * word_cells + np.where(left == right, 2 * width, homes[right])
         preceding = (right * word_cells + width + homes[left])[left != right]
         cells, counts = np.unique(np.r_[following, preceding], return_counts=True)
@@ -105,7 +106,7 @@ def _count_contexts(runs: DataFrame, vocabulary: Vocabulary, width: int) -> Voca
         yield {"shard": [shard], "words": [words.as_py()], "contexts": [contexts]}
 
     schema = "shard long, size long, cells binary, counts binary"
-    partial = vocabulary.map_runs(runs, ("place", "word_class"), count, schema)
+    partial = vocabulary.map_runs(corpus, ("place", "word_class"), count, schema)
     rows = stack([vocabulary.shards.select("shard", "words"), partial])
     summed = map_groups(rows, "shard", "size", add_up, f"{_SHARD}, contexts binary")
     return vocabulary._replace(shards=save(summed))
