@@ -118,20 +118,15 @@ class _Search:
 
 
 def _quantized(embeddings: DataFrame, anchors: str, scale: int) -> DataFrame:
+    scaled = f"{scale:d} * double(x)"
+    fits = f"forall(embedding, x -> pow(abs({scaled}) + 1, 2) * size(embedding) < {SCORE_LIMIT}D)"
     rows = project(
-        embeddings,
+        embeddings.where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {fits}"),
         vec_id="bigint(vec_id)",
-        label="label",
-        scaled=f"transform(embedding, x -> {scale:d} * double(x))",
+        content=f"struct(label, transform(embedding, x -> floor({scaled})) AS vector)",
         is_anchor=f"({anchors}) IS TRUE",
     )
-    fits = f"forall(scaled, x -> (abs(x) + 1) * (abs(x) + 1) * size(scaled) < {SCORE_LIMIT}D)"
-    distinct = summarize(
-        rows.where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {fits}"),
-        ["vec_id"],
-        first="min(struct(label, transform(scaled, x -> floor(x)) AS vector))",
-        is_anchor="any(is_anchor)",
-    )
+    distinct = summarize(rows, ["vec_id"], first="min(content)", is_anchor="any(is_anchor)")
     return project(distinct, "vec_id", "first.*", "is_anchor")
 
 
