@@ -1,14 +1,12 @@
 """Encoding and decoding with a merge-type (BPE) SentencePiece vocabulary.
 
-An agenda holds the adjacent pairs of symbols that form a piece, ordered by that piece's score. The
-best pair is merged, the leftmost among equals, and its new neighbours join the agenda. The
-``sentencepiece`` library supplies the vocabulary and its normalisation, and checks the ids and the
-decoding of every whole text, batch by batch.
+Adjacent symbols are merged by score-ordered agendas; see ``pair_agendas``. The ``sentencepiece``
+library supplies the vocabulary and its normalisation, and checks the ids and the decoding of every
+whole text, batch by batch.
 """
 
-import heapq
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.batches import add_columns, lists_of
+from rollbook.llm.pair_agendas import PairTable, merge_pairs
 from rollbook.llm.rows import TEXT
 from rollbook.llm.segments import SegmentEncoder
 
@@ -65,26 +64,6 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
     return add_columns(docs, TEXT, there_and_back, "ids array<int>, decoded string")
 
 
-def merge_pairs(text: str, scores: Mapping[str, float]) -> list[str]:
-    """The symbols left of ``text`` when no two neighbours form one of the scored pieces."""
-    # A symbol stays at the place of its first character, so its length leads to the next one.
-    symbols, before = [*text, ""], list(range(-1, len(text)))
-    pairs = (text[left : left + 2] for left in range(len(text) - 1))
-    agenda = [(-scores[pair], left, pair) for left, pair in enumerate(pairs) if pair in scores]
-    heapq.heapify(agenda)
-    while agenda:
-        _, left, piece = heapq.heappop(agenda)
-        right, after = left + len(symbols[left]), left + len(piece)
-        if not left < right < after or right + len(symbols[right]) != after:
-            continue
-        symbols[left], symbols[right], before[after] = piece, "", left
-        if left and (pair := symbols[before[left]] + piece) in scores:
-            heapq.heappush(agenda, (-scores[pair], before[left], pair))
-        if symbols[after] and (pair := piece + symbols[after]) in scores:
-            heapq.heappush(agenda, (-scores[pair], left, pair))
-    return list(filter(None, symbols))
-
-
 class PieceCodec(SegmentEncoder):
     """The tables of one model with byte fallback, applied to Arrow arrays."""
 
@@ -104,6 +83,7 @@ class PieceCodec(SegmentEncoder):
             if number not in special
         }
         self._scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
+        self._pairs = PairTable(self._ids, self._scores)
 
         surfaces = {number: piece.encode() for piece, number in self._ids.items()}
         self._is_cut = _pairs_outside(list(surfaces.values()))
@@ -120,14 +100,8 @@ class PieceCodec(SegmentEncoder):
         return 1 + np.flatnonzero(self._is_cut[data[:-1], data[1:]])
 
     def encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
-        for segment in segments:
-            ids = []
-            for symbol in merge_pairs(segment, self._scores):
-                if symbol in self._ids:
-                    ids.append(self._ids[symbol])
-                else:
-                    ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            yield ids
+        for segment, ids in zip(segments, self._pairs.merge_short(segments)):
+            yield ids or self._encode_alone(segment)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         plain = texts.to_pylist()
@@ -151,6 +125,15 @@ class PieceCodec(SegmentEncoder):
                 raise LibraryMismatchError(f"Text {row} of a batch is decoded differently.")
         return texts
 
+    def _encode_alone(self, segment: str) -> list[int]:
+        ids = []
+        for symbol in merge_pairs(segment, self._scores):
+            if symbol in self._ids:
+                ids.append(self._ids[symbol])
+            else:
+                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
+        return ids
+
 
 def _pairs_outside(pieces: list[bytes]) -> np.ndarray:
     """For any two bytes, whether they belong to different characters and meet in no piece."""

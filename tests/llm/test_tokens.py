@@ -14,14 +14,9 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.byte_bpe import ByteBpeEncoder
 from rollbook.llm.packing import ID_TYPE, assemble, pack
+from rollbook.llm.pair_agendas import PairTable, merge_pairs
 from rollbook.llm.queries import packing, sentence_pieces
-from rollbook.llm.sentence_pieces import (
-    LibraryMismatchError,
-    PieceCodec,
-    decode,
-    encode,
-    merge_pairs,
-)
+from rollbook.llm.sentence_pieces import LibraryMismatchError, PieceCodec, decode, encode
 from tests.llm.corpus import ODD_TEXTS, folder, frame, prose
 from tests.staged import values
 
@@ -70,6 +65,18 @@ def test_any_ids_are_decoded_as_by_the_library(codec, ids):
     assert codec.decode(pa.array([[], [1, *ids, 2]])) == ["", PIECES.decode([1, *ids, 2])]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-2, 0)),
+    st.lists(st.text("ab", max_size=12), max_size=5),
+)
+def test_agendas_side_by_side_merge_like_each_alone(merges, segments):
+    scores = {"a": 0, "b": 0, **merges}
+    ids = {piece: number for number, piece in enumerate(scores)}
+    alone = [[ids[symbol] for symbol in merge_pairs(segment, scores)] for segment in segments]
+    assert PairTable(ids, scores).merge_short(["abc", *segments, "a" * 65]) == [[], *alone, []]
+
+
 def test_forgetting_words_changes_no_id(spark, monkeypatch):
     monkeypatch.setattr("rollbook.llm.segments._MAX_REMEMBERED_BYTES", 5000)
     forgetful = ByteBpeEncoder(spark, BYTE_MODEL)
@@ -78,10 +85,10 @@ def test_forgetting_words_changes_no_id(spark, monkeypatch):
 
 
 def test_a_wrong_merge_is_noticed_in_any_text_of_a_batch(spark, monkeypatch):
-    def faulty_merge(text, scores):
-        return list(text) if text == " rare" else merge_pairs(text, scores)
+    def faulty_merge(table, segments, merge=PairTable.merge_short):
+        return merge(table, [" rate" if segment == " rare" else segment for segment in segments])
 
-    monkeypatch.setattr("rollbook.llm.sentence_pieces.merge_pairs", faulty_merge)
+    monkeypatch.setattr(PairTable, "merge_short", faulty_merge)
     with pytest.raises(LibraryMismatchError):
         PieceCodec(spark, PIECE_MODEL).encode(pa.array(["a common word", "a rare word"]))
 
@@ -89,7 +96,7 @@ def test_a_wrong_merge_is_noticed_in_any_text_of_a_batch(spark, monkeypatch):
 def test_a_difference_from_the_library_stops_the_job(spark, monkeypatch):
     monkeypatch.setattr("rollbook.llm.sentence_pieces.merge_pairs", lambda text, scores: list(text))
     with pytest.raises(LibraryMismatchError):
-        PieceCodec(spark, PIECE_MODEL).encode(pa.array(["the"]))
+        PieceCodec(spark, PIECE_MODEL).encode(pa.array(["the" * 30]))
 
 
 def test_digests_are_those_of_the_library(spark, tmp_path):
