@@ -10,6 +10,7 @@ from rollbook.facts.pupils import (
     PUPIL_DETAILS,
     YEARLY_KEY,
     countable_enrollments,
+    enrollment_index,
     with_enrollment_on,
 )
 from rollbook.facts.races import with_race
@@ -71,6 +72,7 @@ def leavers(run: Run) -> DataFrame:
     last_count = count_date(settings.child_count_day, "school_year - 1")
     period = (count_date(settings.exit_period_start), settings.exit_period_end.of("school_year"))
     spells = run.in_year(programs(run, "special_ed")).where(holds(*period, "end_date"))
+    run = run.for_pupils_of(spells)
 
     # A pupil who is too old on this year's count date qualifies only for exits before it.
     cut_short = f"least({run.closed('exit_date')}, {this_count} - 1)"
@@ -79,7 +81,7 @@ def leavers(run: Run) -> DataFrame:
         exit_date=f"IF({age_on(this_count)} > {MAX_AGE}, {cut_short}, exit_date)",
     )
     left = derive(
-        with_enrollment_on(spells, run, "end_date", candidates, run.today),
+        with_enrollment_on(spells, enrollment_index(run, candidates, run.today), "end_date"),
         count_date="end_date",
         age=age_on(f"IF(end_date < {this_count}, {last_count}, {this_count})"),
         disability=primary_disability("disabilities", "end_date", run.today),
