@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.dimensions.catalog import with_member_keys
 from rollbook.dimensions.generated import fact_type_key
 from rollbook.facts.agency import with_agency
-from rollbook.facts.members import PUPIL_DIMENSIONS, with_district_and_school, with_student
+from rollbook.facts.members import PUPIL_DIMENSIONS, planned, with_district_and_school, with_student
 from rollbook.facts.storage import BY_YEAR, date_keys, store_facts, stored_facts
 from rollbook.functions.dates import age_key, holds, school_year_key
 from rollbook.functions.literals import literal
@@ -112,4 +112,5 @@ class StudentCount:
         return self.stored(self.job.run(spark, staging_dir, **options))
 
     def _store(self, run: Run) -> int:
-        return store_facts(run, STUDENT_COUNTS, self.facts(run), self.fact_type)
+        facts = planned(run, self.facts, "lea", "school")
+        return store_facts(run, STUDENT_COUNTS, facts, self.fact_type)

@@ -1,5 +1,7 @@
 """Finding the version of the state agency, which no staged row names, by date alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 
 from rollbook.dimensions.directory import stored_versions
@@ -21,7 +23,19 @@ def with_agency(
 
     A state's few versions are written into the plan. If there are more, they are joined.
     """
-    first, last = reach("start_date", run.closed("end_date"))
+    versions, listed = agency_versions(run, reach)
+    if 0 < len(listed) <= INLINE_VERSION_LIMIT:
+        return _inline(rows, listed, day, how)
+    return _join(rows, versions, day, how)
+
+
+def agency_versions(run: Run, reach: Reach = own_days) -> tuple[DataFrame, list[Row]]:
+    """Each version with the days from which it can be found, and the first few as a list."""
+    days = reach("start_date", run.closed("end_date"))
+    return run.once(("agency", *days), partial(_read_versions, run, *days))
+
+
+def _read_versions(run: Run, first: str, last: str) -> tuple[DataFrame, list[Row]]:
     versions = project(
         stored_versions(run, "sea"),
         version=latest("start_date", "source_id", key="org_key"),
@@ -29,10 +43,7 @@ def with_agency(
         until=last,
     ).where("since <= until")
     numbered = derive(versions, since="unix_date(since)", until="unix_date(until)")
-    listed = numbered.orderBy("version").take(INLINE_VERSION_LIMIT + 1)
-    if 0 < len(listed) <= INLINE_VERSION_LIMIT:
-        return _inline(rows, listed, day, how)
-    return _join(rows, versions, day, how)
+    return versions, numbered.orderBy("version").take(INLINE_VERSION_LIMIT + 1)
 
 
 def _inline(rows: DataFrame, versions: list[Row], day: str, how: str) -> DataFrame:

@@ -4,22 +4,37 @@ Each lookup reads a stored dimension and adds ``<role>_key``, which is -1 on a m
 roles ``<role>_version``, the version's start date.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rollbook.dimensions.directory import stored_versions
 from rollbook.dimensions.generated import GENERATED_DIMENSIONS
 from rollbook.dimensions.organizations import AGENCIES, DISTRICTS, SCHOOLS
 from rollbook.dimensions.people import STUDENTS, stored_people
-from rollbook.functions.ranking import latest
+from rollbook.facts.agency import agency_versions
+from rollbook.functions.dates import FAR_FUTURE, LONG_AGO
+from rollbook.functions.ranking import earliest, latest
 from rollbook.functions.unknowns import or_unknown
 from rollbook.operators.crowds import Crowd
 from rollbook.operators.frames import derive, project, summarize
-from rollbook.operators.joins import Keys, lookup
+from rollbook.operators.joins import lookup
 from rollbook.operators.timelines import PeriodIndex, Reach, Track, as_of, own_days, periods
 from rollbook.plans.run import Run
+from rollbook.session import concurrently
 
 PUPIL_DIMENSIONS = (AGENCIES, DISTRICTS, SCHOOLS, STUDENTS, GENERATED_DIMENSIONS)
 
+_RANK, _VERSION = ("start_date", "source_id"), {"key": "person_key", "start": "start_date"}
+
+
+def planned(run: Run, facts: Callable[[Run], DataFrame], *kinds: str) -> DataFrame:
+    """``facts(run)``. The small jobs that size up its dimensions run beside it, not in its way."""
+    questions = [partial(crowded_organizations, kind=kind) for kind in kinds]
+    steps = [facts, crowded_people, agency_versions, *questions]
+    return concurrently(run.spark, [partial(step, run) for step in steps])[0]
+
 
 def crowded_people(run: Run, role: str = "student") -> Crowd:
     """The people of a role who have very many versions."""
@@ -36,16 +51,7 @@ def student_index(
 ) -> PeriodIndex:
     """The versions that ``with_student`` looks in."""
     first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
-    version = latest("start_date", "source_id", key="person_key", start="start_date")
-    newest = Track(first, last, version)
-    name = ("versions", role, first, last)
-
-    def build() -> PeriodIndex:
-        spans = periods(stored_people(run, role), ["person"], student_key=newest)
-        index = PeriodIndex.of(spans, ["person"], crowded_people(run, role))
-        return index._replace(lists=run.reuse(name, index.lists))
-
-    return run.once(name, build)
+    return _version_index(run, role, _holding=Track(first, last, latest(*_RANK, **_VERSION)))
 
 
 def with_student(
@@ -58,11 +64,8 @@ def with_student(
     open_end: str | None = None,
 ) -> DataFrame:
     """Add the version of each row's ``person`` that holds ``day``; of several, the newest."""
-    return derive(
-        student_index(run, reach, role, open_end).on(rows, day, how),
-        student_key=or_unknown("student_key.key"),
-        student_version="student_key.start",
-    )
+    index = student_index(run, reach, role, open_end)
+    return _with_version(index.on(rows, day, how), "_holding", index.tracks)
 
 
 def with_student_of_spell(enrollments: DataFrame, run: Run) -> DataFrame:
@@ -79,10 +82,17 @@ def with_student_of_spell(enrollments: DataFrame, run: Run) -> DataFrame:
     return lookup(enrollments, versions, spell, "inner")
 
 
-def or_earliest_student(rows: DataFrame, run: Run) -> DataFrame:
-    """Where no student version was found, fall back to the person's first."""
-    versions = stored_people(run, "student")
-    return _or_earliest(rows, "student", versions, "person_key", {"person": "person"})
+def with_student_or_earliest(rows: DataFrame, run: Run, day: str) -> DataFrame:
+    """Like ``with_student``, but a miss falls back to the person's first version, in one join."""
+    no_day = f"{LONG_AGO} - 1"
+    index = _version_index(
+        run,
+        "student",
+        _holding=Track("start_date", run.closed("end_date"), latest(*_RANK, **_VERSION)),
+        _earliest=Track(no_day, FAR_FUTURE, earliest(*_RANK, **_VERSION)),
+    )
+    found = index.on(rows, f"coalesce({day}, {no_day})")
+    return _with_version(found, "coalesce(_holding, _earliest)", index.tracks)
 
 
 def with_organization(
@@ -129,7 +139,17 @@ def or_earliest_organization(
     rows: DataFrame, run: Run, kind: str, role: str, org_id: str
 ) -> DataFrame:
     """Where no version was found for ``role``, fall back to the organization's first."""
-    return _or_earliest(rows, role, stored_versions(run, kind), "org_key", {"org_id": org_id})
+    first = summarize(
+        stored_versions(run, kind),
+        ["org_id"],
+        _key="min_by(org_key, start_date)",
+        _start="min(start_date)",
+    )
+    columns = {
+        f"{role}_key": or_unknown(f"IF({role}_version IS NULL, _key, {role}_key)"),
+        f"{role}_version": f"coalesce({role}_version, _start)",
+    }
+    return derive(lookup(rows, first, {"org_id": org_id}), **columns, without=["_key", "_start"])
 
 
 def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
@@ -137,10 +157,17 @@ def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
     return with_organization(with_organization(rows, run, "lea", day), run, "school", day)
 
 
-def _or_earliest(rows: DataFrame, role: str, versions: DataFrame, key: str, on: Keys) -> DataFrame:
-    first = summarize(versions, on, _key=f"min_by({key}, start_date)", _start="min(start_date)")
-    columns = {
-        f"{role}_key": or_unknown(f"IF({role}_version IS NULL, _key, {role}_key)"),
-        f"{role}_version": f"coalesce({role}_version, _start)",
-    }
-    return derive(lookup(rows, first, on), **columns, without=["_key", "_start"])
+def _version_index(run: Run, role: str, **tracks: Track) -> PeriodIndex:
+    name = ("versions", role, *tracks.items())
+
+    def build() -> PeriodIndex:
+        spans = periods(stored_people(run, role), ["person"], **tracks)
+        index = PeriodIndex.of(spans, ["person"], crowded_people(run, role))
+        return index._replace(lists=run.reuse(name, index.lists))
+
+    return run.once(name, build)
+
+
+def _with_version(rows: DataFrame, version: str, tracks: Sequence[str]) -> DataFrame:
+    key, start = or_unknown(f"{version}.key"), f"{version}.start"
+    return derive(rows, student_key=key, student_version=start, without=tracks)

@@ -35,8 +35,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With few shuffle partitions, a key with a third of all rows stays below Spark's factor of 5.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Staged rows compress to about 20 bytes, so even a small file is worth several tasks.
+    # Rows compress to about 20 bytes, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _STARTUP_SETTINGS = {
