@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 Keys = Sequence[str] | Mapping[str, str]
 
 # Whatever is keyed by one of these grows with the number of pupils.
-_PERSONAL_KEYS = ("student_id", "person", "person_id", "enrollment_id", "address")
+_PERSONAL_KEYS = ("student_id", "person", "person_id", "enrollment_id", "fact_id", "address")
 
 
 def as_probes(keys: Keys) -> Mapping[str, str]:

@@ -69,10 +69,8 @@ class SubmittedTable:
             both = self._rows_of(signed_union(offered, stored), changed)
             compared = balances(both, **{column: column for column in self.submission})
             changed = materialize(compared.where("differs"))
-        rows = self._rows_of(offered, changed)
-        if stored is not None:
-            rows = materialize(rows)
-        run.log.add(f"submit {self.name}", SUCCESS, keyed.swap(rows, rows))
+        row_count = keyed.swap(changed, self._rows_of(offered, changed))
+        run.log.add(f"submit {self.name}", SUCCESS, row_count)
         return verdicts
 
     def _rows_of(self, rows: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from rollbook.operators.joins import lookup
 from rollbook.session import input_bytes
 from rollbook.sources.warehouse import BUCKET, Slices, Table, Warehouse
 
+# Makes the new rows of some buckets from their stored ones, which are None before the first load.
+Merge = Callable[[DataFrame | None], DataFrame]
+
 BY_BUCKET = (BUCKET,)
 
 _MAX_BUCKETS = 4096
@@ -39,16 +42,18 @@ class KeyedTable:
         count = self._bucket_count()
         return self.warehouse.find(self.table, self._touched(rows, count) if count > 1 else None)
 
-    def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame | None], DataFrame]) -> int:
+    def rewrite(self, changes: DataFrame, merge: Merge, incoming: DataFrame | None = None) -> int:
         """Put what ``merge`` makes of the rows ``around`` ``changes`` in their place.
 
         ``changes`` is read more than once, so it should be materialized. Without any, nothing is
-        written. The result is the number of rows that the whole table then has.
+        written. If it only names entities, ``incoming`` are the rows for which to make room. The
+        result is the number of rows that the whole table then has.
         """
         stored, count = self.warehouse.find(self.table), self._bucket_count()
         if stored is not None and changes.isEmpty():
             return stored.count()
-        size = sum(input_bytes(rows) for rows in (stored, changes) if rows is not None)
+        incoming = changes if incoming is None else incoming
+        size = sum(input_bytes(rows) for rows in (stored, incoming) if rows is not None)
         needed = min((size - count * _FOOTER_BYTES) // self.bucket_bytes + 1, _MAX_BUCKETS)
         if needed >= _OVERGROWN * count:
             return self._replace(merge(stored), needed, None)
@@ -68,7 +73,7 @@ class KeyedTable:
             staying = lookup(stored, leaving, self.entity, "left_anti", nulls_match=True)
             return stack([staying, rows])
 
-        return self.rewrite(entities, merge)
+        return self.rewrite(entities, merge, rows)
 
     def _replace(self, rows: DataFrame, count: int, only: Slices | None) -> int:
         placed = derive(rows, **{BUCKET: self._bucket(count)})
