@@ -1,5 +1,7 @@
 """Enrollments as facts use them, and finding the enrollment that an event belongs to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rollbook import domains
@@ -14,6 +16,7 @@ from rollbook.operators.frames import derive, project, stack
 from rollbook.operators.joins import lookup
 from rollbook.operators.timelines import PeriodIndex, Track, coverage, periods
 from rollbook.plans.run import Run
+from rollbook.session import concurrently
 from rollbook.sources.staging import ENROLLMENT_KEY
 
 YEARLY_KEY = (*ENROLLMENT_KEY, "school_year")
@@ -55,9 +58,11 @@ def enrollment_index(run: Run, candidates: DataFrame, open_end: str) -> PeriodIn
     An enrollment competes only on the days on which its person also has a student version. Open
     enrollments and versions end on ``open_end``, which may depend on the school year.
     """
+    stays = partial(Crowd.among, run.in_year(run.staging.table("k12_enrollment")), YEARLY_KEY)
+    crowd, people = concurrently(run.spark, [stays, partial(crowded_people, run)])
     versions = stored_people(run, "student")
     known_days = project(versions, "person", first_day="start_date", last_day="end_date")
-    if crowded_people(run).hashes:
+    if people.hashes:
         merged = coverage(versions, ["person"], "start_date", "end_date")
         known_days = stack([merged, known_days.where("last_day IS NULL")])
 
@@ -70,7 +75,6 @@ def enrollment_index(run: Run, candidates: DataFrame, open_end: str) -> PeriodIn
         latest("entry_date", "enrollment_id", details=f"struct({', '.join(PUPIL_DETAILS)})"),
     )
     pieces = lookup(candidates, known_days, ["person"], "inner", meet)
-    crowd = Crowd.among(run.in_year(run.staging.table("k12_enrollment")), YEARLY_KEY)
     return PeriodIndex.of(periods(pieces, YEARLY_KEY, _best=competing), YEARLY_KEY, crowd)
 
 

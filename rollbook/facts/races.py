@@ -14,19 +14,23 @@ from rollbook.sources.staging import ENROLLMENT_KEY
 
 def race_groups(run: Run) -> DataFrame:
     """One race per enrollment key and year. Several rows, even equal ones, mean several races."""
+    name = ("race groups", run.settings.school_year)
+    return run.once(name, lambda: run.reuse(name, _grouped_races(run)))
+
+
+def _grouped_races(run: Run) -> DataFrame:
     rows = run.staging.table("k12_person_race")
     if run.settings.school_year is not None:
         rows = run.in_year(rows)
     rows = run.codes.translate(rows, race=Code("race_type", domains.RACE))
     first_row = "min(struct(race_row_id, race))"
-    groups = summarize(
+    return summarize(
         rows.where("student_id IS NOT NULL AND race IS NOT NULL"),
         YEARLY_KEY,
         first_row_id=f"{first_row}.race_row_id",
         race_rows="count(*)",
         race=f"IF(count(*) > 1, '{domains.SEVERAL_RACES}', {first_row}.race)",
     )
-    return run.reuse(("race groups", run.settings.school_year), groups)
 
 
 def with_race(rows: DataFrame, run: Run) -> DataFrame:

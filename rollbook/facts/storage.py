@@ -55,11 +55,12 @@ def store_with_bridges(
     fact_key: Sequence[str],
     bridges: Mapping[Table, Links],
 ) -> int:
-    """Store facts by delivery, then build their bridges from the stored rows, not from scratch."""
+    """Store facts by delivery, then build their bridges from the stored rows and their pupils."""
     count = store_facts(run, table, facts)
     stored = stored_facts(run, table)
+    theirs = run.for_pupils_of(stored)
     loads = [
-        partial(store_facts, run, bridge, links(stored, run, [*fact_key, "collection_name"]))
+        partial(store_facts, run, bridge, links(stored, theirs, [*fact_key, "collection_name"]))
         for bridge, links in bridges.items()
     ]
     concurrently(run.spark, loads)
