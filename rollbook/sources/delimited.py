@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.literals import literal
 from rollbook.operators.frames import derive, project, stack, summarize
+from rollbook.sources.quoted_csv import MAX_RECORD_LINES, read_records
 
 TAB, COMMA = "\t", ","
 
@@ -48,36 +49,31 @@ def from_lines(lines: DataFrame, schema: StructType, separator: str = TAB) -> Da
     return project(project(lines, fields=f"split(value, {literal(separator)})"), *columns)
 
 
-def read_numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, paths: Mapping[str, str], quoted_breaks: bool = False
+) -> DataFrame:
     """Files of doubtful quality, by source table, as rows of the ``migration_extract`` table.
 
-    Line ids follow the order of file names. Each task numbers its own block of a file, and only the
-    sizes of the blocks are summed up across tasks.
+    Every line is a row, so that a stray quote spoils only its own. With ``quoted_breaks``, the
+    lines of one record form one row instead. Line ids follow the order of file names; only the
+    sizes of the files are summed up across tasks.
     """
+    max_lines = MAX_RECORD_LINES if quoted_breaks else 1
     lines = stack(
-        project(
-            spark.read.text(path),
-            source_table=literal(source_table),
-            file_name="_metadata.file_path",
-            block="_metadata.file_block_start",
-            counter="monotonically_increasing_id()",
-            raw_line="value",
-        )
+        derive(read_records(spark, path, max_lines), source_table=literal(source_table))
         for source_table, path in paths.items()
     )
-    block = ["source_table", "file_name", "block"]
-    blocks = derive(
-        summarize(lines, block, last="max(counter)", size="count(*)"),
-        last_id=f"sum(size) OVER (ORDER BY {', '.join(block)})",
-        last_no="sum(size) OVER (PARTITION BY source_table, file_name ORDER BY block)",
+    files = derive(
+        summarize(lines, ["source_table", "file"], size="max(line_no)"),
+        before="sum(size) OVER (ORDER BY source_table, file) - size",
     )
     return project(
-        lines.join(blocks, block),
-        line_id="last_id - (last - counter)",
+        lines.join(files, ["source_table", "file"]),
+        line_id="before + line_no",
         source_table="source_table",
-        file_name="substring_index(file_name, '/', -1)",
-        line_no="int(last_no - (last - counter))",
-        raw_line="raw_line",
+        file_name="substring_index(file, '/', -1)",
+        line_no="int(line_no)",
+        raw_line="record",
     )
 
 

@@ -77,7 +77,11 @@ def read_csv(
 def read_records(
     spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES
 ) -> DataFrame:
-    """Each whole ``record`` without its line end, with its ``file`` and first ``line_no``."""
+    """Each whole ``record`` without its line end, with its ``file`` and first ``line_no``.
+
+    If ``max_record_lines`` is 1, every line is a record, whatever quotes it has.
+    """
+    quotes = f"octet_length(value) - octet_length(replace(value, {QUOTE}))"
     text = spark.read.text(path, lineSep="\n")
     size_shuffles(spark, input_bytes(text))
     # Stored, because Spark may cut the files differently once executors have come or gone.
@@ -88,7 +92,7 @@ def read_records(
             file="_metadata.file_path",
             split="_metadata.file_block_start",
             place="monotonically_increasing_id()",
-            toggles=f"(octet_length(value) - octet_length(replace(value, {QUOTE}))) % 2",
+            toggles=f"({quotes}) % 2" if max_record_lines > 1 else "0",
         )
     )
     splits = materialize(_splits(lines))
