@@ -41,7 +41,7 @@ def _build(spark: SparkSession, parsed: argparse.Namespace) -> int:
     run_id = parsed.run_id or uuid.uuid4().hex
     print(f"To resume this run, add: --run-id {run_id} --run-date {parsed.run_date}")
     stop_after = Stage[parsed.stop_after.upper()]
-    options = {"run_id": run_id, **_settings(parsed)}
+    options = {"run_id": run_id, "audit_keys": parsed.audit_keys, **_settings(parsed)}
     _show(build(spark, parsed.staging, parsed.warehouse, parsed.jobs, stop_after, **options))
     return 0
 
@@ -101,7 +101,7 @@ def _outcomes(report: DataFrame) -> int:
 def _stage_extract(spark: SparkSession, parsed: argparse.Namespace) -> int:
     paths = {name: getattr(parsed, name) for name in ("schools", "students", "enrollments")}
     target = Staging(spark, parsed.staging).location("migration_extract")
-    read_numbered_lines(spark, paths).write.parquet(target.path)
+    read_numbered_lines(spark, paths, parsed.quoted_breaks).write.parquet(target.path)
     return 0
 
 
@@ -152,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
         help="any of %(choices)s (default: nightly)",
     )
     command.add_argument("--run-id", help="names the run; an earlier run of that name is resumed")
+    command.add_argument(
+        "--audit-keys", action="store_true", help="refuse loads with null or orphan keys"
+    )
     stages = [stage.name.lower() for stage in Stage]
     command.add_argument("--stop-after", choices=stages, default=stages[-1], help="the last stage")
 
@@ -208,4 +211,5 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("staging", help="the folder that gets the migration_extract table")
     for name in ("schools", "students", "enrollments"):
         command.add_argument(f"--{name}", required=True, help="a file, a folder or a pattern")
+    command.add_argument("--quoted-breaks", action="store_true", help="fields may span lines")
     return parser

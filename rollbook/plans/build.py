@@ -16,7 +16,7 @@ from rollbook.operators.frames import summarize
 from rollbook.plans.catalog import JOBS_BY_NAME, STREAMED_TABLES
 from rollbook.plans.jobs import Job, Stage, run_jobs
 from rollbook.plans.run import Run
-from rollbook.quality.warehouse_keys import KEY_CHECK
+from rollbook.quality.warehouse_keys import KEY_CHECK, enforce_keys
 from rollbook.session import scratch_folder
 from rollbook.sources.folders import Folder
 from rollbook.sources.run_log import ERROR, SUCCESS
@@ -37,18 +37,25 @@ def build(
     warehouse_dir: str,
     jobs: Iterable[str] = ("nightly",),
     stop_after: Stage = Stage.CHECKS,
+    audit_keys: bool = False,
     **options,
 ) -> DataFrame:
     """Run jobs in the order dimensions, facts, bridges, reports, and return how each ended.
 
     A build also fills the generated dimensions, and finally checks that no stored fact has a null
-    or orphan key. To resume one that failed or was stopped, call again with the same ``run_id``.
-    See ``Run.start`` for that and the other options, such as ``school_year`` and ``collection``.
+    or orphan key. With ``audit_keys``, a load with such a key is refused before anyone can see it.
+
+    To resume a build that failed or was stopped, call again with the same ``run_id``. See
+    ``Run.start`` for that and the other options, such as ``school_year`` and ``collection``.
     """
     asked = jobs_named(list(jobs))
     run = Run.start(spark, staging_dir, warehouse_dir, **options)
     officers = [OFFICERS] if AGENCIES in asked else []
-    run_jobs(run, [*asked, *officers, KEY_CHECK], stop_after)
+    planned = [*asked, *officers, KEY_CHECK]
+    if audit_keys:
+        run = run_jobs(run, planned, min(stop_after, Stage.DIMENSIONS))
+        enforce_keys(run)
+    run_jobs(run, planned, stop_after)
     outcomes = run.log.entries().where(
         f"run_id = {literal(run.log.run_id)} AND status IN ('{SUCCESS}', '{ERROR}') "
         f"AND job IN ({literals(job.name for job in asked)})"

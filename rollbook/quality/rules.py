@@ -104,10 +104,10 @@ def findings(
     )
 
 
-def enforce(warehouse: Warehouse, log: RunLog, table: str, rules: Sequence[Rule]) -> None:
-    """From now on, log and refuse every load into ``table`` in which a row breaks a rule."""
+def enforce(warehouse: Warehouse, log: RunLog, tables: str, rules: Sequence[Rule]) -> None:
+    """Log and refuse each later load with a violation into the tables of a name or pattern."""
 
-    def audit(written: DataFrame) -> None:
+    def audit(table: str, written: DataFrame) -> None:
         found = findings(warehouse, written, rules).first()
         if found.violations:
             broken = ", ".join(f"{rule} ({n})" for rule, n in sorted(found.broken_rules.items()))
@@ -115,4 +115,4 @@ def enforce(warehouse: Warehouse, log: RunLog, table: str, rules: Sequence[Rule]
             log.add(f"audit {table}", REJECTED, found.violations, message)
             raise RuleViolationError(message)
 
-    warehouse.guard(table, audit)
+    warehouse.guard(tables, audit)

@@ -45,7 +45,7 @@ class Settings:
         federal_codes_file: A CSV file with the columns category, value, federal_code and
             description, for the count reports.
         files_per_batch: The most files that a stream applies at once.
-        rules: By table name, the rules that every load into that stored table must keep.
+        rules: By table name, or a pattern such as ``fact_*``, the rules that loads must keep.
         bucket_bytes: About how much of a dimension or a migrated table one changed row rewrites.
     """
 

@@ -15,6 +15,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -26,6 +27,8 @@ from rollbook.sources.folders import Folder
 
 # Names slices by listing the wanted values of any of the slice columns.
 Slices = Mapping[str, Collection[int | str | None]]
+# Sees a table's name and the written rows of a load before any reader does, and refuses by raising.
+Audit = Callable[[str, DataFrame], None]
 
 # A slice column that only says where a row is stored. Readers do not see it.
 BUCKET = "bucket"
@@ -69,13 +72,13 @@ class Warehouse:
         self.root = root
         self._publishing = threading.Lock()
         self._inserting: dict[str, threading.Lock] = defaultdict(threading.Lock)
-        self._audits: dict[str, Callable[[DataFrame], None]] = {}
+        self._audits: list[tuple[str, Audit]] = []
         self._last_seen: dict[str, Manifest] = {}
         self._last_read: dict[str, tuple[tuple, DataFrame]] = {}
 
-    def guard(self, name: str, audit: Callable[[DataFrame], None]) -> None:
-        """Show ``audit`` the written rows of each load into a table. If it raises, none is seen."""
-        self._audits[name] = audit
+    def guard(self, pattern: str, audit: Audit) -> None:
+        """Have every load audited that goes into a table whose name fits, such as ``fact_*``."""
+        self._audits.append((pattern, audit))
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
@@ -196,9 +199,10 @@ class Warehouse:
         columns = {**dict(rows.dtypes), **dict.fromkeys(implied, "string")}
         if BUCKET in table.slice_by:
             del columns[BUCKET]
-        if table.name in self._audits:
-            paths = [(home / folder).path for folder in folders]
-            self._audits[table.name](self._open(table, columns, paths))
+        paths = [(home / folder).path for folder in folders]
+        for pattern, audit in self._audits:
+            if fnmatchcase(table.name, pattern):
+                audit(table.name, self._open(table, columns, paths))
         return _Load(row_count, columns, folders)
 
     def _publish(

@@ -8,11 +8,13 @@ import pytest
 from rollbook import cli
 from rollbook.facts.enrollments import ENROLLMENT_FACTS
 from rollbook.operators.frames import constant_rows
+from rollbook.plans.build import build
 from rollbook.plans.run import Run
 from rollbook.quality import submissions
 from rollbook.quality.rules import ReferenceRule, RuleViolationError, ValueRule
+from rollbook.quality.warehouse_keys import BrokenKeysError
 from rollbook.sources.warehouse import Table
-from tests.staged import DIRECTORY, enrollment, moment, organization, values
+from tests.staged import DIRECTORY, code, enrollment, moment, organization, values
 
 SEATS, ROOMS = Table("seats", ("year",)), Table("rooms")
 RULES = [
@@ -55,18 +57,32 @@ def test_rules_from_the_command_line_guard_a_fact_table(spark, stage, tmp_path,
     ]
     (tmp_path / "rules.json").write_text(json.dumps({"fact_enrollments": rules}))
 
-    def build(fte):
+    def load(fte):
         staging = stage(k12_enrollment=[enrollment(fte=Decimal(fte))])
         options = ["--jobs", "load_fact_enrollments", "--rules", str(tmp_path / "rules.json")]
         return cli.main(["build", staging, warehouse_dir, *options])
 
-    assert build("0.5") == 0
+    assert load("0.5") == 0
     with pytest.raises(RuleViolationError, match=r"break full_time_at_most \(1\)"):
-        build("1.5")
+        load("1.5")
     stored = Run.start(spark, stage(), warehouse_dir).warehouse.read(ENROLLMENT_FACTS)
     assert values(stored, "fte") == [Decimal("0.5")]
 
 
+def test_facts_with_orphan_keys_are_refused_before_they_are_published(spark, stage, warehouse_dir):
+    options = {"jobs": ["load_fact_enrollments"], "audit_keys": True}
+    build(spark, stage(k12_enrollment=[enrollment()]), warehouse_dir, **options)
+    newly_coded = stage(
+        code_crosswalk=[code("RefSex", "M", "Male")], k12_enrollment=[enrollment(sex="M")]
+    )
+    with pytest.raises(BrokenKeysError, match="fact_enrollments.demographic_key"):
+        build(spark, newly_coded, warehouse_dir, keep_dimensions=True, **options)
+    run = Run.start(spark, newly_coded, warehouse_dir)
+    assert values(run.warehouse.read(ENROLLMENT_FACTS), "sex") == ["Female"]
+    refusals = run.log.entries().where("status = 'REJECTED'")
+    assert values(refusals, "job") == ["audit fact_enrollments"]
+
+
 def test_each_submission_is_stored_whole_or_keeps_its_earlier_rows(spark, stage, warehouse_dir):
     early = {"run_datetime": moment("2022-12-31 23:59")}
     staging = stage(

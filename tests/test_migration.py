@@ -124,6 +124,17 @@ def test_csv_files_are_staged_from_the_command_line_and_migrated(spark, tmp_path
     assert values(ledger, "unsound", "target_count") == [(0, 1), (0, 1), (1, 0)]
 
 
+def test_an_extract_may_have_line_breaks_in_its_quoted_fields(spark, tmp_path):
+    arguments = ["stage-extract", str(tmp_path), "--quoted-breaks"]
+    school = SCHOOL.replace("Elm", '"Elm\nAnnex"')
+    for name, line in {"schools": school, "students": STUDENT, "enrollments": "1,2"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"header\n{line}\n")
+        arguments += [f"--{name}", str(tmp_path / f"{name}.csv")]
+    assert cli.main(arguments) == 0
+    schools = loads.migrate_school_extract(spark, str(tmp_path))
+    assert values(schools, "school_name") == ["Elm\nAnnex"]
+
+
 def test_well_formed_csv_is_read_with_its_null_marker(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name\n1,"Elm, ""Old"""\nNULL,NULL\n')
     rows = read_csv(spark, str(tmp_path), "id int, name string")

@@ -84,7 +84,7 @@ def test_a_year_without_changes_is_neither_read_nor_written(warehouse):
 def test_a_refresh_that_stops_halfway_is_unseen_and_then_finished_once(warehouse):
     outages = [OSError("the disk is full")]
 
-    def audit(rows):
+    def audit(table, rows):
         if outages:
             raise outages.pop()
 
