@@ -18,11 +18,12 @@ from rollbook.llm.batches import add_columns
 from rollbook.llm.rows import fit_shuffles, save
 from rollbook.llm.turn_edits import Costs, Route
 from rollbook.operators.frames import derive, project, summarize
+from rollbook.session import discard
 
 _SPACE = r"' \t\n\u000B\u000C\r'"
 _FAULTS = ("blank", "duplicate", "truncated")
 _INSERTS = edits.INSERT_USER + edits.INSERT_ASSISTANT
-_STRETCH = ["conversation", "stretch"]
+_STRETCH, _SAID = ["conversation", "stretch"], ["conversation", "content"]
 
 
 class Repairs(NamedTuple):
@@ -61,15 +62,19 @@ def repair_conversations(
         raise ValueError("No cost may be negative, and an insert must cost something.")
     fit_shuffles(turns)
     placed = save(_in_order(turns, stretch_turns))
+    # Stored, so that adaptive execution can split the join on a turn that is said very often.
+    uses = summarize(placed, _SAID, first_said="min(place)", uses="count(*)")
+    repeats = save(uses.where("uses > 1"))
     stretches = save(
         add_columns(
-            _stretches(placed),
+            _stretches(placed, repeats),
             "symbols",
             partial(_weigh, costs=costs),
             "routes array<array<int>>, scripts array<string>",
         )
     )
     solved = save(_with_scripts(stretches, costs))
+    discard(repeats, stretches)
     return Repairs(_mended(placed, solved), _report(solved))
 
 
@@ -92,12 +97,10 @@ def _in_order(turns: DataFrame, stretch_turns: int) -> DataFrame:
     )
 
 
-def _stretches(placed: DataFrame) -> DataFrame:
+def _stretches(placed: DataFrame, repeats: DataFrame) -> DataFrame:
     """Each stretch with the ``symbols`` and role ``initials`` of its turns, and their counts."""
-    said = ["conversation", "content"]
-    repeats = summarize(placed, said, first_said="min(place)", uses="count(*)").where("uses > 1")
     judged = derive(
-        placed.join(repeats, said, "left"),
+        placed.join(repeats, _SAID, "left"),
         initial="IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')",
         fault="""CASE WHEN last_character = '' THEN 'blank' WHEN place > first_said THEN 'duplicate'
             WHEN last_character NOT IN ('.', '!', '?') THEN 'truncated' ELSE 'none' END""",
