@@ -107,8 +107,9 @@ class PieceCodec(SegmentEncoder):
         plain = texts.to_pylist()
         normal = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in plain]
         ids = super().encode(pa.array(normal, pa.string()))
-        for row, text in enumerate(plain):
-            if ids[row].values.to_numpy().tolist() != self._library.encode(text):
+        expected = self._library.encode(plain, return_type="numpy", num_threads=1)
+        for row, expected_ids in enumerate(expected):
+            if not np.array_equal(ids[row].values, expected_ids):
                 raise LibraryMismatchError(f"Text {row} of a batch is encoded differently.")
         return ids
 
@@ -121,7 +122,7 @@ class PieceCodec(SegmentEncoder):
             spoken = ids[row].values.to_numpy()
             spoken = spoken[~self._is_control[spoken]]
             texts.append(_as_text(data[1:] if self._opens_with_space[spoken[:1]].any() else data))
-            if texts[-1] != self._library.decode(spoken.tolist()):
+            if texts[-1] != self._library.decode(spoken):
                 raise LibraryMismatchError(f"Text {row} of a batch is decoded differently.")
         return texts
 
