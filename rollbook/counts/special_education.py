@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import domains
 from rollbook.counts.table import StudentCount, known_on_count_date, yearly_reach
-from rollbook.facts.pupils import (
-    PUPIL_DETAILS,
-    YEARLY_KEY,
-    countable_enrollments,
-    enrollment_index,
-    with_enrollment_on,
-)
+from rollbook.facts.agency import with_agency
+from rollbook.facts.pupils import PUPIL_DETAILS, YEARLY_KEY, StayIndex, countable_enrollments
 from rollbook.facts.races import with_race
 from rollbook.facts.statuses import (
     flags_as_words,
@@ -81,14 +76,15 @@ def leavers(run: Run) -> DataFrame:
         exit_date=f"IF({age_on(this_count)} > {MAX_AGE}, {cut_short}, exit_date)",
     )
     left = derive(
-        with_enrollment_on(spells, enrollment_index(run, candidates, run.today), "end_date"),
+        StayIndex.of(run, candidates, run.today).on(spells, "end_date"),
         count_date="end_date",
         age=age_on(f"IF(end_date < {this_count}, {last_count}, {this_count})"),
         disability=primary_disability("disabilities", "end_date", run.today),
     )
+    left = with_agency(left, run, "count_date", "inner")
     reason = "IF(disability IS NULL, NULL, exit_reason)"
     return run.codes.standardize_together(
-        _with_race_and_language_status(known_on_count_date(left, run), run, own_days),
+        _with_race_and_language_status(left, run, own_days),
         exit_reason=Code(reason, domains.SPECIAL_ED_EXIT_REASON),
         disability_type=Code("disability.disability_type", domains.DISABILITY_TYPE),
     )

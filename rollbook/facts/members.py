@@ -27,6 +27,8 @@ from rollbook.session import concurrently
 PUPIL_DIMENSIONS = (AGENCIES, DISTRICTS, SCHOOLS, STUDENTS, GENERATED_DIMENSIONS)
 
 _RANK, _VERSION = ("start_date", "source_id"), {"key": "person_key", "start": "start_date"}
+# Of a person's versions that hold a day, the one for which this is smallest counts.
+NEWEST_VERSION = latest(*_RANK, **_VERSION)
 
 
 def planned(run: Run, facts: Callable[[Run], DataFrame], *kinds: str) -> DataFrame:
@@ -46,14 +48,6 @@ def crowded_organizations(run: Run, kind: str) -> Crowd:
     return run.once(("crowd", kind), lambda: Crowd.among(stored_versions(run, kind), ["org_id"]))
 
 
-def student_index(
-    run: Run, reach: Reach = own_days, role: str = "student", open_end: str | None = None
-) -> PeriodIndex:
-    """The versions that ``with_student`` looks in."""
-    first, last = reach("start_date", f"coalesce(end_date, {open_end or run.today})")
-    return _version_index(run, role, _holding=Track(first, last, latest(*_RANK, **_VERSION)))
-
-
 def with_student(
     rows: DataFrame,
     run: Run,
@@ -61,11 +55,29 @@ def with_student(
     how: str = "left",
     reach: Reach = own_days,
     role: str = "student",
-    open_end: str | None = None,
 ) -> DataFrame:
     """Add the version of each row's ``person`` that holds ``day``; of several, the newest."""
-    index = student_index(run, reach, role, open_end)
-    return _with_version(index.on(rows, day, how), "_holding", index.tracks)
+    holding = Track(*reach("start_date", run.closed("end_date")), NEWEST_VERSION)
+    index = _version_index(run, role, _holding=holding)
+    return with_version(index.on(rows, day, how), "_holding", index.tracks)
+
+
+def with_student_until(rows: DataFrame, run: Run, day: str, open_end: str) -> DataFrame:
+    """Like ``with_student``, but open versions end on each row's own ``open_end``."""
+    index = _version_index(
+        run,
+        "student",
+        _holding=Track("start_date", f"coalesce(end_date, {FAR_FUTURE})", NEWEST_VERSION),
+        _ended=Track("start_date", "end_date", NEWEST_VERSION),
+    )
+    version = f"IF({day} <= {open_end}, _holding, _ended)"
+    return with_version(index.on(rows, day), version, index.tracks)
+
+
+def with_version(rows: DataFrame, version: str, tracks: Sequence[str]) -> DataFrame:
+    """Put the key and start of a person's ``version`` in place of the ``tracks`` that found it."""
+    key, start = or_unknown(f"{version}.key"), f"{version}.start"
+    return derive(rows, student_key=key, student_version=start, without=tracks)
 
 
 def with_student_of_spell(enrollments: DataFrame, run: Run) -> DataFrame:
@@ -88,11 +100,11 @@ def with_student_or_earliest(rows: DataFrame, run: Run, day: str) -> DataFrame:
     index = _version_index(
         run,
         "student",
-        _holding=Track("start_date", run.closed("end_date"), latest(*_RANK, **_VERSION)),
+        _holding=Track("start_date", run.closed("end_date"), NEWEST_VERSION),
         _earliest=Track(no_day, FAR_FUTURE, earliest(*_RANK, **_VERSION)),
     )
     found = index.on(rows, f"coalesce({day}, {no_day})")
-    return _with_version(found, "coalesce(_holding, _earliest)", index.tracks)
+    return with_version(found, "coalesce(_holding, _earliest)", index.tracks)
 
 
 def with_organization(
@@ -166,8 +178,3 @@ def _version_index(run: Run, role: str, **tracks: Track) -> PeriodIndex:
         return index._replace(lists=run.reuse(name, index.lists))
 
     return run.once(name, build)
-
-
-def _with_version(rows: DataFrame, version: str, tracks: Sequence[str]) -> DataFrame:
-    key, start = or_unknown(f"{version}.key"), f"{version}.start"
-    return derive(rows, student_key=key, student_version=start, without=tracks)

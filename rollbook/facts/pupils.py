@@ -1,12 +1,13 @@
 """Enrollments as facts use them, and finding the enrollment that an event belongs to."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rollbook import domains
 from rollbook.dimensions.people import person, stored_people
-from rollbook.facts.members import crowded_people
+from rollbook.facts.members import NEWEST_VERSION, crowded_people, with_student_until, with_version
 from rollbook.functions.dates import overlaps
 from rollbook.functions.ranking import latest
 from rollbook.functions.unknowns import or_missing
@@ -52,32 +53,52 @@ def countable_enrollments(run: Run) -> DataFrame:
     return run.in_year(enrollments(run)).where("NOT sex_unmapped")
 
 
-def enrollment_index(run: Run, candidates: DataFrame, open_end: str) -> PeriodIndex:
-    """The days on which each of ``candidates`` may be the enrollment of an event.
+class StayIndex(NamedTuple):
+    """The days on which each enrollment may be that of an event.
 
     An enrollment competes only on the days on which its person also has a student version. Open
     enrollments and versions end on ``open_end``, which may depend on the school year.
-    """
-    stays = partial(Crowd.among, run.in_year(run.staging.table("k12_enrollment")), YEARLY_KEY)
-    crowd, people = concurrently(run.spark, [stays, partial(crowded_people, run)])
-    versions = stored_people(run, "student")
-    known_days = project(versions, "person", first_day="start_date", last_day="end_date")
-    if people.hashes:
-        merged = coverage(versions, ["person"], "start_date", "end_date")
-        known_days = stack([merged, known_days.where("last_day IS NULL")])
-
-    enrolled_until = f"coalesce(exit_date, {open_end})"
-    known_until = f"coalesce(last_day, {open_end})"
-    meet = overlaps("entry_date", enrolled_until, "first_day", known_until)
-    competing = Track(
-        "greatest(entry_date, first_day)",
-        f"least({enrolled_until}, {known_until})",
-        latest("entry_date", "enrollment_id", details=f"struct({', '.join(PUPIL_DETAILS)})"),
-    )
-    pieces = lookup(candidates, known_days, ["person"], "inner", meet)
-    return PeriodIndex.of(periods(pieces, YEARLY_KEY, _best=competing), YEARLY_KEY, crowd)
 
+    Each stretch of days carries that version, so one lookup finds both. Only where people are
+    crowded are their versions merged into unbroken stretches, and looked up a second time.
+    """
 
-def with_enrollment_on(events: DataFrame, index: PeriodIndex, day: str) -> DataFrame:
-    """Keep the events that fall into an enrollment of their key and year, and add the best one."""
-    return index.on(events, day, "inner").selectExpr("* EXCEPT (_best)", "_best.details.*")
+    run: Run
+    stretches: PeriodIndex
+    open_end: str
+    has_versions: bool
+
+    @classmethod
+    def of(cls, run: Run, candidates: DataFrame, open_end: str) -> "StayIndex":
+        """Index ``candidates``, which are ``enrollments`` of the run's school years."""
+        stays = partial(Crowd.among, run.in_year(run.staging.table("k12_enrollment")), YEARLY_KEY)
+        crowd, people = concurrently(run.spark, [stays, partial(crowded_people, run)])
+        enrolled_until = f"coalesce(exit_date, {open_end})"
+        known_until = f"coalesce(last_day, {open_end})"
+        meet = overlaps("entry_date", enrolled_until, "first_day", known_until)
+        details = f"struct({', '.join(PUPIL_DETAILS)})"
+        competing = Track(
+            "greatest(entry_date, first_day)",
+            f"least({enrolled_until}, {known_until})",
+            latest("entry_date", "enrollment_id", version="_version", details=details),
+        )
+        pieces = lookup(candidates, _known_days(run, people), ["person"], "inner", meet)
+        stretches = PeriodIndex.of(periods(pieces, YEARLY_KEY, _best=competing), YEARLY_KEY, crowd)
+        return cls(run, stretches, open_end, has_versions=not people.hashes)
+
+    def on(self, events: DataFrame, day: str) -> DataFrame:
+        """The events within an enrollment of their key and year, with the best and its version."""
+        found = self.stretches.on(events, day, "inner").selectExpr("*", "_best.details.*")
+        if self.has_versions:
+            return with_version(found, "_best.version", self.stretches.tracks)
+        return with_student_until(found.drop("_best"), self.run, day, self.open_end)
+
+
+def _known_days(run: Run, people: Crowd) -> DataFrame:
+    versions = stored_people(run, "student")
+    days = {"first_day": "start_date", "last_day": "end_date"}
+    if not people.hashes:
+        return project(versions, "person", **days, _version=NEWEST_VERSION)
+    merged = coverage(versions, ["person"], **days)
+    still_open = project(versions.where("end_date IS NULL"), "person", **days)
+    return derive(stack([merged, still_open]), _version="0")

@@ -64,6 +64,7 @@ def test_other_pupils_rows_are_dropped_before_any_shuffle(spark, stage):
     for table in looked_up:
         scans = [" ".join(steps) for steps in paths if f"/{table}" in steps[0]]
         assert scans and all("BroadcastHashJoin" in scan and "_bits" in scan for scan in scans)
+    assert sum("/dim_people" in steps[0] for steps in paths) == 1
 
 
 def test_disciplines_are_the_same_without_broadcasts_and_if_keys_are_crowded(
