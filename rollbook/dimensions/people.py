@@ -3,6 +3,7 @@
 A *person* is an id with three names and a birthdate, so pupils who share a placeholder id stay
 apart, and a change of surname starts a new person. All roles share one table, in which the ended
 versions of each lie apart from the open ones. Only the latter can change, so history stays put.
+Any version of a linked person can change, so in that role ``state`` names a bucket of ids instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,17 @@ def with_new_versions(run: Run, role: str, versions: DataFrame, *flags: str) ->
 def store_people(run: Run, role: str, versions: DataFrame) -> int:
     """Close open versions and store them as the whole history of a role."""
     closed = _in_slices(close_open_versions(versions, "person_id"), role)
-    dimension = with_unknown_member(closed, "person_key", role=_NO_ROLE, state="open")
+    dimension = _with_unknown_person(closed)
     return run.warehouse.replace(PEOPLE, dimension, {"role": [role, _NO_ROLE]}) - 1
 
 
+def store_unknown_person(run: Run, like: DataFrame) -> None:
+    """Store the member that all roles share, with the columns of ``like``, unless it is there."""
+    shared = {"role": [_NO_ROLE]}
+    if not run.warehouse.has(PEOPLE, shared):
+        run.warehouse.replace(PEOPLE, _with_unknown_person(like.limit(0)), shared)
+
+
 def store_students(run: Run, enrollments: DataFrame) -> int:
     """Add a version for each person and entry date among ``enrollments``."""
     rows = person_rows(enrollments, "student_id", "enrollment_id", "entry_date", "exit_date")
@@ -134,6 +142,10 @@ def _add_first_rows(run: Run, role: str, rows: DataFrame) -> int:
     return stored_people(run, role).count()
 
 
+def _with_unknown_person(versions: DataFrame) -> DataFrame:
+    return with_unknown_member(versions, "person_key", role=_NO_ROLE, state="open")
+
+
 def _in_slices(versions: DataFrame, role: str) -> DataFrame:
     return derive(versions, role=f"'{role}'", state="IF(end_date IS NULL, 'open', 'ended')")
 

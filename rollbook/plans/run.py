@@ -128,9 +128,9 @@ class Run:
         keeps_rows = self.shared is not None and self.shared.keeps_rows
         return self.once(("rows", name), partial(materialize, rows)) if keeps_rows else rows
 
-    def keyed(self, table: Table, entity: Sequence[str]) -> KeyedTable:
-        """A stored table whose rows are changed by their ``entity``."""
-        return KeyedTable(self.warehouse, table, entity, self.settings.bucket_bytes)
+    def keyed(self, table: Table, entity: Sequence[str], **within: str) -> KeyedTable:
+        """A stored table, or the part ``within`` one slice, whose rows change by ``entity``."""
+        return KeyedTable(self.warehouse, table, entity, self.settings.bucket_bytes, within)
 
     @property
     def today(self) -> str:

@@ -6,11 +6,12 @@ number of buckets follows the size of the table and is part of each folder's nam
     dim_schools/load=4f0c.../bucket=3of16/part-....parquet
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.literals import literal
 from rollbook.operators.frames import derive, stack, summarize
 from rollbook.operators.joins import lookup
 from rollbook.session import input_bytes
@@ -30,17 +31,22 @@ _FOOTER_BYTES = 2**15
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that is sliced ``BY_BUCKET``, into buckets of about ``bucket_bytes``."""
+    """A stored table whose last slice column names buckets of about ``bucket_bytes``.
+
+    That is usually its only one, as in ``BY_BUCKET``. Otherwise ``within`` gives a word for each of
+    the others, and only that part of the table is read, counted and changed.
+    """
 
     warehouse: Warehouse
     table: Table
     entity: Sequence[str]
     bucket_bytes: int
+    within: Mapping[str, str] = field(default_factory=dict)
 
     def around(self, rows: DataFrame) -> DataFrame | None:
         """The stored rows in the buckets of ``rows``; None before the first load."""
         count = self._bucket_count()
-        return self.warehouse.find(self.table, self._touched(rows, count) if count > 1 else None)
+        return self._find(self._touched(rows, count) if count > 1 else self._all_buckets())
 
     def rewrite(self, changes: DataFrame, merge: Merge, incoming: DataFrame | None = None) -> int:
         """Put what ``merge`` makes of the rows ``around`` ``changes`` in their place.
@@ -49,19 +55,20 @@ class KeyedTable:
         written. If it only names entities, ``incoming`` are the rows for which to make room. The
         result is the number of rows that the whole table then has.
         """
-        stored, count = self.warehouse.find(self.table), self._bucket_count()
+        everything = self._all_buckets()
+        stored, count = self._find(everything), self._bucket_count()
         if stored is not None and changes.isEmpty():
             return stored.count()
         incoming = changes if incoming is None else incoming
         size = sum(input_bytes(rows) for rows in (stored, incoming) if rows is not None)
         needed = min((size - count * _FOOTER_BYTES) // self.bucket_bytes + 1, _MAX_BUCKETS)
         if needed >= _OVERGROWN * count:
-            return self._replace(merge(stored), needed, None)
+            return self._replace(merge(stored), needed, everything)
         if count == 1:
-            return self._replace(merge(stored), count, None)
+            return self._replace(merge(stored), count, everything)
         touched = self._touched(changes, count)
         self._replace(merge(self.warehouse.read(self.table, touched)), count, touched)
-        return self.warehouse.read(self.table).count()
+        return self.warehouse.read(self.table, everything).count()
 
     def swap(self, entities: DataFrame, rows: DataFrame) -> int:
         """Put ``rows`` in place of the stored rows of ``entities``, which include their own."""
@@ -76,15 +83,30 @@ class KeyedTable:
         return self.rewrite(entities, merge, rows)
 
     def _replace(self, rows: DataFrame, count: int, only: Slices | None) -> int:
-        placed = derive(rows, **{BUCKET: self._bucket(count)})
+        words = {name: literal(word) for name, word in self.within.items()}
+        placed = derive(rows, **words, **{self._column: self._bucket(count)})
         # Otherwise every task would write a small file into every bucket.
-        gathered = placed.hint("rebalance", BUCKET) if count > 1 else placed
+        gathered = placed.hint("rebalance", self._column) if count > 1 else placed
         return self.warehouse.replace(self.table, gathered, only)
 
+    @property
+    def _column(self) -> str:
+        return self.table.slice_by[-1]
+
+    def _all_buckets(self) -> Slices | None:
+        return {name: [word] for name, word in self.within.items()} or None
+
+    def _find(self, only: Slices | None) -> DataFrame | None:
+        """An empty part counts as never loaded, since the table may not have its columns yet."""
+        if self.within and not self.warehouse.has(self.table, self._all_buckets()):
+            return None
+        return self.warehouse.find(self.table, only)
+
     def _bucket_count(self) -> int:
         """It is 0 for a table that is empty, or was last written whole by someone else."""
-        first = next(iter(self.warehouse.slices(self.table)), {})
-        return int(first[BUCKET].partition("of")[2]) if BUCKET in first else 0
+        slices = self.warehouse.slices(self.table)
+        first = next((words for words in slices if self.within.items() <= words.items()), {})
+        return int(first.get(self._column, "").partition("of")[2] or 0)
 
     def _bucket(self, count: int) -> str:
         number = f"pmod(xxhash64({', '.join(self.entity)}), {count})" if count > 1 else "0"
@@ -92,4 +114,4 @@ class KeyedTable:
 
     def _touched(self, rows: DataFrame, count: int) -> Slices:
         names = summarize(rows, [], names=f"collect_set({self._bucket(count)})").first().names
-        return {BUCKET: names}
+        return {**(self._all_buckets() or {}), self._column: names}

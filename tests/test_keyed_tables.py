@@ -3,14 +3,16 @@
 import random
 
 from rollbook.dimensions.directory import organization_table
+from rollbook.dimensions.linked_people import LINKED_PEOPLE
 from rollbook.dimensions.organizations import SCHOOLS
+from rollbook.dimensions.people import PEOPLE, STUDENTS, store_people, stored_people
 from rollbook.migration import loads
 from rollbook.operators.frames import constant_rows
 from rollbook.plans.run import Run
 from rollbook.session import materialize
 from rollbook.sources.keyed import BY_BUCKET
 from rollbook.sources.warehouse import Table
-from tests.staged import day, organization, values
+from tests.staged import day, enrollment, organization, values
 from tests.test_migration import SCHOOL, extract
 
 PUPILS = Table("pupils", BY_BUCKET)
@@ -44,6 +46,47 @@ def test_one_changed_school_rewrites_one_bucket_and_keeps_all_keys(spark, stage,
     assert {row[:4] for row in all_renamed} == {row[:4] for row in new_rows}
 
 
+def test_a_new_college_term_rewrites_one_bucket_of_linked_people(spark, stage, warehouse_dir):
+    at_school = [enrollment(str(number)) for number in range(80)]
+    options = {"warehouse_dir": warehouse_dir, "bucket_bytes": 1000}
+    columns = ("start_date", "end_date", "person_id", "in_k12", "in_ps", "person_key")
+
+    def load(*terms):
+        staging = stage(k12_enrollment=at_school, ps_enrollment=list(terms))
+        run = LINKED_PEOPLE.run(spark, staging, **options)
+        return folders(run, PEOPLE), set(values(stored_people(run, "linked"), *columns))
+
+    run = STUDENTS.run(spark, stage(k12_enrollment=at_school), **options)
+    other_roles = folders(run, PEOPLE)
+    old_folders, old_rows = load()
+    new_folders, new_rows = load(enrollment("7", "2023-01-10"))
+
+    assert len(old_folders - other_roles) > 3 and other_roles < new_folders
+    assert len(old_folders - new_folders) == len(new_folders - old_folders) == 1
+    assert [row[2:5] for row in old_rows - new_rows] == [("7", True, False)]
+    assert [row[:5] for row in sorted(new_rows - old_rows)] == [
+        (day("2022-08-15"), day("2023-01-09"), "7", True, True),
+        (day("2023-01-10"), None, "7", False, True),
+    ]
+    keys = values(run.warehouse.read(PEOPLE), "person_key")
+    assert len(set(keys)) == len(keys) == 1 + 80 + 81
+
+
+def test_linked_people_stored_without_buckets_get_them_with_their_next_change(
+    spark, stage, warehouse_dir
+):
+    def load(*pupils):
+        staging = stage(k12_enrollment=list(map(enrollment, pupils)))
+        return LINKED_PEOPLE.run(spark, staging, warehouse_dir=warehouse_dir)
+
+    run = load("1")
+    store_people(run, "linked", stored_people(run, "linked"))
+    unknown, (key, state) = values(run.warehouse.read(PEOPLE), "person_key", "state")
+    assert unknown == (-1, "open") and state == "open"
+    after = values(load("1", "2").warehouse.read(PEOPLE), "person_key", "state")
+    assert after[:2] == [unknown, (key, "0of1")] and len(after) == 3
+
+
 def test_a_migration_rewrites_only_the_buckets_of_corrected_lines(spark, stage, warehouse_dir):
     students = [f"{number},x,Ada,Quill,2012-03-04,1" for number in range(80)]
     facts = [f"{number},2023,1,{number},1,1,NULL,NULL" for number in range(80)]
