@@ -9,7 +9,7 @@ from rollbook.facts.pupils import countable_enrollments
 from rollbook.facts.races import with_race
 from rollbook.functions.dates import MAX_AGE, age_on, school_year_start
 from rollbook.operators.crosswalk import Code
-from rollbook.operators.frames import derive, project
+from rollbook.operators.frames import derive, project, stack
 from rollbook.plans.run import Run
 
 _HOMELESSNESS = ("homeless_residence", "homeless_unaccompanied")
@@ -18,6 +18,7 @@ _OTHER_STATUSES = ("english_learner", "migrant", "idea")
 
 def newly_homeless(run: Run) -> DataFrame:
     """Enrollments during which homelessness began, described as of the day it last did."""
+    run = run.looking_from("entry_date")
     homelessness = statuses.status_track(
         run, "homeless", "homeless", residence="homeless_residence", alone="homeless_unaccompanied"
     )
@@ -28,12 +29,11 @@ def newly_homeless(run: Run) -> DataFrame:
     rows = derive(rows.where("homeless IS NOT NULL"), count_date="homeless.start")
 
     served = statuses.program_track(run, "special_ed", "idea_indicator", **statuses.DISABILITIES)
-    rows = statuses.with_statuses_on(
-        rows,
-        "count_date",
+    spans = [
         statuses.status_periods(run, "english_learner", "migrant"),
         statuses.program_periods(run, idea=served),
-    )
+    ]
+    rows = statuses.with_statuses_on(rows, "count_date", run.recent(stack(spans), "last_day"))
     rows = statuses.with_disability_type(with_race(rows, run), run, "count_date", run.today)
     rows = run.codes.standardize_together(
         statuses.flags_as_words(rows, *_OTHER_STATUSES),

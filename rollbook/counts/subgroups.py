@@ -31,6 +31,7 @@ _PROGRAM_ATTRIBUTES = {
 
 def entering_pupils(run: Run, attributes: tuple[str, ...]) -> DataFrame:
     """Enrollments with the given attributes. Only the lookups that these need are planned."""
+    run = run.looking_from("entry_date")
     rows = derive(run.in_year(enrollments(run)), count_date="entry_date")
     if "sex" in attributes:
         rows = rows.where("NOT sex_unmapped")

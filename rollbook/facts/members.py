@@ -170,10 +170,11 @@ def with_district_and_school(rows: DataFrame, run: Run, day: str) -> DataFrame:
 
 
 def _version_index(run: Run, role: str, **tracks: Track) -> PeriodIndex:
-    name = ("versions", role, *tracks.items())
+    name = ("versions", role, run.horizon, *tracks.items())
 
     def build() -> PeriodIndex:
-        spans = periods(stored_people(run, role), ["person"], **tracks)
+        versions = run.recent(stored_people(run, role), "end_date", "person_id")
+        spans = periods(versions, ["person"], **tracks)
         index = PeriodIndex.of(spans, ["person"], crowded_people(run, role))
         return index._replace(lists=run.reuse(name, index.lists))
 

@@ -66,7 +66,8 @@ def with_statuses_on(rows: DataFrame, day: str, *spans: DataFrame) -> DataFrame:
 
 def with_statuses_begun(enrollments: DataFrame, run: Run, *spans: DataFrame) -> DataFrame:
     """Add each track's best period that starts during the enrollment; earlier ones do not count."""
-    index = PeriodIndex.of(derive(stack(spans), last_day=FAR_FUTURE), ENROLLMENT_KEY)
+    starts = run.recent(stack(spans), "first_day")
+    index = PeriodIndex.of(derive(starts, last_day=FAR_FUTURE), ENROLLMENT_KEY)
     begun = {track: f"IF({track}.start >= entry_date, {track}, NULL)" for track in index.tracks}
     return derive(index.on(enrollments, run.closed("exit_date")), **begun)
 

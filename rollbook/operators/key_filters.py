@@ -3,12 +3,17 @@
 Few pupils have a disciplinary action or an award, yet describing those events would sort the
 statuses, spells and versions of all. A Bloom filter of the events' keys removes the others right
 above the scan. A key sets a few bits in one 64-bit word, so the filter is a small table of words.
+
+A whole school year has too many pupils for that, but hardly any of them ask about earlier years. A
+``Horizon`` drops history by its dates, and needs a filter only for those few.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import project, summarize
+from rollbook.operators.frames import project, stack, summarize
 from rollbook.session import input_bytes
 
 # The filter never has more words than this, whatever goes into it.
@@ -39,10 +44,36 @@ class KeyFilter:
 
         The key must have the type that it has among the events.
         """
+        return rows.join(self._marks, self._matches(key), "left_semi")
+
+    def prune_where(self, rows: DataFrame, key: str, condition: str) -> DataFrame:
+        """Like ``prune`` for the rows that meet ``condition``. The others stay, unshuffled."""
+        exempt = f"({condition}) IS NOT TRUE"
+        if not self.is_broadcast:
+            return stack([rows.where(exempt), self.prune(rows.where(condition), key)])
+        marked = rows.join(self._marks, self._matches(key), "left")
+        return marked.where(f"{exempt} OR _word IS NOT NULL").drop("_word", "_bits")
+
+    def _matches(self, key: str) -> Column:
         own = f"xxhash64({key})"
         in_filter = f"_word = {_word(own)} AND ({_bits(own)}) & ~_bits = 0"
-        matches = in_filter if self.is_broadcast else f"_hash = {own}"
-        return rows.join(self._marks, F.expr(matches), "left_semi")
+        return F.expr(in_filter if self.is_broadcast else f"_hash = {own}")
+
+
+class Horizon(NamedTuple):
+    """The ``first_day`` that events ask about, apart from those of a few keys, the ``strays``."""
+
+    first_day: str
+    strays: KeyFilter
+
+    @classmethod
+    def of(cls, events: DataFrame, key: str, day: str, first_day: str) -> "Horizon":
+        """Any ``first_day`` gives right results; the fewer events precede it, the more it saves."""
+        return cls(first_day, KeyFilter(events.where(f"{day} < {first_day}"), key))
+
+    def prune(self, history: DataFrame, key: str, last_day: str) -> DataFrame:
+        """Drop rows whose ``last_day`` lies before the horizon. A stray keeps its whole history."""
+        return self.strays.prune_where(history, key, f"{last_day} < {self.first_day}")
 
 
 def _word(digest: str) -> str:

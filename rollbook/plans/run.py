@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.dates import is_school_year
+from rollbook.functions.dates import is_school_year, school_year_start
 from rollbook.functions.literals import literal
 from rollbook.functions.text import clean_id
 from rollbook.operators.crosswalk import Crosswalk
 from rollbook.operators.frames import derive, stack
-from rollbook.operators.key_filters import KeyFilter
+from rollbook.operators.key_filters import Horizon, KeyFilter
 from rollbook.quality.rules import enforce
 from rollbook.session import Result, materialize, scratch_folder, size_shuffles, tune
 from rollbook.settings import Settings
@@ -58,6 +58,7 @@ class Run:
     codes: Crosswalk
     shared: SharedResults | None = None
     pupils: KeyFilter | None = None
+    horizon: Horizon | None = None
 
     @classmethod
     def start(
@@ -119,6 +120,22 @@ class Run:
         narrowed = self.with_staging(self.staging.narrowed(tables_with("student_id"), prune))
         return replace(narrowed, pupils=pupils).with_shared_results(keeps_rows=False)
 
+    def looking_from(self, day: str) -> "Run":
+        """This run, for lookups that ask about nothing before each enrollment's own ``day``.
+
+        In a run for one school year they then leave out the history before it; see ``Horizon``.
+        """
+        year = self.settings.school_year
+        if year is None:
+            return self
+        stays = self.in_year(self.staging.table("k12_enrollment"))
+        find = partial(Horizon.of, stays, "student_id", day, school_year_start(literal(year)))
+        return replace(self, horizon=self.once(("horizon", year, day), find))
+
+    def recent(self, history: DataFrame, last_day: str, pupil: str = "student_id") -> DataFrame:
+        """The rows that are not beyond the run's horizon by their ``last_day``, if it has one."""
+        return history if self.horizon is None else self.horizon.prune(history, pupil, last_day)
+
     def once(self, name: Hashable, compute: Callable[[], Result]) -> Result:
         """The result of ``compute``, which other steps may ask for too."""
         return compute() if self.shared is None else self.shared.get(name, compute)
