@@ -120,6 +120,13 @@ class Run:
         narrowed = self.with_staging(self.staging.narrowed(tables_with("student_id"), prune))
         return replace(narrowed, pupils=pupils).with_shared_results(keeps_rows=False)
 
+    def for_delivered_people(self, table: str) -> "Run":
+        """This run; if it is for one delivery, without most stored people that ``table`` lacks."""
+        if self.settings.collection is None:
+            return self
+        named = KeyFilter(self.in_collection().staging.table(table), "student_id")
+        return replace(self, pupils=named).with_shared_results(keeps_rows=False)
+
     def looking_from(self, day: str) -> "Run":
         """This run, for lookups that ask about nothing before each enrollment's own ``day``.
 

@@ -5,6 +5,7 @@ import pytest
 from rollbook.dimensions.people import stored_people
 from rollbook.facts.discipline import DISCIPLINES, discipline_facts, load_fact_disciplines
 from rollbook.facts.enrollments import ENROLLMENTS, enrollment_facts
+from rollbook.facts.programs import program_facts, special_education_facts
 from rollbook.operators import crowds, key_filters
 from rollbook.operators.key_filters import KeyFilter
 from rollbook.plain_sql import statement
@@ -67,6 +68,23 @@ def test_other_pupils_rows_are_dropped_before_any_shuffle(spark, stage):
     assert sum("/dim_people" in steps[0] for steps in paths) == 1
 
 
+def test_program_facts_and_single_deliveries_look_only_at_their_own_pupils(spark, stage):
+    staging = stage(
+        k12_enrollment=[enrollment("1"), enrollment("p2 ", collection_name="SY2023 Fall")],
+        program_participation=[about(program_kind=kind) for kind in ("general", "special_ed")],
+    )
+    run = run_jobs(Run.start(spark, staging), [ENROLLMENTS], Stage.DIMENSIONS)
+    for facts in (program_facts, special_education_facts):
+        paths = paths_from_scans(facts(run))
+        for table in ("k12_enrollment", "dim_people"):
+            scans = [" ".join(steps) for steps in paths if f"/{table}" in steps[0]]
+            assert scans and all("_bits" in scan for scan in scans)
+
+    for collection, people in {None: ["1", "P2"], "sy2023 fall": ["P2"], "SY2031": []}.items():
+        delivery = run.with_settings(collection=collection).for_delivered_people("k12_enrollment")
+        assert values(stored_people(delivery, "student"), "person_id") == people
+
+
 def test_disciplines_are_the_same_without_broadcasts_and_if_keys_are_crowded(
     spark, data_dir, tmp_path, monkeypatch
 ):
