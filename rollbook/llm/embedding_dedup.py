@@ -3,8 +3,8 @@
 Equal directions are first merged into one weighted point. Spark then splits the points around
 nested centres until every cell fits one task, and descends through these upper levels in pairs,
 dropping those that the covering radii rule out. Each cell becomes a cover tree, and the traversal
-goes on inside the tasks for the pairs of trees that remain. Those pairs are gathered into tiles, so
-that a tree is sent once for several of its partners.
+goes on inside the tasks for the pairs of trees that remain. If those are many, the tasks read the
+stored trees in place, so the disk that a search needs follows its input and not its pairs.
 
 No pair is missed. How many are ruled out early depends on the data: the work is near linear for
 clustered vectors, and quadratic, at the speed of matrix products, for vectors that are spread
@@ -12,21 +12,23 @@ evenly over many dimensions.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_batches, map_partitions
 from rollbook.llm.cover_tree import MARGIN, CoverTree, Level, build_tree, close_groups, distance
 from rollbook.llm.rows import fit_shuffles, let, save
 from rollbook.operators.frames import project, stack, summarize, top_per_key
 from rollbook.operators.graphs import connected_components
+from rollbook.session import discard
 
 _MAX_CHILDREN = 32
-_CELLS_PER_BLOCK = 8
+# Up to this many pairs per cell, a copy of a tree is shuffled for each of its pairs.
+_MAX_SHUFFLED_COPIES = 2
 
 
 class _Cell(NamedTuple):
@@ -45,7 +47,7 @@ def near_duplicates(
     Two rows link if their cosine, in double precision, is at least ``min_cosine``. A component is
     named after its smallest id, which is the one that is kept. Links are counted and reduced to a
     spanning forest inside the tasks, so a dense cluster never becomes rows of pairs. A task works
-    on 16 trees at a time at most, each of up to ``cell_points`` vectors.
+    on two trees at a time, each of up to ``cell_points`` vectors.
 
     Null, empty and zero vectors, and those with null or non-finite components, link with nothing.
     Vectors of different lengths do not link. Rows count one by one, also if they repeat or share an
@@ -53,14 +55,16 @@ def near_duplicates(
     columns are ignored, and an empty table gives an empty result.
     """
     fit_shuffles(embeddings)
-    rows, points = _directions(embeddings)
+    rows, points, vectors = _directions(embeddings)
+    trees = _forest(vectors, min_cosine, cell_points)
     found = save(
         map_partitions(
-            _tree_pairs(points, min_cosine, cell_points),
+            _tree_pairs(trees),
             lambda batches: (_count_links(*pair, min_cosine) for pair in _cell_pairs(batches)),
             "point long, links long, joined long",
         )
     )
+    discard(trees)
     components = connected_components(project(found, left="point", right="joined"))
     linked = points.join(summarize(found, ["point"], links="sum(links)"), "point", "left").join(
         project(components, "smallest", point="node"), "point", "left"
@@ -97,8 +101,8 @@ def similar_pairs(
                     yield {"left": np.full(len(there), number), "right": theirs.numbers[there]}
 
     fit_shuffles(embeddings)
-    _, points = _directions(embeddings)
-    trees = _tree_pairs(points, min_cosine, cell_points)
+    _, points, vectors = _directions(embeddings)
+    trees = _tree_pairs(_forest(vectors, min_cosine, cell_points))
     named = (
         map_partitions(trees, list_pairs, "left long, right long")
         .join(project(points, left="point", one="first_id"), "left")
@@ -109,8 +113,11 @@ def similar_pairs(
     )
 
 
-def _directions(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each row with the ``digest`` of its unit vector, and each distinct one as a ``point``."""
+def _directions(embeddings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row with the ``digest`` of its unit vector, and each distinct one as a ``point``.
+
+    The points come twice, without and with their ``unit``, so that the vectors can be discarded.
+    """
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = f"{finite} AND exists(embedding, x -> x <> 0)"
     # Dividing by the largest component first keeps the squares from overflowing or vanishing.
@@ -119,57 +126,70 @@ def _directions(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     norm = "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x))"
     unit = let("scaled", scaled, let("norm", norm, "transform(scaled, x -> x / norm + 0D)"))
     units = project(embeddings, vec_id="bigint(vec_id)", unit=f"IF({usable}, {unit}, NULL)")
-    rows = save(project(units, "*", digest="unhex(left(sha2(string(unit), 256), 32))"))
+    named = save(project(units, "*", digest="unhex(left(sha2(string(unit), 256), 32))"))
     distinct = summarize(
-        rows.where("unit IS NOT NULL"),
+        named.where("unit IS NOT NULL"),
         ["digest", "unit"],
         copies="count(*)",
         first_id="min(vec_id)",
     )
-    return rows, save(project(distinct, "*", point="monotonically_increasing_id()"))
+    vectors = save(project(distinct, "*", point="monotonically_increasing_id()"))
+    rows = save(named.drop("unit"))
+    discard(named)
+    return rows, save(vectors.drop("unit")), vectors
 
 
-def _tree_pairs(points: DataFrame, min_cosine: float, cell_points: int) -> DataFrame:
-    """The pairs of cover trees that may hold a link, each pair once, as ``_tiles``."""
+def _forest(vectors: DataFrame, min_cosine: float, cell_points: int) -> DataFrame:
+    """Each ``cell`` with its ``tree`` and the ``partners`` that it may link with, each pair once.
+
+    Every level of the split takes the place of the one before on disk, starting with ``vectors``.
+    """
     if cell_points < 1:
         raise ValueError("A cell must hold at least one point.")
     reach = float(distance(min_cosine)) + MARGIN
-    placed = project(points, "point", "copies", "unit", "digest", cell="bigint(size(unit))")
-    cells = summarize(placed, ["cell"], size="count(*)")
+    placed = project(vectors, "point", "copies", "unit", "digest", cell="bigint(size(unit))")
+    cells = save(summarize(placed, ["cell"], size="count(*)"))
     pairs = project(cells, our_cell="cell", their_cell="cell")
     while not cells.where(f"size > {cell_points:d}").isEmpty():
         placed = save(_split_cells(placed, cells, cell_points))
+        discard(vectors)
+        vectors = placed
         sizes = summarize(placed, ["parent", "cell"], size="count(*)", radius="max(gap)")
         cells = save(sizes.join(project(placed.where("point = cell"), "cell", "unit"), "cell"))
         pairs = _descend(pairs, cells, reach)
 
     members = summarize(
-        placed, ["cell"], members="sort_array(collect_list(struct(digest, point, copies, unit)))"
+        placed.repartition("cell"),
+        ["cell"],
+        members="sort_array(collect_list(struct(digest, point, copies, unit)))",
     )
-    layout = """cell long, tree struct<numbers: array<long>, copies: array<long>, points: binary,
-        bounds: array<array<long>>, radii: array<array<double>>>"""
-    trees = save(map_batches(members, _plant_trees, layout))
-    return _tiles(pairs, cells, trees)
+    partners = summarize(
+        project(pairs, "their_cell", cell="our_cell"), ["cell"], partners="collect_list(their_cell)"
+    )
+    layout = """cell long, partners array<long>, tree struct<numbers: array<long>,
+        copies: array<long>, points: binary, bounds: array<array<long>>,
+        radii: array<array<double>>>"""
+    trees = save(map_batches(members.join(partners, "cell"), _plant_trees, layout))
+    discard(vectors)
+    return trees
 
 
-def _tiles(pairs: DataFrame, cells: DataFrame, trees: DataFrame) -> DataFrame:
-    """For each ``tile`` in turn, every ``cell`` that it needs, its ``tree`` and its ``partners``.
+def _tree_pairs(trees: DataFrame) -> DataFrame:
+    """Each tree as ``ours``, beside that of each partner as ``theirs``; null if it is its own.
 
-    The cells are dealt into small blocks, and a tile holds the ``pairs`` between two blocks.
+    Where bounds rule out little, shuffling trees to their partners would fill the disk with the
+    square of the input. A task then reads two parts of the stored trees and picks its pairs.
     """
-    block = f"monotonically_increasing_id() div {_CELLS_PER_BLOCK}"
-    blocks = save(project(cells.select("cell").repartition("cell"), "cell", block=block))
-    for side in ("our", "their"):
-        pairs = pairs.join(blocks.toDF(f"{side}_cell", f"{side}_block"), f"{side}_cell")
-    sides = """inline(array(struct(our_cell AS cell, their_cell AS partner),
-        struct(their_cell AS cell, bigint(NULL) AS partner)))"""
-    needed = summarize(
-        project(pairs, sides, tile="sort_array(array(our_block, their_block))"),
-        ["tile", "cell"],
-        partners="collect_list(partner)",
-    )
-    loaded = needed.join(trees.hint("merge"), "cell")
-    return loaded.repartition("tile").sortWithinPartitions("tile")
+    ours = project(trees, "cell", "partners", ours="tree")
+    theirs = project(trees, partner="cell", theirs="tree")
+    copies = summarize(trees, [], copies="coalesce(avg(size(partners)), 0)").first().copies
+    if copies <= _MAX_SHUFFLED_COPIES:
+        wanted = project(ours, "cell", "ours", partner="explode(partners)")
+        pairs = wanted.join(theirs.hint("merge"), "partner")
+    else:
+        is_partner = F.expr("array_contains(partners, partner)")
+        pairs = ours.join(theirs.hint("shuffle_replicate_nl"), is_partner)
+    return project(pairs, "ours", theirs="IF(cell = partner, NULL, theirs)")
 
 
 def _gap(one: str, other: str) -> str:
@@ -214,7 +234,7 @@ def _descend(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
 
 def _plant_trees(batch: pa.RecordBatch) -> list[dict]:
     trees = []
-    for cell, members in zip(batch["cell"].to_pylist(), batch["members"]):
+    for cell, members in zip(batch.drop_columns("members").to_pylist(), batch["members"]):
         _, numbers, copies, units = members.values.flatten()
         tree, order = build_tree(units.flatten().to_numpy().reshape(len(units), -1))
         stored = {
@@ -224,18 +244,15 @@ def _plant_trees(batch: pa.RecordBatch) -> list[dict]:
             "bounds": [level.bounds for level in tree.levels],
             "radii": [level.radii for level in tree.levels],
         }
-        trees.append({"cell": cell, "tree": stored})
+        trees.append({**cell, "tree": stored})
     return trees
 
 
 def _cell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cell, _Cell]]:
-    rows = (row for batch in batches for row in batch.to_struct_array())
-    for _, tile in groupby(rows, lambda row: row["tile"].as_py()):
-        stored = {row["cell"].as_py(): row for row in tile}
-        cells = {cell: _read_cell(row["tree"]) for cell, row in stored.items()}
-        for cell, row in stored.items():
-            for partner in row["partners"].as_py():
-                yield cells[cell], cells[partner]
+    for batch in batches:
+        for ours, theirs in zip(batch["ours"], batch["theirs"]):
+            cell = _read_cell(ours)
+            yield cell, _read_cell(theirs) if theirs.is_valid else cell
 
 
 def _read_cell(stored: pa.StructScalar) -> _Cell:

@@ -1,14 +1,19 @@
 """Cover trees and their dual traversal against brute force."""
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook import session
 from rollbook.llm.cover_tree import build_tree, close_groups
 from rollbook.llm.embedding_dedup import near_duplicates, similar_pairs
 from rollbook.llm.queries import embedding_dedup
+from rollbook.sources.folders import Folder
 from tests.llm.corpus import smallest_connected
+from tests.plans import plan_text
 from tests.staged import values
 
 
@@ -104,3 +109,24 @@ def test_a_cosine_exactly_at_the_threshold_links(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame(table([]))).collect() == []
+
+
+def test_trees_with_many_partners_are_read_in_place(spark):
+    vectors = unit_vectors(150, 64, 5)
+    found = similar_pairs(spark.createDataFrame(table(enumerate(vectors))), cell_points=40)
+    pairing = plan_text(found).partition("MapInArrow")[2].partition("FileScan")[0]
+    assert "CartesianProduct" in pairing and "Exchange" not in pairing
+    assert sorted(found.collect()) == close_pairs(np.triu(vectors @ vectors.T, 1)) != []
+
+
+def test_no_copy_of_the_vectors_outlives_the_search(spark, tmp_path, monkeypatch):
+    def scratch_folder(spark):
+        folder = Folder(spark, str(tmp_path)) / uuid.uuid4().hex
+        folder.make_temporary()
+        return folder
+
+    monkeypatch.setattr(session, "scratch_folder", scratch_folder)
+    vectors = unit_vectors(600, 256, 6)
+    found = near_duplicates(spark.createDataFrame(table(enumerate(vectors))), cell_points=500)
+    assert found.count() == 600
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < vectors.nbytes / 2
