@@ -33,6 +33,7 @@ _PUPIL = ("grade_level", "sex", "race", "english_learner", "native_language")
 
 def october_learners(run: Run) -> DataFrame:
     """English learners of school age who were enrolled on 1 October."""
+    run = run.for_pupils_of(run.staging.table("person_status").where("english_learner"))
     rows = derive(countable_enrollments(run), count_date=dates.count_date(OCTOBER_FIRST))
     rows = rows.where(dates.holds("entry_date", run.closed("exit_date"), "count_date"))
     day_in = partial(dates.count_date, OCTOBER_FIRST)

@@ -24,6 +24,7 @@ _ATTRIBUTES = ("diploma_type", "sex", "race", *_STATUSES, "idea")
 
 def graduates(run: Run) -> DataFrame:
     """Enrollments with a diploma, and the statuses that touch the reporting year."""
+    run = run.for_pupils_of(run.staging.table("k12_enrollment").where("diploma_type IS NOT NULL"))
     rows = run.codes.translate(
         derive(countable_enrollments(run), year_start=count_date(REPORTING_YEAR_START)),
         diploma_type=Code("diploma_type", domains.DIPLOMA_TYPE),

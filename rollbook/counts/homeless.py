@@ -18,7 +18,8 @@ _OTHER_STATUSES = ("english_learner", "migrant", "idea")
 
 def newly_homeless(run: Run) -> DataFrame:
     """Enrollments during which homelessness began, described as of the day it last did."""
-    run = run.looking_from("entry_date")
+    reported = run.staging.table("person_status").where("homeless")
+    run = run.for_pupils_of(reported).looking_from("entry_date")
     homelessness = statuses.status_track(
         run, "homeless", "homeless", residence="homeless_residence", alone="homeless_unaccompanied"
     )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import domains
 from rollbook.counts.table import StudentCount, known_on_count_date
 from rollbook.facts import statuses
-from rollbook.facts.pupils import enrollments
+from rollbook.facts.members import with_district_and_school
+from rollbook.facts.pupils import YEARLY_KEY, enrollments
 from rollbook.facts.races import with_race
 from rollbook.functions.dates import NO_DATE
 from rollbook.functions.text import clean_id, is_one_of
@@ -27,6 +28,7 @@ _PROGRAM_ATTRIBUTES = {
     "title_i_program_type": ("title_i", domains.TITLE_I_PROGRAM),
     "neglected_program_type": ("n_or_d", domains.NEGLECTED_PROGRAM),
 }
+_MEMBERS = ("student", "lea", "school")
 
 
 def entering_pupils(run: Run, attributes: tuple[str, ...]) -> DataFrame:
@@ -54,6 +56,34 @@ def entering_pupils(run: Run, attributes: tuple[str, ...]) -> DataFrame:
     return with_race(rows, run) if "race" in attributes else rows
 
 
+def shared_entries(run: Run) -> DataFrame:
+    """``entering_pupils`` with all attributes and organizations, looked up once for all counts."""
+    name = ("entries", run.settings.school_year)
+    attributes = (*STATUSES, "idea", *_PROGRAM_ATTRIBUTES, "race")
+
+    def build() -> DataFrame:
+        rows = project(
+            with_district_and_school(entering_pupils(run, attributes), run, "count_date"),
+            "enrollment_id", *YEARLY_KEY, "count_date", "sea_key", *attributes,
+            *(f"{role}_{part}" for role in _MEMBERS for part in ("key", "version")),
+            "grade_level", "sent_grade", "sex", "sex_unmapped", "last_name", "birthdate",
+            "exit_type", "school_days", "days_absent",
+            title_i="IF(title_i IS NULL, NULL, true)",
+        )
+        return run.reuse(name, rows)
+
+    return run.once(name, build)
+
+
+def _entries_for(run: Run, fact_type: str, attributes: tuple[str, ...]) -> DataFrame:
+    """A population's condition may name any staged column, so its count does its own lookups."""
+    is_delivered = all(map(run.staging.has, ("program_participation", "k12_person_race")))
+    if not (run.keeps_rows and is_delivered) or fact_type in run.settings.populations:
+        return entering_pupils(run, attributes)
+    rows = shared_entries(run)
+    return rows.where("NOT sex_unmapped") if "sex" in attributes else rows
+
+
 def _entry_count(
     name: str,
     fact_type: str,
@@ -61,7 +91,7 @@ def _entry_count(
     refine: Callable[[DataFrame, Run], DataFrame] = lambda rows, run: rows,
 ) -> StudentCount:
     def pupils(run: Run) -> DataFrame:
-        rows = refine(entering_pupils(run, attributes), run)
+        rows = refine(_entries_for(run, fact_type, attributes), run)
         return rows.where(run.settings.populations.get(fact_type, "true"))
 
     return StudentCount(name, fact_type, pupils, attributes)

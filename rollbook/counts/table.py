@@ -69,7 +69,8 @@ class StudentCount:
         name: The name of its job.
         fact_type: Its slice of the table.
         pupils: Builds one row per pupil counted, with the enrollment's columns, the agency and
-            student keys, the ``count_date`` and the attributes.
+            student keys, the ``count_date`` and the attributes. District and school are looked up
+            unless the rows have them.
         attributes: The columns stored beside the common ones. Those named like an attribute of a
             coded dimension decide that dimension's key.
     """
@@ -86,8 +87,11 @@ class StudentCount:
 
     def facts(self, run: Run) -> DataFrame:
         """The rows to store."""
+        pupils = self.pupils(run)
+        if "school_key" not in pupils.columns:
+            pupils = with_district_and_school(pupils, run, "count_date")
         rows = project(
-            with_district_and_school(self.pupils(run), run, "count_date"),
+            pupils,
             "enrollment_id",
             "school_year",
             *ENROLLMENT_KEY,

@@ -149,8 +149,12 @@ class Run:
 
     def reuse(self, name: Hashable, rows: DataFrame) -> DataFrame:
         """``rows``, which other jobs may ask for too; written down if the run has enough jobs."""
-        keeps_rows = self.shared is not None and self.shared.keeps_rows
-        return self.once(("rows", name), partial(materialize, rows)) if keeps_rows else rows
+        return self.once(("rows", name), partial(materialize, rows)) if self.keeps_rows else rows
+
+    @property
+    def keeps_rows(self) -> bool:
+        """Whether the run has enough jobs for ``reuse`` to write rows down."""
+        return self.shared is not None and self.shared.keeps_rows
 
     def keyed(self, table: Table, entity: Sequence[str], **within: str) -> KeyedTable:
         """A stored table, or the part ``within`` one slice, whose rows change by ``entity``."""
