@@ -60,6 +60,12 @@ def test_the_wide_enrollment_fact_is_shuffled_three_times(run, plan_of):
     assert before_first_scan.count("Exchange") == 3
 
 
+def test_the_enrollment_fact_gets_its_derived_keys_after_its_last_shuffle(run, plan_of):
+    shuffled = plan_of(enrollments.enrollment_facts(run)).partition("Exchange")[2]
+    assert shuffled.startswith(" hashpartitioning(coalesce(student_id")
+    assert "shiftrightunsigned" not in shuffled and "_date_key" not in shuffled
+
+
 def test_the_nearest_race_takes_one_join(run, plan_of):
     assert plan_of(with_nearest_race(pupils.enrollments(run), run)).count("Join") == 1
 
