@@ -1,5 +1,7 @@
 """What each district and each regional unit answers for, across the pupil facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.dimensions.directory import stored_versions
@@ -9,6 +11,8 @@ from rollbook.operators.frames import project, stack, summarize, unroll
 from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
+from rollbook.reports.levels import with_repeated_id
+from rollbook.session import discard, materialize
 from rollbook.sources.warehouse import Table
 
 ROLE_REPORT = Table("report_district_roles")
@@ -27,6 +31,29 @@ _KEYS = {
 }
 
 
+def role_cells(pupils: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """The ``facts`` and ``students`` of each job, year, role and ``org_key``.
+
+    ``pupils`` has a column of facts for each job. Most pupils have one row a year and can simply be
+    added up, so only the others take their id along into the roles.
+    """
+    roles = {role: {"org_key": key} for role, key in _KEYS.items()}
+    cell = ["school_year", "role", "org_key"]
+    facts = {job: f"sum({job})" for job in jobs}
+    groups = summarize(
+        unroll(with_repeated_id(pupils), "role", roles, "*"),
+        [*cell, "repeated_id"],
+        **facts,
+        **{f"in_{job}": f"count_if({job} > 0 AND student_id IS NOT NULL)" for job in jobs},
+    )
+    students = {
+        f"in_{job}": f"sum(IF(repeated_id IS NULL, in_{job}, least(in_{job}, 1)))" for job in jobs
+    }
+    totals = summarize(groups, cell, **facts, **students)
+    by_job = {job: {"facts": job, "students": f"in_{job}"} for job in jobs}
+    return unroll(totals, "job", by_job, *cell).where("facts > 0")
+
+
 def _report(run: Run) -> int:
     """Facts are added up by pupil before each is spread over the roles, and named at the end."""
     facts = stack(
@@ -38,13 +65,9 @@ def _report(run: Run) -> int:
         )
         for job, table in _FACTS.items()
     )
-    pupils = summarize(facts, facts.columns, facts="count(*)")
-    cells = summarize(
-        unroll(pupils, "role", {role: {"org_key": key} for role, key in _KEYS.items()}, "*"),
-        ["job", "school_year", "role", "org_key"],
-        facts="sum(facts)",
-        students="count(DISTINCT student_id)",
-    )
+    counts = {job.name: f"count_if(job = '{job.name}')" for job in _FACTS}
+    pupils = materialize(summarize(facts, ["student_id", "school_year", *_KEYS.values()], **counts))
+    cells = role_cells(pupils, list(counts))
     versions = stack(
         project(stored_versions(run, kind), "org_key", "org_id", "start_date", kind=f"'{kind}'")
         for kind in ("lea", "ieu")
@@ -53,7 +76,9 @@ def _report(run: Run) -> int:
         lookup(cells, versions, {"org_key": "org_key", "kind": "IF(role = 'ieu', role, 'lea')"}),
         "job", "school_year", "role", "org_id", "start_date AS org_version", "facts", "students",
     )
-    return run.warehouse.replace(ROLE_REPORT, report)
+    count = run.warehouse.replace(ROLE_REPORT, report)
+    discard(pupils)
+    return count
 
 
 REPORT_ROLES = Job("district_role_report", Stage.REPORTS, _report, tuple(_FACTS))

@@ -22,6 +22,14 @@ def at_each_level(rows: DataFrame, **further: str) -> DataFrame:
     return unroll(rows, "report_level", levels, "*").where("org_id IS NOT NULL")
 
 
+def with_repeated_id(rows: DataFrame) -> DataFrame:
+    """Add ``repeated_id``, the ``student_id`` of pupils with several rows in a year; else null."""
+    pupil = ["student_id", "school_year"]
+    repeated = summarize(rows, pupil, _rows="count(*)").where("_rows > 1")
+    marked = lookup(rows, repeated, pupil)
+    return derive(marked, repeated_id="IF(_rows > 1, student_id, NULL)", without=["_rows"])
+
+
 def category_set_counts(facts: DataFrame, category_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Distinct ``students`` and ``enrollments`` at every level, grouped by each set of categories.
 
@@ -31,9 +39,7 @@ def category_set_counts(facts: DataFrame, category_sets: Mapping[str, Sequence[s
     have one fact a year and can simply be added up, so only the others take their id along.
     """
     categories = list(dict.fromkeys(name for names in category_sets.values() for name in names))
-    pupil = ["student_id", "school_year"]
-    repeated = summarize(facts, pupil, facts="count(*)").where("facts > 1")
-    marked = derive(lookup(facts, repeated, pupil), repeated_id="IF(facts > 1, student_id, NULL)")
+    marked = with_repeated_id(facts)
     cells = summarize(
         marked, ["school_year", "lea_id", "school_id", *categories, "repeated_id"], rows="count(*)"
     )
