@@ -38,6 +38,8 @@ _RUNTIME_DEFAULTS = {
     # Rows compress to about 20 bytes, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, such as a wide fact's whole stage would become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _STARTUP_SETTINGS = {

@@ -109,6 +109,15 @@ def test_shuffles_grow_with_the_staged_data_unless_the_session_decides(spark, tm
     assert int(session.conf.get(name)) == max(32, spark.sparkContext.defaultParallelism)
 
 
+def test_stages_too_long_for_the_jvm_are_split_unless_the_session_decides(spark, tmp_path):
+    session, name = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    Run.start(session, str(tmp_path))
+    assert session.conf.get(name) == "8000"
+    session.conf.set(name, "65535")
+    Run.start(session, str(tmp_path))
+    assert session.conf.get(name) == "65535"
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(1_000).selectExpr("id", "id % 2 AS key")
     assert "Partial" in plan_of(top_per_key(rows, ["key"], "id", 25))
