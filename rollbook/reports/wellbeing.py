@@ -20,7 +20,7 @@ from rollbook.operators.frames import last_per_key, project, summarize, unroll
 from rollbook.operators.joins import lookup
 from rollbook.plans.jobs import Job, Stage
 from rollbook.plans.run import Run
-from rollbook.reports.levels import REPORTING_UNIT, at_each_level
+from rollbook.reports.levels import REPORTING_UNIT, at_each_level, with_repeated_id
 from rollbook.sources.warehouse import Table
 
 NEEDS_REPORT = Table("report_student_needs", BY_YEAR)
@@ -46,7 +46,11 @@ def _in_each_subgroup(rows: DataFrame, run: Run, statuses: Sequence[str]) -> Dat
     return unroll(rows, "subgroup", {"ALL": {"belongs": "true"}, **cases}, "*").where("belongs")
 
 
-def _report_needs(run: Run) -> int:
+def need_cells(run: Run) -> DataFrame:
+    """Enrollments and distinct pupils at each level, by each value of each need.
+
+    A fact falls into twenty cells. Only pupils with several facts in a year take their id there.
+    """
     rows = project(
         run.in_year(run.warehouse.read(ENROLLMENT_FACTS)),
         "school_year", "student_id", "economic_status_key", "homeless_status_key", "language_key",
@@ -55,18 +59,24 @@ def _report_needs(run: Run) -> int:
             for kind in ("ieu", "lea", "school")
         },
     )
-    rows = _with_member(rows, run, "economic_status", *_MEALS)
+    rows = _with_member(with_repeated_id(rows), run, "economic_status", *_MEALS)
     rows = _with_member(rows, run, "homeless_status", *_HOUSING)
     languages = project(run.warehouse.read(LANGUAGES), "language_key", native_language="code_639_2")
     needs = {name: {"value": or_missing(name)} for name in (*_MEALS, *_HOUSING, "native_language")}
     levels = at_each_level(lookup(rows, languages, ["language_key"]), ieu="ieu_id")
-    report = summarize(
-        unroll(levels, "category", needs, *REPORTING_UNIT, "student_id"),
-        [*REPORTING_UNIT, "category", "value"],
-        enrollments="count(*)",
-        students="count(DISTINCT student_id)",
+    cell = [*REPORTING_UNIT, "category", "value"]
+    groups = summarize(
+        unroll(levels, "category", needs, *REPORTING_UNIT, "student_id", "repeated_id"),
+        [*cell, "repeated_id"],
+        facts="count(*)",
+        named="count(student_id)",
     )
-    return store_facts(run, NEEDS_REPORT, report)
+    students = "sum(IF(repeated_id IS NULL, named, 1))"
+    return summarize(groups, cell, enrollments="sum(facts)", students=students)
+
+
+def _report_needs(run: Run) -> int:
+    return store_facts(run, NEEDS_REPORT, need_cells(run))
 
 
 def _report_outcomes(run: Run) -> int:
